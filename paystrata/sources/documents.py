@@ -1,0 +1,136 @@
+"""Parse files that only make sense whole: multi-line JSON, CSV with its own header, and XML.
+
+Each parser takes one row per file, with the file's text in the column ``text``, and gives one row
+per record: the fields of the schema, ``_corrupt_record``, ``_rescued_data`` and the other columns
+of the input. Values are first read as text, so that one bad value costs only its own field.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from paystrata.functions.casts import parse_text
+from paystrata.functions.json import parse_json_value
+from paystrata.functions.text import quoted, sql_text
+from paystrata.records import CORRUPT, RESCUED
+
+# A CSV cell: an optional quoted part, which may hold anything, then up to the next comma or line end.
+_CSV_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_CSV_RECORD = rf"(?!\r?\n|\z){_CSV_CELL}(?:,{_CSV_CELL})*+"
+_CSV_QUOTED = r'\A"((?:[^"]++|"")*+)"?'
+
+# XML in which a tag means nothing: comments and CDATA sections.
+_XML_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+
+
+def json_document_objects(text: str, record: StructType | StringType) -> Column:
+    """The objects of a document that is one JSON object or an array of them; null for any other text."""
+    document = F.col(text)
+    as_array = F.when(document.rlike(r"\A\s*+\["), document).otherwise(F.concat(F.lit("["), document, F.lit("]")))
+    is_array = document.rlike(r"\A\s*+\[")
+
+    def only_objects(objects: Column) -> Column:
+        return F.when(F.forall(objects, F.isnotnull) & (is_array | (F.size(objects) <= 1)), objects)
+
+    return F.transform(F.array(parse_json_value(as_array, ArrayType(record))), only_objects)[0]
+
+
+def parse_json_documents(files: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """One row per object of each JSON document. A broken document gives one row that holds it as corrupt."""
+    passed = [quoted(name) for name in files.columns if name != text]
+    parsed = files.select(*passed, text, json_document_objects(text, _as_text(schema)).alias("_objects"))
+    marked = parsed.select(*passed, "_objects", F.when(F.isnull("_objects"), F.col(text)).alias("_broken"))
+    records = marked.selectExpr(*passed, "_broken", "explode(coalesce(_objects, array(NULL))) AS _texts")
+    return _typed_records(records, schema, passed, record_text=F.col("_broken"))
+
+
+def csv_records(files: DataFrame, text: str) -> DataFrame:
+    """One row per non-empty record after each file's header: ``_record``, ``_cells`` and ``_header``.
+
+    Cells are still quoted; see :func:`csv_value`.
+    """
+    passed = [quoted(name) for name in files.columns if name != text]
+
+    def cells(record: str) -> str:
+        return f"regexp_extract_all(concat(',', {record}), {sql_text(f',({_CSV_CELL})')}, 1)"
+
+    body = F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
+    split = files.select(*passed, F.regexp_extract_all(body, F.lit(_CSV_RECORD), 0).alias("_records"))
+    headed = split.selectExpr("*", f"transform({cells('get(_records, 0)')}, name -> {csv_value('name')}) AS _header")
+    records = headed.selectExpr(*passed, "_header", "explode(slice(_records, 2, size(_records))) AS _record")
+    return records.selectExpr("*", f"{cells('_record')} AS _cells")
+
+
+def csv_value(cell: str) -> str:
+    """SQL for the value of the CSV cell that the SQL ``cell`` gives: without its quotes, null if empty."""
+    unquoted = f"""replace(regexp_replace({cell}, {sql_text(_CSV_QUOTED)}, '$1'), '""', '"')"""
+    return f"""CASE WHEN {cell} IN ('', '""') THEN NULL WHEN startswith({cell}, '"') THEN {unquoted} ELSE {cell} END"""
+
+
+def parse_csv_files(files: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """One row per record of each CSV file, with cells assigned by the names in that file's header.
+
+    Spark's CSV source assigns cells by position, which silently mixes up files whose headers differ.
+    A record is corrupt if it has more or fewer cells than its header, or a mistyped one.
+    """
+    passed = [quoted(name) for name in files.columns if name != text]
+    places = ", ".join(f"CAST(array_position(_header, {sql_text(name)}) AS INT) - 1" for name in schema.names)
+    values = f"transform(array({places}), place -> {csv_value('get(_cells, place)')})"
+    texts = ", ".join(f"_values[{at}] AS {quoted(name)}" for at, name in enumerate(schema.names))
+    records = (
+        csv_records(files, text)
+        .selectExpr("*", f"{values} AS _values")
+        .selectExpr("*", f"struct({texts}) AS _texts", "IF(size(_cells) != size(_header), _record, NULL) AS _broken")
+    )
+    return _typed_records(records, schema, passed, record_text=F.col("_record"))
+
+
+def parse_xml_files(files: DataFrame, text: str, schema: StructType, row_tag: str) -> DataFrame:
+    """One row per complete, well-formed ``row_tag`` element. One with a mistyped child is corrupt.
+
+    Elements are cut out first and parsed one by one, so damage costs only the element it is in.
+    """
+    passed = [quoted(name) for name in files.columns if name != text]
+    tag = re.escape(row_tag)
+    start = rf"""<{tag}(?=[\s/>])(?:[^<>"'/]++|"[^"<]*+"|'[^'<]*+')*+"""
+    content = rf"(?:[^<]++|{_XML_OPAQUE}|<(?!/?{tag}[\s/>]))*+"
+    elements = F.regexp_extract_all(text, F.lit(rf"(?s){_XML_OPAQUE}|({start}(?:/>|>{content}</{tag}\s*>))"), 1)
+    texts = F.from_xml("_record", _as_text(schema).add(CORRUPT, "string"), {"columnNameOfCorruptRecord": CORRUPT})
+    well_formed = F.filter(F.array(texts), lambda parsed: parsed[CORRUPT].isNull())
+    filled = ", ".join(f"nullif(_parsed.{name}, '') AS {name}" for name in map(quoted, schema.names))
+    records = (
+        files.select(*passed, F.explode(F.array_remove(elements, "")).alias("_record"))
+        .select("*", F.explode(well_formed).alias("_parsed"))
+        .selectExpr("*", f"struct({filled}) AS _texts", "CAST(NULL AS STRING) AS _broken")
+    )
+    return _typed_records(records, schema, passed, record_text=F.col("_record"))
+
+
+def _as_text(schema: StructType) -> StructType:
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
+def _typed_records(records: DataFrame, schema: StructType, passed: list[str], record_text: Column) -> DataFrame:
+    """Give the fields of the struct ``_texts`` their types, and rescue the values that don't take them.
+
+    ``_broken`` holds the text of records already known to be malformed.
+    """
+    texts = F.col("_texts")
+    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
+    values = [parse_text(texts[field.name], field.dataType).alias(field.name) for field in typed]
+    lost = [F.when(F.col("_typed")[field.name].isNull(), texts[field.name]).alias(field.name) for field in typed]
+    mistyped = reduce(or_, [value.isNotNull() for value in lost], F.lit(False))
+    flagged = records.withColumn("_typed", F.struct(*values)).withColumns(
+        {
+            CORRUPT: F.coalesce("_broken", F.when(mistyped, record_text)),
+            RESCUED: F.coalesce("_broken", F.when(mistyped, F.to_json(F.struct(*lost)))),
+        }
+    )
+    fields = [f"{'_typed' if field in typed else '_texts'}.{quoted(field.name)}" for field in schema]
+    return flagged.selectExpr(*fields, CORRUPT, RESCUED, *passed)

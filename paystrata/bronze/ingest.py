@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paystrata.functions.times import instant, utc_now
+from paystrata.functions.times import compact_time, utc_now
 from paystrata.operators.joins import lookup, measured
-from paystrata.operators.layout import file_count
 from paystrata.records import BATCH_ID, INGEST_DAY, INGESTED_AT, ROUTE, SOURCE_FILE, SOURCE_SYSTEM
+from paystrata.session import listing_settings, session_settings
 from paystrata.sources.landing import LandingZone
 from paystrata.sources.schemas import SchemaStore
 from paystrata.storage.lakehouse import Lakehouse
 from paystrata.storage.table import Mark
 from paystrata.streaming.runner import run_stream
 
+log = logging.getLogger(__name__)
+
 MAX_FILES_PER_BATCH = 100_000
 
 _FILE_KEY = (SOURCE_SYSTEM, SOURCE_FILE)
@@ -23,13 +27,11 @@ _FILE_KEY = (SOURCE_SYSTEM, SOURCE_FILE)
 
 def with_lineage(records: DataFrame, source: str, route: str) -> DataFrame:
     """Stamp one load's records with its time, its day, its batch id and its ``route`` (batch or stream)."""
-    now = utc_now()
-    return records.withColumns(
+    return records.withColumn(INGESTED_AT, utc_now()).withColumns(
         {
-            INGESTED_AT: instant(now),
-            BATCH_ID: F.lit(f"{source}_{now:%Y%m%d_%H%M%S}"),
+            BATCH_ID: F.concat(F.lit(f"{source}_"), compact_time(INGESTED_AT)),
             ROUTE: F.lit(route),
-            INGEST_DAY: F.lit(now.date()),
+            INGEST_DAY: F.col(INGESTED_AT).cast("date"),
         }
     )
 
@@ -46,6 +48,8 @@ class BronzeLoader:
         self.table = lake.bronze(zone.source)
         self.schemas = SchemaStore(lake, zone.source)
         self._spark = lake.spark
+        # Spark counts every file as 4 MB at least, so a few dozen one-line files would make a bronze file.
+        self._settings = {**listing_settings(lake.spark), "spark.sql.files.openCostInBytes": "32k"}
 
     def load_batch(self, mode: str = "append") -> int:
         """Load the zone in one batch and return the number of rows written.
@@ -55,10 +59,12 @@ class BronzeLoader:
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be append or overwrite, not {mode!r}")
-        scanned = self.zone.scan(self._spark, self._known_schema())
-        if mode == "overwrite":
-            return self.table.overwrite(self._records(scanned, "batch"), [INGEST_DAY])
-        return self.append(_without_files(scanned, self._loaded_files()))
+        loaded = self._loaded_files() if mode == "append" else None
+        with session_settings(self._spark, self._settings):
+            scanned = self.zone.scan(self._spark, self._known_schema())
+            if mode == "overwrite":
+                return self._reported(self.table.overwrite(self._records(scanned, "batch"), [INGEST_DAY]))
+            return self._reported(self.append(_without_files(scanned, loaded)))
 
     def load_stream(self, max_files: int = MAX_FILES_PER_BATCH, every: str | None = None) -> int:
         """Load the files that landed since the last run and return the rows of all its micro-batches."""
@@ -69,23 +75,34 @@ class BronzeLoader:
 
         schema = self._known_schema()
         stream = self.zone.scan_stream(self._spark, schema, max_files)
-        run_stream(stream, self.table.checkpoint_path, write_batch, every=every)
+        run_stream(stream, self.table.checkpoint_path, write_batch, every=every, settings=self._settings)
         if schema and not self.table.exists():
-            records = self.zone.parse(stream, self.schemas.save(schema))
-            self.table.create(with_lineage(records, self.zone.source, "stream").schema, [INGEST_DAY])
-        return sum(written)
+            self.table.create(self.arriving_rows().schema, [INGEST_DAY])
+        return self._reported(sum(written))
+
+    def arriving_rows(self, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+        """The zone as a stream of bronze rows, for the streaming jobs. The schema must be given or stored."""
+        schema = self._known_schema()
+        if schema is None:
+            raise ValueError(f"no schema is known for {self.zone.source}; give one or load the zone once")
+        scanned = self.zone.scan_stream(self._spark, schema, max_files)
+        return with_lineage(self.zone.parse(scanned, schema), self.zone.source, "stream")
 
     def append(self, scanned: DataFrame, route: str = "batch", mark: Mark | None = None) -> int:
         """Parse content in the form that ``LandingZone.scan`` gives and append it as one load."""
         return self.table.append(self._records(scanned, route), [INGEST_DAY], mark)
 
+    def _reported(self, rows: int) -> int:
+        log.info("bronze %s: %d rows written", self.zone.source, rows)
+        return rows
+
     def _known_schema(self) -> StructType | None:
-        stored = self.schemas.load()
-        return stored or self.zone.schema if self.zone.evolve else self.zone.schema or stored
+        """The given schema or else the stored one. Of an evolving zone, the given one is only the start."""
+        if self.zone.evolve:
+            return self.schemas.load() or self.zone.schema
+        return self.zone.schema or self.schemas.load()
 
     def _records(self, scanned: DataFrame, route: str) -> DataFrame:
-        # Spark gives a task only a few dozen tiny files, which would make as many tiny bronze files.
-        scanned = scanned.coalesce(file_count(scanned, at_least=self._spark.sparkContext.defaultParallelism))
         schema = self._known_schema()
         if schema is None or self.zone.evolve:
             schema = self.zone.infer_schema(scanned, schema)

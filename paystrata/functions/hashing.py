@@ -39,15 +39,15 @@ def joined_hash(rows: DataFrame) -> Column:
 def fingerprint(rows: DataFrame) -> Column:
     """SHA-256 that is equal for two rows exactly when all their business columns are.
 
-    Each non-null value is written with its column's name and its length, so no two rows give the
-    same text. Columns are taken in name order and nulls are left out: neither reordering the table
-    nor adding a column changes the fingerprints of existing rows.
+    Each non-null value follows its column's name, and the separator is escaped inside values, so no
+    two rows give the same text. Columns are taken in name order and nulls are left out: neither
+    reordering the table nor adding a column changes the fingerprints of existing rows.
     """
     parts = []
     for name in sorted(business_columns(rows)):
-        text = _exact_text(rows.schema[name])
-        parts.append(f"concat({sql_text(quoted(name))}, octet_length({text}), ':', {text})")
-    return F.expr(f"sha2(concat_ws('', {', '.join(parts)}), 256)")
+        parts.append(f"IF({quoted(name)} IS NULL, NULL, {sql_text(name.replace('|', '|!'))})")
+        parts.append(f"replace({_exact_text(rows.schema[name])}, '|', '|!')")
+    return F.expr(f"sha2(concat_ws('||', {', '.join(parts)}), 256)")
 
 
 def _exact_text(field: StructField) -> str:

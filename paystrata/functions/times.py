@@ -32,9 +32,15 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(as_column(time).cast("date"), "month")
 
 
-def utc_now() -> datetime:
-    """The present in UTC, without a zone attached."""
-    return datetime.now(UTC).replace(tzinfo=None)
+def utc_now() -> Column:
+    """The start of the query or micro-batch, the same in all its rows."""
+    since_1970 = "make_dt_interval(0, 0, 0, unix_micros(current_timestamp()) * 0.000001)"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}")
+
+
+def compact_time(time: Column | str) -> Column:
+    """A time as yyyyMMdd_HHmmss. ``date_format`` would pass through the session's zone."""
+    return F.translate(F.substring(as_column(time).cast("string"), 1, 19), " -:", "_")
 
 
 def instant(time: datetime | str) -> Column:
@@ -56,6 +62,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return (_seconds_between(start, end) * MICROS_PER_SECOND).cast("bigint")
 
 
+def epoch_seconds(time: Column | str) -> Column:
+    """The whole seconds from the start of 1970."""
+    return (as_column(time) - instant("1970-01-01")).cast("bigint")
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """The seconds from ``start`` to ``end``, rounded down (so -0.5 gives -1)."""
     return F.floor(_seconds_between(start, end)).cast("bigint")

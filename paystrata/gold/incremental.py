@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from paystrata.operators.joins import lookup, measured
 from paystrata.operators.merge import changed_rows, tracked_merges_after
 from paystrata.silver.changes import SILVER_VERSION
-from paystrata.storage.scratch import cached
 from paystrata.storage.table import Mark, Table, Version
 
 # Subtraction is not trusted where what is taken back exceeds what remains by this factor.
@@ -66,13 +65,16 @@ class MaintainedMetrics:
         signed = added.union(removed)
 
         self.ledger.append(self._ledger_entries(signed, version), mark=mark)
-        with cached(self._combined(self._moves(signed), self._customer_moves(version), self.table.read())) as totals:
-            stale = totals.where("_stale").select(*self.by, "unique_customers")
-            if stale.count():
-                payments = lookup(self.silver.read(version), stale.select(*self.by), self.by, "left_semi", null_safe=True)
-                redone = self._combined(self._moves(payments.withColumn("sign", F.lit(1))), stale)
-                totals = totals.where("NOT _stale").unionByName(redone)
-            self.table.overwrite(totals.drop("_stale").hint("rebalance"), mark=mark)
+        totals = self._combined(self._moves(signed), self._customer_moves(version), self.table.read())
+        successor = self.table.version().followed_by("overwrite", paths=())
+        draft = self.table.draft(totals, successor, counts={"stale": F.count_if("_stale")})
+        if not draft.counts["stale"]:
+            draft.publish(mark)
+            return
+        stale = draft.rows().where("_stale").select(*self.by, "unique_customers")
+        payments = lookup(self.silver.read(version), stale, self.by, "left_semi", null_safe=True)
+        redone = self._combined(self._moves(payments.withColumn("sign", F.lit(1))), stale)
+        self.table.overwrite(draft.rows().where("NOT _stale").unionByName(redone).drop("_stale"), mark=mark)
 
     def _ledger_entries(self, signed: DataFrame, version: Version) -> DataFrame:
         moves = signed.where("user_id IS NOT NULL").groupBy(*self.by, "user_id").agg(F.sum("sign").alias("payments"))

@@ -15,6 +15,7 @@ from paystrata.functions.times import month_of
 from paystrata.operators.joins import lookup, measured
 from paystrata.operators.layout import replace_groups
 from paystrata.operators.merge import changed_rows, tracked_merges_after
+from paystrata.session import parallelism
 from paystrata.storage.scratch import staged
 from paystrata.storage.table import Mark, Table
 
@@ -81,7 +82,7 @@ class DailyRevenueTable:
     def _stored_form(self, lines: DataFrame, products: DataFrame) -> DataFrame:
         revenue = daily_revenue(lines, products).withColumn(self.BUILD_NO, F.lit(self.table.version().number + 1))
         # One file per date, written in parallel. A date has one row per category and region.
-        return revenue.repartition(self.table.spark.sparkContext.defaultParallelism, "order_date")
+        return revenue.repartition(parallelism(self.table.spark), "order_date")
 
 
 def restatement(lines: DataFrame, old_products: DataFrame, new_products: DataFrame) -> DataFrame:

@@ -1,17 +1,24 @@
-"""Join many rows to a table of one row per key, whatever that table's size and the keys' skew."""
+"""Join many rows (facts) to a table of one row per key (a dimension), whatever their sizes and skew.
+
+Adaptive execution splits a skewed join only if both sides are plain shuffles, and never an outer
+join. So here the facts of hot keys stay where they are and meet their few dimension rows by
+broadcast, and only the evenly spread rest is shuffled. A sample decides which way a key goes; the
+result is the same either way.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import quoted
 from paystrata.storage.scratch import staged
 
-# A key is hot from this share of the rows, so there are at most 200 hot keys.
-HOT_SHARE = 0.005
+# A key is hot if it holds one in this many rows, so this is also the most hot keys there can be.
+MAX_HOT_KEYS = 200
+
 _SAMPLE_FRACTION = 0.01
 _STREAM_SALTS = 16
 
@@ -36,53 +43,58 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else staged(rows)
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    null_safe: bool = False,
-) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has one row per key: left, inner, left_semi or left_anti.
-
-    A dimension is broadcast if its size allows. Otherwise the facts of hot keys stay where they are
-    and meet their few dimension rows by broadcast, and only the evenly spread rest is shuffled. A
-    sample decides which way a key goes; the result is the same either way.
-
-    With ``null_safe``, a null key matches a null key.
-    """
-    types = {column.name: column.dataType for column in facts.schema}
-    theirs = {key: f"_lookup_{at}" for at, key in enumerate(keys)}
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
+    """A plain join on equal keys that keeps the key columns of ``left``. With ``null_safe``, null matches null."""
+    theirs = {key: f"_right_{at}" for at, key in enumerate(keys)}
     equals = "<=>" if null_safe else "="
-    same_key = [f"{quoted(key)} {equals} {alias}" for key, alias in theirs.items()]
+    condition = F.expr(" AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in theirs.items()))
+    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
-    def join(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:
-        condition = F.expr(" AND ".join([*same_key, *also]))
-        return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
+) -> DataFrame:
+    """A left, inner, left_semi or left_anti join. The dimension is broadcast whole only if its size allows."""
     if is_small(dimension):
-        return join(facts, F.broadcast(dimension))
+        return join_on(facts, F.broadcast(dimension), keys, how, null_safe)
     if facts.isStreaming:
         # A stream cannot be sampled ahead, so every key is spread over a fixed number of tasks.
         salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_STREAM_SALTS)))
-        copies = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
-        return join(salted, copies, "_salt = _copy").drop("_salt", "_copy")
-    hot = hot_key_hashes(facts, keys)
-    if not hot:
-        return join(facts, dimension)
-    is_hot = F.xxhash64(*[F.col(quoted(key)).try_cast(types[key]) for key in keys]).isin(hot)
-    # Null keys are not unique in every dimension, but they only matter if they can match.
-    hot_dimension = (dimension if null_safe else dimension.dropna(subset=[*map(quoted, keys)])).where(is_hot)
-    return join(facts.where(~is_hot), dimension).unionByName(join(facts.where(is_hot), F.broadcast(hot_dimension)))
-
-
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of the keys that hold at least ``HOT_SHARE`` of a sample of the rows."""
-    sample = rows.select(F.xxhash64(*map(quoted, keys)).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    top = counts.take(1 + round(1 / HOT_SHARE))
-    if not top:
-        return []
-    total, *frequent = top
-    return [row["key"] for row in frequent if row["count"] >= max(2, HOT_SHARE * total["count"])]
+        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+        return join_on(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
+    is_hot = hot_key_test(facts, keys)
+    if is_hot is None:
+        return join_on(facts, dimension, keys, how, null_safe)
+    hot_dimension = F.broadcast(_matchable(dimension, keys, null_safe).where(is_hot))
+    hot = join_on(facts.where(is_hot), hot_dimension, keys, how, null_safe)
+    return join_on(facts.where(~is_hot), dimension, keys, how, null_safe).unionByName(hot)
+
+
+def outer_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
+    """A full outer join. The key columns are those of the facts, so they are null in the dimension's own rows."""
+    is_hot = hot_key_test(facts, keys)
+    if is_hot is None:
+        return join_on(facts, dimension, keys, "full", null_safe)
+    hot_facts = facts.where(is_hot)
+    hot_keys = F.broadcast(hot_facts.select(*map(quoted, keys)).distinct())
+    hot_dimension = F.broadcast(_matchable(dimension, keys, null_safe).where(is_hot))
+    other_dimension = join_on(dimension, hot_keys, keys, "left_anti", null_safe)
+    hot = join_on(hot_facts, hot_dimension, keys, "left", null_safe)
+    return join_on(facts.where(~is_hot), other_dimension, keys, "full", null_safe).unionByName(hot)
+
+
+def _matchable(dimension: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
+    """A dimension without the rows whose null keys match nothing, of which it may have any number."""
+    return dimension if null_safe else dimension.dropna(subset=[quoted(key) for key in keys])
+
+
+def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of the keys that are hot in ``facts``; None if no key needs care."""
+    if is_small(facts):
+        return None
+    key_hash = F.xxhash64(*[F.col(quoted(key)).try_cast(facts.schema[key].dataType) for key in keys])
+    counts = facts.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
+    # The rollup's grand total has the null key and comes first.
+    top = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(1 + MAX_HOT_KEYS)
+    hot = [row["key"] for row in top[1:] if row["count"] >= max(2, top[0]["count"] / MAX_HOT_KEYS)]
+    return key_hash.isin(hot) if hot else None

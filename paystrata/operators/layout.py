@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
@@ -12,21 +13,19 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.text import comparable_columns, quoted, struct_of
 from paystrata.operators.joins import estimated_bytes, lookup, measured
-from paystrata.operators.ordered import count_below
+from paystrata.operators.ordered import with_count_below
 from paystrata.storage.scratch import local_frame
 from paystrata.storage.table import DATA_FILE, Mark, Table, widened
 
 TARGET_FILE_BYTES = 128 * 2**20
 REWRITE = "rewrite"
 
-_MAX_PARTITIONS = 2**24
-_Z_ORDER_BITS = 12
+_Z_ORDER_BITS = 10
 
 
 def file_count(rows: DataFrame, at_least: int = 1) -> int:
     """How many files of the target size the stored ``rows`` would fill."""
-    # Spark reports an unknown size as the greatest long, which no number of partitions could match.
-    return min(max(at_least, math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES)), _MAX_PARTITIONS)
+    return max(at_least, math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES))
 
 
 def clustered(rows: DataFrame, columns: Sequence[str | Column], files: int | None = None) -> DataFrame:
@@ -43,20 +42,19 @@ def clustered(rows: DataFrame, columns: Sequence[str | Column], files: int | Non
 def z_ordered(rows: DataFrame, dimensions: Sequence[Column], files: int | None = None) -> DataFrame:
     """Cluster rows along a Z-order curve, so that a filter on any one dimension skips most files.
 
-    Dimensions are numbers, dates or times. Each is replaced by its quantile, which keeps outliers
-    and skew from using up the curve's bits; nulls come first.
+    Dimensions are numbers. Each is replaced by its quantile, which keeps outliers and skew from
+    using up the curve's bits; nulls come first.
     """
     bits = min(_Z_ORDER_BITS, 63 // len(dimensions))
     cells = 1 << bits
-    fractions = F.expr(f"array({', '.join(f'{at / cells}D' for at in range(1, cells))})")
     names = [f"_z{at}" for at in range(len(dimensions))]
-    valued = rows.withColumns(dict(zip(names, dimensions)))
-    cuts = valued.agg(F.struct(*[F.percentile_approx(name, fractions).alias(name) for name in names])).scalar()
-    ranked = valued.withColumn("_cuts", cuts).withColumns(
-        {name: count_below(F.col("_cuts")[name], F.col(name), cells - 1).cast("bigint") for name in names}
-    )
+    ranked = rows.withColumns({name: dimension.cast("double") for name, dimension in zip(names, dimensions)})
+    fractions = F.expr(f"array({', '.join(f'{at / cells}D' for at in range(1, cells))})")
+    for name, cuts in zip(names, ranked.agg(*[F.percentile_approx(name, fractions) for name in names]).first()):
+        literal = f"from_json('{json.dumps(cuts or [])}', 'array<double>')"
+        ranked = with_count_below(ranked, literal, name, cells - 1, f"{name}_rank")
     interleaved = " | ".join(
-        f"shiftleft(shiftright({name}, {bit}) & 1, {bit * len(names) + at})"
+        f"shiftleft(shiftright({name}_rank, {bit}) & 1L, {bit * len(names) + at})"
         for bit in range(bits)
         for at, name in enumerate(names)
     )

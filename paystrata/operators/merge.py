@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paystrata.functions.text import quoted, struct_of
-from paystrata.operators.joins import is_small, lookup, measured
+from paystrata.operators.joins import is_small, join_on, lookup, measured, outer_lookup
 from paystrata.operators.layout import REWRITE
 from paystrata.records import business_columns
-from paystrata.storage.scratch import cached, empty_frame
+from paystrata.storage.scratch import empty_frame, staged
 from paystrata.storage.table import DATA_FILE, Draft, Mark, Table, Version, widened
 
 ACTION = "_merge_action"
@@ -77,21 +77,12 @@ def _resolved(pairs: DataFrame, matching: Matching, schema: StructType, track_ch
     return chosen.select("_row.*", ACTION, *([BEFORE] if track_changes else []))
 
 
-def _outer_pairs(old: DataFrame, new: DataFrame, matching: Matching) -> DataFrame:
-    equals = "<=>" if matching.null_safe else "="
-    condition = " AND ".join(f"old.{quoted(key)} {equals} new.{quoted(key)}" for key in matching.keys)
-    return old.alias("old").join(new.alias("new"), F.expr(condition), "full").select("_old", "_new")
-
-
 def merged_rows(target: DataFrame, source: DataFrame, matching: Matching) -> DataFrame:
-    """A dry run: the rows after the merge, with ``_merge_action`` and, for updates, ``_merge_before``.
-
-    This is one outer join, meant for a target with unique keys; :func:`prepare_merge` also copes
-    with a target in which one key is very frequent.
-    """
+    """A dry run: the rows after the merge, with ``_merge_action`` and, for updates, ``_merge_before``."""
     schema = widened(target.schema, source.schema)
     old, new = _packed(target, matching.keys, schema, "_old"), _packed(source, matching.keys, schema, "_new")
-    return _resolved(_outer_pairs(old, new, matching), matching, schema, track_changes=True)
+    pairs = outer_lookup(old, new, matching.keys, null_safe=matching.null_safe)
+    return _resolved(pairs, matching, schema, track_changes=True)
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, matching: Matching, per: Sequence[str] = ()) -> DataFrame:
@@ -105,9 +96,7 @@ def ambiguous_keys(target: DataFrame, source: DataFrame, matching: Matching, per
         .agg(F.count("*").alias("source_rows"), F.count_distinct(struct_of(business_columns(source))).alias("versions"))
         .where("source_rows > 1")
     )
-    equals = "<=>" if matching.null_safe else "="
-    condition = F.expr(" AND ".join(f"source.{key} {equals} target.{key}" for key in keys))
-    return repeated.alias("source").join(target.select(*keys).distinct().alias("target"), condition, "left_semi")
+    return join_on(repeated, target.select(*keys).distinct(), matching.keys, "inner", matching.null_safe)
 
 
 def _refuse_ambiguous(target: DataFrame, source: DataFrame, matching: Matching) -> None:
@@ -180,58 +169,62 @@ def prepare_merge(
         backfill: New columns to compute for the existing rows, which are then all rewritten.
     """
     current = table.version()
-    target = table.read(current) if current.schema else empty_frame(table.spark, source.schema)
-    rewrite_whole = is_small(target)
-    target = target.withColumns(dict(backfill or {}))
+    stored = table.read(current) if current.schema else empty_frame(table.spark, source.schema)
+    target = stored.withColumns(dict(backfill or {}))
     schema = widened(target.schema, source.schema)
+    keys = matching.keys
+    if not unique_source:
+        _refuse_ambiguous(target, source, matching)
+
+    matches = None if is_small(stored) else _find_matches(table.read(current, with_file=True), source, matching)
     version = current.followed_by(TRACKED_MERGE if track_changes else "merge", schema=schema)
-    keys, null_safe = matching.keys, matching.null_safe
+    if matches is None or backfill:
+        version, stale_files, unchanged_elsewhere = replace(version, paths=()), [], 0
+    else:
+        files = matches.groupBy(DATA_FILE).agg(F.sum("rows"), F.max("stale")).collect()
+        stale_files = [file for file, _, stale in files if stale]
+        unchanged_elsewhere = sum(rows for _, rows, stale in files if not stale)
+        target = table.read_files(current, stale_files)
+
+    old, new = _packed(target, keys, schema, "_old"), _packed(source, keys, schema, "_new")
+    draft = table.draft(
+        _resolved(_pairs(old, new, matching, matches), matching, schema, track_changes),
+        version,
+        replacing=stale_files,
+        counts={action: F.expr(f"count_if({ACTION} = '{action}')") for action in ("insert", "update", "unchanged")},
+    )
+    return Merge(draft, source, matching, schema != current.schema, unchanged_elsewhere)
 
-    def write(pairs: DataFrame, replacing: Sequence[str] | None, unchanged_elsewhere: int = 0) -> Merge:
-        draft = table.draft(
-            _resolved(pairs, matching, schema, track_changes),
-            replace(version, paths=()) if replacing is None else version,
-            replacing=replacing or (),
-            counts={action: F.expr(f"count_if({ACTION} = '{action}')") for action in ("insert", "update", "unchanged")},
-        )
-        return Merge(draft, source, matching, schema != current.schema, unchanged_elsewhere)
 
-    if not unique_source:
-        _refuse_ambiguous(target, source, matching)
-    if rewrite_whole:
-        old, new = _packed(target, keys, schema, "_old"), _packed(source, keys, schema, "_new")
-        return write(_outer_pairs(old, new, matching), replacing=None)
-
-    with cached(source):
-        # Counting fills the cache, after which joins know the source's true size.
-        source.count()
-        located = table.read(current, with_file=True)
-        with cached(_matches(located, source, matching, compare=not backfill)) as matches:
-            files = matches.groupBy(DATA_FILE).agg(F.count("*").alias("rows"), F.max("_stale").alias("stale")).collect()
-            stale_files = None if backfill else [file[DATA_FILE] for file in files if file.stale]
-            old = _packed(target if backfill else table.read_files(current, stale_files), keys, schema, "_old")
-            new = _packed(source, keys, schema, "_new")
-            matched = measured(matches.select(*map(quoted, keys)).distinct())
-            updates = measured(lookup(new, matched, keys, "left_semi", null_safe=null_safe))
-            inserts = lookup(new, matched, keys, "left_anti", null_safe=null_safe)
-            pairs = lookup(old, updates, keys, null_safe=null_safe).unionByName(inserts, allowMissingColumns=True)
-            return write(pairs, stale_files, sum(file.rows for file in files if not file.stale))
-
-
-def _matches(located: DataFrame, source: DataFrame, matching: Matching, compare: bool) -> DataFrame:
-    """The key and file of each matched target row, and whether the row may be ``_stale``.
+def _key_hash(matching: Matching) -> Column:
+    return F.xxhash64(*map(quoted, matching.keys)).alias("_key_hash")
+
+
+def _find_matches(located: DataFrame, source: DataFrame, matching: Matching) -> DataFrame:
+    """Per matched key's hash and target file: the matched ``rows``, and whether one may be ``stale``.
 
     A single stored column, such as a row hash, is compared right away. More than that would make
     this scan as wide as the table, so then every matched row counts as possibly stale.
     """
-    keys = matching.keys
-    compared = matching.compare or ()
-    compare = compare and len(compared) == 1 and compared[0] in located.columns
-    schema = StructType([located.schema[name] for name in (compared if compare else keys)])
-    old, new = _packed(located, keys, schema, "_old", DATA_FILE), _packed(source, keys, schema, "_new")
-    pairs = lookup(old, new if compare else new.drop("_new"), keys, "inner", null_safe=matching.null_safe)
-    stale = matching.replaces(schema) if compare else F.lit(True)
-    return pairs.select(*map(quoted, keys), DATA_FILE, stale.alias("_stale"))
+    keys, compared = matching.keys, matching.compare or ()
+    if len(compared) == 1 and compared[0] in located.columns:
+        schema = StructType([located.schema[compared[0]]])
+        old, new = _packed(located, keys, schema, "_old", DATA_FILE), _packed(source, keys, schema, "_new")
+        stale = matching.replaces(schema)
+    else:
+        old, new, stale = located.select(*map(quoted, keys), DATA_FILE), source.select(*map(quoted, keys)), F.lit(True)
+    pairs = lookup(old, new, keys, "inner", null_safe=matching.null_safe)
+    return staged(pairs.groupBy(_key_hash(matching), DATA_FILE).agg(F.count("*").alias("rows"), F.max(stale).alias("stale")))
+
+
+def _pairs(old: DataFrame, new: DataFrame, matching: Matching, matches: DataFrame | None) -> DataFrame:
+    """Pair old and new rows. If the matched keys are few, the other old rows are copied without a shuffle."""
+    matched = matches and matches.select("_key_hash")
+    if matched is None or not is_small(matched):
+        return outer_lookup(old, new, matching.keys, null_safe=matching.null_safe)
+    old = old.select("*", _key_hash(matching))
+    pairs = outer_lookup(lookup(old, matched, ["_key_hash"], "left_semi"), new, matching.keys, null_safe=matching.null_safe)
+    return pairs.unionByName(lookup(old, matched, ["_key_hash"], "left_anti"), allowMissingColumns=True)
 
 
 def merge_into(table: Table, source: DataFrame, matching: Matching, **options) -> Merge:

@@ -12,18 +12,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import struct_of
+from paystrata.session import parallelism
 
 _VALUES_PER_BLOCK_BITS = 16
 
 
-def count_below(sorted_values: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array of at most ``max_size`` are less than ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(sorted_values, below + step - 1) < value, below + step).otherwise(below),
-    )
+def with_count_below(rows: DataFrame, cuts: str, value: str, max_cuts: int, name: str) -> DataFrame:
+    """Add ``name``: how many elements of the sorted array ``cuts`` are less than ``value`` (both SQL).
+
+    This is a binary search, written out step by step so that Spark compiles it with the scan.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_cuts.bit_length())):
+        step = 1 << bit
+        rows = rows.withColumn(name, F.expr(f"IF(get({cuts}, {name} + {step - 1}) < {value}, {name} + {step}, {name})"))
+    return rows
 
 
 def with_previous(
@@ -36,15 +39,15 @@ def with_previous(
     """Add the struct ``previous``: the ``columns`` of the row before in the same group, or null.
 
     ``keys`` and ``order_by`` together must identify a row. The rows with the least hashes, which
-    fall evenly over the data, cut it into ``blocks`` (by default four per shuffle partition); a
+    fall evenly over the data, cut it into ``blocks`` (by default 15 per task); a
     group that holds a third of the rows gets a third of the cuts. A cut row ends its block and is
     copied to the start of the next one, where it serves as a predecessor and is dropped again.
     """
-    blocks = blocks or 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or 15 * parallelism(rows.sparkSession)
     placed = rows.withColumn("_place", F.struct(F.xxhash64(*keys).alias("group"), struct_of(order_by).alias("order")))
     cuts = placed.select("_place").orderBy(F.xxhash64("_place"), "_place").limit(blocks)
     placed = placed.withColumn("_cuts", cuts.agg(F.sort_array(F.collect_list("_place"))).scalar())
-    placed = placed.withColumn("_home", count_below(F.col("_cuts"), F.col("_place"), blocks))
+    placed = with_count_below(placed, "_cuts", "_place", blocks, "_home")
     home_and_next = "IF(get(_cuts, _home) = _place, array(_home, _home + 1), array(_home))"
     copies = placed.select(*rows.columns, "_home", F.explode(F.expr(home_and_next)).alias("_block"))
     block = Window.partitionBy(*keys, "_block").orderBy(*order_by)

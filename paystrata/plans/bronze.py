@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,12 +73,12 @@ def _files_per_day(table: Table, name: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append bronze in four loads a day, compact it, and show each day's content and files before and after."""
+    """Store bronze with files per quarter of a day, compact it, and show each day's content and files."""
     table = Lakehouse.scratch(spark).bronze("orders")
     rows = _bronze(spark, data_dir).select("*", ingest_day())
-    for first_hour in range(0, 24, 6):
-        load = rows.where(F.hour(INGESTED_AT).between(first_hour, first_hour + 5))
-        table.append(load.hint("rebalance", "ingest_day"), ["ingest_day"])
+    # Each quarter is read by tasks of its own, so it gets files of its own.
+    quarters = [rows.where(F.hour(INGESTED_AT).between(hour, hour + 5)) for hour in range(0, 24, 6)]
+    table.append(reduce(DataFrame.union, quarters), ["ingest_day"])
     files_before = _files_per_day(table, "files_before")
     compact(table)
     days = table.read().groupBy("ingest_day").agg(

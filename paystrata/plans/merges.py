@@ -17,7 +17,7 @@ from paystrata.quality.gate import logging_halts
 from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, PAYMENT_FIELDS, PAYMENT_KEY, PROCESSED_AT, ROW_HASH
 from paystrata.silver.changes import SILVER_VERSION, merge_forecast, publish_change_feed
 from paystrata.silver.job import ORDER_LINES, PAYMENTS, SilverJob
-from paystrata.silver.refine import fitting_rows, high_water_mark, latest_payments, stamped
+from paystrata.silver.refine import high_water_mark, latest_payments, stamped
 from paystrata.storage.lakehouse import Lakehouse
 from paystrata.storage.scratch import cached
 from paystrata.storage.table import Table
@@ -43,7 +43,7 @@ def silver_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _payment_job(Lakehouse.scratch(spark), data_dir)
     with logging_halts():
         job.run()
-    rows = job.table.read() if job.table.exists() else job.as_silver(fitting_rows(job.bronze.read())).limit(0)
+    rows = job.table.read() if job.table.exists() else stamped(PAYMENTS.hashed(job.bronze.read())).limit(0)
     return rows.select(*PAYMENT_FIELDS, *ARRIVAL_ORDER, PROCESSED_AT, ROW_HASH)
 
 

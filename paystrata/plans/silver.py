@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.hashing import fingerprint, joined_hash
-from paystrata.functions.times import event_time
+from paystrata.functions.times import epoch_seconds, event_time
 from paystrata.operators import layout
 from paystrata.operators.casting import cast_columns
 from paystrata.operators.dedup import keep_latest
@@ -116,7 +116,7 @@ def silver_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite silver in Z-order of customer and event time, and return each payment with its file."""
     table = stored_silver(Lakehouse.scratch(spark), data_dir)
-    dimensions = [F.col("user_id"), event_time()]
+    dimensions = [F.col("user_id"), epoch_seconds(event_time())]
     layout.rewrite(table, lambda rows: layout.z_ordered(rows, dimensions, layout.file_count(rows, MIN_Z_ORDERED_FILES)))
     return table.read(with_file=True).select(
         "transaction_id", "user_id", event_time().alias("event_time"), "amount", F.col(DATA_FILE).alias("data_file")

@@ -24,6 +24,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, also while its executors are still starting."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for listing many paths, for each of which Spark would otherwise start a task."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier values back afterwards."""

@@ -49,6 +49,14 @@ class Entity:
     row_hash: Callable[[DataFrame], Column] = fingerprint
     track_changes: bool = False
 
+    def latest_rows(self, bronze: DataFrame) -> DataFrame:
+        """The bronze rows that fitted the schema, typed and reduced to one per key."""
+        return keep_latest(cast_columns(fitting_rows(bronze), self.column_types), self.keys, self.order_by)
+
+    def hashed(self, rows: DataFrame) -> DataFrame:
+        """Add the row hash by which a merge recognises an unchanged row."""
+        return rows.withColumn(ROW_HASH, self.row_hash(rows))
+
 
 PAYMENTS = Entity(
     "orders",
@@ -128,7 +136,7 @@ class SilverJob:
         run, entity, fitting = replace(run, rows_read=rows_read), self.entity, fitting_rows(new_rows)
         if needed_casts(fitting, entity.column_types):
             self._record(self.failed_casts, failed_casts(fitting, entity.column_types, "_failed_columns"), run)
-        with cached(keep_latest(cast_columns(fitting, entity.column_types), entity.keys, entity.order_by)) as rows:
+        with cached(entity.hashed(entity.latest_rows(new_rows))) as rows:
             verdict = run_gate(rows, entity.rules)
             quarantined = 0
             if entity.rules:
@@ -142,15 +150,11 @@ class SilverJob:
         counts = {"inserted": merge.inserted, "updated": merge.updated, "unchanged": merge.unchanged}
         return self._log(replace(run, quarantined=quarantined, watermark=latest or run.watermark, **counts))
 
-    def as_silver(self, rows: DataFrame) -> DataFrame:
-        """Clean rows with the processing time and the row hash that silver stores."""
-        return stamped(rows).withColumn(ROW_HASH, self.entity.row_hash(rows))
-
     def _merge(self, clean: DataFrame) -> Merge:
-        lacks_hash = self.table.exists() and ROW_HASH not in self.table.version().schema.names
+        lacks_hash = self.table.exists() and not self.table.has_column(ROW_HASH)
         return merge_into(
             self.table,
-            self.as_silver(clean),
+            stamped(clean),
             Matching(self.entity.keys, compare=[ROW_HASH]),
             unique_source=True,
             track_changes=self.entity.track_changes,

@@ -63,9 +63,9 @@ def latest_payments(bronze: DataFrame) -> DataFrame:
     return keep_latest(keyed_payments(bronze), PAYMENT_KEY, ARRIVAL_ORDER)
 
 
-def stamped(rows: DataFrame, at: datetime | None = None) -> DataFrame:
+def stamped(rows: DataFrame) -> DataFrame:
     """Add the processing time, the same in all rows."""
-    return rows.withColumn(PROCESSED_AT, instant(at or utc_now()))
+    return rows.withColumn(PROCESSED_AT, utc_now())
 
 
 def standardize(payments: DataFrame) -> DataFrame:

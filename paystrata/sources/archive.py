@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.session import parallelism
 from paystrata.storage.files import Folder
 
 
@@ -70,7 +71,6 @@ def _write_files(pieces: DataFrame, folder: str) -> None:
             storage.move(pending, f"{base}/{path}")
         yield from ()
 
-    tasks = max(spark.sparkContext.defaultParallelism, 1)
-    ordered = pieces.repartition(tasks, "path").sortWithinPartitions("path", "line_no")
+    ordered = pieces.repartition(parallelism(spark), "path").sortWithinPartitions("path", "line_no")
     written = ordered.select("path", F.col("text").cast("binary")).mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()

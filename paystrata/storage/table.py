@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.functions.text import quoted
+from paystrata.session import listing_settings, session_settings
 from paystrata.storage.files import Folder, Journal, plain_path
 from paystrata.storage.scratch import empty_frame
 
@@ -116,6 +117,10 @@ class Table:
     def exists(self) -> bool:
         return self.version().schema is not None
 
+    def has_column(self, name: str) -> bool:
+        schema = self.version().schema
+        return schema is not None and name in schema.names
+
     def has_reached(self, mark: Mark | None) -> bool:
         """Whether the write with this mark, or a later one by the same writer, is in the table."""
         return mark is not None and self.version().marks.get(mark.writer, -1) >= mark.position
@@ -129,7 +134,7 @@ class Table:
         if version.schema is None:
             raise MissingTableError(f"there is no table at {self.path}")
         if version.paths:
-            rows, file = self._reader(version).schema(version.schema).parquet(*version.paths), "_metadata.file_path"
+            rows, file = self._load(self.spark.read.format("parquet").schema(version.schema), version), "_metadata.file_path"
         else:
             rows, file = empty_frame(self.spark, version.schema), "CAST(NULL AS STRING)"
         columns = [quoted(name) for name in version.schema.names]
@@ -140,12 +145,15 @@ class Table:
         version = self.version()
         if not version.paths:
             return self.read(with_file=True).select(*version.partition_by, DATA_FILE, F.lit(0).alias("file_bytes"))
-        listing = self._reader(version).format("binaryFile").load(list(version.paths))
+        listing = self._load(self.spark.read.format("binaryFile"), version)
         partitions = [F.col(name).cast(version.schema[name].dataType) for name in version.partition_by]
         return listing.select(*partitions, F.col("_metadata.file_path").alias(DATA_FILE), listing.length.alias("file_bytes"))
 
-    def _reader(self, version: Version) -> DataFrameReader:
-        return self.spark.read.option("basePath", self.data_path) if version.partition_by else self.spark.read
+    def _load(self, reader: DataFrameReader, version: Version) -> DataFrame:
+        if version.partition_by:
+            reader = reader.option("basePath", self.data_path)
+        with session_settings(self.spark, listing_settings(self.spark)):
+            return reader.load(list(version.paths))
 
     def read_files(self, version: Version, files: Collection[str], *, with_file: bool = False) -> DataFrame:
         """The rows in some of a version's files, given by URI."""

@@ -18,6 +18,7 @@ from paystrata.operators.merge import Matching, merge_into
 from paystrata.quality.gate import flag_rows, rule_report
 from paystrata.quality.rules import Rule
 from paystrata.records import INGESTED_AT, PROCESSED_AT
+from paystrata.storage.scratch import cached
 from paystrata.storage.table import Mark, Table
 from paystrata.streaming.runner import run_stream
 
@@ -66,6 +67,8 @@ def maintain_aggregate(totals: DataFrame, table: Table, keys: Sequence[str], eve
     table.create(totals.schema)
 
     def write_batch(changed: DataFrame, _: Mark) -> None:
-        merge_into(table, changed, Matching(keys, null_safe=True), unique_source=True)
+        # Every evaluation of the batch would load and save the stream's state again.
+        with cached(changed):
+            merge_into(table, changed, Matching(keys, null_safe=True), unique_source=True)
 
     run_stream(totals, table.checkpoint_path, write_batch, output_mode="update", every=every)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.times import instant, whole_seconds_between
+from paystrata.functions.times import epoch_seconds
 from paystrata.storage.files import Folder
 from paystrata.storage.scratch import new_folder
 
@@ -20,10 +20,8 @@ def replay(rows: DataFrame, arrived_at: str, job: Callable[[DataFrame], object],
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "replay"))
-    second = whole_seconds_between(instant("1970-01-01"), arrived_at)
-    first, last = rows.agg(F.min(arrived_at).alias("first"), F.max(arrived_at).alias("last")).select(
-        *[whole_seconds_between(instant("1970-01-01"), name) for name in ("first", "last")]
-    ).first()
+    second = epoch_seconds(arrived_at)
+    first, last = rows.agg(F.min(second), F.max(second)).first()
     span = F.width_bucket(second, F.lit(first or 0), F.lit((last or 0) + 1), F.lit(deliveries))
     rows.withColumn("delivery", F.coalesce(span, F.lit(1))).write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
 

@@ -38,12 +38,9 @@ def run_stream(
 
     writer = stream.writeStream.foreachBatch(deliver).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # By default a batch of small files is listed with one task for each file.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    # A stream copies the session's settings as it starts.
-    with session_settings(spark, {**listing, **(settings or {})}):
+    with session_settings(spark, settings or {}):
         query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import quoted
-from paystrata.operators.casting import cast_columns
-from paystrata.operators.dedup import keep_latest
 from paystrata.operators.merge import Matching, merge_into
 from paystrata.records import RESCUED, ROW_HASH, business_columns
 from paystrata.silver.job import Entity
-from paystrata.silver.refine import fitting_rows, stamped
+from paystrata.silver.refine import stamped
 from paystrata.storage.lakehouse import Lakehouse
-from paystrata.storage.scratch import cached
 from paystrata.storage.table import Mark
 from paystrata.streaming.runner import run_stream
 
@@ -39,16 +36,10 @@ class StreamingUpsert:
     def write_batch(self, bronze: DataFrame, mark: Mark) -> None:
         entity = self.entity
         usable = F.expr(" AND ".join([f"{RESCUED} IS NULL", *[f"{quoted(key)} IS NOT NULL" for key in entity.keys]]))
-        with cached(bronze):
-            self.quarantine.append(bronze.where(~usable), mark=mark)
-            latest = self.as_silver(bronze.where(usable))
-            newer = Matching(entity.keys, compare=[*entity.order_by, *business_columns(latest)], only_newer=True)
-            merge_into(self.table, latest, newer, unique_source=True, track_changes=entity.track_changes)
-
-    def as_silver(self, bronze: DataFrame) -> DataFrame:
-        """Each key's latest row with its processing time, and with its hash if the table stores one."""
-        entity = self.entity
-        latest = keep_latest(cast_columns(fitting_rows(bronze), entity.column_types), entity.keys, entity.order_by)
-        if self.table.exists() and ROW_HASH in self.table.version().schema.names:
-            latest = latest.withColumn(ROW_HASH, entity.row_hash(latest))
-        return stamped(latest)
+        self.quarantine.append(bronze.where(~usable), mark=mark)
+        latest = entity.latest_rows(bronze.where(usable))
+        # A table that the batch job shares must keep its hashes, though this merge has no use for them.
+        if self.table.has_column(ROW_HASH):
+            latest = entity.hashed(latest)
+        newer = Matching(entity.keys, compare=[*entity.order_by, *business_columns(latest)], only_newer=True)
+        merge_into(self.table, stamped(latest), newer, unique_source=True, track_changes=entity.track_changes)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paystrata.functions.text import is_one_of
 from paystrata.functions.times import compact_time, utc_now
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import join_on, lookup
+from paystrata.operators.sizes import is_small, measured
 from paystrata.records import BATCH_ID, INGEST_DAY, INGESTED_AT, ROUTE, SOURCE_FILE, SOURCE_SYSTEM
 from paystrata.session import listing_settings, session_settings
 from paystrata.sources.landing import LandingZone
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 MAX_FILES_PER_BATCH = 100_000
 
 _FILE_KEY = (SOURCE_SYSTEM, SOURCE_FILE)
+_FILE_NAME = f"concat(url_encode({SOURCE_SYSTEM}), '/', {SOURCE_FILE})"
 
 
 def with_lineage(records: DataFrame, source: str, route: str) -> DataFrame:
@@ -39,8 +42,8 @@ def with_lineage(records: DataFrame, source: str, route: str) -> DataFrame:
 class BronzeLoader:
     """Loads one landing zone into the bronze table named after its source, partitioned by ingest day.
 
-    The table's own lineage says which files are in it. There is no separate ledger that could
-    disagree with it after a failure, and batches and the stream can take turns on the same table.
+    The table's own lineage says which files are in it, and the stream's checkpoint which of them it
+    has seen. So batches and the stream can take turns on the same table, and either can be repeated.
     """
 
     def __init__(self, lake: Lakehouse, zone: LandingZone):
@@ -51,6 +54,11 @@ class BronzeLoader:
         # Spark counts every file as 4 MB at least, so a few dozen one-line files would make a bronze file.
         self._settings = {**listing_settings(lake.spark), "spark.sql.files.openCostInBytes": "32k"}
 
+    def landed_rows(self) -> DataFrame:
+        """The whole zone as bronze rows, without writing them."""
+        with session_settings(self._spark, self._settings):
+            return self._records(self.zone.scan(self._spark, self._known_schema()), "batch")
+
     def load_batch(self, mode: str = "append") -> int:
         """Load the zone in one batch and return the number of rows written.
 
@@ -59,19 +67,18 @@ class BronzeLoader:
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be append or overwrite, not {mode!r}")
-        loaded = self._loaded_files() if mode == "append" else None
         with session_settings(self._spark, self._settings):
-            scanned = self.zone.scan(self._spark, self._known_schema())
             if mode == "overwrite":
-                return self._reported(self.table.overwrite(self._records(scanned, "batch"), [INGEST_DAY]))
-            return self._reported(self.append(_without_files(scanned, loaded)))
+                return self._reported(self.table.overwrite(self.landed_rows(), [INGEST_DAY]))
+            scanned = self._scan_new_files()
+            return self._reported(0 if scanned is None else self.append(scanned))
 
     def load_stream(self, max_files: int = MAX_FILES_PER_BATCH, every: str | None = None) -> int:
         """Load the files that landed since the last run and return the rows of all its micro-batches."""
-        loaded, written = self._loaded_files(), []
+        backfilled, written = self._backfilled_files(), []
 
         def write_batch(scanned: DataFrame, mark: Mark) -> None:
-            written.append(self.append(_without_files(scanned, loaded), "stream", mark))
+            written.append(self.append(_without_files(scanned, backfilled), "stream", mark))
 
         schema = self._known_schema()
         stream = self.zone.scan_stream(self._spark, schema, max_files)
@@ -108,11 +115,33 @@ class BronzeLoader:
             schema = self.zone.infer_schema(scanned, schema)
         return with_lineage(self.zone.parse(scanned, self.schemas.save(schema)), self.zone.source, route)
 
-    def _loaded_files(self) -> DataFrame | None:
-        if not self.table.version().paths:
+    def _scan_new_files(self) -> DataFrame | None:
+        """The content of the files that the table lacks; None if there are no such files."""
+        scanned = self.zone.scan(self._spark, self._known_schema())
+        if self.table.is_empty():
+            return scanned
+        loaded = self.table.read().select(*_FILE_KEY).distinct()
+        new_files = self.zone.files(self._spark).join(loaded, list(_FILE_KEY), "left_anti")
+        names = [name for (name,) in new_files.selectExpr(_FILE_NAME).take(MAX_FILES_PER_BATCH + 1)]
+        if len(names) > MAX_FILES_PER_BATCH:
+            return lookup(scanned, loaded, _FILE_KEY, "left_anti")
+        # Spark applies this filter to its listing, so the files of earlier loads are not opened again.
+        return scanned.where(is_one_of(_FILE_NAME, names)) if names else None
+
+    def _backfilled_files(self) -> DataFrame | None:
+        """The files that came into the table by another way than the stream; None if there are none."""
+        if self.table.is_empty():
             return None
-        return measured(self.table.read().select(*_FILE_KEY).distinct())
-
-
-def _without_files(scanned: DataFrame, files: DataFrame | None) -> DataFrame:
-    return scanned if files is None else lookup(scanned, files, _FILE_KEY, "left_anti")
+        rows = self.table.read()
+        if ROUTE in rows.columns:
+            rows = rows.where(~F.col(ROUTE).eqNullSafe("stream"))
+        return None if rows.isEmpty() else measured(rows.select(*_FILE_KEY).distinct())
+
+
+def _without_files(batch: DataFrame, files: DataFrame | None) -> DataFrame:
+    """A micro-batch less the given files. Of many, only those in the batch are broadcast: ``max_files`` at most."""
+    if files is None:
+        return batch
+    if not is_small(files):
+        files = join_on(files, F.broadcast(batch.select(*_FILE_KEY).distinct()), _FILE_KEY, "left_semi")
+    return join_on(batch, F.broadcast(files), _FILE_KEY, "left_anti")

@@ -9,6 +9,7 @@ from paystrata.functions.numbers import sum_or_zero
 from paystrata.functions.times import event_time, ingest_day, whole_seconds_between
 from paystrata.operators.ordered import ranked_values, with_previous
 from paystrata.records import BATCH_ID, INGESTED_AT, RESCUED, ROUTE, SOURCE_FILE, SOURCE_SYSTEM
+from paystrata.storage.scratch import staged
 
 LATE_AFTER_SECONDS = 86_400
 BASELINE_DAYS = 7
@@ -72,13 +73,10 @@ def reloaded_files(bronze: DataFrame) -> DataFrame:
 def missing_files(bronze: DataFrame) -> DataFrame:
     """The gaps in each source's running file numbers, with the file just before each gap."""
     number = F.regexp_extract(SOURCE_FILE, _FILE_NUMBER, 1).try_cast("bigint")
-    numbered = (
-        bronze.groupBy(SOURCE_SYSTEM, number.alias("number"))
-        .agg(F.max(SOURCE_FILE).alias("file"))
-        .where("number IS NOT NULL")
-    )
+    files = bronze.select(SOURCE_SYSTEM, SOURCE_FILE).distinct()
+    numbered = staged(files.select(SOURCE_SYSTEM, number.alias("number"), F.col(SOURCE_FILE).alias("file"))).dropna()
     return (
-        with_previous(numbered, [SOURCE_SYSTEM], ["number"], ["number", "file"])
+        with_previous(numbered, [SOURCE_SYSTEM], ["number", "file"], ["number", "file"])
         .where("number > previous.number + 1")
         .selectExpr(
             SOURCE_SYSTEM,

@@ -33,7 +33,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     listed = rows.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("INT(id) AS column_no", "0L AS rows")
 
     is_null = F.isnull("text") & F.isnull("number")
-    is_text = F.col("column_no").isin([at for at, column in enumerate(columns) if isinstance(column.dataType, StringType)])
+    is_text = F.col("column_no").isin([at for at, column in enumerate(columns) if column.dataType == StringType()])
     names = F.expr(f"array({', '.join(sql_text(column.name) for column in columns)})")
     return (
         values.unionByName(listed, allowMissingColumns=True)

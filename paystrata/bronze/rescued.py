@@ -14,7 +14,8 @@ from paystrata.functions.casts import cast_if_like, finite, parse_text
 from paystrata.functions.json import json_kind, json_members, last_of_each_key
 from paystrata.functions.text import ascii_lower
 from paystrata.functions.times import ingest_day
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import lookup
+from paystrata.operators.sizes import measured
 from paystrata.records import RESCUED, business_columns
 
 REPAIRED_FIELDS = ("transaction_id", "user_id", "amount", "category", "status")
@@ -99,5 +100,8 @@ def promote_rescued_key(bronze: DataFrame, key: str) -> DataFrame:
     only = F.when(F.size("_members") == 1, F.get("_members", 0))
     promoted = (only["key"] == key) & (F.coalesce(json_kind(only["value"]), F.lit("string")) == "string")
     return members.withColumns(
-        {key: F.when(promoted, only["value"].try_cast("string")), RESCUED: F.when(promoted, None).otherwise(F.col(RESCUED))}
+        {
+            key: F.when(promoted, only["value"].try_cast("string")),
+            RESCUED: F.when(promoted, None).otherwise(F.col(RESCUED)),
+        }
     ).drop("_members")

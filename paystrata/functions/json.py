@@ -14,11 +14,16 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_json_value(text: Column | str, target: DataType) -> Column:
     """Parse text that is exactly one standard JSON value of ``target``'s shape; else null.
 
-    ``from_json`` stops after the first value and ignores what follows. Parsing the text as the
-    first of two array elements makes anything that trails it a syntax error or a third element.
+    ``from_json`` stops after the first value and ignores what follows. So the text is parsed as the
+    first element of an array that is padded with nulls, where anything that trails it is a syntax
+    error or changes the length. A text that could close the array itself gets more nulls than it has commas.
     """
-    pair = F.from_json(F.concat(F.lit("["), as_column(text), F.lit(",null]")), ArrayType(target), _STANDARD_JSON)
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))[0]
+    text = as_column(text)
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    nulls = F.when(text.contains("]"), commas + 1).otherwise(1)
+    padded = F.concat(F.lit("["), text, F.repeat(F.lit(",null"), nulls), F.lit("]"))
+    elements = F.from_json(padded, ArrayType(target), _STANDARD_JSON)
+    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == nulls + 1, F.get(parsed, 0)))[0]
 
 
 def is_json_object(text: Column | str) -> Column:

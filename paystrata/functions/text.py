@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import re
 import string
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,20 @@ def quoted(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A Python string as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL string literal, in which ``${name}`` is not taken for a variable."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+
+
+def is_one_of(value: str, choices: Collection[str | date | None]) -> Column:
+    """Whether the SQL ``value`` is among ``choices``, where None stands for null.
+
+    Unlike ``isin`` this sends a long list to Spark in one call. Scans use it to skip files.
+    """
+    literals = [
+        f"DATE '{choice}'" if isinstance(choice, date) else sql_text(choice) for choice in choices if choice is not None
+    ]
+    listed = f"{value} IN ({', '.join(literals)})" if literals else "false"
+    return F.expr(f"{listed} OR {value} IS NULL" if None in choices else listed)
 
 
 def as_column(column: Column | str) -> Column:
@@ -38,7 +51,7 @@ def struct_of(names: Iterable[str], inside: str | None = None) -> Column:
 
 def comparable_columns(rows: DataFrame) -> list[str]:
     """The columns that Spark can sort and hash: all but those that hold maps or variants."""
-    return [column.name for column in rows.schema if not re.search(r"\bmap<|\bvariant\b(?!:)", column.dataType.simpleString())]
+    return [name for name, data_type in rows.dtypes if not re.search(r"\bmap<|\bvariant\b(?!:)", data_type)]
 
 
 def literal_map(entries: Mapping[str, float]) -> Column:
@@ -56,6 +69,11 @@ def trimmed_or_null(text: Column | str) -> Column:
     return F.nullif(F.trim(as_column(text)), F.lit(""))
 
 
+def percent_decoded(text: Column) -> Column:
+    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the order given and joined by commas; null if none."""
     names = [F.when(condition, name) for name, condition in conditions.items()]

@@ -13,8 +13,9 @@ from paystrata.functions.text import ascii_lower
 from paystrata.functions.times import event_time, month_of
 from paystrata.gold.payments import PLAUSIBLE_AMOUNT
 from paystrata.operators.components import connected_components
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import lookup
 from paystrata.operators.ordered import ranked_values
+from paystrata.operators.sizes import measured
 from paystrata.storage.scratch import staged
 
 
@@ -77,7 +78,8 @@ def rfm_scores(payments: DataFrame, today: date, grades: int = 5) -> DataFrame:
 
 def cohort_value(payments: DataFrame) -> DataFrame:
     """Per first-order month and months since: active customers, retention, revenue and value so far."""
-    months = dated_payments(payments).groupBy("user_id", month_of("order_date").alias("month")).agg(F.sum("amount").alias("spend"))
+    month = month_of("order_date").alias("month")
+    months = dated_payments(payments).groupBy("user_id", month).agg(F.sum("amount").alias("spend"))
     cohort = Window.partitionBy("cohort_month").orderBy("months_since")
     return (
         months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
@@ -131,9 +133,13 @@ def account_links(payments: DataFrame) -> DataFrame:
 
     Each account is paired only with the least account that shares a clue, not with all of them.
     """
-    email = F.when(F.col("email").contains("@"), F.struct(ascii_lower(F.trim("email")).alias("clue"), F.lit("").alias("address")))
-    card = F.expr("IF(card_last4 != '' AND ip_address NOT IN ('', '0.0.0.0'), struct(card_last4 AS clue, ip_address AS address), NULL)")
-    clues = payments.where("user_id IS NOT NULL").select("user_id", F.inline(F.array(email, card))).where("clue IS NOT NULL")
+    email = F.struct(ascii_lower(F.trim("email")).alias("clue"), F.lit("").alias("address"))
+    card = F.struct(F.col("card_last4").alias("clue"), F.col("ip_address").alias("address"))
+    usable = F.array(
+        F.when(F.col("email").contains("@"), email),
+        F.when(F.expr("card_last4 != '' AND ip_address NOT IN ('', '0.0.0.0')"), card),
+    )
+    clues = payments.select("user_id", F.inline(usable)).dropna()
     clues = measured(clues.distinct())
     shared = clues.groupBy("clue", "address").agg(F.min("user_id").alias("least"), F.count("*").alias("accounts"))
     shared = measured(shared.where("accounts > 1"))

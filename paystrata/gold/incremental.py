@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import lookup
 from paystrata.operators.merge import changed_rows, tracked_merges_after
+from paystrata.operators.sizes import measured
 from paystrata.silver.changes import SILVER_VERSION
 from paystrata.storage.table import Mark, Table, Version
 
@@ -53,7 +54,8 @@ class MaintainedMetrics:
     def _rebuild(self, version: Version) -> None:
         payments, mark = self.silver.read(version).withColumn("sign", F.lit(1)), Mark(self.silver.path, version.number)
         self.ledger.overwrite(self._ledger_entries(payments, version), mark=mark)
-        customers = self.ledger.read().groupBy(*self.by, "user_id").agg(F.expr("INT(sum(payments) > 0) AS unique_customers"))
+        is_customer = F.expr("INT(sum(payments) > 0) AS unique_customers")
+        customers = self.ledger.read().groupBy(*self.by, "user_id").agg(is_customer)
         self.table.overwrite(self._combined(self._moves(payments), customers.drop("user_id")).drop("_stale"), mark=mark)
 
     def _apply(self, version: Version) -> None:

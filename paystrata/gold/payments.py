@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 from paystrata.functions.numbers import cents, sum_or_zero
 from paystrata.functions.text import ascii_lower
 from paystrata.functions.times import event_time, month_of
+from paystrata.operators.joins import join_on
 from paystrata.records import MAX_AMOUNT
 
 PLAUSIBLE_AMOUNT = f"amount > 0 AND amount <= {MAX_AMOUNT}"
 
 
 def category_metrics(payments: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
-    """Revenue, transactions, mean amount, first and last timestamp text and exact distinct customers."""
-    return payments.groupBy(*by).agg(
+    """Revenue, transactions, mean amount, first and last timestamp text and exact distinct customers.
+
+    Customers are counted apart. In one aggregate, every (group, customer) pair would be sorted and
+    shuffled with its own sums and timestamps, which takes nearly twice as long.
+    """
+    totals = payments.groupBy(*by).agg(
         F.sum("amount").alias("total_revenue"),
         F.count("*").alias("total_transactions"),
         F.avg("amount").alias("avg_value_by_category"),
         F.min("timestamp").alias("first_order_date"),
         F.max("timestamp").alias("last_order_date"),
-        F.count_distinct("user_id").alias("unique_customers"),
     )
+    customers = payments.groupBy(*by).agg(F.count_distinct("user_id").alias("unique_customers"))
+    return join_on(totals, customers, by, "inner", null_safe=True)
 
 
 def approval_rates(payments: DataFrame) -> DataFrame:

@@ -7,16 +7,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.numbers import sum_or_zero
-from paystrata.functions.times import month_of
-from paystrata.operators.joins import lookup, measured
-from paystrata.operators.layout import replace_groups
+from paystrata.functions.text import is_one_of
+from paystrata.functions.times import ingest_day, month_of
+from paystrata.operators.dedup import keep_latest
+from paystrata.operators.joins import lookup
+from paystrata.operators.layout import replace_where
 from paystrata.operators.merge import changed_rows, tracked_merges_after
+from paystrata.operators.sizes import measured
 from paystrata.session import parallelism
-from paystrata.storage.scratch import staged
 from paystrata.storage.table import Mark, Table
 
 REVENUE_KEY = ("order_date", "product_category", "region")
@@ -27,19 +29,14 @@ def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(lines, products.select("product_id", "product_category"), ["product_id"])
 
 
-def revenue_measures() -> list[Column]:
-    """The aggregates of the daily revenue table. ``order_count`` counts lines, not distinct orders."""
-    return [
+def daily_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, mean line value and units per date, category and region. ``order_count`` counts lines."""
+    return with_category(lines, products).groupBy(*REVENUE_KEY).agg(
         F.sum("total_amount").alias("revenue"),
         F.count("order_id").alias("order_count"),
         F.avg("total_amount").alias("avg_order_value"),
         F.sum("quantity").alias("units_sold"),
-    ]
-
-
-def daily_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, lines, mean line value and units per order date, product category and region."""
-    return with_category(lines, products).groupBy(*REVENUE_KEY).agg(*revenue_measures())
+    )
 
 
 class DailyRevenueTable:
@@ -59,9 +56,9 @@ class DailyRevenueTable:
 
     def refresh(self, lines: DataFrame, products: DataFrame, touched: DataFrame, mark: Mark | None = None) -> None:
         """Recompute from ``lines`` the order dates that occur in ``touched``. Other dates keep their files."""
-        dates = staged(touched.select("order_date").distinct())
-        lines = lookup(lines, dates, ["order_date"], "left_semi", null_safe=True)
-        replace_groups(self.table, self._stored_form(lines, products), dates, mark)
+        dates = [day for (day,) in touched.select("order_date").distinct().collect()]
+        on_touched_dates = is_one_of("order_date", dates)
+        replace_where(self.table, on_touched_dates, self._stored_form(lines.where(on_touched_dates), products), mark)
 
     def follow(self, lines: Table, products: Table) -> None:
         """Catch up with the silver tables, by the least work that gives what a rebuild would.
@@ -112,21 +109,68 @@ def revenue_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     ``total_level`` tells a subtotal's nulls from real ones: 4 for the month, plus 2 for the category,
     plus 1 for the region.
+
+    A plain ``cube`` with a distinct count would shuffle every line eight times. Here each order is
+    reduced to the set of cells that it touches, orders with the same set are counted, and only those
+    counts and the cells' sums are expanded to the eight levels.
     """
-    dimensions = ("order_month", "product_category", "region")
-    cube = (
-        with_category(lines, products)
-        .withColumn("order_month", month_of("order_date"))
-        .cube(*dimensions)
+    bits = {"order_month": 4, "product_category": 2, "region": 1}
+    placed = with_category(lines, products).withColumn("order_month", month_of("order_date"))
+    sums = placed.groupBy(*bits).agg(
+        F.array(F.struct(*bits)).alias("cells"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("quantity").alias("units_sold"),
+        F.count("*").alias("line_count"),
+    )
+    orders = (
+        placed.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set(F.struct(*bits))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("orders"))
+    )
+    at_level = ", ".join(f"IF(total_level & {bit} > 0, NULL, cell.{name}) AS {name}" for name, bit in bits.items())
+    return (
+        sums.drop(*bits)
+        .unionByName(orders, allowMissingColumns=True)
+        .selectExpr("*", f"explode(sequence(0, {sum(bits.values())})) AS total_level")
+        .selectExpr("*", f"inline(array_distinct(transform(cells, cell -> struct({at_level}))))")
+        .groupBy("total_level", *bits)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("revenue", "units_sold", "line_count")],
+            sum_or_zero("orders").alias("distinct_orders"),
+        )
+    )
+
+
+def revenue_as_sold(lines: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per order date and category as it was on that date: lines, revenue, and their value at that day's list price.
+
+    ``products`` is the catalog before its raw ``changes``, each of which holds from its ingest day.
+    Sales and changes are first reduced to one row per product and day, so the window that carries a
+    product's entry forward is no longer than the calendar, even for a best seller.
+    """
+    entry = F.struct("product_category", "list_price").alias("entry")
+    daily_changes = keep_latest(changes.select("*", ingest_day()), ["product_id", "ingest_day"])
+    entries = products.select("product_id", F.lit(None).cast("date").alias("order_date"), entry).union(
+        daily_changes.where("product_id IS NOT NULL").select("product_id", "ingest_day", entry)
+    )
+    sales = lines.where("order_date IS NOT NULL").groupBy("product_id", "order_date").agg(
+        F.count("*").alias("lines"), F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units")
+    )
+    # Nulls sort first, which puts the undated entry before all others and a day's entry before its sales.
+    so_far = Window.partitionBy("product_id").orderBy("order_date", "lines")
+    return (
+        sales.unionByName(entries, allowMissingColumns=True)
+        .withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
+        .where("lines IS NOT NULL")
+        .groupBy("order_date", "entry.product_category")
         .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.sum("total_amount").alias("revenue"),
-            F.sum("quantity").alias("units_sold"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("distinct_orders"),
+            F.sum("lines").alias("line_count"),
+            sum_or_zero("revenue").alias("revenue"),
+            sum_or_zero(F.expr("units * entry.list_price")).alias("list_value"),
         )
     )
-    return cube.selectExpr("total_level", "* EXCEPT (total_level)")
 
 
 def revenue_trend(daily: DataFrame) -> DataFrame:

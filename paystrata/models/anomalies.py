@@ -16,6 +16,7 @@ from paystrata.functions.text import literal_map
 from paystrata.functions.times import event_time
 from paystrata.models.categories import log_amount, merchant_key
 from paystrata.operators.joins import lookup
+from paystrata.records import CODED_FIELDS
 from paystrata.storage.scratch import staged
 
 # Anything rarer than this is as surprising as something never seen. It also bounds the number of
@@ -30,7 +31,7 @@ _MIN_VARIANCE = 0.05
 
 def _coded_aspects() -> dict[str, Column]:
     """The aspects that take few values. Null is a value like any other."""
-    codes = {name: F.col(name) for name in ("currency", "category", "payment_method", "status", "device", "merchant_country")}
+    codes = {name: F.col(name) for name in CODED_FIELDS}
     shapes = {
         "hour": F.hour(event_time()),
         "card_shape": F.col("card_last4").rlike(r"\A\d{4}\z"),
@@ -87,7 +88,8 @@ class NormalBehaviour:
             surprises[name] = literal_map(self.codes[name])[value]
         # least() skips nulls, so an unknown value or an implausible amount gets the greatest surprise.
         capped = F.array(*[F.least(surprise, F.lit(_MAX_SURPRISE)) for surprise in surprises.values()])
-        parts = lookup(payments.withColumn("_merchant", merchant_key()), self.merchants, ["_merchant"]).withColumn("_parts", capped)
+        known = lookup(payments.withColumn("_merchant", merchant_key()), self.merchants, ["_merchant"])
+        parts = known.withColumn("_parts", capped)
         score = F.expr(" + ".join(f"_parts[{at}]" for at in range(len(surprises))))
         largest = F.expr("INT(array_position(_parts, array_max(_parts)))")
         return parts.select(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.text import ascii_lower
 from paystrata.gold.payments import PLAUSIBLE_AMOUNT
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import lookup
+from paystrata.operators.sizes import measured
 from paystrata.records import PAYMENT_CATEGORIES
 
 # The least variance of a category's log amounts, so that a few equal amounts don't rule out all others.
@@ -55,9 +56,11 @@ class CategoryModel:
         categories = {}
         for name in names:
             rows, mean, variance = figures.get(name, (0, None, None))
-            categories[name] = _Category((rows + 1) / (total + len(names)), mean or 0.0, max(variance or 0.0, _MIN_VARIANCE))
+            share = (rows + 1) / (total + len(names))
+            categories[name] = _Category(share, mean or 0.0, max(variance or 0.0, _MIN_VARIANCE))
         counts = F.array(*[F.count_if(F.col("category") == name) for name in names])
-        return cls(categories, measured(labelled.groupBy(merchant_key().alias("_merchant")).agg(counts.alias("_counts"))))
+        merchants = labelled.groupBy(merchant_key().alias("_merchant")).agg(counts.alias("_counts"))
+        return cls(categories, measured(merchants))
 
     def predict(self, payments: DataFrame) -> DataFrame:
         """Add ``predicted_category``. An unknown merchant is placed by amount and overall shares alone."""

@@ -58,9 +58,10 @@ class DeclineModel:
         Payments with equal predictors are counted first and fitted as one weighted row. That gives the
         same fit, but the optimizer iterates over some thousand rows, however many payments there are.
         """
-        settled = payments.select(_size().alias("size"), F.array(*_traits()).alias("traits"), is_declined().cast("int").alias("label"))
+        label = is_declined().cast("int").alias("label")
+        settled = payments.select(_size().alias("size"), F.array(*_traits()).alias("traits"), label)
         cells = staged(settled.where("label IS NOT NULL").groupBy(*settled.columns).count())
-        frequent = cells.select(F.explode("traits").alias("trait"), "count").groupBy("trait").agg(F.sum("count").alias("rows"))
+        frequent = cells.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("count").alias("rows"))
         traits = [row.trait for row in frequent.orderBy(F.desc("rows"), "trait").take(_MAX_TRAITS)]
 
         # One blank payment of each outcome keeps the fit defined when the other never occurs.

@@ -18,6 +18,7 @@ def forecast_daily_revenue(lines: DataFrame, train_from: date, train_to: date, d
     least-squares fit. Days without lines count as 0. The baseline is the region's training mean.
     """
     first_day = (train_from - train_to).days
+    every_day = f"sequence({first_day}, {days_ahead})"
     calendar = (
         lines.withColumn("day", F.datediff("order_date", F.lit(train_to)))
         .where(F.isnotnull("region") & F.col("day").between(first_day, days_ahead))
@@ -26,7 +27,7 @@ def forecast_daily_revenue(lines: DataFrame, train_from: date, train_to: date, d
         .groupBy("region")
         .agg(F.expr("map_from_entries(collect_list((day, revenue))) AS by_day"), F.min("day").alias("since"))
         .where("since <= 0")
-        .selectExpr("region", f"inline(transform(sequence({first_day}, {days_ahead}), day -> (day, coalesce(by_day[day], 0D)))) AS (day, revenue)")
+        .selectExpr("region", f"inline(transform({every_day}, day -> (day, coalesce(by_day[day], 0D) AS revenue)))")
         .withColumn("order_date", F.date_add(F.lit(train_to), F.col("day")))
         .withColumn("weekday", F.weekday("order_date"))
     )

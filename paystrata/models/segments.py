@@ -36,7 +36,8 @@ def segment_customers(payments: DataFrame, today: date, segments: int = 5, seed:
     if not size:
         return customers.withColumn("segment", F.lit(0))
     standardized = [
-        (log - mean) / deviation if deviation > _CONSTANT_BELOW else F.lit(0.0) for log, (mean, deviation) in zip(logs, moments)
+        (log - mean) / deviation if deviation > _CONSTANT_BELOW else F.lit(0.0)
+        for log, (mean, deviation) in zip(logs, moments)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(points)

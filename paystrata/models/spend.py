@@ -56,7 +56,8 @@ def forecast_spend(payments: DataFrame, month: date) -> DataFrame:
     training = customers.where("earlier_habits IS NOT NULL")
     predicted = F.col("previous_spend")
     if not training.isEmpty():
-        examples = training.select(array_to_vector("earlier_habits").alias("features"), F.log1p("previous_spend").alias("label"))
+        features, label = array_to_vector("earlier_habits"), F.log1p("previous_spend")
+        examples = training.select(features.alias("features"), label.alias("label"))
         model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
 
         def unscaled(habits: str) -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import lookup
+from paystrata.operators.sizes import measured
 from paystrata.storage.scratch import staged
 
 # The most edges that a task collapses at a time: 64 MB of node ids.

@@ -1,9 +1,8 @@
 """Join many rows (facts) to a table of one row per key (a dimension), whatever their sizes and skew.
 
-Adaptive execution splits a skewed join only if both sides are plain shuffles, and never an outer
-join. So here the facts of hot keys stay where they are and meet their few dimension rows by
-broadcast, and only the evenly spread rest is shuffled. A sample decides which way a key goes; the
-result is the same either way.
+Adaptive execution splits a skewed join only if both sides are plain shuffles, and never a full outer
+join. So hot keys are salted here: their facts are spread over all tasks, and only their few dimension
+rows are copied. A sample decides which keys are hot; the result is the same either way.
 """
 
 from __future__ import annotations
@@ -14,33 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import quoted
-from paystrata.storage.scratch import staged
+from paystrata.operators.sizes import is_small
+from paystrata.session import parallelism
 
 # A key is hot if it holds one in this many rows, so this is also the most hot keys there can be.
 MAX_HOT_KEYS = 200
 
 _SAMPLE_FRACTION = 0.01
-_STREAM_SALTS = 16
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. No job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, 0)
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` with a size that can be trusted.
-
-    An aggregate or a filter of a large table is estimated to be large too. Staging it shows
-    whether it can be broadcast after all, which spares the other side of a join its shuffle.
-    """
-    return rows if is_small(rows) else staged(rows)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
@@ -52,22 +31,24 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nu
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A left, inner, left_semi or left_anti join. The dimension is broadcast whole only if its size allows."""
+    """A left, inner, left_semi or left_anti join. The dimension is broadcast only if its size allows.
+
+    ``sample_from`` holds the same keys as ``facts`` but is cheaper to read, as before an earlier join.
+    """
     if is_small(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, null_safe)
-    if facts.isStreaming:
-        # A stream cannot be sampled ahead, so every key is spread over a fixed number of tasks.
-        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_STREAM_SALTS)))
-        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
-        return join_on(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
-    is_hot = hot_key_test(facts, keys)
+    is_hot = hot_key_test(facts if sample_from is None else sample_from, keys)
     if is_hot is None:
         return join_on(facts, dimension, keys, how, null_safe)
-    hot_dimension = F.broadcast(_matchable(dimension, keys, null_safe).where(is_hot))
-    hot = join_on(facts.where(is_hot), hot_dimension, keys, how, null_safe)
-    return join_on(facts.where(~is_hot), dimension, keys, how, null_safe).unionByName(hot)
+    return _salted_join(facts, dimension, keys, how, null_safe, is_hot)
 
 
 def outer_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
@@ -75,17 +56,23 @@ def outer_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *,
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
         return join_on(facts, dimension, keys, "full", null_safe)
-    hot_facts = facts.where(is_hot)
-    hot_keys = F.broadcast(hot_facts.select(*map(quoted, keys)).distinct())
-    hot_dimension = F.broadcast(_matchable(dimension, keys, null_safe).where(is_hot))
-    other_dimension = join_on(dimension, hot_keys, keys, "left_anti", null_safe)
-    hot = join_on(hot_facts, hot_dimension, keys, "left", null_safe)
-    return join_on(facts.where(~is_hot), other_dimension, keys, "full", null_safe).unionByName(hot)
+    fact_keys = facts.select(*map(quoted, keys)).distinct()
+    unmatched = join_on(dimension, fact_keys, keys, "left_anti", null_safe).drop(*keys)
+    joined = _salted_join(facts, dimension, keys, "left", null_safe, is_hot)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _matchable(dimension: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
-    """A dimension without the rows whose null keys match nothing, of which it may have any number."""
-    return dimension if null_safe else dimension.dropna(subset=[quoted(key) for key in keys])
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, null_safe: bool, is_hot: Column
+) -> DataFrame:
+    salts = F.when(is_hot, 4 * parallelism(facts.sparkSession)).otherwise(1)
+    if not null_safe:
+        # Rows with a null key match nothing, and a dimension may have any number of them.
+        dimension = dimension.dropna(subset=[quoted(key) for key in keys])
+    # Unlike a random number, a task's number is the same when the task is run again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import comparable_columns, quoted, struct_of
-from paystrata.operators.joins import estimated_bytes, lookup, measured
+from paystrata.operators.joins import lookup
 from paystrata.operators.ordered import with_count_below
+from paystrata.operators.sizes import estimated_bytes
 from paystrata.storage.scratch import local_frame
 from paystrata.storage.table import DATA_FILE, Mark, Table, widened
 
@@ -100,22 +101,17 @@ def _bins(table: Table, target_bytes: int) -> list[list[str]]:
     return [files for files in bins.values() if len(files) > 1]
 
 
-def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, mark: Mark | None = None) -> int:
-    """Replace the table's rows of the given ``groups`` (null is a value) by ``rows``, all at once.
+def replace_where(table: Table, condition: Column, rows: DataFrame, mark: Mark | None = None) -> None:
+    """Replace the table's rows for which ``condition`` holds by ``rows``, all at once.
 
-    Files without a row of these groups stay as they are. A group that ``rows`` lacks disappears.
+    Files without such a row stay as they are. The table is created if it is absent.
     """
+    if table.is_empty():
+        table.append(rows, mark=mark)
+        return
     current = table.version()
-    if current.schema is None:
-        return table.overwrite(rows, mark=mark)
-    keys = groups.columns
-    groups = measured(groups.distinct())
-    whole_files = set(keys) <= set(current.partition_by)
-    located = table.files() if whole_files else table.read(current, with_file=True)
-    touched = lookup(located, groups, keys, "left_semi", null_safe=True).select(DATA_FILE).distinct()
-    files = [row[DATA_FILE] for row in touched.collect()]
-    if files and not whole_files:
-        neighbours = lookup(table.read_files(current, files), groups, keys, "left_anti", null_safe=True)
-        rows = rows.unionByName(neighbours, allowMissingColumns=True)
+    touched = table.read(current, with_file=True).where(condition).select(DATA_FILE).distinct()
+    files = [file for (file,) in touched.collect()]
+    neighbours = table.read_files(current, files).where(~condition.eqNullSafe(True))
     version = current.followed_by("replace", schema=widened(current.schema, rows.schema))
-    return table.draft(rows, version, replacing=files).publish(mark)
+    table.draft(rows.unionByName(neighbours, allowMissingColumns=True), version, replacing=files).publish(mark)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paystrata.functions.text import quoted, struct_of
-from paystrata.operators.joins import is_small, join_on, lookup, measured, outer_lookup
+from paystrata.operators.joins import join_on, lookup, outer_lookup
 from paystrata.operators.layout import REWRITE
+from paystrata.operators.sizes import broadcast_limit, is_small, measured
 from paystrata.records import business_columns
-from paystrata.storage.scratch import empty_frame, staged
+from paystrata.storage.scratch import cached, empty_frame
 from paystrata.storage.table import DATA_FILE, Draft, Mark, Table, Version, widened
 
 ACTION = "_merge_action"
@@ -25,6 +26,7 @@ BEFORE = "_merge_before"
 TRACKED_MERGE = "tracked merge"
 
 _CHANGED = f"{ACTION} IN ('insert', 'update')"
+_BYTES_PER_KEY_HASH = 8
 
 
 class DuplicateKeyError(ValueError):
@@ -91,11 +93,8 @@ def ambiguous_keys(target: DataFrame, source: DataFrame, matching: Matching, per
     ``per`` names columns that divide the source into batches, each of which is looked at alone.
     """
     keys = [quoted(key) for key in matching.keys]
-    repeated = (
-        source.groupBy(*per, *keys)
-        .agg(F.count("*").alias("source_rows"), F.count_distinct(struct_of(business_columns(source))).alias("versions"))
-        .where("source_rows > 1")
-    )
+    versions = F.count_distinct(struct_of(business_columns(source))).alias("versions")
+    repeated = source.groupBy(*per, *keys).agg(F.count("*").alias("source_rows"), versions).where("source_rows > 1")
     return join_on(repeated, target.select(*keys).distinct(), matching.keys, "inner", matching.null_safe)
 
 
@@ -145,7 +144,8 @@ class Merge:
         if not self.unchanged_elsewhere:
             return rewritten.unionByName(others.withColumn("action", F.lit("kept")))
         sent = measured(self.source.select(*map(quoted, keys)).distinct()).withColumn("action", F.lit("unchanged"))
-        return rewritten.unionByName(lookup(others, sent, keys, null_safe=self.matching.null_safe).fillna("kept", "action"))
+        others = lookup(others, sent, keys, null_safe=self.matching.null_safe)
+        return rewritten.unionByName(others.fillna("kept", "action"))
 
 
 def prepare_merge(
@@ -176,55 +176,68 @@ def prepare_merge(
     if not unique_source:
         _refuse_ambiguous(target, source, matching)
 
-    matches = None if is_small(stored) else _find_matches(table.read(current, with_file=True), source, matching)
     version = current.followed_by(TRACKED_MERGE if track_changes else "merge", schema=schema)
-    if matches is None or backfill:
-        version, stale_files, unchanged_elsewhere = replace(version, paths=()), [], 0
-    else:
-        files = matches.groupBy(DATA_FILE).agg(F.sum("rows"), F.max("stale")).collect()
-        stale_files = [file for file, _, stale in files if stale]
-        unchanged_elsewhere = sum(rows for _, rows, stale in files if not stale)
-        target = table.read_files(current, stale_files)
-
-    old, new = _packed(target, keys, schema, "_old"), _packed(source, keys, schema, "_new")
-    draft = table.draft(
-        _resolved(_pairs(old, new, matching, matches), matching, schema, track_changes),
-        version,
-        replacing=stale_files,
-        counts={action: F.expr(f"count_if({ACTION} = '{action}')") for action in ("insert", "update", "unchanged")},
-    )
-    return Merge(draft, source, matching, schema != current.schema, unchanged_elsewhere)
-
-
-def _key_hash(matching: Matching) -> Column:
-    return F.xxhash64(*map(quoted, matching.keys)).alias("_key_hash")
+    new = _packed(source, keys, schema, "_new")
+
+    def write(pairs: DataFrame, replacing: Sequence[str] | None, unchanged_elsewhere: int = 0) -> Merge:
+        """Write the pairs' surviving rows in place of the files ``replacing``, or of all if that is None."""
+        draft = table.draft(
+            _resolved(pairs, matching, schema, track_changes),
+            replace(version, paths=()) if replacing is None else version,
+            replacing=replacing or (),
+            counts={name: F.expr(f"count_if({ACTION} = '{name}')") for name in ("insert", "update", "unchanged")},
+        )
+        return Merge(draft, source, matching, schema != current.schema, unchanged_elsewhere)
+
+    if is_small(stored):
+        return write(join_on(_packed(target, keys, schema, "_old"), new, keys, "full", matching.null_safe), None)
+
+    with cached(_find_matches(table.read(current, with_file=True), source, matching)) as matches:
+        per_file = [F.count("*").alias("keys"), F.sum("_rows").alias("rows"), F.max("_stale").alias("stale")]
+        files = matches.groupBy(DATA_FILE).agg(*per_file).collect()
+        stale_files, unchanged_elsewhere = None, 0
+        if not backfill:
+            stale_files = [file[DATA_FILE] for file in files if file.stale]
+            unchanged_elsewhere = sum(file.rows for file in files if not file.stale)
+            target = table.read_files(current, stale_files)
+        old, matched = _packed(target, keys, schema, "_old"), matches.select(*map(quoted, keys))
+        pairs = _pairs(old, new, matching, matched, sum(file.keys for file in files))
+        return write(pairs, stale_files, unchanged_elsewhere)
 
 
 def _find_matches(located: DataFrame, source: DataFrame, matching: Matching) -> DataFrame:
-    """Per matched key's hash and target file: the matched ``rows``, and whether one may be ``stale``.
+    """Per matched key and target file: the matched ``_rows``, and whether one of them may be ``_stale``.
 
     A single stored column, such as a row hash, is compared right away. More than that would make
     this scan as wide as the table, so then every matched row counts as possibly stale.
     """
-    keys, compared = matching.keys, matching.compare or ()
+    keys, compared = [quoted(key) for key in matching.keys], matching.compare or ()
     if len(compared) == 1 and compared[0] in located.columns:
         schema = StructType([located.schema[compared[0]]])
-        old, new = _packed(located, keys, schema, "_old", DATA_FILE), _packed(source, keys, schema, "_new")
+        old = _packed(located, matching.keys, schema, "_old", DATA_FILE)
+        new = _packed(source, matching.keys, schema, "_new")
         stale = matching.replaces(schema)
     else:
-        old, new, stale = located.select(*map(quoted, keys), DATA_FILE), source.select(*map(quoted, keys)), F.lit(True)
-    pairs = lookup(old, new, keys, "inner", null_safe=matching.null_safe)
-    return staged(pairs.groupBy(_key_hash(matching), DATA_FILE).agg(F.count("*").alias("rows"), F.max(stale).alias("stale")))
-
-
-def _pairs(old: DataFrame, new: DataFrame, matching: Matching, matches: DataFrame | None) -> DataFrame:
-    """Pair old and new rows. If the matched keys are few, the other old rows are copied without a shuffle."""
-    matched = matches and matches.select("_key_hash")
-    if matched is None or not is_small(matched):
-        return outer_lookup(old, new, matching.keys, null_safe=matching.null_safe)
-    old = old.select("*", _key_hash(matching))
-    pairs = outer_lookup(lookup(old, matched, ["_key_hash"], "left_semi"), new, matching.keys, null_safe=matching.null_safe)
-    return pairs.unionByName(lookup(old, matched, ["_key_hash"], "left_anti"), allowMissingColumns=True)
+        old, new, stale = located.select(*keys, DATA_FILE), source.select(*keys), F.lit(True)
+    pairs = lookup(old, new, matching.keys, "inner", null_safe=matching.null_safe)
+    return pairs.groupBy(*keys, DATA_FILE).agg(F.count("*").alias("_rows"), F.max(stale).alias("_stale"))
+
+
+def _pairs(old: DataFrame, new: DataFrame, matching: Matching, matched: DataFrame, matched_count: int) -> DataFrame:
+    """Each old row with its new row, if any, and the new rows whose keys are not among the ``matched``.
+
+    If the hashes of the matched keys can be broadcast, all other old rows are copied without a
+    shuffle. That also keeps them in their order, so later merges find recent keys in few files.
+    """
+    keys, null_safe = matching.keys, matching.null_safe
+    unpaired = lookup(new, matched.distinct(), keys, "left_anti", null_safe=null_safe)
+    if matched_count * _BYTES_PER_KEY_HASH <= broadcast_limit(old.sparkSession):
+        key_hash = F.xxhash64(*map(quoted, keys))
+        hashes = F.broadcast(matched.select(key_hash.alias("_matched")))
+        is_matched = key_hash == F.col("_matched")
+        unpaired = unpaired.unionByName(old.join(hashes, is_matched, "left_anti"), allowMissingColumns=True)
+        old, new = old.join(hashes, is_matched, "left_semi"), new.join(hashes, is_matched, "left_semi")
+    return lookup(old, new, keys, null_safe=null_safe).unionByName(unpaired, allowMissingColumns=True)
 
 
 def merge_into(table: Table, source: DataFrame, matching: Matching, **options) -> Merge:

@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import struct_of
+from paystrata.operators.sizes import estimated_bytes
 from paystrata.session import parallelism
 
 _VALUES_PER_BLOCK_BITS = 16
 
+# How much of the input competes for each cut: enough to yield one, and little enough to be sorted in one task.
+_CANDIDATE_BYTES_PER_CUT = 4096
+
 
 def with_count_below(rows: DataFrame, cuts: str, value: str, max_cuts: int, name: str) -> DataFrame:
     """Add ``name``: how many elements of the sorted array ``cuts`` are less than ``value`` (both SQL).
@@ -25,7 +29,7 @@ def with_count_below(rows: DataFrame, cuts: str, value: str, max_cuts: int, name
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(max_cuts.bit_length())):
         step = 1 << bit
-        rows = rows.withColumn(name, F.expr(f"IF(get({cuts}, {name} + {step - 1}) < {value}, {name} + {step}, {name})"))
+        rows = rows.withColumn(name, F.expr(f"{name} + IF(get({cuts}, {name} + {step - 1}) < {value}, {step}, 0)"))
     return rows
 
 
@@ -45,7 +49,9 @@ def with_previous(
     """
     blocks = blocks or 15 * parallelism(rows.sparkSession)
     placed = rows.withColumn("_place", F.struct(F.xxhash64(*keys).alias("group"), struct_of(order_by).alias("order")))
-    cuts = placed.select("_place").orderBy(F.xxhash64("_place"), "_place").limit(blocks)
+    lot = F.shiftrightunsigned(F.xxhash64("_place"), 1) / 2.0**63
+    candidates = placed.where(lot <= blocks * _CANDIDATE_BYTES_PER_CUT / max(estimated_bytes(rows), 1))
+    cuts = candidates.select("_place").orderBy(lot, "_place").limit(blocks)
     placed = placed.withColumn("_cuts", cuts.agg(F.sort_array(F.collect_list("_place"))).scalar())
     placed = with_count_below(placed, "_cuts", "_place", blocks, "_home")
     home_and_next = "IF(get(_cuts, _home) = _place, array(_home, _home + 1), array(_home))"
@@ -79,11 +85,9 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         return F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_rows")
 
     group = Window.partitionBy(*keys)
-    offsets = (
-        counts.groupBy("_block")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select("*", "_block.*")
-        .select("_block", rows_before(group.orderBy("_no")).alias("_offset"), F.sum("_rows").over(group).alias("rows_in_group"))
+    blocks = counts.groupBy("_block").agg(F.sum("_rows").alias("_rows")).select("*", "_block.*")
+    offsets = blocks.select(
+        "_block", rows_before(group.orderBy("_no")).alias("_offset"), F.sum("_rows").over(group).alias("rows_in_group")
     )
-    rows_below = F.col("_offset") + rows_before(Window.partitionBy("_block").orderBy(value))
-    return counts.join(offsets, "_block").select(*keys, value, "rows_at", rows_below.alias("rows_below"), "rows_in_group")
+    rows_below = (F.col("_offset") + rows_before(Window.partitionBy("_block").orderBy(value))).alias("rows_below")
+    return counts.join(offsets, "_block").select(*keys, value, "rows_at", rows_below, "rows_in_group")

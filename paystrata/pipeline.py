@@ -13,24 +13,31 @@ from paystrata.gold.payments import category_metrics
 from paystrata.gold.revenue import DailyRevenueTable
 from paystrata.operators.layout import clustered
 from paystrata.quality.gate import CriticalRuleMissed
-from paystrata.silver.job import ORDER_LINES, PAYMENTS, Entity, SilverJob
+from paystrata.silver.job import ORDER_LINES, PAYMENTS, PRODUCTS, Entity, SilverJob
 from paystrata.sources.landing import LandingZone
 from paystrata.storage.lakehouse import Lakehouse
 from paystrata.storage.table import Mark
 
 CATEGORY_METRICS = "category_metrics"
 DAILY_REVENUE = "daily_revenue"
-PRODUCTS = "products"
 
 
 def build_category_table(lake: Lakehouse, entity: str = PAYMENTS.name) -> DataFrame:
     """Overwrite the gold category table, clustered by category, unless it already reflects silver."""
     silver, gold = lake.silver(entity), lake.gold(CATEGORY_METRICS)
     version = silver.version()
-    gold.overwrite(clustered(category_metrics(silver.read(version)), ["category"]), mark=Mark(silver.path, version.number))
+    metrics = clustered(category_metrics(silver.read(version)), ["category"])
+    gold.overwrite(metrics, mark=Mark(silver.path, version.number))
     return gold.read()
 
 
+def build_daily_revenue(lake: Lakehouse, entity: str = ORDER_LINES.name) -> DataFrame:
+    """Bring the gold daily revenue, partitioned by order date, up to date with silver's lines and products."""
+    revenue = DailyRevenueTable(lake.gold(DAILY_REVENUE))
+    revenue.follow(lake.silver(entity), lake.silver(PRODUCTS.name))
+    return revenue.read()
+
+
 def run_payments(lake: Lakehouse, zone: LandingZone, entity: Entity = PAYMENTS) -> DataFrame:
     """Take landed payment files through bronze, the gate and silver, and return the gold category table.
 
@@ -54,6 +61,4 @@ def run_order_lines(lake: Lakehouse, entity: Entity = ORDER_LINES) -> DataFrame:
     """Merge new bronze order lines into silver and return the gold daily revenue, brought up to date."""
     lake.set_up()
     SilverJob(lake, entity).run()
-    revenue = DailyRevenueTable(lake.gold(DAILY_REVENUE))
-    revenue.follow(lake.silver(entity.name), lake.silver(PRODUCTS))
-    return revenue.read()
+    return build_daily_revenue(lake, entity.name)

@@ -20,10 +20,3 @@ def all_plans() -> dict[str, Plan]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
-
-
-def plan_named(name: str) -> Plan:
-    plans = all_plans()
-    if name not in plans:
-        raise LookupError(f"there is no plan called {name}")
-    return plans[name]

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from paystrata.functions.times import instant
 from paystrata.gold import customers, estimates, payments, revenue
 from paystrata.gold.incremental import MaintainedMetrics
-from paystrata.operators.dedup import keep_latest
 from paystrata.operators.layout import clustered
-from paystrata.operators.merge import Matching, merge_into
-from paystrata.pipeline import CATEGORY_METRICS, DAILY_REVENUE, PRODUCTS, build_category_table
+from paystrata.operators.merge import Matching, merge_into, merged_rows
+from paystrata.pipeline import CATEGORY_METRICS, DAILY_REVENUE, build_category_table
 from paystrata.plans.inputs import REPORTING_DATE, input_path, read_input
 from paystrata.plans.silver import stored_silver
 from paystrata.records import INGESTED_AT, PAYMENT_KEY, PROCESSED_AT
+from paystrata.silver.job import ORDER_LINES, PRODUCTS
 from paystrata.silver.refine import latest_payments, stamped
 from paystrata.storage.lakehouse import Lakehouse
 
@@ -113,15 +113,24 @@ def gold_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_product_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the catalog changes and restate daily revenue. Returns the groups that gained or lost lines."""
     lake = Lakehouse.scratch(spark)
-    products = lake.silver(PRODUCTS)
+    products = lake.silver(PRODUCTS.name)
     products.adopt(input_path(data_dir, "products"))
     lines, old_products = read_input(spark, data_dir, "silver_order_lines"), products.read()
-    changes = read_input(spark, data_dir, "bronze_products").where("product_id IS NOT NULL")
-    merge_into(products, keep_latest(changes, ["product_id"]).drop(INGESTED_AT), Matching(["product_id"]), unique_source=True)
+    changes = PRODUCTS.latest_rows(read_input(spark, data_dir, "bronze_products").where("product_id IS NOT NULL"))
+    merge_into(products, changes.drop(INGESTED_AT), Matching(PRODUCTS.keys), unique_source=True)
     revenue.DailyRevenueTable(lake.gold(DAILY_REVENUE)).rebuild(lines, products.read())
     return revenue.restatement(lines, old_products, products.read())
 
 
+def gold_revenue_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of old and new order lines under the category and list price that held on each order date."""
+    lines, products = _lines_and_products(spark, data_dir)
+    new_lines = ORDER_LINES.latest_rows(read_input(spark, data_dir, "bronze_order_lines"))
+    lines = merged_rows(lines, new_lines, Matching(ORDER_LINES.keys))
+    changes = read_input(spark, data_dir, "bronze_products")
+    return _written("revenue_as_sold", revenue.revenue_as_sold(lines, products, changes))
+
+
 def gold_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and exact order counts for every subtotal of month, product category and region."""
     return _written("revenue_cube", revenue.revenue_cube(*_lines_and_products(spark, data_dir)))
@@ -129,7 +138,8 @@ def gold_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with its trailing week, month to date and the same day a week earlier."""
-    return _written("revenue_trend", revenue.revenue_trend(revenue.daily_revenue(*_lines_and_products(spark, data_dir))))
+    daily = revenue.daily_revenue(*_lines_and_products(spark, data_dir))
+    return _written("revenue_trend", revenue.revenue_trend(daily))
 
 
 def approx_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +149,8 @@ def approx_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per day and category, and derive monthly and all-time counts from those alone."""
-    return estimates.roll_up_sketches(_written("customer_sketches", estimates.daily_customer_sketches(_payments(spark, data_dir))))
+    sketches = _written("customer_sketches", estimates.daily_customer_sketches(_payments(spark, data_dir)))
+    return estimates.roll_up_sketches(sketches)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

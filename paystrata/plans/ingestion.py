@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -13,7 +14,8 @@ from paystrata.bronze.ingest import BronzeLoader
 from paystrata.functions.json import is_json_object
 from paystrata.functions.text import quoted, sql_text
 from paystrata.functions.times import instant
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import lookup
+from paystrata.operators.sizes import measured, spread
 from paystrata.plans.inputs import read_input
 from paystrata.records import (
     BATCH_ID,
@@ -28,10 +30,10 @@ from paystrata.records import (
     business_columns,
 )
 from paystrata.sources import schemas
-from paystrata.sources.archive import archived_name, restore_files, restore_lines
+from paystrata.sources.archive import restore_files, restore_lines
 from paystrata.sources.landing import RAW_TEXT, LandingZone
 from paystrata.storage.lakehouse import Lakehouse
-from paystrata.storage.scratch import new_folder
+from paystrata.storage.scratch import cached, new_folder
 
 # When the second delivery of files begins, and when the second and third evolving load begin.
 SECOND_DELIVERY = datetime(2025, 8, 6)
@@ -39,8 +41,8 @@ LATER_LOADS = (datetime(2025, 8, 3), datetime(2025, 8, 7))
 
 
 def empty_payment_zone(spark: SparkSession) -> LandingZone:
-    """A new landing zone for line-delimited JSON payments."""
-    return LandingZone("orders", new_folder(spark, "landing"), schema=PAYMENT_SCHEMA)
+    """A new landing zone into which archived JSON lines of payments can be restored."""
+    return LandingZone("orders", new_folder(spark, "landing"), schema=PAYMENT_SCHEMA, restored=True)
 
 
 def _two_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +57,7 @@ def bronze_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = BronzeLoader(Lakehouse.scratch(spark), empty_payment_zone(spark))
     restore_lines(read_input(spark, data_dir, "landing_lines"), loader.zone.folder)
     loader.load_batch()
-    return loader.table.read().select(*PAYMENT_FIELDS, CORRUPT, INGESTED_AT, archived_name(SOURCE_FILE), SOURCE_SYSTEM, BATCH_ID)
+    return loader.table.read().select(*PAYMENT_FIELDS, CORRUPT, INGESTED_AT, SOURCE_FILE, SOURCE_SYSTEM, BATCH_ID)
 
 
 def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         restore_lines(delivery, loader.zone.folder)
         loader.load_stream()
     is_rescued = F.isnotnull(RESCUED).alias("is_rescued")
-    return loader.table.read().select(*PAYMENT_FIELDS, is_rescued, RESCUED, INGESTED_AT, archived_name(SOURCE_FILE), SOURCE_SYSTEM)
+    return loader.table.read().select(*PAYMENT_FIELDS, is_rescued, RESCUED, INGESTED_AT, SOURCE_FILE, SOURCE_SYSTEM)
 
 
 def bronze_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,20 +81,18 @@ def bronze_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame
     unreadable = F.isnotnull(CORRUPT) & ~is_json_object(CORRUPT)
     return (
         loader.table.read()
-        .groupBy(SOURCE_FILE, F.col(ROUTE).alias("route"))
+        .groupBy(F.col(SOURCE_FILE).alias("file_path"), F.col(ROUTE).alias("route"))
         .agg(F.count("*").alias("row_count"), F.count_if(unreadable).alias("unreadable_rows"))
-        .select(archived_name(SOURCE_FILE).alias("file_path"), "route", "row_count", "unreadable_rows")
     )
 
 
 def _load_whole_files(spark: SparkSession, data_dir: str, file_format: str, damage: Column) -> DataFrame:
     """Load the archived files of one format; return their records with ``damage`` and their origin."""
-    folder = new_folder(spark, "landing")
-    restore_files(read_input(spark, data_dir, "landing_files").where(F.col("file_format") == file_format), folder)
-    zone = LandingZone("payments", folder, file_format, PAYMENT_SCHEMA, multi_line=True, folder_per_system=True)
+    zone = replace(empty_payment_zone(spark), file_format=file_format, multi_line=True, folder_per_system=True)
+    restore_files(read_input(spark, data_dir, "landing_files").where(F.col("file_format") == file_format), zone.folder)
     loader = BronzeLoader(Lakehouse.scratch(spark), zone)
     loader.load_batch()
-    return loader.table.read().select(*PAYMENT_FIELDS, damage, archived_name(SOURCE_FILE), archived_name(SOURCE_SYSTEM))
+    return loader.table.read().select(*PAYMENT_FIELDS, damage, SOURCE_FILE, SOURCE_SYSTEM)
 
 
 def bronze_multiline_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def bronze_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every key in the landed JSON, and store the schema where later loads look for it."""
     lake = Lakehouse.scratch(spark)
-    values = schemas.json_line_values(read_input(spark, data_dir, "landing_lines"), "raw_line")
+    values = schemas.json_line_values(spread(read_input(spark, data_dir, "landing_lines")), "raw_line")
     fields = lake.control("orders_fields")
     fields.overwrite(schemas.infer_fields(values, F.min("landed_at").alias("first_landed_at")))
     store = schemas.SchemaStore(lake, "orders")
@@ -121,31 +121,38 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.read()
 
 
+def _filled_rows(rows: DataFrame, by: Sequence[str], notes: Mapping[str, object]) -> DataFrame:
+    """Per group and column named in ``notes``: ``column_name``, its ``note``, ``row_count`` and ``filled_rows``."""
+    counts = ", ".join(f"({sql_text(name)}, '{note}', count({quoted(name)}))" for name, note in notes.items())
+    columns = F.expr(f"array({counts})").cast("array<struct<column_name: string, note: string, filled_rows: bigint>>")
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), F.inline(columns))
+
+
+def bronze_inferred_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed files into bronze without giving a schema, and describe the columns that came of it."""
+    loader = BronzeLoader(Lakehouse.scratch(spark), replace(empty_payment_zone(spark), schema=None))
+    restore_lines(read_input(spark, data_dir, "landing_lines"), loader.zone.folder)
+    loader.load_stream()
+    rows = loader.table.read() if loader.table.exists() else loader.landed_rows()
+    columns = _filled_rows(rows, [], dict(rows.select(*business_columns(rows)).dtypes))
+    return columns.selectExpr("column_name", "note AS data_type", "row_count", "filled_rows")
+
+
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append three loads whose records gain keys; per column and load, show when it came and how full it is."""
-    lines = read_input(spark, data_dir, "landing_lines")
     load_no = sum(((F.col("landed_at") >= instant(start)).cast("int") for start in LATER_LOADS), F.lit(1))
-    scanned = lines.where(is_json_object("raw_line")).select(
+    scanned = read_input(spark, data_dir, "landing_lines").select(
         F.col("raw_line").alias(RAW_TEXT),
         F.col("file_path").alias(SOURCE_FILE),
         F.lit("orders").alias(SOURCE_SYSTEM),
         load_no.alias("_load_no"),
     )
-    zone = replace(empty_payment_zone(spark), schema=None, evolve=True, infer_types=False, column_pattern=schemas.LOWER_CASE_NAME)
-    loader = BronzeLoader(Lakehouse.scratch(spark), zone)
+    evolving = {"schema": None, "evolve": True, "infer_types": False, "column_pattern": schemas.LOWER_CASE_NAME}
+    loader = BronzeLoader(Lakehouse.scratch(spark), replace(empty_payment_zone(spark), **evolving))
     added_in: dict[str, int] = {}
     for number in range(1, len(LATER_LOADS) + 2):
-        loader.append(scanned.where(F.col("_load_no") == number))
+        with cached(spread(scanned.where(F.col("_load_no") == number))) as load:
+            loader.append(load.where(is_json_object(RAW_TEXT)))
         added_in = {name: added_in.get(name, number) for name in business_columns(loader.table.read())}
-
-    columns = ", ".join(f"({sql_text(name)}, {number}, count({quoted(name)}))" for name, number in added_in.items())
-    return (
-        loader.table.read()
-        .groupBy("_load_no")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"CAST(array({columns}) AS array<struct<column_name: string, added_in: int, filled_rows: bigint>>) AS columns"),
-        )
-        .select("*", F.inline("columns"))
-        .selectExpr("column_name", "_load_no AS load_no", "added_in", "row_count", "filled_rows")
-    )
+    columns = _filled_rows(loader.table.read(), ["_load_no"], added_in)
+    return columns.selectExpr("column_name", "_load_no AS load_no", "INT(note) AS added_in", "row_count", "filled_rows")

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.bronze.rescued import promote_rescued_key
-from paystrata.operators.casting import cast_columns
-from paystrata.operators.dedup import keep_latest
-from paystrata.operators.merge import Matching, ambiguous_keys, merge_into, prepare_merge
+from paystrata.bronze.rescued import promote_rescued_key, repair_rescued, replay_rows
+from paystrata.functions.times import instant
+from paystrata.operators.merge import DuplicateKeyError, Matching, ambiguous_keys, merge_into, prepare_merge
 from paystrata.plans.inputs import input_path, read_input
 from paystrata.plans.silver import stored_silver
 from paystrata.quality.gate import logging_halts
 from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, PAYMENT_FIELDS, PAYMENT_KEY, PROCESSED_AT, ROW_HASH
 from paystrata.silver.changes import SILVER_VERSION, merge_forecast, publish_change_feed
-from paystrata.silver.job import ORDER_LINES, PAYMENTS, SilverJob
+from paystrata.silver.job import ORDER_LINES, PAYMENTS, PRODUCTS, SilverJob
 from paystrata.silver.refine import high_water_mark, latest_payments, stamped
 from paystrata.storage.lakehouse import Lakehouse
-from paystrata.storage.scratch import cached
+from paystrata.storage.scratch import cached, staged
 from paystrata.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 # Up to when the incremental runs see bronze; the last sees all of it.
 RUN_TIMES = (datetime(2025, 7, 11), datetime(2025, 7, 21), None)
 
@@ -85,15 +87,34 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_composite_key_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert order lines by order and line number. Null keys never match; repeated target rows are all updated."""
     table = stored_silver(Lakehouse.scratch(spark), data_dir, ORDER_LINES.name)
-    typed = cast_columns(read_input(spark, data_dir, "bronze_order_lines"), ORDER_LINES.column_types)
-    source = stamped(keep_latest(typed, ORDER_LINES.keys).drop(INGESTED_AT))
+    source = stamped(ORDER_LINES.latest_rows(read_input(spark, data_dir, "bronze_order_lines")).drop(INGESTED_AT))
     return merge_into(table, source, Matching(ORDER_LINES.keys), unique_source=True).rows().drop(PROCESSED_AT)
 
 
 def silver_merge_duplicate_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys for which ``merge_into`` would refuse a raw batch of catalog changes, by batch."""
-    products, changes = read_input(spark, data_dir, "products"), read_input(spark, data_dir, "bronze_products")
-    return ambiguous_keys(products, changes, Matching(["product_id"]), per=[INGESTED_AT])
+    """The keys for which a raw batch of catalog changes is refused, by batch. The first refusal is logged."""
+    products, changes = Lakehouse.scratch(spark).silver(PRODUCTS.name), read_input(spark, data_dir, "bronze_products")
+    products.adopt(input_path(data_dir, "products"))
+    offenders = staged(ambiguous_keys(products.read(), changes, Matching(PRODUCTS.keys), per=[INGESTED_AT]))
+    first = offenders.orderBy(INGESTED_AT).first()
+    if first:
+        try:
+            merge_into(products, changes.where(F.col(INGESTED_AT) == instant(first[0])), Matching(PRODUCTS.keys))
+        except DuplicateKeyError as refusal:
+            log.warning("catalog batch of %s refused: %s", first[0], refusal)
+    return offenders
+
+
+def silver_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the payments that could be repaired from rescued data into silver, unless silver has a later one.
+
+    Returns the payments that were replayed, with the ``action`` insert or update.
+    """
+    table = stored_silver(Lakehouse.scratch(spark), data_dir)
+    repairs = staged(repair_rescued(read_input(spark, data_dir, "bronze_orders")))
+    newer = Matching(PAYMENT_KEY, compare=ARRIVAL_ORDER, only_newer=True)
+    merged = merge_into(table, stamped(latest_payments(replay_rows(repairs))), newer, unique_source=True).rows()
+    return merged.where("action IN ('insert', 'update')").select(*PAYMENT_FIELDS, "action")
 
 
 def silver_merge_new_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,4 +65,5 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal behaviour from silver, and score every newer bronze row with the main reason for its score."""
     silver = read_input(spark, data_dir, "silver_orders")
     scored = NormalBehaviour.learn(silver).score(new_bronze_rows(read_input(spark, data_dir, "bronze_orders"), silver))
-    return scored.select("transaction_id", "user_id", "amount", *ARRIVAL_ORDER, "anomaly_score", "main_reason", "is_anomaly")
+    verdict = ("anomaly_score", "main_reason", "is_anomaly")
+    return scored.select("transaction_id", "user_id", "amount", *ARRIVAL_ORDER, *verdict)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.pipeline import CATEGORY_METRICS, PRODUCTS, build_category_table, run_order_lines, run_payments
+from paystrata.pipeline import CATEGORY_METRICS, build_category_table, run_order_lines, run_payments
 from paystrata.plans.ingestion import empty_payment_zone
 from paystrata.plans.inputs import input_path, read_input
 from paystrata.plans.silver import stored_silver
@@ -28,7 +28,7 @@ def order_lines_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFram
     """Take the raw order feed through typing, deduplication and a keyed merge to the daily revenue table."""
     lake = Lakehouse.scratch(spark)
     lake.bronze("order_lines").adopt(input_path(data_dir, "bronze_order_lines"))
-    lake.silver(PRODUCTS).adopt(input_path(data_dir, "products"))
+    lake.silver("products").adopt(input_path(data_dir, "products"))
     stored_silver(lake, data_dir, "order_lines")
     return run_order_lines(lake)
 

@@ -26,7 +26,8 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the payment rules on deduplicated bronze and append the results to a report table."""
-    rows = keep_latest(fitting_rows(_bronze(spark, data_dir)), PAYMENT_KEY, ARRIVAL_ORDER, columns=[*PAYMENT_KEY, "amount"])
+    fitting = fitting_rows(_bronze(spark, data_dir))
+    rows = keep_latest(fitting, PAYMENT_KEY, ARRIVAL_ORDER, columns=[*PAYMENT_KEY, "amount"])
     reports = Lakehouse.scratch(spark).control("orders_quality")
     reports.append(rule_report(flag_rows(rows, PAYMENT_RULES), PAYMENT_RULES))
     return reports.read().select(*REPORT_COLUMNS)
@@ -53,7 +54,8 @@ def quality_critical_halt(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's rule results in a history table, and show for how long each rule has been missed."""
     history = Lakehouse.scratch(spark).control("orders_quality_history")
-    daily.record_daily_results(history, daily.latest_per_day(_bronze(spark, data_dir), PAYMENT_KEY, ["amount"]), PAYMENT_RULES)
+    daily_rows = daily.latest_per_day(_bronze(spark, data_dir), PAYMENT_KEY, ["amount"])
+    daily.record_daily_results(history, daily_rows, PAYMENT_RULES)
     streaks = daily.with_miss_streak(history.read())
     return streaks.select("ingest_day", "rule", "row_count", "failed_rows", "pass_rate", "passed", "miss_streak")
 
@@ -88,6 +90,7 @@ def quality_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Limits for a range rule per category: what is left after repeatedly trimming beyond four deviations."""
+    payments = read_input(spark, data_dir, "silver_orders")
     # Half a cent of slack keeps a group of equal amounts safe from rounding.
-    limits = trim_outliers(read_input(spark, data_dir, "silver_orders"), "category", "amount", deviations=4, slack=0.005)
+    limits = trim_outliers(payments, "category", "amount", deviations=4, slack=0.005)
     return limits.withColumnsRenamed({"mean": "mean_amount", "low": "low_limit", "high": "high_limit"})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from paystrata.storage.table import DATA_FILE, Table
 MIN_CLUSTERED_FILES = 8
 MIN_Z_ORDERED_FILES = 16
 
+# The time to which the as-of read goes back.
+AUDIT_TIME = datetime(2025, 7, 15)
+
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_orders")
@@ -74,7 +79,7 @@ def silver_cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's text without padding and in one case, and the event time as real time and date columns."""
-    text = ("user_name", "email", "currency", "merchant", "merchant_country", "category", "payment_method", "status", "device")
+    text = [name for name in PAYMENT_FIELDS if name in refine.STANDARDIZED_FIELDS]
     payments = refine.standardize(read_input(spark, data_dir, "silver_orders"))
     return payments.select("transaction_id", *text, "event_time", "order_date")
 
@@ -98,17 +103,34 @@ def silver_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.preview("silver", "orders", order_by="transaction_id").select(*PAYMENT_FIELDS, "table_rows")
 
 
+def _payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.version_history(refine.keyed_payments(_bronze(spark, data_dir)), PAYMENT_KEY)
+
+
 def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each payment with its period of validity, for audits and as-of reads."""
     table = Lakehouse.scratch(spark).silver("orders_history")
-    table.overwrite(history.version_history(refine.keyed_payments(_bronze(spark, data_dir)), PAYMENT_KEY))
+    table.overwrite(_payment_history(spark, data_dir))
     return table.read()
 
 
+def silver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment as it was known at the audit time, and whether a later version has replaced it since."""
+    known = history.as_of(_payment_history(spark, data_dir), AUDIT_TIME)
+    return known.select(*PAYMENT_FIELDS, "version_no", "valid_from", (~F.col("is_current")).alias("changed_since"))
+
+
+def silver_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How payments move between statuses over their versions, with stale resends that reopen them marked."""
+    statuses = refine.keyed_payments(_bronze(spark, data_dir)).select(*PAYMENT_KEY, "status", *ARRIVAL_ORDER)
+    return history.status_transitions(history.version_history(statuses, PAYMENT_KEY))
+
+
 def silver_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite silver clustered by category, and return each payment with the file that now holds it."""
     table = stored_silver(Lakehouse.scratch(spark), data_dir)
-    layout.rewrite(table, lambda rows: layout.clustered(rows, ["category"], layout.file_count(rows, MIN_CLUSTERED_FILES)))
+    files = layout.file_count(table.read(), MIN_CLUSTERED_FILES)
+    layout.rewrite(table, lambda rows: layout.clustered(rows, ["category"], files))
     stored = table.read(with_file=True)
     return stored.select("transaction_id", "category", "user_id", "amount", F.col(DATA_FILE).alias("data_file"))
 
@@ -116,8 +138,8 @@ def silver_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite silver in Z-order of customer and event time, and return each payment with its file."""
     table = stored_silver(Lakehouse.scratch(spark), data_dir)
-    dimensions = [F.col("user_id"), epoch_seconds(event_time())]
-    layout.rewrite(table, lambda rows: layout.z_ordered(rows, dimensions, layout.file_count(rows, MIN_Z_ORDERED_FILES)))
+    files = layout.file_count(table.read(), MIN_Z_ORDERED_FILES)
+    layout.rewrite(table, lambda rows: layout.z_ordered(rows, [F.col("user_id"), epoch_seconds(event_time())], files))
     return table.read(with_file=True).select(
         "transaction_id", "user_id", event_time().alias("event_time"), "amount", F.col(DATA_FILE).alias("data_file")
     )

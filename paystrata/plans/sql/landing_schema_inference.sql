@@ -1,10 +1 @@
-SELECT field_name,
-       CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
-            WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
-            WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
-            WHEN bool_and(kind = 'OBJECT') THEN 'struct'
-            WHEN bool_and(kind = 'ARRAY') THEN 'array'
-            ELSE 'string' END AS data_type,
-       count(*) AS present_lines, count(kind) AS filled_lines, min(landed_at) AS first_landed_at
-FROM ({{landed_keys}})
-GROUP BY field_name
+{{inferred_fields}}

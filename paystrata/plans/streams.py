@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.gold.revenue import REVENUE_KEY
 from paystrata.plans.inputs import read_input
 from paystrata.plans.silver import stored_silver
 from paystrata.quality.rules import PAYMENT_RULES
@@ -16,6 +15,7 @@ from paystrata.streaming import aggregates
 from paystrata.streaming.distinct import append_first_sightings
 from paystrata.streaming.pipeline import StreamingPipeline
 from paystrata.streaming.replay import replay
+from paystrata.streaming.revenue import RunningRevenue
 from paystrata.streaming.settlement import track_settlements
 from paystrata.streaming.upsert import StreamingUpsert
 
@@ -43,7 +43,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     def monitor(stream: DataFrame) -> None:
         aggregates.maintain_aggregate(aggregates.quality_windows(stream, PAYMENT_RULES), table, aggregates.MONITOR_KEY)
 
-    replay(read_input(spark, data_dir, "bronze_orders").select("transaction_id", "amount", INGESTED_AT), INGESTED_AT, monitor)
+    bronze = read_input(spark, data_dir, "bronze_orders")
+    replay(bronze.select("transaction_id", "amount", INGESTED_AT), INGESTED_AT, monitor)
     return table.read()
 
 
@@ -62,13 +63,9 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current from a stream of order lines joined to the product table."""
     table = Lakehouse.scratch(spark).gold("running_daily_revenue")
-    products = read_input(spark, data_dir, "products")
-
-    def maintain(stream: DataFrame) -> None:
-        aggregates.maintain_aggregate(aggregates.running_daily_revenue(stream, products), table, REVENUE_KEY)
-
-    replay(read_input(spark, data_dir, "silver_order_lines"), PROCESSED_AT, maintain)
-    return table.read()
+    revenue = RunningRevenue(table, read_input(spark, data_dir, "products"))
+    replay(read_input(spark, data_dir, "silver_order_lines"), PROCESSED_AT, revenue.run)
+    return revenue.read()
 
 
 def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,9 @@ _MEASURES = {
 
 def _with_measure(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Add the ``measure`` that each rule tests. It is null for a rule that cannot be evaluated on ``rows``."""
-    cases = []
+    fields, cases = [rows.schema[name] for name in business_columns(rows)], []
     for name, kind in _KINDS.items():
-        columns = [column for column in business_columns(rows) if isinstance(rows.schema[column].dataType, kind.applies_to)]
+        columns = [column.name for column in fields if isinstance(column.dataType, kind.applies_to)]
         listed = ", ".join(["NULL", *map(sql_text, columns)])
         cases.append(f"WHEN check_kind = '{name}' AND column_name IN ({listed}) AND {kind.needs} THEN '{kind.measure}'")
     return rules.withColumn("measure", F.expr(f"CASE {' '.join(cases)} END"))
@@ -60,7 +60,8 @@ def _measure_counts(rows: DataFrame, tested: list[tuple[str, str]]) -> DataFrame
     cells = []
     for column, measure in tested:
         number, text = (template.format(quoted(column)) for template in _MEASURES[measure])
-        cells.append(f"({sql_text(column)}, '{measure}', {quoted(column)} IS NOT NULL, DOUBLE({number}), STRING({text}))")
+        present = f"{quoted(column)} IS NOT NULL"
+        cells.append(f"({sql_text(column)}, '{measure}', {present}, DOUBLE({number}), STRING({text}))")
     cell_type = "struct<column_name: string, measure: string, present: boolean, number: double, text: string>"
     values = rows.selectExpr(f"inline(array({', '.join(f'CAST({cell} AS {cell_type})' for cell in [*cells, 'NULL'])}))")
     return values.where("present").groupBy("column_name", "measure", "number", "text").agg(F.count("*").alias("rows"))

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.text import struct_of
+from paystrata.functions.text import is_one_of, struct_of
 from paystrata.functions.times import ingest_day
 from paystrata.operators.dedup import keep_latest
-from paystrata.operators.joins import lookup
-from paystrata.operators.layout import replace_groups
+from paystrata.operators.layout import replace_where
 from paystrata.quality.gate import FAILED_RULES, CriticalRuleMissed, flag_rows, gate_groups, passes_all, rule_report
 from paystrata.quality.rules import Rule
 from paystrata.records import ARRIVAL_ORDER, RESCUED
 from paystrata.storage.lakehouse import Lakehouse
-from paystrata.storage.scratch import staged
+from paystrata.storage.scratch import local_frame, staged
 from paystrata.storage.table import Table
 
 DAY = "ingest_day"
@@ -28,6 +27,12 @@ def latest_per_day(bronze: DataFrame, keys: Sequence[str], columns: Sequence[str
     return keep_latest(rows, [DAY, *keys], ARRIVAL_ORDER, columns=[DAY, *keys, *columns])
 
 
+def _evaluated(report: DataFrame) -> tuple[list[Row], DataFrame]:
+    """A report's one row per day and rule, and the same rows as a DataFrame that costs nothing to read again."""
+    results = report.collect()
+    return results, local_frame(report.sparkSession, [result.asDict() for result in results], report.schema)
+
+
 class DailyPromotion:
     """Promotes the days of a raw table that pass the gate. A halted day does not hold back the others.
 
@@ -51,24 +56,24 @@ class DailyPromotion:
         halted_at = F.min(F.expr("IF(critical AND NOT passed, rule_no, NULL)")).over(day)
         # A critical miss ends a day's evaluation, so the rules after it have no result.
         report = rule_report(flagged, self.rules, [DAY]).withColumn("halted_at", halted_at)
-        report = staged(report.where("halted_at IS NULL OR rule_no <= halted_at"))
-        days, halts = report.select(DAY), report.where("rule_no = halted_at")
-        replace_groups(self.results, report, days)
-
-        passing = gate_groups(lookup(flagged, halts.select(DAY), [DAY], "left_anti"), self.rules, report, [DAY])
-        replace_groups(self.quarantine, passing.where(F.isnotnull(FAILED_RULES)), days)
-        replace_groups(self.promoted, passing.where(F.isnull(FAILED_RULES)).drop(FAILED_RULES), days)
-
-        first_halt = halts.orderBy(DAY).first()
-        if first_halt:
-            error = CriticalRuleMissed(first_halt)
-            error.add_note(f"on ingest day {first_halt[DAY]}")
+        results, report = _evaluated(report.where("halted_at IS NULL OR rule_no <= halted_at"))
+        halts = {result[DAY]: result for result in results if result.rule_no == result.halted_at}
+        on_these_days = is_one_of(DAY, {result[DAY] for result in results})
+        replace_where(self.results, on_these_days, report)
+
+        passing = gate_groups(flagged.where(~is_one_of(DAY, halts)), self.rules, report, [DAY])
+        replace_where(self.quarantine, on_these_days, passing.where(F.isnotnull(FAILED_RULES)))
+        replace_where(self.promoted, on_these_days, passing.where(F.isnull(FAILED_RULES)).drop(FAILED_RULES))
+
+        if halts:
+            error = CriticalRuleMissed(halts[min(halts)])
+            error.add_note(f"on ingest day {min(halts)}")
             raise error
 
     def summary(self) -> DataFrame:
         """Per gated day, from the stored tables: its outcome, missed rules, and where its rows went."""
         missed = F.sort_array(F.collect_list(F.when(~F.col("passed"), struct_of(["rule_no", "rule"]))))["rule"]
-        outcome = "CASE WHEN count(halted_at) > 0 THEN 'halted' WHEN every(passed) THEN 'passed' ELSE 'quarantined' END"
+        outcome = "IF(count(halted_at) > 0, 'halted', IF(every(passed), 'passed', 'quarantined'))"
         days = self.results.read().groupBy(DAY).agg(
             F.max("row_count").alias("row_count"),
             F.expr(outcome).alias("outcome"),
@@ -81,8 +86,8 @@ class DailyPromotion:
 
 def record_daily_results(history: Table, daily_rows: DataFrame, rules: Sequence[Rule]) -> None:
     """Add each ``ingest_day``'s rule results to the history, replacing any earlier results of that day."""
-    report = staged(rule_report(flag_rows(daily_rows, rules), rules, [DAY]))
-    replace_groups(history, report, report.select(DAY))
+    results, report = _evaluated(rule_report(flag_rows(daily_rows, rules), rules, [DAY]))
+    replace_where(history, is_one_of(DAY, {result[DAY] for result in results}), report)
 
 
 def with_miss_streak(history: DataFrame) -> DataFrame:
@@ -99,7 +104,8 @@ def quarantine_releases(daily_rows: DataFrame, rules: Sequence[Rule], key: str =
     ``daily_rows`` has one row per key and day, so a key's window is no longer than the calendar.
     """
     flagged = staged(flag_rows(daily_rows, rules))
-    gated = gate_groups(flagged.withColumn("_sound", passes_all(rules)), rules, staged(rule_report(flagged, rules, [DAY])), [DAY])
+    _, report = _evaluated(rule_report(flagged, rules, [DAY]))
+    gated = gate_groups(flagged.withColumn("_sound", passes_all(rules)), rules, report, [DAY])
     # Going backwards in time, the last sound row seen is the next one to come.
     later_days = Window.partitionBy(key).orderBy(F.desc(DAY)).rowsBetween(Window.unboundedPreceding, -1)
     release = F.last(F.when(F.col("_sound"), struct_of([DAY, "amount"])), ignorenulls=True).over(later_days)

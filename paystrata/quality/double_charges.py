@@ -17,9 +17,9 @@ def double_charges(payments: DataFrame, within_seconds: int = 120) -> DataFrame:
 
     Each is compared with its predecessor only, so a burst of n retries gives n - 1 rows and not all pairs.
     """
-    timed = payments.where("amount > 0").select("transaction_id", *_SAME_PURCHASE, event_time().alias("event_time")).dropna()
+    timed = payments.where("amount > 0").withColumn("event_time", event_time())
     return (
-        with_previous(timed, _SAME_PURCHASE, _IN_ORDER, _IN_ORDER)
+        with_previous(timed.select(*_SAME_PURCHASE, *_IN_ORDER).dropna(), _SAME_PURCHASE, _IN_ORDER, _IN_ORDER)
         .select(
             "transaction_id",
             F.col("previous.transaction_id").alias("previous_id"),

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import quoted, sql_text
+from paystrata.records import CODED_FIELDS
 
-DRIFT_COLUMNS = ("currency", "category", "payment_method", "status", "device", "merchant_country")
 
-
-def distribution_drift(base: DataFrame, new: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS, limit: float = 0.1) -> DataFrame:
+def distribution_drift(
+    base: DataFrame, new: DataFrame, columns: Sequence[str] = CODED_FIELDS, limit: float = 0.1
+) -> DataFrame:
     """Per column, the population stability index of ``new`` against ``base``, and whether it exceeds ``limit``.
 
     Null counts as a value. Half a row is added to every value on both sides, so a value that one

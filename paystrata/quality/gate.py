@@ -7,6 +7,7 @@ tolerates its few failing rows, and they stay clean.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paystrata.functions.numbers import rounded_share, share
-from paystrata.functions.text import names_where, sql_text
+from paystrata.functions.text import names_where, quoted, sql_text, struct_of
 from paystrata.operators.joins import lookup
-from paystrata.quality.rules import Rule
+from paystrata.quality.rules import LISTED, PASSED, JoinedCheck, Listing, Rule
 from paystrata.storage.scratch import local_frame
 
 log = logging.getLogger(__name__)
@@ -62,9 +63,25 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add one boolean column per rule, which says whether the row passes it."""
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("the rules of a gate must have different names")
+    flagged = rows
+    conditions: dict[Listing | None, dict[str, Column]] = defaultdict(dict)
     for rule, flag in zip(rules, _flags(rules)):
-        rows = rule.apply(rows, flag)
-    return rows
+        match rule.check:
+            case JoinedCheck(listing, condition):
+                conditions[listing][flag] = F.expr(condition).eqNullSafe(True)
+            case str(condition):
+                conditions[None][flag] = F.expr(condition).eqNullSafe(True)
+            case Column() as condition:
+                conditions[None][flag] = condition.eqNullSafe(True)
+            case function:
+                flagged = function(flagged).withColumn(flag, F.col(PASSED).eqNullSafe(True)).drop(PASSED)
+    for listing, flags in conditions.items():
+        if listing:
+            table = listing.derive(rows)
+            listed = table.select(*map(quoted, listing.keys), struct_of(table.columns).alias(LISTED))
+            flagged = lookup(flagged, listed, listing.keys, sample_from=rows)
+        flagged = flagged.withColumns(flags).drop(LISTED)
+    return flagged
 
 
 def passes_all(rules: Sequence[Rule]) -> Column:
@@ -87,11 +104,9 @@ def rule_report(flagged: DataFrame, rules: Sequence[Rule], by: Sequence[str | Co
     per_rule = f"stack({len(rules)}, {entries}) AS (rule_no, rule, threshold, critical, failed_rows)"
     total = F.col("row_count")
     passing = total - F.col("failed_rows")
-    return (
-        counts.selectExpr(*groups, "row_count", per_rule)
-        .withColumns({"pass_rate": rounded_share(passing, total), "passed": share(passing, total) >= F.col("threshold")})
-        .select(*groups, "rule_no", *REPORT_COLUMNS, "row_count")
-    )
+    verdict = {"pass_rate": rounded_share(passing, total), "passed": share(passing, total) >= F.col("threshold")}
+    results = counts.selectExpr(*groups, "row_count", per_rule).withColumns(verdict)
+    return results.select(*groups, "rule_no", *REPORT_COLUMNS, "row_count")
 
 
 def _with_failed_rules(flagged: DataFrame, rules: Sequence[Rule], missed: Column) -> DataFrame:

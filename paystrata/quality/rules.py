@@ -2,19 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import quoted, struct_of
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.sizes import measured
 from paystrata.records import MAX_AMOUNT, ORDER_LINE_KEY
 
 PASSED = "_quality_passed"
+LISTED = "_listed"
 
-CustomCheck = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True, eq=False)
+class Listing:
+    """Facts that a check looks up: ``derive`` makes a table of one row per ``keys`` from the gate's input."""
+
+    keys: Sequence[str]
+    derive: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, table: DataFrame, *keys: str) -> Listing:
+        """An existing table, such as a dimension."""
+        return cls(keys, lambda _: table)
+
+
+class JoinedCheck(NamedTuple):
+    """A SQL condition on a row and the struct ``_listed``: the listing's row of the same key, or null.
+
+    The gate joins each listing once, however many checks use it.
+    """
+
+    listing: Listing
+    condition: str = f"{LISTED} IS NOT NULL"
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,15 +45,14 @@ class Rule:
     """A named check and the least share of rows that must pass it.
 
     Attributes:
-        check: A condition on one row, as SQL or a Column. A check that needs other rows or tables is
-            a function that returns its input with the boolean column ``_quality_passed`` added.
-            A row for which the check is null fails.
+        check: A condition on one row, as SQL or a Column; a :class:`JoinedCheck`; or any function that
+            returns its input with the boolean column ``_quality_passed`` added. Null counts as failed.
         threshold: The least pass rate, from 0 to 1. Below it the rule is *missed*.
         critical: Whether a miss halts the load. Other misses only quarantine the failing rows.
     """
 
     name: str
-    check: str | Column | CustomCheck
+    check: str | Column | JoinedCheck | Callable[[DataFrame], DataFrame]
     threshold: float
     critical: bool = False
 
@@ -38,13 +60,6 @@ class Rule:
         if not 0 <= self.threshold <= 1:
             raise ValueError(f"the threshold of {self.name} must lie from 0 to 1, not at {self.threshold}")
 
-    def apply(self, rows: DataFrame, flag: str) -> DataFrame:
-        """Add the never-null column ``flag``, which says whether a row passes."""
-        if isinstance(self.check, (str, Column)):
-            condition = F.expr(self.check) if isinstance(self.check, str) else self.check
-            return rows.withColumn(flag, condition.eqNullSafe(True))
-        return self.check(rows).withColumn(flag, F.col(PASSED).eqNullSafe(True)).drop(PASSED)
-
 
 # The rules for payments. The names are those that existing reports use: the first rule tests the
 # transaction id, and the third the range of the amount.
@@ -56,50 +71,36 @@ PAYMENT_RULES = (
 AMOUNT_RULES = PAYMENT_RULES[1:]
 
 
-def _group_check(keys: tuple[str, ...], offends: Column) -> CustomCheck:
+def _group_check(keys: Sequence[str], offends: Column) -> JoinedCheck:
     """Rows pass if their keys are non-null and the aggregate ``offends`` is false for their group.
 
     Only the offending groups are joined back. They are usually few enough to broadcast.
     """
+    keyed = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
 
-    def check(rows: DataFrame) -> DataFrame:
-        keyed = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-        offenders = rows.where(keyed).groupBy(*keys).agg(offends.alias("_offends")).where("_offends")
-        return lookup(rows, measured(offenders), keys).withColumn(PASSED, keyed & F.isnull("_offends")).drop("_offends")
+    def offenders(rows: DataFrame) -> DataFrame:
+        return measured(rows.where(keyed).groupBy(*map(quoted, keys)).agg(offends.alias("_offends")).where("_offends"))
 
-    return check
+    return JoinedCheck(Listing(keys, offenders), f"{keyed} AND {LISTED} IS NULL")
 
 
-def unique_key(*keys: str) -> CustomCheck:
+def unique_key(*keys: str) -> JoinedCheck:
     """A row passes if its key is non-null and no other row has it. All copies fail."""
     return _group_check(keys, F.count("*") > 1)
 
 
-def consistent_within(key: str, *columns: str) -> CustomCheck:
+def consistent_within(key: str, *columns: str) -> JoinedCheck:
     """A row passes if its ``key`` is non-null and all rows with that key agree in ``columns``."""
-    return _group_check((key,), F.count_distinct(struct_of(columns)) > 1)
-
-
-def against_table(table: DataFrame, key: str, condition: str = "true") -> CustomCheck:
-    """A row passes if ``table``, which has one row per ``key``, lists its key and ``condition`` holds.
-
-    The SQL ``condition`` finds the table's row in the struct ``listed``.
-    """
-
-    def check(rows: DataFrame) -> DataFrame:
-        listed = table.select(key, struct_of(table.columns).alias("listed"))
-        return lookup(rows, listed, [key]).withColumn(PASSED, F.expr(f"listed IS NOT NULL AND ({condition})")).drop("listed")
-
-    return check
+    return _group_check([key], F.count_distinct(struct_of(columns)) > 1)
 
 
 def order_line_rules(products: DataFrame) -> tuple[Rule, ...]:
     """The rules for order lines, all of which need other rows or the product table."""
-    within_list_price = "abs(total_amount) <= abs(DOUBLE(quantity)) * listed.list_price + 0.005D"
-    prices = products.select("product_id", "list_price")
+    prices = Listing.of(products.select("product_id", "list_price"), "product_id")
+    within_list_price = f"abs(total_amount) <= abs(DOUBLE(quantity)) * {LISTED}.list_price + 0.005D"
     return (
         Rule("key_unique", unique_key(*ORDER_LINE_KEY), 1.0),
-        Rule("product_known", against_table(products.select("product_id"), "product_id"), 0.99),
+        Rule("product_known", JoinedCheck(prices), 0.99),
         Rule("order_consistent", consistent_within("order_id", "order_date", "region"), 0.99),
-        Rule("amount_within_list", against_table(prices, "product_id", within_list_price), 0.95),
+        Rule("amount_within_list", JoinedCheck(prices, within_list_price), 0.95),
     )

@@ -33,6 +33,9 @@ PAYMENT_SCHEMA = StructType(
 PAYMENT_FIELDS = tuple(PAYMENT_SCHEMA.fieldNames())
 PAYMENT_KEY = ("transaction_id",)
 
+# The fields that hold codes from short lists.
+CODED_FIELDS = ("currency", "category", "payment_method", "status", "device", "merchant_country")
+
 # The valid payment categories and the greatest plausible amount.
 PAYMENT_CATEGORIES = ("retail", "food", "travel", "entertainment", "healthcare", "utilities")
 MAX_AMOUNT = 99999

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.text import quoted, sql_text, struct_of
 from paystrata.functions.times import ingest_day
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import lookup
+from paystrata.operators.sizes import measured
 from paystrata.records import INGESTED_AT, RESCUED, business_columns
 
 
@@ -26,8 +27,8 @@ def dedup_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     tied = lookup(rows, measured(newest.where("count > 1").select(*load)), load, "left_semi")
     differing = ", ".join(
-        f"IF(min({quoted(name)}) != max({quoted(name)}) OR count({quoted(name)}) NOT IN (0, count(*)), {sql_text(name)}, NULL)"
-        for name in fields
+        f"IF(min({column}) != max({column}) OR count({column}) NOT IN (0, count(*)), {sql_text(name)}, NULL)"
+        for name, column in zip(fields, map(quoted, fields))
     )
     return (
         tied.groupBy(*load, *fields)

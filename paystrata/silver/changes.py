@@ -32,7 +32,9 @@ def change_images(changes: DataFrame) -> DataFrame:
     with the names of the differing columns in ``changed_fields``.
     """
     fields = business_columns(changes.select("after.*"))
-    differing = ", ".join(f"IF(before.{quoted(name)} <=> after.{quoted(name)}, NULL, {sql_text(name)})" for name in fields)
+    differing = ", ".join(
+        f"IF(before.{quoted(name)} <=> after.{quoted(name)}, NULL, {sql_text(name)})" for name in fields
+    )
     images = "IF(is_update, map('update_before', before, 'update_after', after), map('insert', after))"
     return (
         changes.selectExpr("*", f"IF(is_update, concat_ws(',', {differing}), NULL) AS changed_fields")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import struct_of
-from paystrata.functions.times import instant
+from paystrata.functions.times import instant, whole_seconds_between
 from paystrata.operators.dedup import keep_latest
 from paystrata.records import INGESTED_AT, SOURCE_FILE, business_columns
 
@@ -38,3 +38,23 @@ def as_of(history: DataFrame, time: datetime | str) -> DataFrame:
     """The version of each key that was valid at a time: what the lakehouse knew then."""
     moment = instant(time)
     return history.where((F.col("valid_from") <= moment) & (F.col("is_current") | (F.col("valid_to") > moment)))
+
+
+def status_transitions(history: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """How often payments went from each status to another, and after how many seconds on average.
+
+    ``reopens`` marks moves from approved or declined back to pending. No payment does that, so they
+    are stale resends that an overwriting merge would take for news.
+    """
+    in_order = Window.partitionBy(key).orderBy("version_no")
+    moves = history.withColumn("was", F.lag(F.struct("status", "valid_from")).over(in_order))
+    return (
+        moves.where("was IS NOT NULL AND NOT was.status <=> status")
+        .groupBy(F.col("was.status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_distinct(key).alias("transactions"),
+            F.avg(whole_seconds_between(F.col("was.valid_from"), "valid_from")).alias("avg_wait_seconds"),
+        )
+        .withColumn("reopens", F.expr("(from_status IN ('approved', 'declined') AND to_status = 'pending') <=> true"))
+    )

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from paystrata.functions.hashing import fingerprint
 from paystrata.operators.casting import cast_columns, failed_casts, needed_casts
 from paystrata.operators.dedup import keep_latest
-from paystrata.operators.layout import replace_groups
+from paystrata.operators.layout import replace_where
 from paystrata.operators.merge import Matching, Merge, merge_into
-from paystrata.quality.gate import run_gate
+from paystrata.quality.gate import Verdict, run_gate
 from paystrata.quality.rules import PAYMENT_RULES, Rule
 from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, ORDER_LINE_KEY, PAYMENT_KEY, ROW_HASH
-from paystrata.silver.refine import fitting_rows, ingested_between, stamped
+from paystrata.silver.refine import fitting_rows, ingested_between, is_ingested_between, stamped
 from paystrata.storage.lakehouse import Lakehouse
 from paystrata.storage.scratch import cached, local_frame
-from paystrata.storage.table import Mark, Table
+from paystrata.storage.table import Mark
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,7 @@ ORDER_LINES = Entity(
     column_types={"order_date": "date", "quantity": "int", "total_amount": "double"},
     track_changes=True,
 )
+PRODUCTS = Entity("products", ["product_id"], [Rule("product_id_not_null", "product_id IS NOT NULL", 1.0)])
 
 
 @dataclass(frozen=True)
@@ -97,8 +98,8 @@ class SilverJob:
     """Keeps an entity's silver table up to date with its bronze table.
 
     The run log is also the control table that holds the watermark, and it is written last. A run
-    that stops before then is simply done again under the same number: the merge finds its rows
-    unchanged, and its report and quarantined rows replace those of the first attempt.
+    that stops before then is simply done again, and the merge finds its rows unchanged. The rows that
+    a run sets aside replace any from the same span of ingest time, so none is ever set aside twice.
     """
 
     def __init__(self, lake: Lakehouse, entity: Entity):
@@ -112,15 +113,25 @@ class SilverJob:
         self.last_merge: Merge | None = None
 
     def last_run(self) -> Run | None:
-        return Run(**self.run_log.read().orderBy(F.desc("run_no")).first().asDict()) if self.run_log.version().paths else None
-
-    def run(self, *, start_after: datetime | None = None, before: datetime | str | None = None, full: bool = False) -> Run:
+        if self.run_log.is_empty():
+            return None
+        return Run(**self.run_log.read().orderBy(F.desc("run_no")).first().asDict())
+
+    def run(
+        self,
+        *,
+        start_after: datetime | None = None,
+        before: datetime | str | None = None,
+        full: bool = False,
+        halt: bool = True,
+    ) -> Run:
         """Merge the bronze rows that were ingested after the stored watermark, and log the run.
 
         Args:
             start_after: The watermark of the first run, for a silver table that was filled elsewhere.
             before: Leave rows ingested at or after this time to a later run.
             full: Read all of bronze, whatever the watermark.
+            halt: False gets past a critical miss that has been looked into, by quarantining its rows.
 
         Raises:
             CriticalRuleMissed: Nothing was merged and the watermark stays. The report, the
@@ -128,24 +139,25 @@ class SilverJob:
         """
         earlier = self.last_run() or Run(0, watermark=start_after)
         run = Run(earlier.run_no + 1, watermark=earlier.watermark if self.table.exists() else start_after)
-        new_rows = ingested_between(self.bronze.read(), None if full else run.watermark, before)
+        after = None if full else run.watermark
+        new_rows = ingested_between(self.bronze.read(), after, before)
         rows_read, latest = new_rows.agg(F.count("*"), F.max(INGESTED_AT)).first()
         if not rows_read and self.table.exists():
             return self._log(run)
 
         run, entity, fitting = replace(run, rows_read=rows_read), self.entity, fitting_rows(new_rows)
+        in_this_run = is_ingested_between(after, before)
         if needed_casts(fitting, entity.column_types):
-            self._record(self.failed_casts, failed_casts(fitting, entity.column_types, "_failed_columns"), run)
+            replace_where(self.failed_casts, in_this_run, failed_casts(fitting, entity.column_types, "_failed_columns"))
         with cached(entity.hashed(entity.latest_rows(new_rows))) as rows:
             verdict = run_gate(rows, entity.rules)
-            quarantined = 0
             if entity.rules:
-                log.info("quality of %s, run %d:\n%s", entity.name, run.run_no, verdict.describe())
-                self._record(self.reports, verdict.report, run)
-                quarantined = self._record(self.quarantine, verdict.quarantined, run)
-            if verdict.critical_miss:
+                self._report(verdict, run)
+                replace_where(self.quarantine, in_this_run, verdict.quarantined)
+            if halt and verdict.critical_miss:
                 self._log(replace(run, halted=True))
                 verdict.raise_if_critical()
+            quarantined = 0 if verdict.passed else verdict.quarantined.count()
             merge = self.last_merge = self._merge(verdict.clean)
         counts = {"inserted": merge.inserted, "updated": merge.updated, "unchanged": merge.unchanged}
         return self._log(replace(run, quarantined=quarantined, watermark=latest or run.watermark, **counts))
@@ -161,12 +173,14 @@ class SilverJob:
             backfill={ROW_HASH: self.entity.row_hash(self.table.read())} if lacks_hash else None,
         )
 
-    def _record(self, table: Table, rows: DataFrame, run: Run) -> int:
-        """Append a run's rows to a side table, in place of those of an earlier attempt at the same run."""
-        rows, mark = rows.withColumn(RUN_NO, F.lit(run.run_no)), Mark("silver run", run.run_no)
-        if table.has_reached(mark):
-            return replace_groups(table, rows, local_frame(table.spark, [{RUN_NO: run.run_no}], f"{RUN_NO} int"))
-        return table.append(rows, mark=mark)
+    def _report(self, verdict: Verdict, run: Run) -> None:
+        """Append a run's quality report, in place of that of an earlier attempt at the same run."""
+        log.info("quality of %s, run %d:\n%s", self.entity.name, run.run_no, verdict.describe())
+        report, mark = verdict.report.withColumn(RUN_NO, F.lit(run.run_no)), Mark("silver run", run.run_no)
+        if self.reports.has_reached(mark):
+            replace_where(self.reports, F.col(RUN_NO) == run.run_no, report)
+        else:
+            self.reports.append(report, mark=mark)
 
     def _log(self, run: Run) -> Run:
         self.run_log.append(local_frame(self.run_log.spark, [asdict(run)], _RUN_SCHEMA))

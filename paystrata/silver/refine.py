@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import trimmed_or_null
@@ -24,6 +24,7 @@ from paystrata.records import (
 _LOWER_CASE_FIELDS = ("email", "category", "payment_method", "status", "device")
 _UPPER_CASE_FIELDS = ("currency", "merchant_country")
 _FREE_TEXT_FIELDS = ("user_name", "merchant")
+STANDARDIZED_FIELDS = (*_LOWER_CASE_FIELDS, *_UPPER_CASE_FIELDS, *_FREE_TEXT_FIELDS)
 
 
 def high_water_mark(rows: DataFrame) -> datetime | None:
@@ -31,19 +32,21 @@ def high_water_mark(rows: DataFrame) -> datetime | None:
     return rows.agg(F.max(INGESTED_AT)).first()[0]
 
 
-def ingested_between(bronze: DataFrame, after: datetime | str | None, before: datetime | str | None = None) -> DataFrame:
-    """The rows ingested strictly between two times, either of which may be left open.
+def is_ingested_between(after: datetime | str | None, before: datetime | str | None = None) -> Column:
+    """Whether a row was ingested strictly between two times, either of which may be left open."""
+    late_enough = F.col(INGESTED_AT) > instant(after) if after else F.lit(True)
+    return late_enough & (F.col(INGESTED_AT) < instant(before)) if before else late_enough
 
-    If bronze is partitioned by ingest day, other days are not opened at all.
-    """
-    by_day = INGEST_DAY in bronze.columns
-    if after:
-        bronze = bronze.where(F.col(INGESTED_AT) > instant(after))
-        bronze = bronze.where(F.col(INGEST_DAY) >= instant(after).cast("date")) if by_day else bronze
-    if before:
-        bronze = bronze.where(F.col(INGESTED_AT) < instant(before))
-        bronze = bronze.where(F.col(INGEST_DAY) <= instant(before).cast("date")) if by_day else bronze
-    return bronze
+
+def ingested_between(
+    bronze: DataFrame, after: datetime | str | None, before: datetime | str | None = None
+) -> DataFrame:
+    """The rows ingested between two times. If bronze is partitioned by ingest day, other days are not opened."""
+    if INGEST_DAY in bronze.columns and after:
+        bronze = bronze.where(F.col(INGEST_DAY) >= instant(after).cast("date"))
+    if INGEST_DAY in bronze.columns and before:
+        bronze = bronze.where(F.col(INGEST_DAY) <= instant(before).cast("date"))
+    return bronze.where(is_ingested_between(after, before))
 
 
 def fitting_rows(bronze: DataFrame) -> DataFrame:

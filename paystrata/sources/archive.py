@@ -1,7 +1,8 @@
 """Restore a landing zone from its archive, a table of the landed files' text.
 
-Millions of tiny files are cheaper to keep as rows of a table. To load them again they are written
-back under their own names, by the executors, so that lineage in bronze shows the original paths.
+Millions of tiny files are cheaper to keep as rows of a table. To load them again, the executors
+write them back as ``<path>@<part>``, with the path percent-encoded so that it can neither leave its
+folder nor hide from Spark. A zone that is marked as ``restored`` reports the original paths as lineage.
 """
 
 from __future__ import annotations
@@ -9,68 +10,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.text import percent_decoded
 from paystrata.session import parallelism
 from paystrata.storage.files import Folder
 
+LINES_PER_PART = 50_000
 
-def restore_lines(lines: DataFrame, folder: str) -> None:
-    """Write rows of ``file_path``, ``line_no`` and ``raw_line`` as text files below ``folder``."""
-    text = F.concat("raw_line", F.lit("\n"))
-    _write_files(lines.select(_safe_path("file_path").alias("path"), "line_no", text.alias("text")), folder)
 
+def restore_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write rows of ``file_path``, ``line_no`` and ``raw_line`` as text files below ``folder``.
 
-def restore_files(files: DataFrame, folder: str) -> None:
-    """Write rows of ``source_system``, ``file_path`` and ``body`` as files, in one folder per system."""
-    system = F.replace(_safe_path("source_system"), F.lit("/"), F.lit("%2F"))
-    path = F.concat_ws("/", system, _safe_path("file_path"))
-    _write_files(files.select(path.alias("path"), F.lit(1).alias("line_no"), F.col("body").alias("text")), folder)
-
+    A long file is written in parts, so that no task has to take all of it.
+    """
+    part = f"line_no div {lines_per_part}"
+    _write_files(lines.selectExpr("STRING(NULL)", "file_path", part, "line_no", r"raw_line || '\n'"), folder)
 
-def archived_name(column: str) -> Column:
-    """The name that a restored file or system has in the archive, under the same column name."""
-    return F.url_decode(column).alias(column)
 
+def restore_files(files: DataFrame, folder: str) -> None:
+    """Write rows of ``source_system``, ``file_path`` and ``body`` as files, in one folder per system."""
+    _write_files(files.selectExpr("source_system", "file_path", "0", "1", "body"), folder)
 
-def _safe_path(column: str) -> Column:
-    """Percent-encode what would let a path leave its folder, hide from Spark or act as a pattern.
 
-    Ordinary paths are not changed.
-    """
-    path = F.replace(F.url_encode(column), F.lit("*"), F.lit("%2A"))
-    path = F.regexp_replace(path, r"(?<!\A|%2F)%2F(?!\z)", "/")
-    return F.regexp_replace(F.regexp_replace(path, r"(?<![^/])\.", "%2E"), r"(?<![^/])_", "%5F")
+def archived_name(restored: Column) -> Column:
+    """The name that a restored file or system has in the archive."""
+    return percent_decoded(F.substring_index(restored, "@", 1))
 
 
 def _write_files(pieces: DataFrame, folder: str) -> None:
-    """Write each ``path`` from its pieces of ``text`` in ``line_no`` order, holding one batch at a time."""
+    """Write each (system, path, part) from its numbered pieces of text, holding one batch at a time."""
     spark = pieces.sparkSession
     target = Folder(spark, folder)
     target.make()
-    root = target.path
+    root, file_key = target.path, ("system", "path", "part")
 
     # Nested and self-contained, so that executors need not have this package installed.
     def write(batches):
         import itertools
-        import operator
         import posixpath
+        import re
         import uuid
         from urllib.parse import quote
 
         from pyarrow import fs
 
+        def encoded(name, safe):
+            return re.sub(r"(?<![^/])[._/]+", lambda run: "%" + run[0].encode().hex("%"), quote(name, safe))
+
         storage, base = fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
-        for path, file_rows in itertools.groupby(rows, operator.itemgetter(0)):
-            parent = posixpath.dirname(f"{base}/{path}")
-            storage.create_dir(parent)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (system, path, part), file_rows in itertools.groupby(rows, lambda row: row[:3]):
+            top = base if system is None else f"{base}/{encoded(system, '')}@"
+            file = f"{top}/{encoded(path, '/')}@{part}"
+            storage.create_dir(posixpath.dirname(file))
             # Hidden until complete, so a stream never reads half a file and a retried task does no harm.
-            pending = f"{parent}/.pending-{uuid.uuid4().hex}"
+            pending = f"{posixpath.dirname(file)}/.pending-{uuid.uuid4().hex}"
             with storage.open_output_stream(pending, buffer_size=2**16) as stream:
-                for _, text in file_rows:
+                for *_, text in file_rows:
                     stream.write(text)
-            storage.move(pending, f"{base}/{path}")
+            storage.move(pending, file)
         yield from ()
 
-    ordered = pieces.repartition(parallelism(spark), "path").sortWithinPartitions("path", "line_no")
-    written = ordered.select("path", F.col("text").cast("binary")).mapInArrow(write, "path string")
+    pieces = pieces.toDF(*file_key, "line_no", "text")
+    ordered = pieces.repartition(parallelism(spark), *file_key).sortWithinPartitions(*file_key, "line_no")
+    written = ordered.select(*file_key, F.col("text").cast("binary")).mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()

@@ -32,8 +32,8 @@ _XML_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 def json_document_objects(text: str, record: StructType | StringType) -> Column:
     """The objects of a document that is one JSON object or an array of them; null for any other text."""
     document = F.col(text)
-    as_array = F.when(document.rlike(r"\A\s*+\["), document).otherwise(F.concat(F.lit("["), document, F.lit("]")))
     is_array = document.rlike(r"\A\s*+\[")
+    as_array = F.when(is_array, document).otherwise(F.concat(F.lit("["), document, F.lit("]")))
 
     def only_objects(objects: Column) -> Column:
         return F.when(F.forall(objects, F.isnotnull) & (is_array | (F.size(objects) <= 1)), objects)
@@ -42,7 +42,10 @@ def json_document_objects(text: str, record: StructType | StringType) -> Column:
 
 
 def parse_json_documents(files: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """One row per object of each JSON document. A broken document gives one row that holds it as corrupt."""
+    """One row per object of each JSON document.
+
+    A broken document gives one row that holds it as corrupt. A mistyped value is only rescued.
+    """
     passed = [quoted(name) for name in files.columns if name != text]
     parsed = files.select(*passed, text, json_document_objects(text, _as_text(schema)).alias("_objects"))
     marked = parsed.select(*passed, "_objects", F.when(F.isnull("_objects"), F.col(text)).alias("_broken"))
@@ -101,7 +104,8 @@ def parse_xml_files(files: DataFrame, text: str, schema: StructType, row_tag: st
     start = rf"""<{tag}(?=[\s/>])(?:[^<>"'/]++|"[^"<]*+"|'[^'<]*+')*+"""
     content = rf"(?:[^<]++|{_XML_OPAQUE}|<(?!/?{tag}[\s/>]))*+"
     elements = F.regexp_extract_all(text, F.lit(rf"(?s){_XML_OPAQUE}|({start}(?:/>|>{content}</{tag}\s*>))"), 1)
-    texts = F.from_xml("_record", _as_text(schema).add(CORRUPT, "string"), {"columnNameOfCorruptRecord": CORRUPT})
+    record = _with_wrong_case_tags_renamed("_record", schema.names)
+    texts = F.from_xml(record, _as_text(schema).add(CORRUPT, "string"), {"columnNameOfCorruptRecord": CORRUPT})
     well_formed = F.filter(F.array(texts), lambda parsed: parsed[CORRUPT].isNull())
     filled = ", ".join(f"nullif(_parsed.{name}, '') AS {name}" for name in map(quoted, schema.names))
     records = (
@@ -112,6 +116,12 @@ def parse_xml_files(files: DataFrame, text: str, schema: StructType, row_tag: st
     return _typed_records(records, schema, passed, record_text=F.col("_record"))
 
 
+def _with_wrong_case_tags_renamed(xml: str, names: list[str]) -> Column:
+    """Write a tag's name twice if it differs from one of ``names`` only in case, which ``from_xml`` would ignore."""
+    name = rf"(?:{'|'.join(map(re.escape, names))})(?=[\s/>])"
+    return F.regexp_replace(xml, rf"(?s)({_XML_OPAQUE})|(</?+)(?!{name})((?i){name})", "$1$2$3$3")
+
+
 def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 

@@ -56,7 +56,11 @@ def parse_json_lines(lines: DataFrame, text: str, schema: StructType) -> DataFra
     # Only the few lines with misfits are parsed a second time, for the values as they were sent.
     has_misfits = sent.isNotNull() & (corrupt | (F.size("_unknown") > 0))
     parsed = parsed.withColumns(
-        {"_misfits": misfits, "_members": F.when(has_misfits, json_members(lines, text)), CORRUPT: F.when(corrupt, F.col(text))}
+        {
+            "_misfits": misfits,
+            "_members": F.when(has_misfits, json_members(lines, text)),
+            CORRUPT: F.when(corrupt, F.col(text)),
+        }
     )
 
     rescued_members = F.filter(last_of_each_key("_members"), lambda member: F.array_contains("_misfits", member["key"]))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from paystrata.functions.text import percent_decoded
 from paystrata.records import CORRUPT, RESCUED, SOURCE_FILE, SOURCE_SYSTEM
 from paystrata.sources import documents, schemas
+from paystrata.sources.archive import archived_name
 from paystrata.sources.json_lines import parse_json_lines
 from paystrata.storage.files import Folder
 
@@ -35,6 +37,7 @@ class LandingZone:
         infer_types: Give inferred columns the type of their values; otherwise they are strings.
         column_pattern: What a key must look like to become a column.
         folder_per_system: The zone is shared, and its top folders are named after the sending systems.
+        restored: The files were restored from an archive, and lineage shows the names they have there.
     """
 
     source: str
@@ -48,6 +51,7 @@ class LandingZone:
     infer_types: bool = True
     column_pattern: str = schemas.PLAIN_NAME
     folder_per_system: bool = False
+    restored: bool = False
 
     @property
     def _read_as_text(self) -> bool:
@@ -57,6 +61,11 @@ class LandingZone:
     def _line_by_line(self) -> bool:
         return self.file_format == "json" and not self.multi_line
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The file and system of every landed file. None is opened."""
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder)
+        return listing.select(*self._origin(spark))
+
     def scan(self, spark: SparkSession, known_schema: StructType | None) -> DataFrame:
         """The landed content, not yet parsed, with the file and system that each row comes from."""
         return self._scan(spark, spark.read, known_schema)
@@ -79,14 +88,17 @@ class LandingZone:
             if self.file_format in ("json", "csv", "xml"):
                 schema = StructType(list(schema)).add(CORRUPT, "string")
             files, content = self._native(reader).schema(schema).load(self.folder), F.col("*")
+        return files.select(content, *self._origin(spark))
 
-        # The path is a URI, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        file, system = F.substr(path, F.lit(len(Folder(spark, self.folder).path.rstrip("/")) + 2)), F.lit(self.source)
+    def _origin(self, spark: SparkSession) -> tuple[Column, Column]:
+        root = Folder(spark, self.folder).path.rstrip("/")
+        file, system = F.substr(percent_decoded(F.col("_metadata.file_path")), F.lit(len(root) + 2)), F.lit(self.source)
         if self.folder_per_system:
             parts = F.split(file, "/", 2)
             file, system = F.element_at(parts, -1), F.when(F.size(parts) == 2, parts[0]).otherwise(system)
-        return files.select(content, file.alias(SOURCE_FILE), system.alias(SOURCE_SYSTEM))
+        if self.restored:
+            file, system = archived_name(file), archived_name(system)
+        return file.alias(SOURCE_FILE), system.alias(SOURCE_SYSTEM)
 
     def _native(self, reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
         defaults = {"header": True, "rowTag": self.row_tag, "columnNameOfCorruptRecord": CORRUPT}
@@ -110,8 +122,10 @@ class LandingZone:
             values = schemas.csv_values(scanned, RAW_TEXT)
         elif self.multi_line:
             values = schemas.json_document_values(scanned, RAW_TEXT)
-        else:
+        elif self.infer_types:
             values = schemas.json_line_values(scanned, RAW_TEXT)
+        else:
+            values = schemas.json_line_keys(scanned, RAW_TEXT)
         fields = schemas.infer_fields(values)
         return schemas.extended_schema(known or StructType(), fields, self.column_pattern, self.infer_types)
 

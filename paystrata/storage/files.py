@@ -29,6 +29,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._at(pattern)) or ())
+
     def make(self, name: str = "") -> None:
         """Create the folder, or one inside it, if it is absent."""
         self._fs.mkdirs(self._at(name))

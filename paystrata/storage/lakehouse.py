@@ -82,12 +82,19 @@ class Lakehouse:
         """The name under which SQL finds a table."""
         return f"{self.namespace(layer)}.{_plain(entity)}"
 
+    def entities(self, layer: str) -> list[str]:
+        """The names of the tables that a layer holds."""
+        folders = Folder(self.spark, f"{self.root}/{layer}").names()
+        return [name for name in folders if _PLAIN_NAME.fullmatch(name) and self.table(layer, name).exists()]
+
     def set_up(self) -> None:
-        """Create the three layers where they are absent."""
+        """Create the three layers where they are absent, and enter tables from earlier sessions in the catalog."""
         for layer in LAYERS:
             Folder(self.spark, self.root).make(layer)
             if self.name:
                 self._create_namespace(layer)
+                for entity in self.entities(layer):
+                    self._point_view(layer, entity, self.table(layer, entity))
 
     def drop_namespace(self, layer: str) -> None:
         """Take an empty layer out of the catalog. Dropping an absent one does nothing."""
@@ -133,8 +140,12 @@ def _select_version(table: Table) -> str:
         parent = os.path.commonprefix(list(version.paths)).rpartition("/")[0] + "/"
         pattern = parent + "{" + ",".join(path.removeprefix(parent) for path in version.paths) + "}"
         base = f", 'basePath' = {sql_text(table.data_path)}" if version.partition_by else ""
-        source = f"FROM parquet.{quoted(pattern)} WITH ('mergeSchema' = 'true'{base})"
-        in_files = table.spark.sql(f"SELECT * {source}").columns
+        # Merging schemas opens every file at every query, so it is left to tables that have been widened.
+        for merge in ("false", "true"):
+            source = f"FROM parquet.{quoted(pattern)} WITH ('mergeSchema' = '{merge}'{base})"
+            in_files = table.spark.sql(f"SELECT * {source}").columns
+            if set(version.schema.names) <= set(in_files):
+                break
     columns = []
     for column in version.schema:
         value = quoted(column.name) if column.name in in_files else "NULL"

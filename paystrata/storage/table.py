@@ -44,7 +44,13 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``written`` is the folder that this version added, if any."""
+    """One state of a table.
+
+    Attributes:
+        paths: The folders and files that hold its rows.
+        written: The folder that this version added, if any.
+        emptied_at: The number of the version that last truncated or dropped the table.
+    """
 
     number: int = 0
     operation: str = "none"
@@ -53,6 +59,7 @@ class Version:
     paths: Sequence[str] = ()
     written: str | None = None
     marks: Mapping[str, int] = field(default_factory=dict)
+    emptied_at: int = 0
 
     def followed_by(self, operation: str, **changes) -> Version:
         return replace(self, **{"number": self.number + 1, "operation": operation, "written": None, **changes})
@@ -96,17 +103,23 @@ class Table:
         self.spark = spark
         self.path = Folder(spark, path).path
         self.data_path = f"{self.path}/data"
-        self.checkpoint_path = f"{self.path}/checkpoint"
         self._journal = Journal(spark, f"{self.path}/versions")
         self._on_publish = on_publish
         self._current = Version()
 
+    @property
+    def checkpoint_path(self) -> str:
+        """Where the stream that fills this table keeps its progress. An emptied table is filled from the start."""
+        return f"{self.path}/checkpoints/{self.version().emptied_at}"
+
     def version(self, number: int | None = None) -> Version:
         """The version in force, or an earlier one by its number."""
         if number is None:
             self._current = self.version(self._journal.last_number())
         if number is None or number == self._current.number:
             return self._current
+        if number == 0:
+            return Version()
         stored = self._journal.read(number)
         return Version(**{**stored, "schema": stored["schema"] and StructType.fromJson(stored["schema"])})
 
@@ -117,6 +130,10 @@ class Table:
     def exists(self) -> bool:
         return self.version().schema is not None
 
+    def is_empty(self) -> bool:
+        """Whether the table is absent or has no data files."""
+        return not self.version().paths
+
     def has_column(self, name: str) -> bool:
         schema = self.version().schema
         return schema is not None and name in schema.names
@@ -134,20 +151,21 @@ class Table:
         if version.schema is None:
             raise MissingTableError(f"there is no table at {self.path}")
         if version.paths:
-            rows, file = self._load(self.spark.read.format("parquet").schema(version.schema), version), "_metadata.file_path"
+            rows = self._load(self.spark.read.format("parquet").schema(version.schema), version)
         else:
-            rows, file = empty_frame(self.spark, version.schema), "CAST(NULL AS STRING)"
-        columns = [quoted(name) for name in version.schema.names]
-        return rows.selectExpr(*columns, *([f"{file} AS {DATA_FILE}"] if with_file else []))
+            rows = empty_frame(self.spark, version.schema)
+        file = "_metadata.file_path" if version.paths else "STRING(NULL)"
+        return rows.selectExpr(*map(quoted, version.schema.names), *([f"{file} AS {DATA_FILE}"] if with_file else []))
 
     def files(self) -> DataFrame:
         """One row per data file in force: its partition columns, ``_data_file`` and ``file_bytes``."""
         version = self.version()
         if not version.paths:
-            return self.read(with_file=True).select(*version.partition_by, DATA_FILE, F.lit(0).alias("file_bytes"))
+            return self.read(with_file=True).selectExpr(*version.partition_by, DATA_FILE, "0L AS file_bytes")
         listing = self._load(self.spark.read.format("binaryFile"), version)
         partitions = [F.col(name).cast(version.schema[name].dataType) for name in version.partition_by]
-        return listing.select(*partitions, F.col("_metadata.file_path").alias(DATA_FILE), listing.length.alias("file_bytes"))
+        file = F.col("_metadata.file_path").alias(DATA_FILE)
+        return listing.select(*partitions, file, F.col("length").alias("file_bytes"))
 
     def _load(self, reader: DataFrameReader, version: Version) -> DataFrame:
         if version.partition_by:
@@ -164,6 +182,13 @@ class Table:
         paths = [version.written] if version.written else []
         return self.read(replace(version, paths=paths, schema=schema or version.schema))
 
+    def read_marked(self, mark: Mark) -> DataFrame:
+        """The rows that the write with this mark added, whatever has happened to the table since."""
+        version = self.version()
+        while (earlier := self.version(version.number - 1)).marks.get(mark.writer, -1) >= mark.position:
+            version = earlier
+        return self.read_written(version)
+
     def draft(
         self,
         rows: DataFrame,
@@ -191,7 +216,8 @@ class Table:
         paths = [path for path in version.paths if path not in gone and path not in above]
         opened = [path for path in version.paths if path in above]
         if opened:
-            paths += sorted({plain_path(file) for file in self.read(replace(version, paths=opened)).inputFiles()} - gone)
+            inside = self.read(replace(version, paths=opened)).inputFiles()
+            paths += sorted({plain_path(file) for file in inside} - gone)
         return paths
 
     def publish(self, version: Version) -> None:
@@ -207,17 +233,16 @@ class Table:
             self.publish(self.version().followed_by("create", schema=schema.toNullable(), partition_by=partition_by))
 
     def adopt(self, parquet_path: str) -> None:
-        """Take existing Parquet data as the table's content without copying it. It is only ever read.
+        """Take Parquet data that will not change any more as the table's content, without copying it.
 
         Data in partition folders is copied after all, as those folders hold some of its columns.
         """
         rows = self.spark.read.parquet(parquet_path)
-        root = Folder(self.spark, parquet_path).path
-        files = sorted(plain_path(file) for file in rows.inputFiles())
-        if any("=" in file.removeprefix(root) for file in files):
+        folder = Folder(self.spark, parquet_path)
+        if folder.names("*=*"):
             self.overwrite(rows)
         else:
-            self.publish(self.version().followed_by("adopt", schema=rows.schema, partition_by=(), paths=files))
+            self.publish(self.version().followed_by("adopt", schema=rows.schema, partition_by=(), paths=[folder.path]))
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), mark: Mark | None = None) -> int:
         """Replace the rows, the schema and the partitioning. Returns the number of rows written."""
@@ -237,15 +262,18 @@ class Table:
             return self.overwrite(rows, partition_by, mark)
         if self.has_reached(mark):
             return 0
-        return self.draft(rows, current.followed_by("append", schema=widened(current.schema, rows.schema))).publish(mark)
+        version = current.followed_by("append", schema=widened(current.schema, rows.schema))
+        return self.draft(rows, version).publish(mark)
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
         if not self.exists():
             raise MissingTableError(f"there is no table at {self.path}")
-        self.publish(self.version().followed_by("truncate", paths=(), marks={}))
+        current = self.version()
+        self.publish(current.followed_by("truncate", paths=(), marks={}, emptied_at=current.number + 1))
 
     def drop(self) -> None:
         """Make the table absent, if it exists. Its earlier versions stay readable by number."""
         if self.exists():
-            self.publish(Version(self.version().number + 1, "drop"))
+            number = self.version().number + 1
+            self.publish(Version(number, "drop", emptied_at=number))

@@ -2,7 +2,7 @@
 
 Spark holds the running totals in its state store, and each micro-batch upserts only the groups that
 changed. There is no watermark, because a row counts however late it comes. State grows with the
-number of groups (hours or days times a few codes), not with the number of rows.
+number of groups (windows times a few codes), not with the number of rows.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import event_time
-from paystrata.gold.revenue import REVENUE_KEY, revenue_measures, with_category
 from paystrata.operators.merge import Matching, merge_into
 from paystrata.quality.gate import flag_rows, rule_report
 from paystrata.quality.rules import Rule
-from paystrata.records import INGESTED_AT, PROCESSED_AT
+from paystrata.records import INGESTED_AT
 from paystrata.storage.scratch import cached
 from paystrata.storage.table import Mark, Table
 from paystrata.streaming.runner import run_stream
@@ -29,24 +28,17 @@ MONITOR_KEY = ("window_start", "rule")
 def hourly_revenue(payments: DataFrame) -> DataFrame:
     """Payments, declines, revenue and the greatest amount per hour of event time, category and currency."""
     timed = payments.withColumn("event_time", event_time())
-    return (
-        timed.groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start"), "category", "currency")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(F.col("status") == "declined").alias("declined"),
-            F.sum("amount").alias("revenue"),
-            F.max("amount").alias("max_amount"),
-        )
+    return timed.groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start"), "category", "currency").agg(
+        F.count("*").alias("transactions"),
+        F.count_if(F.col("status") == "declined").alias("declined"),
+        F.sum("amount").alias("revenue"),
+        F.max("amount").alias("max_amount"),
     )
 
 
-def running_daily_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Daily revenue, with each group's latest processing time as ``updated_through``."""
-    updated_through = F.max(PROCESSED_AT).alias("updated_through")
-    return with_category(lines, products).groupBy(*REVENUE_KEY).agg(*revenue_measures(), updated_through)
-
-
-def quality_windows(bronze: DataFrame, rules: Sequence[Rule], length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
+def quality_windows(
+    bronze: DataFrame, rules: Sequence[Rule], length: str = "24 hours", slide: str = "6 hours"
+) -> DataFrame:
     """Each rule's pass rate over sliding windows of ingest time, with an ``alert`` of none, warning or critical."""
     report = rule_report(flag_rows(bronze, rules), rules, [F.window(INGESTED_AT, length, slide)])
     return report.selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.bronze.ingest import with_lineage
 from paystrata.gold.incremental import MaintainedMetrics
+from paystrata.operators.sizes import spread
 from paystrata.records import INGEST_DAY, PAYMENT_KEY, PAYMENT_SCHEMA, SOURCE_FILE, SOURCE_SYSTEM
 from paystrata.silver.job import Entity
 from paystrata.sources.json_lines import parse_json_lines
@@ -44,10 +45,11 @@ class StreamingPipeline:
             self.write_batch(empty_frame(lines.sparkSession, lines.schema), Mark("set-up", 0))
 
     def write_batch(self, lines: DataFrame, mark: Mark) -> None:
-        landed = lines.selectExpr("raw_line", f"file_path AS {SOURCE_FILE}", f"line_no AS {LINE_NO}", f"landed_at AS {LANDED_AT}")
-        records = parse_json_lines(landed.withColumn(SOURCE_SYSTEM, F.lit(self.source)), "raw_line", PAYMENT_SCHEMA)
+        origin = {"file_path": SOURCE_FILE, "line_no": LINE_NO, "landed_at": LANDED_AT}
+        landed = spread(lines).select("raw_line", *origin, F.lit(self.source).alias(SOURCE_SYSTEM))
+        records = parse_json_lines(landed.withColumnsRenamed(origin), "raw_line", PAYMENT_SCHEMA)
         self.bronze.append(with_lineage(records, self.source, "stream"), [INGEST_DAY], mark)
-        self.silver.write_batch(self.bronze.read_written(self.bronze.version()), mark)
+        self.silver.write_batch(self.bronze.read_marked(mark), mark)
         self.gold.catch_up()
 
     def revenue(self) -> DataFrame:

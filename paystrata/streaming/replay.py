@@ -23,7 +23,8 @@ def replay(rows: DataFrame, arrived_at: str, job: Callable[[DataFrame], object],
     second = epoch_seconds(arrived_at)
     first, last = rows.agg(F.min(second), F.max(second)).first()
     span = F.width_bucket(second, F.lit(first or 0), F.lit((last or 0) + 1), F.lit(deliveries))
-    rows.withColumn("delivery", F.coalesce(span, F.lit(1))).write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    waiting = rows.withColumn("delivery", F.coalesce(span, F.lit(1)))
+    waiting.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
 
     folder.make("arrived")
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder.path}/arrived")

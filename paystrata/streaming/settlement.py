@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import whole_seconds_between
-from paystrata.operators.joins import lookup, measured
+from paystrata.operators.joins import lookup
 from paystrata.operators.merge import Matching, merge_into
+from paystrata.operators.sizes import measured
 from paystrata.records import INGESTED_AT, PAYMENT_KEY
 from paystrata.silver.refine import keyed_payments
 from paystrata.storage.table import Mark, Table
@@ -61,7 +62,7 @@ def track_settlements(bronze: DataFrame, table: Table, event_log: Table, every:
 
     def write_batch(batch: DataFrame, mark: Mark) -> None:
         event_log.append(batch.distinct(), mark=mark)
-        ids = measured(event_log.read_written(event_log.version()).select(*PAYMENT_KEY).distinct())
+        ids = measured(event_log.read_marked(mark).select(*PAYMENT_KEY).distinct())
         history = lookup(event_log.read(), ids, PAYMENT_KEY, "left_semi")
         merge_into(table, settlements(history), Matching(PAYMENT_KEY), unique_source=True)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ class StreamingUpsert:
 
     def write_batch(self, bronze: DataFrame, mark: Mark) -> None:
         entity = self.entity
-        usable = F.expr(" AND ".join([f"{RESCUED} IS NULL", *[f"{quoted(key)} IS NOT NULL" for key in entity.keys]]))
+        usable = F.isnull(RESCUED) & F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in entity.keys))
         self.quarantine.append(bronze.where(~usable), mark=mark)
         latest = entity.latest_rows(bronze.where(usable))
         # A table that the batch job shares must keep its hashes, though this merge has no use for them.

@@ -4,41 +4,59 @@ import pytest
 
 from paystrata.session import build_session, session_settings
 from paystrata.storage.lakehouse import Lakehouse
+from tests.awkward import awkward_tables, write_tables
+from tests.support import data_dir
 
-pytest.register_assert_rewrite("tests.support")
+_NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[3]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lakehouse(spark, str(tmp_path / "lake"))
+    return Lakehouse(spark, str(tmp_path / "the lake"))
 
 
 @pytest.fixture
 def nothing_is_small(spark):
     """Take every table to be too large to broadcast, so that tiny inputs go the way of huge ones."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, _NOTHING_IS_SMALL):
         yield
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    """Run a test once as it is, and once as if its tables were huge."""
-    if request.param == "large":
-        request.getfixturevalue("nothing_is_small")
+@pytest.fixture(params=["10m", "64", "-1"], ids=["small", "large", "huge"])
+def any_size(request, spark):
+    """Run a test as if all could be broadcast, as if only a few keys could, and as if nothing could."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request, spark):
+    """A folder of input tables: the sample ones, then awkward ones taken as huge in a zone with summer time."""
+    if request.param == "sample":
+        yield data_dir("sf0.01")
+    else:
+        with session_settings(spark, {**_NOTHING_IS_SMALL, "spark.sql.session.timeZone": "America/New_York"}):
+            yield request.getfixturevalue("awkward_dir")

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paystrata.records import PAYMENT_SCHEMA
+from paystrata.storage.table import Table, Version
 
-_LINEAGE = "_bronze_ingested_at timestamp_ntz, _bronze_source_file string, _bronze_source_system string, _bronze_batch_id string"
+_PAYMENT = (
+    ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in PAYMENT_SCHEMA)
+    + ", _bronze_ingested_at timestamp_ntz, _bronze_source_file string, _bronze_source_system string"
+    + ", _bronze_batch_id string"
+)
 _PRODUCT = "product_id bigint, product_name string, product_category string, list_price double"
 
 TABLE_SCHEMAS = {
     "landing_lines": "file_path string, line_no int, landed_at timestamp_ntz, raw_line string",
     "landing_files": "file_path string, source_system string, file_format string, landed_at timestamp_ntz, body string",
-    "bronze_orders": f"{PAYMENT_SCHEMA.simpleString()[7:-1].replace(':', ' ')}, {_LINEAGE}, _rescued_data string",
-    "silver_orders": f"{PAYMENT_SCHEMA.simpleString()[7:-1].replace(':', ' ')}, {_LINEAGE}, _silver_processed_at timestamp_ntz",
+    "bronze_orders": f"{_PAYMENT}, _rescued_data string",
+    "silver_orders": f"{_PAYMENT}, _silver_processed_at timestamp_ntz",
     "bronze_order_lines": (
         "order_id bigint, line_no int, product_id bigint, order_date string, region string, quantity string,"
         " total_amount string, _bronze_ingested_at timestamp_ntz"
@@ -51,11 +60,20 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str) -> DataFrame:
+def arrow_table(rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def read_rows(folder: str, name: str) -> list[dict[str, Any]]:
+    """An input table's rows, read without Spark."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
 def payment(transaction_id: str | None, ingested: str = "2025-07-01", **fields: Any) -> dict[str, Any]:
@@ -93,16 +111,44 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
-def _order(value: Any) -> tuple:
+def data_files(table: Table) -> set[str]:
+    return set(table.read().inputFiles())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stopping_at(table: Table, published: bool = False) -> Iterator[None]:
+    """Make the next change to a table raise :class:`Stopped`, just before or just after it is published."""
+    publish = table.publish
+
+    def stop(version: Version) -> None:
+        if published:
+            publish(version)
+        raise Stopped(table.path)
+
+    with patch.object(table, "publish", stop):
+        yield
+
+
+def nulls_first(value: Any) -> tuple:
     """A sort key that any two values of one column can be compared by. Null comes first."""
     if isinstance(value, (tuple, list)):
-        return (1, tuple(map(_order, value)))
+        return (1, tuple(map(nulls_first, value)))
     return (0, 0) if value is None else (1, value)
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples of ``columns``, by default all."""
-    return sorted((tuple(row) for row in rows.select(*(columns or ["*"])).collect()), key=_order)
+    return sorted((tuple(row) for row in rows.select(*(columns or ["*"])).collect()), key=nulls_first)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -110,7 +156,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
     def exact_values_first(row: tuple) -> tuple:
         exact = [0.0 if isinstance(value, float) else value for value in row]
-        return _order(exact), _order([round(value, 4) if isinstance(value, float) else None for value in row])
+        return nulls_first([*exact, *(round(value, 4) for value in row if isinstance(value, float))])
 
     def same(one: Any, other: Any) -> bool:
         if isinstance(one, float) and isinstance(other, float):
@@ -127,9 +173,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            path = f"{folder}/{name}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -140,5 +184,5 @@ def tuples(table: pa.Table) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """The result has the columns and the rows that the statement gives."""
     expected = run_sql(folder, statement)
-    assert result.columns == expected.column_names
+    assert result.columns == expected.column_names, f"got {result.columns}, expected {expected.column_names}"
     assert_same_rows(tuples(result.toArrow()), tuples(expected))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from paystrata.functions.casts import cast_if_like, finite, parse_text
-from paystrata.functions.json import json_kind, json_members, last_of_each_key
+from paystrata.functions.json import json_keys, json_kind, json_members, last_of_each_key
 from paystrata.functions.text import ascii_lower
 from paystrata.functions.times import ingest_day
 from paystrata.operators.joins import lookup
@@ -32,7 +32,7 @@ def rescued_key_report(bronze: DataFrame) -> DataFrame:
     ``unknown`` for other keys, and ``unreadable`` (with a null key) for text that is no JSON object.
     """
     fields = business_columns(bronze)
-    keys = F.coalesce(F.array_distinct(json_members(bronze, RESCUED)["key"]), F.array(F.lit(None)))
+    keys = F.coalesce(json_keys(RESCUED), F.array(F.lit(None)))
     counts = (
         bronze.where(F.col(RESCUED).isNotNull())
         .select(ingest_day(), F.explode(keys).alias("rescued_key"))

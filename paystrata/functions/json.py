@@ -31,6 +31,11 @@ def is_json_object(text: Column | str) -> Column:
     return parse_json_value(text, StructType()).isNotNull()
 
 
+def json_keys(text: Column | str) -> Column:
+    """The distinct top-level keys of a JSON object; null if the text is not exactly one."""
+    return F.array_distinct(F.map_keys(parse_json_value(text, MapType(StringType(), StringType()))))
+
+
 def json_members(rows: DataFrame, column: str) -> Column:
     """The members of the JSON object in ``column`` as (key, value) structs; null if it is no object.
 

@@ -40,7 +40,10 @@ def daily_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 class DailyRevenueTable:
-    """The stored daily revenue, partitioned by order date. ``_build_no`` is the version that wrote a row."""
+    """The stored daily revenue, partitioned by order date. ``_build_no`` is the version that wrote a row.
+
+    A build whose ``mark`` the table has reached is not done again.
+    """
 
     BUILD_NO = "_build_no"
 

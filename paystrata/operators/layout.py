@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from operator import itemgetter
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import comparable_columns, quoted, struct_of
 from paystrata.operators.joins import lookup
-from paystrata.operators.ordered import with_count_below
 from paystrata.operators.sizes import estimated_bytes
 from paystrata.storage.scratch import local_frame
 from paystrata.storage.table import DATA_FILE, Mark, Table, widened
@@ -43,7 +42,7 @@ def clustered(rows: DataFrame, columns: Sequence[str | Column], files: int | Non
 def z_ordered(rows: DataFrame, dimensions: Sequence[Column], files: int | None = None) -> DataFrame:
     """Cluster rows along a Z-order curve, so that a filter on any one dimension skips most files.
 
-    Dimensions are numbers. Each is replaced by its quantile, which keeps outliers and skew from
+    Dimensions are finite numbers. Each is replaced by its quantile, which keeps outliers and skew from
     using up the curve's bits; nulls come first.
     """
     bits = min(_Z_ORDER_BITS, 63 // len(dimensions))
@@ -52,8 +51,9 @@ def z_ordered(rows: DataFrame, dimensions: Sequence[Column], files: int | None =
     ranked = rows.withColumns({name: dimension.cast("double") for name, dimension in zip(names, dimensions)})
     fractions = F.expr(f"array({', '.join(f'{at / cells}D' for at in range(1, cells))})")
     for name, cuts in zip(names, ranked.agg(*[F.percentile_approx(name, fractions) for name in names]).first()):
-        literal = f"from_json('{json.dumps(cuts or [])}', 'array<double>')"
-        ranked = with_count_below(ranked, literal, name, cells - 1, f"{name}_rank")
+        splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+        ranked = Bucketizer(splits=splits, inputCol=name, outputCol=f"{name}_bucket").transform(ranked)
+        ranked = ranked.selectExpr("*", f"nvl(floor({name}_bucket * {cells} / {len(splits) - 1}), 0) AS {name}_rank")
     interleaved = " | ".join(
         f"shiftleft(shiftright({name}_rank, {bit}) & 1L, {bit * len(names) + at})"
         for bit in range(bits)
@@ -106,6 +106,8 @@ def replace_where(table: Table, condition: Column, rows: DataFrame, mark: Mark |
 
     Files without such a row stay as they are. The table is created if it is absent.
     """
+    if table.has_reached(mark):
+        return
     if table.is_empty():
         table.append(rows, mark=mark)
         return

@@ -16,9 +16,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paystrata.functions.text import quoted, struct_of
 from paystrata.operators.joins import join_on, lookup, outer_lookup
 from paystrata.operators.layout import REWRITE
-from paystrata.operators.sizes import broadcast_limit, is_small, measured
+from paystrata.operators.sizes import broadcast_limit, estimated_bytes, measured
 from paystrata.records import business_columns
-from paystrata.storage.scratch import cached, empty_frame
+from paystrata.storage.scratch import cached, empty_frame, local_frame
 from paystrata.storage.table import DATA_FILE, Draft, Mark, Table, Version, widened
 
 ACTION = "_merge_action"
@@ -28,6 +28,9 @@ TRACKED_MERGE = "tracked merge"
 _CHANGED = f"{ACTION} IN ('insert', 'update')"
 _BYTES_PER_KEY_HASH = 8
 
+# Up to this many times the broadcast limit, rewriting a table is quicker than finding out which files to rewrite.
+_SMALL_TABLE_BROADCASTS = 3
+
 
 class DuplicateKeyError(ValueError):
     """Several source rows match one target row, so the outcome of the merge would be arbitrary."""
@@ -189,8 +192,8 @@ def prepare_merge(
         )
         return Merge(draft, source, matching, schema != current.schema, unchanged_elsewhere)
 
-    if is_small(stored):
-        return write(join_on(_packed(target, keys, schema, "_old"), new, keys, "full", matching.null_safe), None)
+    if estimated_bytes(stored) <= _SMALL_TABLE_BROADCASTS * broadcast_limit(table.spark):
+        return write(outer_lookup(_packed(target, keys, schema, "_old"), new, keys, null_safe=matching.null_safe), None)
 
     with cached(_find_matches(table.read(current, with_file=True), source, matching)) as matches:
         per_file = [F.count("*").alias("keys"), F.sum("_rows").alias("rows"), F.max("_stale").alias("stale")]
@@ -200,8 +203,11 @@ def prepare_merge(
             stale_files = [file[DATA_FILE] for file in files if file.stale]
             unchanged_elsewhere = sum(file.rows for file in files if not file.stale)
             target = table.read_files(current, stale_files)
-        old, matched = _packed(target, keys, schema, "_old"), matches.select(*map(quoted, keys))
-        pairs = _pairs(old, new, matching, matched, sum(file.keys for file in files))
+        if unchanged_elsewhere:
+            # These rows would find no partner in the stale files and be taken for new.
+            settled = _matched_only_outside(matches, keys, stale_files)
+            new = lookup(new, settled, keys, "left_anti", null_safe=matching.null_safe)
+        pairs = _pairs(_packed(target, keys, schema, "_old"), new, matching, matches, sum(file.keys for file in files))
         return write(pairs, stale_files, unchanged_elsewhere)
 
 
@@ -223,21 +229,26 @@ def _find_matches(located: DataFrame, source: DataFrame, matching: Matching) ->
     return pairs.groupBy(*keys, DATA_FILE).agg(F.count("*").alias("_rows"), F.max(stale).alias("_stale"))
 
 
-def _pairs(old: DataFrame, new: DataFrame, matching: Matching, matched: DataFrame, matched_count: int) -> DataFrame:
-    """Each old row with its new row, if any, and the new rows whose keys are not among the ``matched``.
+def _matched_only_outside(matches: DataFrame, keys: Sequence[str], files: Sequence[str]) -> DataFrame:
+    """The matched keys that have no row in ``files``."""
+    listed = local_frame(matches.sparkSession, [{DATA_FILE: file} for file in files], f"{DATA_FILE} string")
+    inside = lookup(matches, listed, [DATA_FILE], "left_semi")
+    return matches.select(*map(quoted, keys)).subtract(inside.select(*map(quoted, keys)))
+
+
+def _pairs(old: DataFrame, new: DataFrame, matching: Matching, matches: DataFrame, match_count: int) -> DataFrame:
+    """Pair old and new rows by key, keeping those of either side that have no partner.
 
     If the hashes of the matched keys can be broadcast, all other old rows are copied without a
     shuffle. That also keeps them in their order, so later merges find recent keys in few files.
     """
-    keys, null_safe = matching.keys, matching.null_safe
-    unpaired = lookup(new, matched.distinct(), keys, "left_anti", null_safe=null_safe)
-    if matched_count * _BYTES_PER_KEY_HASH <= broadcast_limit(old.sparkSession):
-        key_hash = F.xxhash64(*map(quoted, keys))
-        hashes = F.broadcast(matched.select(key_hash.alias("_matched")))
-        is_matched = key_hash == F.col("_matched")
-        unpaired = unpaired.unionByName(old.join(hashes, is_matched, "left_anti"), allowMissingColumns=True)
-        old, new = old.join(hashes, is_matched, "left_semi"), new.join(hashes, is_matched, "left_semi")
-    return lookup(old, new, keys, null_safe=null_safe).unionByName(unpaired, allowMissingColumns=True)
+    if match_count * _BYTES_PER_KEY_HASH > broadcast_limit(old.sparkSession):
+        return outer_lookup(old, new, matching.keys, null_safe=matching.null_safe)
+    key_hash = F.xxhash64(*map(quoted, matching.keys))
+    hashes = F.broadcast(matches.select(key_hash.alias("_matched")))
+    matched, others = (old.join(hashes, key_hash == F.col("_matched"), how) for how in ("left_semi", "left_anti"))
+    pairs = outer_lookup(matched, new, matching.keys, null_safe=matching.null_safe)
+    return pairs.unionByName(others, allowMissingColumns=True)
 
 
 def merge_into(table: Table, source: DataFrame, matching: Matching, **options) -> Merge:

@@ -21,7 +21,7 @@ _VALUES_PER_BLOCK_BITS = 16
 _CANDIDATE_BYTES_PER_CUT = 4096
 
 
-def with_count_below(rows: DataFrame, cuts: str, value: str, max_cuts: int, name: str) -> DataFrame:
+def _with_count_below(rows: DataFrame, cuts: str, value: str, max_cuts: int, name: str) -> DataFrame:
     """Add ``name``: how many elements of the sorted array ``cuts`` are less than ``value`` (both SQL).
 
     This is a binary search, written out step by step so that Spark compiles it with the scan.
@@ -53,7 +53,7 @@ def with_previous(
     candidates = placed.where(lot <= blocks * _CANDIDATE_BYTES_PER_CUT / max(estimated_bytes(rows), 1))
     cuts = candidates.select("_place").orderBy(lot, "_place").limit(blocks)
     placed = placed.withColumn("_cuts", cuts.agg(F.sort_array(F.collect_list("_place"))).scalar())
-    placed = with_count_below(placed, "_cuts", "_place", blocks, "_home")
+    placed = _with_count_below(placed, "_cuts", "_place", blocks, "_home")
     home_and_next = "IF(get(_cuts, _home) = _place, array(_home, _home + 1), array(_home))"
     copies = placed.select(*rows.columns, "_home", F.explode(F.expr(home_and_next)).alias("_block"))
     block = Window.partitionBy(*keys, "_block").orderBy(*order_by)

@@ -19,6 +19,7 @@ from paystrata.records import INGESTED_AT, PAYMENT_KEY, PROCESSED_AT
 from paystrata.silver.job import ORDER_LINES, PRODUCTS
 from paystrata.silver.refine import latest_payments, stamped
 from paystrata.storage.lakehouse import Lakehouse
+from paystrata.storage.table import Mark
 
 # Order lines processed from this time on are new to the partial refresh.
 REFRESH_FROM = datetime(2025, 6, 24)
@@ -105,8 +106,8 @@ def gold_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, products = _lines_and_products(spark, data_dir)
     is_new = F.col(PROCESSED_AT) >= instant(REFRESH_FROM)
     stored = revenue.DailyRevenueTable(Lakehouse.scratch(spark).gold(DAILY_REVENUE))
-    stored.rebuild(lines.where(~is_new), products)
-    stored.refresh(lines, products, touched=lines.where(is_new))
+    stored.rebuild(lines.where(~is_new), products, Mark("build", 1))
+    stored.refresh(lines, products, touched=lines.where(is_new), mark=Mark("build", 2))
     return stored.table.read().withColumnRenamed(stored.BUILD_NO, "build_no")
 
 

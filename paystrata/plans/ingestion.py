@@ -113,11 +113,14 @@ def bronze_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every key in the landed JSON, and store the schema where later loads look for it."""
     lake = Lakehouse.scratch(spark)
-    values = schemas.json_line_values(spread(read_input(spark, data_dir, "landing_lines")), "raw_line")
     fields = lake.control("orders_fields")
-    fields.overwrite(schemas.infer_fields(values, F.min("landed_at").alias("first_landed_at")))
-    store = schemas.SchemaStore(lake, "orders")
-    store.load_or_infer(lambda: schemas.extended_schema(StructType(), fields.read()))
+
+    def infer() -> StructType:
+        values = schemas.json_line_values(spread(read_input(spark, data_dir, "landing_lines")), "raw_line")
+        fields.overwrite(schemas.infer_fields(values, F.min("landed_at").alias("first_landed_at")))
+        return schemas.extended_schema(StructType(), fields.read())
+
+    schemas.SchemaStore(lake, "orders").load_or_infer(infer)
     return fields.read()
 
 

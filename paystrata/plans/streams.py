@@ -1,10 +1,10 @@
-"""Plans that replay a table as a stream, in several runs, and return the table that the stream maintained."""
+"""Plans that replay a table as a stream, in several batches, and return the table that the stream maintained."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.plans.inputs import read_input
+from paystrata.plans.inputs import input_path, read_input
 from paystrata.plans.silver import stored_silver
 from paystrata.quality.rules import PAYMENT_RULES
 from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, PAYMENT_FIELDS, PROCESSED_AT, RESCUED
@@ -24,15 +24,18 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into silver batch by batch, so that late or repeated batches never overwrite newer data."""
     lake = Lakehouse.scratch(spark)
     silver = stored_silver(lake, data_dir)
-    replay(read_input(spark, data_dir, "bronze_orders"), INGESTED_AT, StreamingUpsert(lake, PAYMENTS).run)
+    replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, StreamingUpsert(lake, PAYMENTS).run)
     return silver.read().select(*PAYMENT_FIELDS, *ARRIVAL_ORDER)
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each distinct payment record once, dropping resends and reloaded files as they arrive."""
     table = Lakehouse.scratch(spark).silver("distinct_orders")
-    bronze = read_input(spark, data_dir, "bronze_orders")
-    replay(bronze, INGESTED_AT, lambda stream: append_first_sightings(fitting_rows(stream), table))
+
+    def pass_on(stream: DataFrame) -> None:
+        append_first_sightings(fitting_rows(stream), table)
+
+    replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, pass_on)
     return table.read()
 
 
@@ -43,8 +46,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     def monitor(stream: DataFrame) -> None:
         aggregates.maintain_aggregate(aggregates.quality_windows(stream, PAYMENT_RULES), table, aggregates.MONITOR_KEY)
 
-    bronze = read_input(spark, data_dir, "bronze_orders")
-    replay(bronze.select("transaction_id", "amount", INGESTED_AT), INGESTED_AT, monitor)
+    columns = ("transaction_id", "amount", INGESTED_AT)
+    replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, monitor, columns)
     return table.read()
 
 
@@ -55,8 +58,8 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     def maintain(stream: DataFrame) -> None:
         aggregates.maintain_aggregate(aggregates.hourly_revenue(stream), table, aggregates.HOURLY_KEY)
 
-    payments = read_input(spark, data_dir, "silver_orders")
-    replay(payments.select("timestamp", "category", "currency", "status", "amount", INGESTED_AT), INGESTED_AT, maintain)
+    columns = ("timestamp", "category", "currency", "status", "amount", INGESTED_AT)
+    replay(spark, input_path(data_dir, "silver_orders"), INGESTED_AT, maintain, columns)
     return table.read()
 
 
@@ -64,21 +67,25 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current from a stream of order lines joined to the product table."""
     table = Lakehouse.scratch(spark).gold("running_daily_revenue")
     revenue = RunningRevenue(table, read_input(spark, data_dir, "products"))
-    replay(read_input(spark, data_dir, "silver_order_lines"), PROCESSED_AT, revenue.run)
+    replay(spark, input_path(data_dir, "silver_order_lines"), PROCESSED_AT, revenue.run)
     return revenue.read()
 
 
 def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three layers as one stream, so that corrections move revenue between categories and statuses."""
     pipeline = StreamingPipeline(Lakehouse.scratch(spark))
-    replay(read_input(spark, data_dir, "landing_lines"), "landed_at", pipeline.run)
+    replay(spark, input_path(data_dir, "landing_lines"), "landed_at", pipeline.run)
     return pipeline.revenue()
 
 
 def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match pending payments with their later approval or decline, and show those still open."""
     lake = Lakehouse.scratch(spark)
-    table, event_log = lake.gold("settlements"), lake.silver("status_events")
-    bronze = read_input(spark, data_dir, "bronze_orders").select("transaction_id", "status", INGESTED_AT, RESCUED)
-    replay(bronze, INGESTED_AT, lambda stream: track_settlements(stream, table, event_log))
+    table = lake.gold("settlements")
+
+    def track(stream: DataFrame) -> None:
+        track_settlements(stream, table, lake.silver("status_events"))
+
+    columns = ("transaction_id", "status", INGESTED_AT, RESCUED)
+    replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, track, columns)
     return table.read()

@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark sorts rows ahead of a partitioned write. With this, only tasks that meet more than a few partitions do.
+FEW_PARTITIONS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""

@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from paystrata.functions.casts import DECIMAL_TEXT, INTEGER_TEXT, cast_if_like
-from paystrata.functions.json import json_kind, json_members, last_of_each_key, parse_json_value
+from paystrata.functions.json import json_keys, json_kind, json_members, last_of_each_key
 from paystrata.sources.documents import csv_records, csv_value, json_document_objects
 from paystrata.storage.files import Journal
 from paystrata.storage.lakehouse import Lakehouse
@@ -34,8 +34,7 @@ def json_line_values(lines: DataFrame, text: str) -> DataFrame:
 
 def json_line_keys(lines: DataFrame, text: str) -> DataFrame:
     """As :func:`json_line_values`, but much faster, as it takes every value for a string."""
-    keys = F.map_keys(parse_json_value(text, MapType(StringType(), StringType())))
-    return lines.select(F.explode(keys).alias("field_name"), F.lit("string").alias("kind"))
+    return lines.select(F.explode(json_keys(text)).alias("field_name"), F.lit("string").alias("kind"))
 
 
 def json_document_values(files: DataFrame, text: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.functions.text import quoted
-from paystrata.session import listing_settings, session_settings
+from paystrata.session import FEW_PARTITIONS_UNSORTED, listing_settings, session_settings
 from paystrata.storage.files import Folder, Journal, plain_path
 from paystrata.storage.scratch import empty_frame
 
@@ -204,7 +204,8 @@ class Table:
         folder = f"{self.data_path}/write={version.number}-{uuid.uuid4().hex}"
         observation = Observation()
         metrics = [count.alias(name) for name, count in {"rows": F.count("*"), **(counts or {})}.items()]
-        rows.observe(observation, *metrics).write.partitionBy(*version.partition_by).parquet(folder)
+        with session_settings(rows.sparkSession, FEW_PARTITIONS_UNSORTED):
+            rows.observe(observation, *metrics).write.partitionBy(*version.partition_by).parquet(folder)
         written = folder if observation.get["rows"] else None
         paths = [*self._paths_without(version, replacing), *([written] if written else [])]
         return Draft(self, replace(version, paths=paths, written=written), rows.schema, observation.get)

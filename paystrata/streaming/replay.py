@@ -2,33 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import epoch_seconds
+from paystrata.session import FEW_PARTITIONS_UNSORTED, session_settings
 from paystrata.storage.files import Folder
 from paystrata.storage.scratch import new_folder
 
+StreamingJob = Callable[[DataFrame], object]
 
-def replay(rows: DataFrame, arrived_at: str, job: Callable[[DataFrame], object], deliveries: int = 3) -> None:
-    """Deliver all ``rows`` to a file stream in equal spans of the time column ``arrived_at``.
 
-    ``job`` gets the stream after each delivery and must return once it has caught up, so from the
-    second delivery on it resumes from its saved progress, as a scheduled job does.
+def replay(
+    spark: SparkSession,
+    path: str,
+    arrived_at: str,
+    job: StreamingJob,
+    columns: Sequence[str] = ("*",),
+    batches: int = 3,
+) -> None:
+    """Stream all rows of the Parquet table at ``path`` through ``job``, which must return once it has caught up.
+
+    A table with a file for each of the ``batches`` is streamed where it lies. One with fewer files
+    is first cut into equal spans of the time column ``arrived_at``.
     """
+    rows = spark.read.parquet(path)
+    files_per_batch = len(rows.inputFiles()) // batches
+    if files_per_batch:
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+        job(reader.parquet(path).select(*columns))
+    else:
+        _deliver_in_spans(rows.select(*columns), arrived_at, job, batches)
+
+
+def _deliver_in_spans(rows: DataFrame, arrived_at: str, job: StreamingJob, spans: int) -> None:
+    """Run ``job`` after each delivery, so that it resumes from its saved progress as a scheduled job does."""
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "replay"))
     second = epoch_seconds(arrived_at)
-    first, last = rows.agg(F.min(second), F.max(second)).first()
-    span = F.width_bucket(second, F.lit(first or 0), F.lit((last or 0) + 1), F.lit(deliveries))
-    waiting = rows.withColumn("delivery", F.coalesce(span, F.lit(1)))
-    waiting.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    first, last = rows.agg(epoch_seconds(F.min(arrived_at)), epoch_seconds(F.max(arrived_at))).first()
+    span = F.width_bucket(second, F.lit(first or 0), F.lit((last or 0) + 1), F.lit(spans))
+    with session_settings(spark, FEW_PARTITIONS_UNSORTED):
+        rows.withColumn("_span", F.coalesce(span, F.lit(1))).write.partitionBy("_span").parquet(folder.path)
 
     folder.make("arrived")
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder.path}/arrived")
-    for delivery in range(1, deliveries + 1):
-        if folder.exists(f"waiting/delivery={delivery}"):
-            folder.rename(f"waiting/delivery={delivery}", f"arrived/{delivery}")
+    for number in range(1, spans + 1):
+        if folder.exists(f"_span={number}"):
+            folder.rename(f"_span={number}", f"arrived/{number}")
         job(stream)

@@ -17,12 +17,13 @@ from tests.awkward import awkward_tables, write_tables
 from tests.support import assert_same_rows, data_dir, payment, read_rows, rows_of, silver_frame
 
 
-def result_of(plan, spark):
-    return plan(spark, data_dir("sf0.1")).toArrow().to_pandas()
+def result_of(plan, spark, scale="sf0.1"):
+    return plan(spark, data_dir(scale)).toArrow().to_pandas()
 
 
-def test_decline_scores_rank_and_are_calibrated(spark):
-    scores = result_of(models.decline_model, spark)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_decline_scores_rank_and_are_calibrated(spark, scale):
+    scores = result_of(models.decline_model, spark, scale)
     assert scores.decline_probability.between(0, 1).all() and scores.transaction_id.is_unique
     settled = scores.dropna()
     declined, ranks = settled.is_declined.astype(bool), settled.decline_probability.rank()
@@ -31,15 +32,17 @@ def test_decline_scores_rank_and_are_calibrated(spark):
     assert abs(settled.decline_probability.mean() - declined.mean()) <= 0.05
 
 
-def test_imputed_categories_are_mostly_right(spark):
-    predictions = result_of(models.category_imputation, spark)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_imputed_categories_are_mostly_right(spark, scale):
+    predictions = result_of(models.category_imputation, spark, scale)
     assert predictions.predicted_category.isin(PAYMENT_CATEGORIES).all()
     known = predictions.dropna()
     assert (known.known_category == known.predicted_category).mean() >= 0.75
 
 
-def test_segments_are_tight_and_settled(spark):
-    customers = result_of(models.customer_segments, spark)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_are_tight_and_settled(spark, scale):
+    customers = result_of(models.customer_segments, spark, scale)
     logs = np.log1p(customers[["recency_days", "frequency", "avg_amount"]].to_numpy(float))
     points, segments = (logs - logs.mean(0)) / logs.std(0), customers.segment.to_numpy()
     assert set(segments) == set(range(5))
@@ -49,8 +52,9 @@ def test_segments_are_tight_and_settled(spark):
     assert (distances.argmin(1) == segments).mean() >= 0.9
 
 
-def test_spend_forecast_ranks_customers(spark):
-    customers = result_of(models.customer_value_forecast, spark)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_spend_forecast_ranks_customers(spark, scale):
+    customers = result_of(models.customer_value_forecast, spark, scale)
     assert np.isfinite(customers.predicted_spend).all() and (customers.predicted_spend >= 0).all()
     assert customers.predicted_spend.rank().corr(customers.actual_spend.rank()) >= 0.4
 

@@ -12,7 +12,9 @@ from paystrata.silver.job import PAYMENTS
 from paystrata.streaming.aggregates import HOURLY_KEY, hourly_revenue, maintain_aggregate
 from paystrata.streaming.distinct import append_first_sightings
 from paystrata.streaming.pipeline import StreamingPipeline
+from paystrata.streaming.replay import replay
 from paystrata.streaming.revenue import RunningRevenue
+from paystrata.streaming.runner import run_stream
 from paystrata.streaming.settlement import track_settlements
 from paystrata.streaming.upsert import StreamingUpsert
 from tests.support import TABLE_SCHEMAS, at, frame, payment, rows_of, stopping_at
@@ -98,3 +100,16 @@ def test_all_layers_recover_from_a_stop_in_any_of_them(lake, deliver, layer):
     deliver("landing_lines", landed(1, pending), landed(2, pending, corrected, []), pipeline.run, table)
     assert rows_of(pipeline.revenue()) == [("travel", "approved", 1, 5.0, 1)]
     assert [table.read().count() for table in (pipeline.bronze, pipeline.silver.quarantine)] == [4, 1]
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path, files):
+    rows = frame(spark, [(day, at(f"2025-07-0{day}")) for day in range(1, 10)], "day int, seen timestamp_ntz")
+    rows.repartitionByRange(files, "day").write.parquet(str(tmp_path / "table"))
+    batches = []
+
+    def job(stream):
+        run_stream(stream, str(tmp_path / "progress"), lambda batch, _: batches.append(rows_of(batch)))
+
+    replay(spark, str(tmp_path / "table"), "seen", job)
+    assert len(batches) == 3 and sorted(row for batch in batches for row in batch) == rows_of(rows)

@@ -20,7 +20,7 @@ from paystrata.session import build_session
 from paystrata.silver.job import ORDER_LINES, PAYMENTS, PRODUCTS, SilverJob
 from paystrata.sources.landing import LandingZone
 from paystrata.storage.lakehouse import LAYERS, Lakehouse
-from paystrata.storage.table import Table
+from paystrata.storage.table import MissingTableError, Table
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +101,12 @@ def cluster(args: Namespace) -> None:
     layout.rewrite(_table(args), lambda rows: layout.clustered(rows, args.columns, layout.file_count(rows)))
 
 
+def obsolete(args: Namespace) -> None:
+    """List the data files that a table no longer uses. None is removed."""
+    for file, _ in _table(args).obsolete_files().toLocalIterator():
+        print(file)
+
+
 def truncate(args: Namespace) -> None:
     """Empty a table and keep its schema."""
     _table(args).truncate()
@@ -164,6 +170,7 @@ def _parser() -> ArgumentParser:
     command(adopt, on_table).add_argument("parquet")
     command(compact, on_table)
     command(cluster, on_table).add_argument("columns", nargs="+")
+    command(obsolete, on_table)
     command(truncate, on_table)
     command(drop, on_table)
     command(plans)
@@ -185,4 +192,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except CriticalRuleMissed as miss:
         log.error("load halted: %s", miss)
         return HALTED
+    except MissingTableError as error:
+        log.error("%s", error)
+        return 1
     return 0

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from paystrata.functions.text import as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_BY_KEY = MapType(StringType(), StringType())
 
 
 def parse_json_value(text: Column | str, target: DataType) -> Column:
@@ -33,7 +34,7 @@ def is_json_object(text: Column | str) -> Column:
 
 def json_keys(text: Column | str) -> Column:
     """The distinct top-level keys of a JSON object; null if the text is not exactly one."""
-    return F.array_distinct(F.map_keys(parse_json_value(text, MapType(StringType(), StringType()))))
+    return F.array_distinct(F.map_keys(parse_json_value(text, _TEXT_BY_KEY)))
 
 
 def json_members(rows: DataFrame, column: str) -> Column:
@@ -47,6 +48,22 @@ def json_members(rows: DataFrame, column: str) -> Column:
     return F.map_entries(parse_json_value(column, MapType(StringType(), VariantType())))
 
 
+def json_members_with_text(rows: DataFrame, column: str) -> Column:
+    """As :func:`json_members`, with each value also as ``text``: a variant would print 7.0 as 7."""
+    texts = F.map_values(parse_json_value(column, _TEXT_BY_KEY))
+    return F.zip_with(json_members(rows, column), texts, lambda member, text: member.withField("text", text))
+
+
+def json_object_of(members: Column) -> Column:
+    """The JSON object that has some of the :func:`json_members_with_text`."""
+
+    def written(member: Column) -> Column:
+        value = F.when(json_kind(member["value"]) == "string", F.to_json(member["value"])).otherwise(member["text"])
+        return F.concat(F.to_json(member["key"].cast("variant")), F.lit(":"), F.coalesce(value, F.lit("null")))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(members, written), ","), F.lit("}"))
+
+
 def last_of_each_key(members: Column | str) -> Column:
     """Object members without those whose key comes again later: in JSON the last value counts."""
     members = as_column(members)

@@ -39,27 +39,28 @@ class MaintainedMetrics:
 
     def __init__(self, silver: Table, table: Table, ledger: Table, by: Sequence[str] = ("category",)):
         self.silver, self.table, self.ledger, self.by = silver, table, ledger, list(by)
+        self._writer = f"changes of {silver.path}"
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.by, *_METRICS)
 
     def catch_up(self) -> None:
         """Apply the silver versions that the table has not seen. It is rebuilt if they didn't track their changes."""
-        merges = tracked_merges_after(self.silver, self.table.version().marks.get(self.silver.path))
+        merges = tracked_merges_after(self.silver, self.table.version().marks.get(self._writer))
         if merges is None:
             self._rebuild(self.silver.version())
         for version in merges or ():
             self._apply(version)
 
     def _rebuild(self, version: Version) -> None:
-        payments, mark = self.silver.read(version).withColumn("sign", F.lit(1)), Mark(self.silver.path, version.number)
+        payments, mark = self.silver.read(version).withColumn("sign", F.lit(1)), Mark(self._writer, version.number)
         self.ledger.overwrite(self._ledger_entries(payments, version), mark=mark)
         is_customer = F.expr("INT(sum(payments) > 0) AS unique_customers")
         customers = self.ledger.read().groupBy(*self.by, "user_id").agg(is_customer)
         self.table.overwrite(self._combined(self._moves(payments), customers.drop("user_id")).drop("_stale"), mark=mark)
 
     def _apply(self, version: Version) -> None:
-        mark = Mark(self.silver.path, version.number)
+        mark = Mark(self._writer, version.number)
         changes = changed_rows(self.silver, version)
         columns = [*self.by, "user_id", "amount", "timestamp"]
         added = changes.selectExpr(*[f"after.{name}" for name in columns], "1 AS sign")

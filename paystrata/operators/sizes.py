@@ -8,6 +8,7 @@ from paystrata.session import parallelism
 from paystrata.storage.scratch import staged
 
 _ROW_GROUP_BYTES = 128 * 2**20
+_TASK_BYTES = 16 * 2**20
 _LEAST_TASK_BYTES = 128 * 2**10
 
 
@@ -35,11 +36,17 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else staged(rows)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Into how many tasks to cut work on ``rows`` where adaptive execution cannot: by size, but one per core."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, min(parallelism(spark), estimated_bytes(rows) // _TASK_BYTES))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to all cores ahead of work that costs far more per row than a shuffle, such as parsing.
 
     Only one task can read a Parquet row group. Input with a row group for every core stays as it is.
     """
-    size, cores = estimated_bytes(rows), parallelism(rows.sparkSession)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

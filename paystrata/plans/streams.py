@@ -14,7 +14,7 @@ from paystrata.storage.lakehouse import Lakehouse
 from paystrata.streaming import aggregates
 from paystrata.streaming.distinct import append_first_sightings
 from paystrata.streaming.pipeline import StreamingPipeline
-from paystrata.streaming.replay import replay
+from paystrata.streaming.replay import replay, state_sized_for
 from paystrata.streaming.revenue import RunningRevenue
 from paystrata.streaming.settlement import track_settlements
 from paystrata.streaming.upsert import StreamingUpsert
@@ -35,7 +35,8 @@ def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     def pass_on(stream: DataFrame) -> None:
         append_first_sightings(fitting_rows(stream), table)
 
-    replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, pass_on)
+    with state_sized_for(read_input(spark, data_dir, "bronze_orders")):
+        replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, pass_on)
     return table.read()
 
 
@@ -47,7 +48,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         aggregates.maintain_aggregate(aggregates.quality_windows(stream, PAYMENT_RULES), table, aggregates.MONITOR_KEY)
 
     columns = ("transaction_id", "amount", INGESTED_AT)
-    replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, monitor, columns)
+    with state_sized_for(read_input(spark, data_dir, "bronze_orders")):
+        replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, monitor, columns)
     return table.read()
 
 
@@ -59,7 +61,8 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         aggregates.maintain_aggregate(aggregates.hourly_revenue(stream), table, aggregates.HOURLY_KEY)
 
     columns = ("timestamp", "category", "currency", "status", "amount", INGESTED_AT)
-    replay(spark, input_path(data_dir, "silver_orders"), INGESTED_AT, maintain, columns)
+    with state_sized_for(read_input(spark, data_dir, "silver_orders")):
+        replay(spark, input_path(data_dir, "silver_orders"), INGESTED_AT, maintain, columns)
     return table.read()
 
 

@@ -34,7 +34,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for listing many paths, for each of which Spark would otherwise start a task."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
 @contextmanager

@@ -137,8 +137,9 @@ class SilverJob:
             CriticalRuleMissed: Nothing was merged and the watermark stays. The report, the
                 quarantined rows and the log entry have been written.
         """
-        earlier = self.last_run() or Run(0, watermark=start_after)
-        run = Run(earlier.run_no + 1, watermark=earlier.watermark if self.table.exists() else start_after)
+        earlier = self.last_run() or Run(0)
+        is_continued = self.run_log.has_reached(self._mark(earlier))
+        run = Run(earlier.run_no + 1, watermark=earlier.watermark if is_continued else start_after)
         after = None if full else run.watermark
         new_rows = ingested_between(self.bronze.read(), after, before)
         rows_read, latest = new_rows.agg(F.count("*"), F.max(INGESTED_AT)).first()
@@ -176,13 +177,17 @@ class SilverJob:
     def _report(self, verdict: Verdict, run: Run) -> None:
         """Append a run's quality report, in place of that of an earlier attempt at the same run."""
         log.info("quality of %s, run %d:\n%s", self.entity.name, run.run_no, verdict.describe())
-        report, mark = verdict.report.withColumn(RUN_NO, F.lit(run.run_no)), Mark("silver run", run.run_no)
+        report, mark = verdict.report.withColumn(RUN_NO, F.lit(run.run_no)), self._mark(run)
         if self.reports.has_reached(mark):
             replace_where(self.reports, F.col(RUN_NO) == run.run_no, report)
         else:
             self.reports.append(report, mark=mark)
 
+    def _mark(self, run: Run) -> Mark:
+        """A run's mark, which lapses when the table is truncated or dropped, and its watermark with it."""
+        return Mark(f"runs since version {self.table.version().emptied_at}", run.run_no)
+
     def _log(self, run: Run) -> Run:
-        self.run_log.append(local_frame(self.run_log.spark, [asdict(run)], _RUN_SCHEMA))
+        self.run_log.append(local_frame(self.run_log.spark, [asdict(run)], _RUN_SCHEMA), mark=self._mark(run))
         log.info("silver %s: %s", self.entity.name, run)
         return run

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import percent_decoded
-from paystrata.session import parallelism
+from paystrata.operators.sizes import task_count
 from paystrata.storage.files import Folder
 
 LINES_PER_PART = 50_000
@@ -38,8 +38,7 @@ def archived_name(restored: Column) -> Column:
 
 def _write_files(pieces: DataFrame, folder: str) -> None:
     """Write each (system, path, part) from its numbered pieces of text, holding one batch at a time."""
-    spark = pieces.sparkSession
-    target = Folder(spark, folder)
+    target = Folder(pieces.sparkSession, folder)
     target.make()
     root, file_key = target.path, ("system", "path", "part")
 
@@ -71,6 +70,6 @@ def _write_files(pieces: DataFrame, folder: str) -> None:
         yield from ()
 
     pieces = pieces.toDF(*file_key, "line_no", "text")
-    ordered = pieces.repartition(parallelism(spark), *file_key).sortWithinPartitions(*file_key, "line_no")
+    ordered = pieces.repartition(task_count(pieces), *file_key).sortWithinPartitions(*file_key, "line_no")
     written = ordered.select(*file_key, F.col("text").cast("binary")).mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()

@@ -19,7 +19,13 @@ from pyspark.sql.types import (
 )
 
 from paystrata.functions.casts import finite
-from paystrata.functions.json import json_kind, json_members, last_of_each_key, parse_json_value
+from paystrata.functions.json import (
+    json_kind,
+    json_members_with_text,
+    json_object_of,
+    last_of_each_key,
+    parse_json_value,
+)
 from paystrata.functions.text import quoted, sql_text
 from paystrata.records import CORRUPT, RESCUED
 
@@ -58,13 +64,13 @@ def parse_json_lines(lines: DataFrame, text: str, schema: StructType) -> DataFra
     parsed = parsed.withColumns(
         {
             "_misfits": misfits,
-            "_members": F.when(has_misfits, json_members(lines, text)),
+            "_members": F.when(has_misfits, json_members_with_text(lines, text)),
             CORRUPT: F.when(corrupt, F.col(text)),
         }
     )
 
     rescued_members = F.filter(last_of_each_key("_members"), lambda member: F.array_contains("_misfits", member["key"]))
-    rescued = F.when(sent.isNull(), F.col(text)).otherwise(F.to_json(F.map_from_entries(rescued_members)))
+    rescued = F.when(sent.isNull(), F.col(text)).otherwise(json_object_of(rescued_members))
     fields = [f"{'_typed' if name in typed else '_sent'}.{quoted(name)}" for name in schema.names]
     return parsed.withColumn(RESCUED, rescued).selectExpr(*fields, CORRUPT, RESCUED, *passed)
 

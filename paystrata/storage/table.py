@@ -167,6 +167,16 @@ class Table:
         file = F.col("_metadata.file_path").alias(DATA_FILE)
         return listing.select(*partitions, file, F.col("length").alias("file_bytes"))
 
+    def obsolete_files(self) -> DataFrame:
+        """The ``_data_file`` and ``file_bytes`` of files that were replaced, or written but never published.
+
+        Removing them is left to the storage's owner, who knows when no job reads or writes them any more.
+        """
+        Folder(self.spark, self.data_path).make()
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.data_path)
+        files = listing.selectExpr(f"_metadata.file_path AS {DATA_FILE}", "length AS file_bytes")
+        return files if self.is_empty() else files.join(self.files(), DATA_FILE, "left_anti")
+
     def _load(self, reader: DataFrameReader, version: Version) -> DataFrame:
         if version.partition_by:
             reader = reader.option("basePath", self.data_path)
@@ -246,11 +256,11 @@ class Table:
             self.publish(self.version().followed_by("adopt", schema=rows.schema, partition_by=(), paths=[folder.path]))
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), mark: Mark | None = None) -> int:
-        """Replace the rows, the schema and the partitioning. Returns the number of rows written."""
+        """Replace the rows, the schema, the partitioning and the marks. Returns the number of rows written."""
         if self.has_reached(mark):
             return 0
         schema = rows.schema.toNullable()
-        version = self.version().followed_by("overwrite", schema=schema, partition_by=partition_by, paths=())
+        version = self.version().followed_by("overwrite", schema=schema, partition_by=partition_by, paths=(), marks={})
         return self.draft(rows, version).publish(mark)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), mark: Mark | None = None) -> int:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import epoch_seconds
+from paystrata.operators.sizes import task_count
 from paystrata.session import FEW_PARTITIONS_UNSORTED, session_settings
 from paystrata.storage.files import Folder
 from paystrata.storage.scratch import new_folder
@@ -37,6 +39,14 @@ def replay(
         _deliver_in_spans(rows.select(*columns), arrived_at, job, batches)
 
 
+def state_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Give streams that first start in the block as many state partitions as ``rows`` need.
+
+    Adaptive execution cannot merge state partitions, and each one is saved after every batch.
+    """
+    return session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(task_count(rows))})
+
+
 def _deliver_in_spans(rows: DataFrame, arrived_at: str, job: StreamingJob, spans: int) -> None:
     """Run ``job`` after each delivery, so that it resumes from its saved progress as a scheduled job does."""
     spark = rows.sparkSession

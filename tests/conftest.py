@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from contextlib import closing
+
 import pytest
 
 from paystrata.session import build_session, session_settings
 from paystrata.storage.lakehouse import Lakehouse
 from tests.awkward import awkward_tables, write_tables
+from tests.plan_runs import PlanRuns
 from tests.support import data_dir
 
 _NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -14,9 +17,10 @@ _NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[3]",
+        "local[8]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -52,11 +56,11 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def tables(request, spark):
-    """A folder of input tables: the sample ones, then awkward ones taken as huge in a zone with summer time."""
-    if request.param == "sample":
-        yield data_dir("sf0.01")
-    else:
-        with session_settings(spark, {**_NOTHING_IS_SMALL, "spark.sql.session.timeZone": "America/New_York"}):
-            yield request.getfixturevalue("awkward_dir")
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def plans(request, spark, awkward_dir):
+    """The plans run on the sample tables, then on awkward ones taken as huge in a zone with summer time."""
+    folder, settings = data_dir("sf0.01"), {}
+    if request.param == "awkward":
+        folder, settings = awkward_dir, {**_NOTHING_IS_SMALL, "spark.sql.session.timeZone": "America/New_York"}
+    with closing(PlanRuns(spark, folder, settings)) as runs:
+        yield runs

@@ -9,7 +9,6 @@ import math
 import re
 from xml.etree import ElementTree
 
-from paystrata.plans import ingestion
 from paystrata.records import PAYMENT_FIELDS
 from tests.support import assert_same_rows, read_rows, rows_of
 
@@ -50,19 +49,19 @@ def typed(texts):
     return tuple({**texts, **numbers}.get(name) for name in PAYMENT_FIELDS), failed
 
 
-def landed_lines(tables):
-    return [row for row in read_rows(tables, "landing_lines") if row["raw_line"].strip(" ")]
+def landed_lines(folder):
+    return [row for row in read_rows(folder, "landing_lines") if row["raw_line"].strip(" ")]
 
 
-def assert_files_load_as(result, tables, file_format, parse):
-    files = [file for file in read_rows(tables, "landing_files") if file["file_format"] == file_format]
+def assert_files_load_as(result, folder, file_format, parse):
+    files = [file for file in read_rows(folder, "landing_files") if file["file_format"] == file_format]
     expected = [(*row, file["file_path"], file["source_system"]) for file in files for row in parse(file["body"])]
     assert_same_rows(rows_of(result), expected)
 
 
-def test_batch_ingest_keeps_every_line(spark, tables):
-    result, expected = ingestion.bronze_batch_ingest(spark, tables), []
-    for line in landed_lines(tables):
+def test_batch_ingest_keeps_every_line(plans):
+    result, expected = plans["bronze_batch_ingest"], []
+    for line in landed_lines(plans.folder):
         fields, corrupt, _ = parse_line(line["raw_line"]) or (NO_FIELDS, True, None)
         expected.append((*fields, line["raw_line"] if corrupt else None, line["file_path"], "orders"))
     assert_same_rows(rows_of(result, *PAYMENT_FIELDS, "_corrupt_record", *ORIGIN), expected)
@@ -70,12 +69,12 @@ def test_batch_ingest_keeps_every_line(spark, tables):
     assert batch_id == f"orders_{loaded_at:%Y%m%d_%H%M%S}"
 
 
-def test_incremental_ingest_rescues_misfits(spark, tables):
+def test_incremental_ingest_rescues_misfits(plans):
     def canonical(rescued):
         return json.dumps(rescued, sort_keys=True)
 
-    result, expected = ingestion.bronze_incremental_ingest(spark, tables), []
-    for line in landed_lines(tables):
+    result, expected = plans["bronze_incremental_ingest"], []
+    for line in landed_lines(plans.folder):
         parsed = parse_line(line["raw_line"])
         fields, rescued = (parsed[0], parsed[1] | parsed[2]) if parsed else (NO_FIELDS, loaded_json(line["raw_line"]))
         is_rescued = not parsed or bool(rescued)
@@ -85,7 +84,7 @@ def test_incremental_ingest_rescues_misfits(spark, tables):
     assert len(set(rows_of(result, "_bronze_ingested_at"))) == 2
 
 
-def test_json_documents(spark, tables):
+def test_json_documents(plans):
     def parse(body):
         document = loaded_json(body) if body.strip() else []
         objects = document if isinstance(document, list) else [document]
@@ -94,10 +93,10 @@ def test_json_documents(spark, tables):
         texts = [{name: str(value) for name, value in sent.items() if value is not None} for sent in objects]
         return [(*typed(record)[0], None) for record in texts]
 
-    assert_files_load_as(ingestion.bronze_multiline_json_ingest(spark, tables), tables, "json", parse)
+    assert_files_load_as(plans["bronze_multiline_json_ingest"], plans.folder, "json", parse)
 
 
-def test_csv_files(spark, tables):
+def test_csv_files(plans):
     def parse(body):
         records = filter(None, csv.reader(io.StringIO(body, newline="")))
         header = next(records, [])
@@ -105,14 +104,14 @@ def test_csv_files(spark, tables):
             fields, failed = typed({name: cell for name, cell in zip(header, cells) if cell})
             yield *fields, failed or len(cells) != len(header)
 
-    assert_files_load_as(ingestion.bronze_csv_ingest(spark, tables), tables, "csv", parse)
+    assert_files_load_as(plans["bronze_csv_ingest"], plans.folder, "csv", parse)
 
 
-def test_xml_files(spark, tables):
+def test_xml_files(plans):
     def parse(body):
         for element in re.findall(r"<transaction[ >].*?</transaction>", body, re.DOTALL):
             children = ElementTree.fromstring(element)
             fields, failed = typed({child.tag: (child.text or "").strip() or None for child in children})
             yield *fields, failed
 
-    assert_files_load_as(ingestion.bronze_xml_ingest(spark, tables), tables, "xml", parse)
+    assert_files_load_as(plans["bronze_xml_ingest"], plans.folder, "xml", parse)

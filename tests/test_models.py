@@ -116,10 +116,10 @@ def test_planted_oddities_score_higher_and_are_explained(spark):
     assert scored["all"].is_anomaly and not usual["is_anomaly"]
 
 
-def test_every_new_bronze_row_gets_an_anomaly_score(spark, tables):
-    loaded = max(row["_bronze_ingested_at"] for row in read_rows(tables, "silver_orders"))
-    raw = read_rows(tables, "bronze_orders")
-    scores = rows_of(models.transaction_anomaly_scores(spark, tables), "anomaly_score", "is_anomaly")
+def test_every_new_bronze_row_gets_an_anomaly_score(plans):
+    loaded = max(row["_bronze_ingested_at"] for row in read_rows(plans.folder, "silver_orders"))
+    raw = read_rows(plans.folder, "bronze_orders")
+    scores = rows_of(plans["transaction_anomaly_scores"], "anomaly_score", "is_anomaly")
     assert len(scores) == sum(row["_bronze_ingested_at"] > loaded and row["_rescued_data"] is None for row in raw)
     assert all(score >= 0 for score, _ in scores)
     assert sum(flagged for _, flagged in scores) < 0.05 * len(scores)

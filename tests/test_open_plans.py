@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
 
-from paystrata.plans import bronze, gold, merges, silver
+from paystrata.plans import merges, silver
 from paystrata.plans.expected import sql_part
 from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, PAYMENT_FIELDS, RESCUED
 from tests.awkward import write_tables
@@ -25,9 +25,9 @@ from tests.support import (
 )
 
 
-def test_initial_load(spark, tables):
-    result = merges.silver_initial_load(spark, tables)
-    assert_matches_sql(result.select(*PAYMENT_FIELDS, *ARRIVAL_ORDER), tables, sql_part("promoted_bronze"))
+def test_initial_load(plans):
+    result = plans["silver_initial_load"]
+    assert_matches_sql(result.select(*PAYMENT_FIELDS, *ARRIVAL_ORDER), plans.folder, sql_part("promoted_bronze"))
     times, hashes = zip(*rows_of(result, "_silver_processed_at", "_silver_hash"))
     assert len(set(times)) == 1 and len(set(hashes)) == len(hashes)
     assert all(re.fullmatch("[0-9a-f]{64}", row_hash) for row_hash in hashes)
@@ -66,8 +66,8 @@ def runs_by_brute_force(folder):
         yield number, len(read), False, len(held), actions["new"], actions[False], actions[True], watermark
 
 
-def test_incremental_runs(spark, tables):
-    assert rows_of(merges.silver_incremental_runs(spark, tables)) == list(runs_by_brute_force(tables))
+def test_incremental_runs(plans):
+    assert rows_of(plans["silver_incremental_runs"]) == list(runs_by_brute_force(plans.folder))
 
 
 def test_incremental_runs_stay_halted_by_a_null_id(spark, tmp_path):
@@ -78,16 +78,16 @@ def test_incremental_runs_stay_halted_by_a_null_id(spark, tmp_path):
     assert [run[2] for run in runs] == [False, True, True]
 
 
-def test_fingerprints_are_equal_exactly_for_equal_records(spark, tables):
-    rows = rows_of(silver.silver_change_fingerprint(spark, tables), "fingerprint", *PAYMENT_FIELDS)
-    assert len(rows) == sum(row[RESCUED] is None for row in read_rows(tables, "bronze_orders"))
+def test_fingerprints_are_equal_exactly_for_equal_records(plans):
+    rows = rows_of(plans["silver_change_fingerprint"], "fingerprint", *PAYMENT_FIELDS)
+    assert len(rows) == sum(row[RESCUED] is None for row in read_rows(plans.folder, "bronze_orders"))
     assert len({row[0] for row in rows}) == len({row[1:] for row in rows}) == len(set(rows))
 
 
-def test_compaction_keeps_the_rows_in_one_file_a_day(spark, tables):
-    result = bronze.bronze_compaction(spark, tables)
+def test_compaction_keeps_the_rows_in_one_file_a_day(plans):
+    result = plans["bronze_compaction"]
     days = run_sql(
-        tables,
+        plans.folder,
         """
         SELECT _bronze_ingested_at::DATE, count(*), count(_rescued_data), count(DISTINCT _bronze_source_file),
                sum(amount), count(DISTINCT hour(_bronze_ingested_at) // 6), 1
@@ -104,10 +104,10 @@ def values_by_file(result, column):
     return list(files.values())
 
 
-def test_clustered_files_do_not_overlap(spark, tables):
-    result = silver.silver_clustered_layout(spark, tables)
+def test_clustered_files_do_not_overlap(plans):
+    result = plans["silver_clustered_layout"]
     unchanged = "SELECT transaction_id, category, user_id, amount FROM silver_orders"
-    assert_matches_sql(result.drop("data_file"), tables, unchanged)
+    assert_matches_sql(result.drop("data_file"), plans.folder, unchanged)
     files = values_by_file(result, "category")
     ranges = sorted((min(values), max(values)) for values in files)
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
@@ -133,27 +133,27 @@ def assert_estimates(result, exact):
     assert all(abs(guess[-1] - truth[-1]) <= max(2, 0.05 * truth[-1]) for guess, truth in zip(estimated, exact))
 
 
-def test_estimated_category_metrics(spark, tables):
+def test_estimated_category_metrics(plans):
     exact = "SELECT category, merchant_country, count(*), sum(amount), count(DISTINCT user_id) FROM silver_orders"
-    assert_estimates(gold.approx_category_metrics(spark, tables), run_sql(tables, f"{exact} GROUP BY ALL"))
+    assert_estimates(plans["approx_category_metrics"], run_sql(plans.folder, f"{exact} GROUP BY ALL"))
 
 
-def test_customer_rollup(spark, tables):
+def test_customer_rollup(plans):
     exact = f"""
         SELECT category, period, count(*), count(DISTINCT order_date), count(DISTINCT user_id)
         FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), 'all']) AS period FROM ({sql_part("timed_silver")}))
         WHERE user_id IS NOT NULL AND order_date IS NOT NULL
         GROUP BY ALL
     """
-    assert_estimates(gold.approx_customer_rollup(spark, tables), run_sql(tables, exact))
+    assert_estimates(plans["approx_customer_rollup"], run_sql(plans.folder, exact))
 
 
-def test_amount_quantiles_are_close_in_rank(spark, tables):
+def test_amount_quantiles_are_close_in_rank(plans):
     groups = defaultdict(list)
-    for row in read_rows(tables, "silver_orders"):
+    for row in read_rows(plans.folder, "silver_orders"):
         if row["amount"] is not None:
             groups[row["category"], row["currency"]].append(row["amount"])
-    rows = rows_of(gold.approx_amount_quantiles(spark, tables))
+    rows = rows_of(plans["approx_amount_quantiles"])
     assert len(rows) == len(groups)
     for category, currency, count, *estimates in rows:
         amounts, slack = sorted(groups[category, currency]), 0.002 * count + 1

@@ -9,6 +9,7 @@ from paystrata.functions.hashing import joined_hash
 from paystrata.quality.gate import CriticalRuleMissed
 from paystrata.silver.job import ORDER_LINES, PAYMENTS, Run, SilverJob
 from paystrata.silver.refine import ingested_between, standardize
+from paystrata.storage.table import Table
 from tests.support import (
     TABLE_SCHEMAS,
     Stopped,
@@ -50,6 +51,13 @@ def test_a_full_run_again_changes_no_stored_row(any_size, job):
     assert job.table.version() == version and rows_of(job.quarantine.read()) == quarantined
 
 
+@pytest.mark.parametrize("empty", [Table.truncate, Table.drop])
+def test_an_emptied_table_is_filled_from_all_of_bronze(job, empty):
+    job.run()
+    empty(job.table)
+    assert job.run().inserted == 2 and job.quarantine.read().count() == 1
+
+
 @pytest.mark.parametrize("stops_at", ["quarantine", "table", "run_log"])
 def test_a_run_that_stops_is_completed_by_the_next(lake, job, stops_at):
     with stopping_at(getattr(job, stops_at)), pytest.raises(Stopped):

@@ -45,6 +45,7 @@ def test_json_lines_rescue_exactly_the_misfits(spark):
         '{"id": 1, "name": "a"}': None,
         '{"id": "1", "Name": null, "amount": 2, "geo": {"lat": [1]}}': '{"id":"1","Name":null,"geo":{"lat":[1]}}',
         '{"x": 1, "x": 2}': '{"x":2}',
+        r'{"id": 7.0, "a\"b": "c\n"}': r'{"id":7.0,"a\"b":"c\n"}',
         '{"id": 1': '{"id": 1',
     }
     lines = frame(spark, [(line, line) for line in expected], "text string, origin string")

@@ -150,3 +150,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_obsolete_files_are_those_that_the_table_no_longer_reads(spark, table):
+    table.overwrite(frame(spark, [(MONDAY, 1), (TUESDAY, 2)], DAILY), ["day"])
+    assert table.obsolete_files().isEmpty()
+    replace_where(table, F.col("day") == MONDAY, frame(spark, [(MONDAY, 3)], DAILY))
+    obsolete = [file for file, _ in rows_of(table.obsolete_files())]
+    assert rows_of(table.read_files(table.version(), obsolete)) == [(MONDAY, 1)]

@@ -1,7 +1,9 @@
-"""Row hashes for change detection. Both cover the business columns and ignore metadata."""
+"""Row hashes for change detection. The stored ones cover the business columns and ignore metadata."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -50,6 +52,16 @@ def fingerprint(rows: DataFrame) -> Column:
     return F.expr(f"sha2(concat_ws('||', {', '.join(parts)}), 256)")
 
 
+def record_digest(names: Iterable[str]) -> Column:
+    """128 bits that stand in for the named columns when two rows are compared across a shuffle.
+
+    It is much cheaper than :func:`fingerprint`, but depends on column order and types, so it is never stored.
+    """
+    # xxhash64 skips nulls, so each value is preceded by whether it is one.
+    values = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, names))
+    return F.expr(f"struct(xxhash64(1, {values}), xxhash64(2, {values}))")
+
+
 def _exact_text(field: StructField) -> str:
     """SQL for a value as text that is the same for equal values and independent of the session."""
     column = quoted(field.name)

@@ -1,12 +1,14 @@
 """Join many rows (facts) to a table of one row per key (a dimension), whatever their sizes and skew.
 
 Adaptive execution splits a skewed join only if both sides are plain shuffles, and never a full outer
-join. So hot keys are salted here: their facts are spread over all tasks, and only their few dimension
-rows are copied. A sample decides which keys are hot; the result is the same either way.
+join. So hot keys are salted here: their facts are spread over as many tasks as they would fill, and
+only their few dimension rows are copied. A sample decides which keys are hot; the result is the same
+either way.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +18,6 @@ from paystrata.functions.text import quoted
 from paystrata.operators.sizes import is_small
 from paystrata.session import parallelism
 
-# A key is hot if it holds one in this many rows, so this is also the most hot keys there can be.
-MAX_HOT_KEYS = 200
-
 _SAMPLE_FRACTION = 0.01
 
 
@@ -45,27 +44,26 @@ def lookup(
     """
     if is_small(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, null_safe)
-    is_hot = hot_key_test(facts if sample_from is None else sample_from, keys)
-    if is_hot is None:
+    salts = salts_per_key(facts if sample_from is None else sample_from, keys)
+    if salts is None:
         return join_on(facts, dimension, keys, how, null_safe)
-    return _salted_join(facts, dimension, keys, how, null_safe, is_hot)
+    return _salted_join(facts, dimension, keys, how, null_safe, salts)
 
 
 def outer_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
     """A full outer join. The key columns are those of the facts, so they are null in the dimension's own rows."""
-    is_hot = hot_key_test(facts, keys)
-    if is_hot is None:
+    salts = salts_per_key(facts, keys)
+    if salts is None:
         return join_on(facts, dimension, keys, "full", null_safe)
     fact_keys = facts.select(*map(quoted, keys)).distinct()
     unmatched = join_on(dimension, fact_keys, keys, "left_anti", null_safe).drop(*keys)
-    joined = _salted_join(facts, dimension, keys, "left", null_safe, is_hot)
+    joined = _salted_join(facts, dimension, keys, "left", null_safe, salts)
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, null_safe: bool, is_hot: Column
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, null_safe: bool, salts: Column
 ) -> DataFrame:
-    salts = F.when(is_hot, 4 * parallelism(facts.sparkSession)).otherwise(1)
     if not null_safe:
         # Rows with a null key match nothing, and a dimension may have any number of them.
         dimension = dimension.dropna(subset=[quoted(key) for key in keys])
@@ -75,13 +73,24 @@ def _salted_join(
     return join_on(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of the keys that are hot in ``facts``; None if no key needs care."""
+def salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread a row's key, which is 1 unless it is hot in ``facts``; None if no key is.
+
+    A key is hot if its rows would fill half an average task. So at most two keys per task are hot, and
+    the number of dimension rows that are copied depends on the cluster and not on the data.
+    """
     if is_small(facts):
         return None
-    key_hash = F.xxhash64(*[F.col(quoted(key)).try_cast(facts.schema[key].dataType) for key in keys])
-    counts = facts.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
-    # The rollup's grand total has the null key and comes first.
-    top = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(1 + MAX_HOT_KEYS)
-    hot = [row["key"] for row in top[1:] if row["count"] >= max(2, top[0]["count"] / MAX_HOT_KEYS)]
-    return key_hash.isin(hot) if hot else None
+    # The dimension's keys may be of wider types, which would hash differently.
+    typed_keys = (f"try_cast({quoted(key)} AS {facts.schema[key].dataType.simpleString()})" for key in keys)
+    key_hash = f"xxhash64({', '.join(typed_keys)})"
+    counts = facts.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
+    tasks_filled = F.col("count") * parallelism(facts.sparkSession) / counts.agg(F.sum("count")).scalar()
+    hot = counts.withColumn("tasks", tasks_filled).where("count > 1 AND tasks >= 0.5").collect()
+    if not hot:
+        return None
+    by_salts = defaultdict(list)
+    for row in hot:
+        by_salts[1 << int(4 * row.tasks).bit_length()].append(f"{row.key}L")
+    cases = (f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in by_salts.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")

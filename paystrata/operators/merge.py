@@ -6,7 +6,7 @@ with that key, if it differs. Nothing is deleted. Columns that only the source h
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -158,7 +158,8 @@ def prepare_merge(
     *,
     unique_source: bool = False,
     track_changes: bool = False,
-    backfill: Mapping[str, Column] | None = None,
+    backfill: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rewrite_all: bool = False,
 ) -> Merge:
     """Write the outcome of merging ``source`` into ``table``, which is created if it is absent.
 
@@ -169,11 +170,12 @@ def prepare_merge(
         unique_source: The caller has just reduced the source to one row per key, so the check
             that raises :class:`DuplicateKeyError` can be skipped.
         track_changes: Keep the replaced rows beside their successors, for :func:`changed_rows`.
-        backfill: New columns to compute for the existing rows, which are then all rewritten.
+        backfill: Completes stored rows, such as with a missing hash, before they are compared and rewritten.
+        rewrite_all: Rewrite the files without matches too, so that ``backfill`` reaches every row.
     """
     current = table.version()
     stored = table.read(current) if current.schema else empty_frame(table.spark, source.schema)
-    target = stored.withColumns(dict(backfill or {}))
+    target = backfill(stored)
     schema = widened(target.schema, source.schema)
     keys = matching.keys
     if not unique_source:
@@ -199,10 +201,10 @@ def prepare_merge(
         per_file = [F.count("*").alias("keys"), F.sum("_rows").alias("rows"), F.max("_stale").alias("stale")]
         files = matches.groupBy(DATA_FILE).agg(*per_file).collect()
         stale_files, unchanged_elsewhere = None, 0
-        if not backfill:
+        if not rewrite_all:
             stale_files = [file[DATA_FILE] for file in files if file.stale]
             unchanged_elsewhere = sum(file.rows for file in files if not file.stale)
-            target = table.read_files(current, stale_files)
+            target = backfill(table.read_files(current, stale_files))
         if unchanged_elsewhere:
             # These rows would find no partner in the stale files and be taken for new.
             settled = _matched_only_outside(matches, keys, stale_files)

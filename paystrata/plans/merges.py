@@ -72,7 +72,7 @@ def silver_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the merge: what it would insert, update and leave per category, and how revenue would move."""
-    return merge_forecast(read_input(spark, data_dir, "silver_orders"), _latest_payments(spark, data_dir), _BY_PAYMENT)
+    return merge_forecast(read_input(spark, data_dir, "silver_orders"), _latest_payments(spark, data_dir), PAYMENT_KEY)
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,94 +1,86 @@
 """Quality rules that are kept in a table instead of code.
 
 A rule table has the columns ``rule_id``, ``rule_name``, ``column_name``, ``check_kind``,
-``low_bound``, ``high_bound``, ``allowed_values``, ``threshold`` and ``is_critical``. The rules are
-joined to the data and not compiled into the plan, so there can be any number of them.
+``low_bound``, ``high_bound``, ``allowed_values``, ``threshold`` and ``is_critical``. Each rule becomes
+a SQL condition, so evaluating them is a scan without a shuffle.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from paystrata.functions.numbers import rounded_share, share
 from paystrata.functions.text import quoted, sql_text
-from paystrata.records import business_columns
-
-
-class _Kind(NamedTuple):
-    """A kind of check, as SQL over a rule's parameters and one ``measure`` of a value."""
-
-    applies_to: type | tuple[type, ...]
-    needs: str
-    measure: str
-    passes: str
+from paystrata.quality.rules import Rule
+from paystrata.storage.scratch import local_frame
 
+RULES_PER_SCAN = 250
 
-_BOUNDS = "low_bound IS NOT NULL AND high_bound IS NOT NULL"
+# For each kind of check: the type of column that it applies to, and its condition.
 _KINDS = {
-    "not_null": _Kind(object, "true", "presence", "true"),
-    "greater_than": _Kind(NumericType, "low_bound IS NOT NULL", "number", "number > low_bound"),
-    "between": _Kind(NumericType, _BOUNDS, "number", "number BETWEEN low_bound AND high_bound"),
-    "one_of": _Kind(StringType, "allowed_values IS NOT NULL", "text", "array_contains(allowed_values, text)"),
-    "length_between": _Kind(StringType, _BOUNDS, "length", "number BETWEEN low_bound AND high_bound"),
+    "not_null": (DataType, "{value} IS NOT NULL"),
+    "greater_than": (NumericType, "{value} > {low_bound}"),
+    "between": (NumericType, "{value} BETWEEN {low_bound} AND {high_bound}"),
+    "one_of": (StringType, "{value} IN ({allowed_values})"),
+    "length_between": (StringType, "length({value}) BETWEEN {low_bound} AND {high_bound}"),
 }
 
-# What each measure keeps of a value, as SQL for (number, text).
-_MEASURES = {
-    "presence": ("NULL", "NULL"),
-    "number": ("{}", "NULL"),
-    "text": ("NULL", "{}"),
-    "length": ("length({})", "NULL"),
-}
+_COUNTS_SCHEMA = (
+    "rule_id bigint, rule_name string, threshold double, is_critical boolean, is_valid boolean,"
+    " passing bigint, total bigint"
+)
+
+
+def _condition(rule: Row, schema: StructType) -> str | None:
+    """A rule's check as SQL; None if its kind or business column is unknown or unfit, or a parameter is missing."""
+    if rule.check_kind not in _KINDS or rule.column_name not in schema.names or rule.column_name.startswith("_"):
+        return None
+    applies_to, template = _KINDS[rule.check_kind]
+    if not isinstance(schema[rule.column_name].dataType, applies_to):
+        return None
+    if any(rule[name] is None and name in template for name in ("low_bound", "high_bound", "allowed_values")):
+        return None
+    allowed = [sql_text(value) for value in rule.allowed_values or () if value is not None]
+    return template.format(
+        value=quoted(rule.column_name),
+        low_bound=f"DOUBLE('{rule.low_bound}')",
+        high_bound=f"DOUBLE('{rule.high_bound}')",
+        allowed_values=", ".join(allowed) or "NULL",
+    )
 
 
-def _with_measure(rules: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the ``measure`` that each rule tests. It is null for a rule that cannot be evaluated on ``rows``."""
-    fields, cases = [rows.schema[name] for name in business_columns(rows)], []
-    for name, kind in _KINDS.items():
-        columns = [column.name for column in fields if isinstance(column.dataType, kind.applies_to)]
-        listed = ", ".join(["NULL", *map(sql_text, columns)])
-        cases.append(f"WHEN check_kind = '{name}' AND column_name IN ({listed}) AND {kind.needs} THEN '{kind.measure}'")
-    return rules.withColumn("measure", F.expr(f"CASE {' '.join(cases)} END"))
+def gate_rules(rules: DataFrame, schema: StructType) -> list[Rule]:
+    """The configured rules in the order of their ids, for the gate of an entity with this schema."""
+    return [
+        Rule(rule.rule_name, _condition(rule, schema) or "false", rule.threshold, rule.is_critical)
+        for rule in rules.orderBy("rule_id").collect()
+    ]
 
 
-def _measure_counts(rows: DataFrame, tested: list[tuple[str, str]]) -> DataFrame:
-    """How many rows have each non-null value of each tested (column, measure), from one scan."""
-    cells = []
-    for column, measure in tested:
-        number, text = (template.format(quoted(column)) for template in _MEASURES[measure])
-        present = f"{quoted(column)} IS NOT NULL"
-        cells.append(f"({sql_text(column)}, '{measure}', {present}, DOUBLE({number}), STRING({text}))")
-    cell_type = "struct<column_name: string, measure: string, present: boolean, number: double, text: string>"
-    values = rows.selectExpr(f"inline(array({', '.join(f'CAST({cell} AS {cell_type})' for cell in [*cells, 'NULL'])}))")
-    return values.where("present").groupBy("column_name", "measure", "number", "text").agg(F.count("*").alias("rows"))
+def _count_passing(rows: DataFrame, rules: list[Row]) -> list[dict]:
+    conditions = [_condition(rule, rows.schema) for rule in rules]
+    total, *counts = rows.selectExpr("count(*)", *[f"count_if({check or 'false'})" for check in conditions]).first()
+    return [
+        {**rule.asDict(), "is_valid": condition is not None, "passing": passing, "total": total}
+        for rule, condition, passing in zip(rules, conditions, counts)
+    ]
 
 
-def evaluate_rule_table(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def evaluate_rule_table(rows: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN) -> DataFrame:
     """One result per configured rule. Null values fail, and a rule that cannot be evaluated fails every row.
 
-    A rule is invalid if its column is unknown or of the wrong type for its kind, its kind is
-    unknown, or a parameter that it needs is null.
+    There can be any number of rules: a plan holds ``rules_per_scan`` of them, and further ones get further scans.
     """
-    rules = _with_measure(rules, rows)
-    valid = rules.where("measure IS NOT NULL")
-    tested = sorted(valid.select("column_name", "measure").distinct().collect())
-    passes = " ".join(f"WHEN '{name}' THEN {kind.passes}" for name, kind in _KINDS.items())
-    passing_rows = (
-        _measure_counts(rows, tested)
-        .join(valid, ["column_name", "measure"])
-        .where(f"CASE check_kind {passes} END")
-        .groupBy("rule_id")
-        .agg(F.sum("rows").alias("passing"))
-    )
-    passing, total = F.coalesce("passing", F.lit(0)), F.lit(rows.count()).cast("bigint")
-    return rules.join(passing_rows, "rule_id", "left").select(
+    listed, counts = rules.collect(), []
+    for start in range(0, len(listed), rules_per_scan):
+        counts += _count_passing(rows, listed[start : start + rules_per_scan])
+    passing, total = F.col("passing"), F.col("total")
+    return local_frame(rows.sparkSession, counts, _COUNTS_SCHEMA).select(
         "rule_id",
         "rule_name",
-        F.isnotnull("measure").alias("is_valid"),
+        "is_valid",
         rounded_share(passing, total).alias("pass_rate"),
         "threshold",
         (share(passing, total) >= F.col("threshold")).alias("passed"),

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.text import quoted, sql_text, struct_of
+from paystrata.functions.hashing import record_digest
+from paystrata.functions.text import quoted, sql_text
 from paystrata.functions.times import ingest_day
 from paystrata.operators.joins import lookup
 from paystrata.operators.sizes import measured
@@ -48,20 +49,21 @@ def reconcile(bronze: DataFrame, silver: DataFrame, key: str = "transaction_id")
 
     The fate is the first that applies of ``rescued``, ``no_key``, ``missing`` (silver lacks the key),
     ``current`` (silver holds the same record), ``outdated`` (silver's row arrived no earlier) and
-    ``ahead`` (a newer version that is still to be merged).
+    ``ahead`` (a newer version that is still to be merged). Both sides' columns must have the same types.
     """
-    record = struct_of(name for name in business_columns(bronze) if name != key)
+    record = record_digest(name for name in business_columns(bronze) if name != key)
+    arrived = bronze.select(key, "amount", INGESTED_AT, F.isnotnull(RESCUED).alias("_rescued"), record.alias("_record"))
     stored = silver.select(key, record.alias("_stored"), F.col(INGESTED_AT).alias("_stored_at"))
     fate = (
-        F.when(F.isnotnull(RESCUED), "rescued")
+        F.when(F.col("_rescued"), "rescued")
         .when(F.isnull(key), "no_key")
         .when(F.isnull("_stored"), "missing")
-        .when(record.eqNullSafe(F.col("_stored")), "current")
+        .when(F.col("_record") == F.col("_stored"), "current")
         .when(F.col(INGESTED_AT) <= F.col("_stored_at"), "outdated")
         .otherwise("ahead")
     )
     return (
-        lookup(bronze, stored, [key])
+        lookup(arrived, stored, [key])
         .groupBy(ingest_day(), fate.alias("fate"))
         .agg(
             F.count("*").alias("row_count"),

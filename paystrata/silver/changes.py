@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.hashing import record_digest
 from paystrata.functions.numbers import sum_or_zero
 from paystrata.functions.text import quoted, sql_text
 from paystrata.operators.merge import ACTION, BEFORE, TRACKED_MERGE, Matching, changed_rows, merged_rows
@@ -14,9 +17,13 @@ from paystrata.storage.table import Mark, Table, Version
 SILVER_VERSION = "_silver_version"
 
 
-def merge_forecast(silver: DataFrame, source: DataFrame, matching: Matching, by: str = "category") -> DataFrame:
-    """Without writing anything: per action and ``by``, the payments and their amount before and after a merge."""
-    merged = merged_rows(silver.select(*business_columns(silver)), source.select(*business_columns(source)), matching)
+def merge_forecast(silver: DataFrame, source: DataFrame, keys: Sequence[str], by: str = "category") -> DataFrame:
+    """Without writing anything: per action and ``by``, the payments and their amount before and after a merge.
+
+    ``source`` has one row per key, and the business columns of ``silver``.
+    """
+    columns = [*keys, by, "amount", record_digest(business_columns(silver)).alias("_record")]
+    merged = merged_rows(silver.select(columns), source.select(columns), Matching(keys, compare=["_record"]))
     before = F.expr(f"CASE {ACTION} WHEN 'insert' THEN NULL WHEN 'update' THEN {BEFORE}.amount ELSE amount END")
     return merged.groupBy(F.col(ACTION).alias("action"), by).agg(
         F.count("*").alias("transactions"),

@@ -57,6 +57,12 @@ class Entity:
         """Add the row hash by which a merge recognises an unchanged row."""
         return rows.withColumn(ROW_HASH, self.row_hash(rows))
 
+    def with_missing_hashes(self, stored: DataFrame) -> DataFrame:
+        """Give a hash to the stored rows that a stream or other tooling wrote without one."""
+        if ROW_HASH not in stored.columns:
+            return self.hashed(stored)
+        return stored.withColumn(ROW_HASH, F.coalesce(ROW_HASH, self.row_hash(stored)))
+
 
 PAYMENTS = Entity(
     "orders",
@@ -130,7 +136,8 @@ class SilverJob:
         Args:
             start_after: The watermark of the first run, for a silver table that was filled elsewhere.
             before: Leave rows ingested at or after this time to a later run.
-            full: Read all of bronze, whatever the watermark.
+            full: Read all of bronze, whatever the watermark. A table without row hashes gets them all;
+                other runs add them only to the files that they rewrite anyway.
             halt: False gets past a critical miss that has been looked into, by quarantining its rows.
 
         Raises:
@@ -159,19 +166,19 @@ class SilverJob:
                 self._log(replace(run, halted=True))
                 verdict.raise_if_critical()
             quarantined = 0 if verdict.passed else verdict.quarantined.count()
-            merge = self.last_merge = self._merge(verdict.clean)
+            merge = self.last_merge = self._merge(verdict.clean, full)
         counts = {"inserted": merge.inserted, "updated": merge.updated, "unchanged": merge.unchanged}
         return self._log(replace(run, quarantined=quarantined, watermark=latest or run.watermark, **counts))
 
-    def _merge(self, clean: DataFrame) -> Merge:
-        lacks_hash = self.table.exists() and not self.table.has_column(ROW_HASH)
+    def _merge(self, clean: DataFrame, full: bool) -> Merge:
         return merge_into(
             self.table,
             stamped(clean),
             Matching(self.entity.keys, compare=[ROW_HASH]),
             unique_source=True,
             track_changes=self.entity.track_changes,
-            backfill={ROW_HASH: self.entity.row_hash(self.table.read())} if lacks_hash else None,
+            backfill=self.entity.with_missing_hashes,
+            rewrite_all=full and not self.table.has_column(ROW_HASH),
         )
 
     def _report(self, verdict: Verdict, run: Run) -> None:

@@ -136,18 +136,26 @@ def _select_version(table: Table) -> str:
     """SQL that reads the paths of a table's version in force."""
     version = table.version()
     source, in_files = "WHERE false", []
-    if version.paths:
-        parent = os.path.commonprefix(list(version.paths)).rpartition("/")[0] + "/"
-        pattern = parent + "{" + ",".join(path.removeprefix(parent) for path in version.paths) + "}"
-        base = f", 'basePath' = {sql_text(table.data_path)}" if version.partition_by else ""
-        # Merging schemas opens every file at every query, so it is left to tables that have been widened.
-        for merge in ("false", "true"):
-            source = f"FROM parquet.{quoted(pattern)} WITH ('mergeSchema' = '{merge}'{base})"
+    # Merging schemas opens every file at every query, so it is left to tables that have been widened.
+    for merge_schemas in (False, True):
+        if version.paths and not set(version.schema.names) <= set(in_files):
+            source = _from_paths(table, version, merge_schemas)
             in_files = table.spark.sql(f"SELECT * {source}").columns
-            if set(version.schema.names) <= set(in_files):
-                break
     columns = []
     for column in version.schema:
         value = quoted(column.name) if column.name in in_files else "NULL"
         columns.append(f"CAST({value} AS {column.dataType.simpleString()}) AS {quoted(column.name)}")
     return f"SELECT {', '.join(columns)} {source}"
+
+
+def _from_paths(table: Table, version: Version, merge_schemas: bool) -> str:
+    """A FROM clause can name one path. The others follow as one pattern in an option."""
+    first, *others = version.paths
+    options = {"mergeSchema": str(merge_schemas)}
+    if others:
+        parent = os.path.commonprefix(others).rpartition("/")[0] + "/"
+        options["path"] = parent + "{" + ",".join(path.removeprefix(parent) for path in others) + "}"
+    if version.partition_by:
+        options["basePath"] = table.data_path
+    listed = ", ".join(f"'{name}' = {sql_text(value)}" for name, value in options.items())
+    return f"FROM parquet.{quoted(first)} WITH ({listed})"

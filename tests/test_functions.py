@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from paystrata.functions.casts import parse_text
-from paystrata.functions.hashing import fingerprint, joined_hash
+from paystrata.functions.hashing import fingerprint, joined_hash, record_digest
 from paystrata.functions.json import is_json_object
 from paystrata.functions.numbers import cents, rounded_share
 from paystrata.functions.text import ascii_lower, is_one_of, sql_text
@@ -93,10 +93,11 @@ def test_joined_hash_is_that_of_earlier_tables(spark):
     assert hashes == {values: hashlib.sha256(text.encode()).hexdigest() for values, text in texts.items()}
 
 
-def test_fingerprint_tells_all_different_rows_apart(spark):
+def test_fingerprint_and_digest_tell_all_different_rows_apart(spark):
     values = [None, "", "a", "b", "|", "||", "|!", "!", "a||b", "||b||", "a|", "|a", "null"]
     rows = frame(spark, [(one, other) for one in values for other in values], "a string, b string")
     assert rows.select(fingerprint(rows)).distinct().count() == len(values) ** 2
+    assert rows.select(record_digest(rows.columns)).distinct().count() == len(values) ** 2
 
 
 def test_fingerprint_ignores_order_metadata_new_columns_and_the_sign_of_zero(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.casting import cast_columns, failed_casts
 from paystrata.operators.components import connected_components
 from paystrata.operators.dedup import keep_latest
-from paystrata.operators.joins import hot_key_test, join_on, lookup, outer_lookup
+from paystrata.operators.joins import join_on, lookup, outer_lookup, salts_per_key
 from paystrata.operators.ordered import ranked_values, with_previous
 from paystrata.operators.trimming import trim_outliers
 from paystrata.session import session_settings
@@ -79,7 +79,7 @@ def test_lookup_broadcasts_a_small_dimension(skewed, dimension):
 
 
 def test_even_keys_are_not_hot(nothing_is_small, skewed):
-    assert hot_key_test(skewed, ["id"]) is None
+    assert salts_per_key(skewed, ["id"]) is None
 
 
 @pytest.mark.parametrize("blocks", [1, 7, 500])

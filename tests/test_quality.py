@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from paystrata.plans.inputs import read_input
 from paystrata.quality import daily
+from paystrata.quality.configured import evaluate_rule_table, gate_rules
 from paystrata.quality.gate import CriticalRuleMissed, flag_rows, run_gate
 from paystrata.quality.rules import PAYMENT_RULES, JoinedCheck, Listing, Rule, unique_key
-from tests.support import bronze_frame, frame, payment, physical_plan, rows_of
+from tests.support import bronze_frame, data_dir, frame, payment, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -77,6 +79,14 @@ def test_rules_are_validated(amounts):
         run_gate(amounts, [Rule("twice", "true", 1.0)] * 2)
 
 
+def test_configured_rules_are_the_same_in_any_number_of_scans_and_in_the_gate(spark):
+    rows, rules = (read_input(spark, data_dir("sf0.001"), name) for name in ("bronze_orders", "quality_rules"))
+    report = evaluate_rule_table(rows, rules)
+    assert rows_of(evaluate_rule_table(rows, rules, rules_per_scan=5)) == rows_of(report)
+    gated = run_gate(rows, gate_rules(rules, rows.schema)).report
+    assert rows_of(gated, "rule", "passed", "failed_rows") == rows_of(report, "rule_name", "passed", "failed_rows")
+
+
 def test_a_halted_day_is_recorded_holds_back_no_other_and_can_be_gated_again(spark, lake):
     promotion = daily.DailyPromotion(lake, "orders", PAYMENT_RULES)
     second_day = [payment("b", "2025-07-02"), payment("c", "2025-07-02", amount=0.0)]

@@ -15,6 +15,7 @@ from tests.support import (
     Stopped,
     at,
     bronze_frame,
+    data_files,
     frame,
     payment,
     physical_plan,
@@ -86,14 +87,24 @@ def test_a_critical_miss_is_reported_but_merges_nothing(spark, job):
 
 
 @pytest.mark.parametrize("entity", [PAYMENTS, replace(PAYMENTS, row_hash=joined_hash)])
-def test_a_table_without_hashes_gets_them(spark, any_size, lake, job, entity):
+def test_a_full_run_gives_every_row_a_hash(spark, any_size, lake, job, entity):
     job.table.overwrite(silver_frame(spark, [payment("a", "2025-06-01"), payment("old", "2025-06-01")]))
-    run = SilverJob(lake, entity).run()
+    run = SilverJob(lake, entity).run(full=True)
     assert (run.inserted, run.updated, run.unchanged) == (1, 0, 1)
     stored = job.table.read()
     assert stored.where(F.col("_silver_hash") == entity.row_hash(stored)).count() == 3
 
 
+def test_other_runs_compare_unhashed_rows_without_rewriting_the_table(spark, nothing_is_small, job):
+    for key in ("a", "later", "never"):
+        job.table.append(silver_frame(spark, [payment(key, "2025-06-01")]))
+    before = data_files(job.table)
+    assert job.run().unchanged == 1
+    job.bronze.append(bronze_frame(spark, [payment("later", "2025-07-02"), payment("c", "2025-07-02")]))
+    assert job.run() == Run(2, rows_read=2, inserted=1, unchanged=1, watermark=at("2025-07-02"))
+    assert len(before & data_files(job.table)) == 1 and job.table.read().count() == 5
+
+
 def test_failed_casts_are_kept_as_they_came(spark, lake):
     job = SilverJob(lake, ORDER_LINES)
     line = {"order_id": 1, "quantity": " 2", "total_amount": "12,50", "_bronze_ingested_at": at("2025-07-01")}

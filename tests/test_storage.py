@@ -115,7 +115,8 @@ def test_sql_sees_each_new_version(spark, named_lake):
     table, name = named_lake.gold("daily"), named_lake.sql_name("gold", "daily")
     table.append(frame(spark, [(MONDAY, 1)], DAILY), ["day"])
     table.append(frame(spark, [(None, 2, "x")], f"{DAILY}, note string"))
-    assert rows_of(spark.sql(f"SELECT * FROM {name}")) == [(None, 2, "x"), (MONDAY, 1, None)]
+    table.append(frame(spark, [(TUESDAY, 3)], DAILY))
+    assert rows_of(spark.sql(f"SELECT * FROM {name}")) == [(None, 2, "x"), (MONDAY, 1, None), (TUESDAY, 3, None)]
     table.truncate()
     assert rows_of(spark.sql(f"SELECT count(note) FROM {name}")) == [(0,)]
     table.drop()

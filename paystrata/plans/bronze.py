@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.bronze import lineage, profile, rescued
 from paystrata.functions.times import ingest_day
 from paystrata.operators.layout import compact
+from paystrata.operators.sizes import task_count
 from paystrata.plans.inputs import read_input
 from paystrata.records import INGESTED_AT, RESCUED, SOURCE_FILE
 from paystrata.storage.lakehouse import Lakehouse
@@ -76,9 +75,10 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze with files per quarter of a day, compact it, and show each day's content and files."""
     table = Lakehouse.scratch(spark).bronze("orders")
     rows = _bronze(spark, data_dir).select("*", ingest_day())
-    # Each quarter is read by tasks of its own, so it gets files of its own.
-    quarters = [rows.where(F.hour(INGESTED_AT).between(hour, hour + 5)) for hour in range(0, 24, 6)]
-    table.append(reduce(DataFrame.union, quarters), ["ingest_day"])
+    # Each quarter is written by tasks of its own, so it gets files of its own.
+    tasks = task_count(rows)
+    task = F.expr(f"INT(hour({INGESTED_AT}) div 6) * {tasks} + spark_partition_id() % {tasks}")
+    table.append(rows.repartitionById(4 * tasks, task), ["ingest_day"])
     files_before = _files_per_day(table, "files_before")
     compact(table)
     days = table.read().groupBy("ingest_day").agg(

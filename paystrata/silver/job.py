@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.hashing import fingerprint
+from paystrata.functions.text import quoted
 from paystrata.operators.casting import cast_columns, failed_casts, needed_casts
 from paystrata.operators.dedup import keep_latest
 from paystrata.operators.layout import replace_where
-from paystrata.operators.merge import Matching, Merge, merge_into
+from paystrata.operators.merge import Matching, Merge, prepare_merge
 from paystrata.quality.gate import Verdict, run_gate
 from paystrata.quality.rules import PAYMENT_RULES, Rule
 from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, ORDER_LINE_KEY, PAYMENT_KEY, ROW_HASH
@@ -27,6 +28,10 @@ log = logging.getLogger(__name__)
 
 RUN_NO = "_run_no"
 
+# The mark in which a silver table keeps the latest ingest time merged, as microseconds since year 1.
+_MERGED_THROUGH = "merged through"
+_TICK = timedelta(microseconds=1)
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -37,7 +42,8 @@ class Entity:
         rules: The quality gate.
         column_types: SQL types to enforce, by column. A value that does not fit becomes null.
         order_by: Of several rows with one key, the greatest in these columns is kept.
-        row_hash: How changes are detected. It must be the hash that the table already stores.
+        row_hash: How changes are detected. It must be the hash that the table already stores. With
+            None the columns are compared themselves, which suits rows no wider than a hash.
         track_changes: Keep each merge's replaced rows, so that gold can follow without a rebuild.
     """
 
@@ -46,7 +52,7 @@ class Entity:
     rules: Sequence[Rule] = ()
     column_types: Mapping[str, str] = field(default_factory=dict)
     order_by: Sequence[str] = (INGESTED_AT,)
-    row_hash: Callable[[DataFrame], Column] = fingerprint
+    row_hash: Callable[[DataFrame], Column] | None = fingerprint
     track_changes: bool = False
 
     def latest_rows(self, bronze: DataFrame) -> DataFrame:
@@ -54,14 +60,15 @@ class Entity:
         return keep_latest(cast_columns(fitting_rows(bronze), self.column_types), self.keys, self.order_by)
 
     def hashed(self, rows: DataFrame) -> DataFrame:
-        """Add the row hash by which a merge recognises an unchanged row."""
-        return rows.withColumn(ROW_HASH, self.row_hash(rows))
+        """Add the row hash where it is missing: in new rows, and in those that a stream or other tooling stored."""
+        if self.row_hash is None:
+            return rows
+        row_hash = self.row_hash(rows)
+        return rows.withColumn(ROW_HASH, F.coalesce(ROW_HASH, row_hash) if ROW_HASH in rows.columns else row_hash)
 
-    def with_missing_hashes(self, stored: DataFrame) -> DataFrame:
-        """Give a hash to the stored rows that a stream or other tooling wrote without one."""
-        if ROW_HASH not in stored.columns:
-            return self.hashed(stored)
-        return stored.withColumn(ROW_HASH, F.coalesce(ROW_HASH, self.row_hash(stored)))
+    def has_key(self) -> Column:
+        """Whether none of a row's key columns is null."""
+        return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.keys))
 
 
 PAYMENTS = Entity(
@@ -75,9 +82,15 @@ ORDER_LINES = Entity(
     "order_lines",
     ORDER_LINE_KEY,
     column_types={"order_date": "date", "quantity": "int", "total_amount": "double"},
+    row_hash=None,
     track_changes=True,
 )
-PRODUCTS = Entity("products", ["product_id"], [Rule("product_id_not_null", "product_id IS NOT NULL", 1.0)])
+PRODUCTS = Entity(
+    "products",
+    ("product_id",),
+    (Rule("product_id_not_null", "product_id IS NOT NULL", 1.0),),
+    row_hash=None,
+)
 
 
 @dataclass(frozen=True)
@@ -166,20 +179,26 @@ class SilverJob:
                 self._log(replace(run, halted=True))
                 verdict.raise_if_critical()
             quarantined = 0 if verdict.passed else verdict.quarantined.count()
-            merge = self.last_merge = self._merge(verdict.clean, full)
+            merge = self.last_merge = self._merge(verdict.clean, latest, full)
         counts = {"inserted": merge.inserted, "updated": merge.updated, "unchanged": merge.unchanged}
         return self._log(replace(run, quarantined=quarantined, watermark=latest or run.watermark, **counts))
 
-    def _merge(self, clean: DataFrame, full: bool) -> Merge:
-        return merge_into(
+    def _merge(self, clean: DataFrame, latest: datetime | None, full: bool) -> Merge:
+        entity, keeps_hash = self.entity, self.entity.row_hash is not None
+        # Rows with a null key match nothing, so only their ingest time shows that the table has them already.
+        merged_through = self.table.version().marks.get(_MERGED_THROUGH, 0)
+        if merged_through:
+            clean = clean.where(entity.has_key() | is_ingested_between(datetime.min + merged_through * _TICK))
+        merge = prepare_merge(
             self.table,
             stamped(clean),
-            Matching(self.entity.keys, compare=[ROW_HASH]),
+            Matching(entity.keys, compare=[ROW_HASH] if keeps_hash else None),
             unique_source=True,
-            track_changes=self.entity.track_changes,
-            backfill=self.entity.with_missing_hashes,
-            rewrite_all=full and not self.table.has_column(ROW_HASH),
+            track_changes=entity.track_changes,
+            backfill=entity.hashed,
+            rewrite_all=full and keeps_hash and not self.table.has_column(ROW_HASH),
         )
+        return merge.publish(latest and Mark(_MERGED_THROUGH, max(merged_through, (latest - datetime.min) // _TICK)))
 
     def _report(self, verdict: Verdict, run: Run) -> None:
         """Append a run's quality report, in place of that of an earlier attempt at the same run."""

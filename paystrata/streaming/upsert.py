@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.text import quoted
 from paystrata.operators.merge import Matching, merge_into
 from paystrata.records import RESCUED, business_columns
 from paystrata.silver.job import Entity
@@ -33,7 +32,7 @@ class StreamingUpsert:
 
     def write_batch(self, bronze: DataFrame, mark: Mark) -> None:
         entity = self.entity
-        usable = F.isnull(RESCUED) & F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in entity.keys))
+        usable = F.isnull(RESCUED) & entity.has_key()
         self.quarantine.append(bronze.where(~usable), mark=mark)
         latest = entity.latest_rows(bronze.where(usable))
         newer = Matching(entity.keys, compare=[*entity.order_by, *business_columns(latest)], only_newer=True)

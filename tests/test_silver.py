@@ -114,6 +114,20 @@ def test_failed_casts_are_kept_as_they_came(spark, lake):
     assert rows_of(job.failed_casts.read(), "total_amount", "_failed_columns") == [("12,50", "total_amount")]
 
 
+def test_rows_with_null_keys_are_inserted_once_however_often_they_are_read(spark, lake):
+    def deliver(day):
+        line = {"order_id": None, "line_no": 1, "_bronze_ingested_at": at(day)}
+        job.bronze.append(frame(spark, [line], TABLE_SCHEMAS["bronze_order_lines"]))
+
+    job = SilverJob(lake, ORDER_LINES)
+    deliver("2025-07-01")
+    with stopping_at(job.run_log), pytest.raises(Stopped):
+        job.run()
+    assert [job.run().inserted, job.run(full=True).inserted] == [0, 0]
+    deliver("2025-07-01T00:00:00.000001")
+    assert job.run().inserted == 1 and job.table.read().count() == 2
+
+
 def test_the_watermark_reaches_the_scan(spark, lake):
     rows = bronze_frame(spark, [payment("a"), payment("b", "2025-07-03T10:00:00")])
     table = lake.bronze("orders")

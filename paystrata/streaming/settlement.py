@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import whole_seconds_between
@@ -21,20 +21,22 @@ def status_events(bronze: DataFrame) -> DataFrame:
     return payments.select("transaction_id", "status", F.col(INGESTED_AT).alias("seen_at"))
 
 
-def settlements(events: DataFrame) -> DataFrame:
+def settlements(events: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Per payment that was ever pending: since when, and the first settlement from then on, if any.
 
-    ``outcome`` is approved, declined (which wins a tie) or open.
+    ``outcome`` is approved, declined (which wins a tie) or open. ``among`` narrows the result to the
+    payments that occur in it.
     """
-    pending_at = F.min(F.expr("IF(status = 'pending', seen_at, NULL)")).over(Window.partitionBy("transaction_id"))
+    pending = events.where("status = 'pending'").groupBy(*PAYMENT_KEY).agg(F.min("seen_at").alias("pending_at"))
+    if among is not None:
+        pending = pending.join(among.select(*PAYMENT_KEY).distinct(), list(PAYMENT_KEY), "left_semi")
     firsts = [
         F.expr(f"min(IF(status = '{status}' AND seen_at >= pending_at, seen_at, NULL)) AS {status}_at")
         for status in ("approved", "declined")
     ]
     outcome = "CASE settled_at WHEN declined_at THEN 'declined' WHEN approved_at THEN 'approved' ELSE 'open' END"
     return (
-        events.withColumn("pending_at", pending_at)
-        .where("pending_at IS NOT NULL")
+        lookup(events, measured(pending), PAYMENT_KEY, "inner")
         .groupBy("transaction_id", "pending_at")
         .agg(*firsts)
         .withColumn("settled_at", F.least("approved_at", "declined_at"))
@@ -62,8 +64,7 @@ def track_settlements(bronze: DataFrame, table: Table, event_log: Table, every:
 
     def write_batch(batch: DataFrame, mark: Mark) -> None:
         event_log.append(batch.distinct(), mark=mark)
-        ids = measured(event_log.read_marked(mark).select(*PAYMENT_KEY).distinct())
-        history = lookup(event_log.read(), ids, PAYMENT_KEY, "left_semi")
-        merge_into(table, settlements(history), Matching(PAYMENT_KEY), unique_source=True)
+        touched = settlements(event_log.read(), among=event_log.read_marked(mark))
+        merge_into(table, touched, Matching(PAYMENT_KEY), unique_source=True)
 
     run_stream(events, table.checkpoint_path, write_batch, every=every)

@@ -21,10 +21,10 @@ from paystrata.records import PAYMENT_FIELDS
 from tests.support import TABLE_SCHEMAS, arrow_table, at
 
 _VALUES = {
-    "user_id": [1000] * 8 + [None, -5, 2**40, *range(1, 14)],
+    "user_id": [1000] * 8 + [None, -(2**63), 2**63 - 1, *range(14)],
     "user_name": ["Ann", " Ann ", "", None, 'Bo "B" O\'Neil', "Zo\u00eb", "Zoe\u0308", "\U0001f600", "\uff5e"],
     "email": [None] * 30 + ["a@x.test", " A@X.test ", "b@x.test", "none", ""],
-    "amount": [9.99] * 6 + [0.01, 1.005, 2.675, 12.5, 100.0, 2999.95, 99999.0],
+    "amount": [9.99] * 6 + [0.004, 1.005, 2.675, 12.5, 100.0, 2999.95, 99999.0],
     "currency": ["USD"] * 5 + [" eur", None],
     "merchant": ["Shop"] * 4 + ["shop", "Shop||Rome", "a,b\nc", "${java.home}", "x" * 3000, None],
     "merchant_city": ["Rome", None],
@@ -39,7 +39,7 @@ _VALUES = {
 _BAD_AMOUNTS = [None, 0.0, -3.5, 99999.01, 5e6]
 _BAD_TIMES = [None, "", "2025-02-30T10:00:00", "2025-03-09T24:00:00", "2025-03-09 10:00:00", " 2025-03-09T10:00:00"]
 # The second is missing from the clocks of the time zone in which the tests run these tables.
-_ODD_TIMES = ["1969-12-31T23:59:59.5", "2025-03-09T02:30:00", "2031-01-01T00:00:00.000001"]
+_ODD_TIMES = ["1969-12-31T23:59:59.5", "2025-03-09T02:30:00", "0001-01-01T00:00:00", "9999-11-30T23:59:59.999999"]
 _BAD_LINES = ["", "   ", "\t", "{}", "[]", "7", "null", '{"transaction_id": "cut', '{"a": 1} x', "{'a': 1}", "[{}]"]
 _MISFITS = [
     {"amount": "12.50"},
@@ -75,7 +75,7 @@ class _Maker(random.Random):
 
     def lineage(self, start: str, days: int) -> dict:
         return {
-            "_bronze_ingested_at": self.time(start, days, 36),
+            "_bronze_ingested_at": self.time(start, days, 36) + timedelta(microseconds=self.choice([0, 0, 0, -1])),
             "_bronze_source_file": self.choice(
                 [f"orders/{self.randrange(2)}/batch_1_{self.randrange(900)}.json"] * 9 + ["x"]
             ),

@@ -8,7 +8,10 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from paystrata.bronze.ingest import BronzeLoader
+from paystrata.records import PAYMENT_SCHEMA
 from paystrata.silver.job import PAYMENTS
+from paystrata.sources.landing import LandingZone
 from paystrata.streaming.aggregates import HOURLY_KEY, hourly_revenue, maintain_aggregate
 from paystrata.streaming.distinct import append_first_sightings
 from paystrata.streaming.pipeline import StreamingPipeline
@@ -17,7 +20,7 @@ from paystrata.streaming.revenue import RunningRevenue
 from paystrata.streaming.runner import run_stream
 from paystrata.streaming.settlement import track_settlements
 from paystrata.streaming.upsert import StreamingUpsert
-from tests.support import TABLE_SCHEMAS, at, frame, payment, rows_of, stopping_at
+from tests.support import TABLE_SCHEMAS, at, frame, payment, rows_of, stopping_at, write_files
 
 
 @pytest.fixture(params=[False, True], ids=["before publishing", "after publishing"])
@@ -113,3 +116,12 @@ def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path, file
 
     replay(spark, str(tmp_path / "table"), "seen", job)
     assert len(batches) == 3 and sorted(row for batch in batches for row in batch) == rows_of(rows)
+
+
+def test_landed_files_can_feed_a_streaming_job(lake, tmp_path):
+    folder = write_files(tmp_path / "landing", {"a.json": '{"transaction_id": "a", "amount": 5}\n{"amount": 1}'})
+    loader = BronzeLoader(lake, LandingZone("orders", folder, schema=PAYMENT_SCHEMA))
+    upsert = StreamingUpsert(lake, PAYMENTS)
+    upsert.run(loader.arriving_rows())
+    assert rows_of(upsert.table.read(), "transaction_id", "amount", "_bronze_source_file") == [("a", 5.0, "a.json")]
+    assert upsert.quarantine.read().count() == 1

@@ -30,19 +30,30 @@ def map_texts(
     ``compute`` gets valid UTF-8 without nulls: at most :data:`MAX_SLICE_ROWS` texts of ``slice_bytes``
     together, or one longer text alone.
     """
-    source = docs.select(*carry, F.make_valid_utf8(whole_text()).alias("text"))
+    source = docs.select(*carry, valid_text())
     result = StructType(source.schema.fields[:-1] + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(pc.binary_length(batch.columns[-1]).to_numpy(), slice_bytes, MAX_SLICE_ROWS):
-                *carried, texts = batch[rows].columns
-                yield pa.record_batch([*carried, *compute(texts.cast(pa.large_string()))], schema=arrow_schema)
+        for *carried, texts in text_slices(batches, slice_bytes):
+            yield pa.record_batch([*carried, *compute(texts)], schema=arrow_schema)
 
     return source.mapInArrow(run, result)
 
 
+def valid_text() -> Column:
+    """The whole text in a form that Python can decode: invalid bytes become U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[list[pa.Array]]:
+    """The columns of ``batches``, of which the last is the text, in slices as :func:`map_texts` describes them."""
+    for batch in batches:
+        for rows in slices(pc.binary_length(batch.columns[-1]).to_numpy(), slice_bytes, MAX_SLICE_ROWS):
+            *others, texts = batch[rows].columns
+            yield [*others, texts.cast(pa.large_string())]
+
+
 def slices(sizes: np.ndarray, max_size: int, max_items: int | None = None) -> Iterator[slice]:
     """Cut a sequence of items into runs within both limits. An item that is too large gets a run of its own."""
     offsets, start = offsets_of(sizes), 0

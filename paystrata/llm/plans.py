@@ -8,19 +8,26 @@ labels         ``doc_id`` and ``quality`` (1 good, 0 bad) of some of the documen
 
 from __future__ import annotations
 
+import os
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm.exact_dedup import exact_duplicates
+from paystrata.llm.language import fit_profiles, identify
+from paystrata.llm.licenses import scan_licenses, train_license_model
 from paystrata.llm.line_dedup import dedup_lines
 from paystrata.llm.mixing import Mix, cyclic_weights
+from paystrata.llm.piece_model import PieceModel, load_model
+from paystrata.llm.pieces import encode
+from paystrata.llm.quality_ranker import classify
 from paystrata.llm.quality_rules import quality_verdicts
 from paystrata.llm.simhash import near_duplicates
 from paystrata.plans.inputs import read_input
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def expected_sql(plan: str) -> str:
@@ -28,6 +35,40 @@ def expected_sql(plan: str) -> str:
     return (files(__package__) / "sql" / f"{plan}.sql").read_text(encoding="utf-8")
 
 
+def tokenizer(folder: str | None = None) -> PieceModel:
+    """The model :data:`TOKENIZER_FILE` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return load_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of each document, with the paragraphs in which it was found."""
+    docs = read_input(spark, data_dir, "documents")
+    return scan_licenses(docs, train_license_model(docs))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text again."""
+    return encode(read_input(spark, data_dir, "documents"), tokenizer(), verify=True)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document. The labels of a third of them are held out, to measure it by."""
+    held_out = _in_fold(1, 3)
+    scores = classify(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document. A fifth of them are held out from learning, to measure it by."""
+    docs, held_out = read_input(spark, data_dir, "documents"), _in_fold(0, 5)
+    languages = identify(docs, fit_profiles(docs.where(~held_out)))
+    return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the same total size takes, with sources weighing 1, 2, 3 in turn."""
     return Mix(read_input(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS)).counts()

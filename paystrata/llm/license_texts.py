@@ -91,7 +91,8 @@ FAMILIES = {
         ("ISC", "ISC License"),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-            " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            " hereby granted, provided that the above copyright notice and this permission notice appear in all"
+            " copies.",
         ),
     ),
     "MPL": Family(
@@ -156,6 +157,8 @@ LOOK_ALIKES = (
     "The kernel of this system comes from BSD.",
     "The GNU compiler is available for all of these systems.",
     "You need a valid license to drive, and you may not lend it to any person.",
+    "Our neighbour's bar lost its license after repeated complaints.",
+    "Anyone who owns a television must pay a licence fee.",
     "The pharmacy is licensed by the state.",
     "The album was released in 2020 under a new name.",
     "The museum is open to the general public free of charge.",

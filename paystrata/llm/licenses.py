@@ -27,17 +27,22 @@ NONE, UNKNOWN = "none", "unknown"
 
 # A line break ends a paragraph, unless the line stops in mid-sentence as hard-wrapped text does.
 _PARAGRAPH_BREAK = re.compile(r"\n(?<![\w,;]\n)(?<![\w,;][ \r]\n)")
-_WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
+_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum() and chr(byte) != ":")
+_WORD_BYTES = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
 _MAX_BACKGROUND_CHARS = 4000
-_EXAMPLES_PER_CLASS = 300
+_EXAMPLES_PER_CLASS = 250
+_EXCERPT_WORDS = 12
 _EPOCHS, _LEARNING_RATE, _L2 = 5, 0.3, 1e-4
 
 _FINDING = "start: bigint, end: bigint, family: string, probability: double, similarity: double, confirmed: boolean"
 
 
 def _words(paragraphs: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased words of all paragraphs, with every number as 0, and the paragraph of each."""
-    texts = pc.utf8_lower(pa.array(paragraphs, pa.large_string()))
+    """The lower-cased words of all paragraphs, and the paragraph of each.
+
+    Every number reads as 0. A colon is a word, as it tells the label "License:" from talk of a licence.
+    """
+    texts = pc.replace_substring(pc.utf8_lower(pa.array(paragraphs, pa.large_string())), ":", " : ")
     texts = pc.replace_substring_regex(texts, r"[\x{80}-\x{BF}\x{2000}-\x{206F}]", " ")
     data, offsets = raw_bytes(pc.replace_substring_regex(texts, "[0-9]+", "0"))
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(cut_bytes(_WORD_BYTES[data], offsets)))
@@ -137,7 +142,7 @@ class LicenseModel:
         other_licenses: Sequence[str],
         dice: random.Random,
     ) -> tuple[list[str], np.ndarray]:
-        """Paragraphs and their classes: notices on their own, after a copyright line, and amid other text."""
+        """Paragraphs and their classes: notices or parts of them, alone, after a copyright line, or amid other text."""
 
         def plain() -> str:
             return dice.choice(prose if prose and dice.random() < 0.8 else LOOK_ALIKES)
@@ -149,7 +154,12 @@ class LicenseModel:
                 title = dice.choice(other_licenses) if dice.random() < 0.5 else unnamed
                 return dice.choice(GRANTS).format(title + dice.choice(("", " 1.0", ", version 2")))
             passages = families[name].passages
-            return dice.choice(passages if passages and dice.random() < 0.25 else templates[name])
+            return excerpt(dice.choice(passages)) if passages and dice.random() < 0.3 else dice.choice(templates[name])
+
+        def excerpt(passage: str) -> str:
+            words = passage.split()
+            start = dice.randint(0, max(len(words) - _EXCERPT_WORDS, 0))
+            return " ".join(words[start : start + _EXCERPT_WORDS])
 
         def placed(name: str) -> str:
             text, way = notice(name), dice.random()
@@ -158,7 +168,8 @@ class LicenseModel:
             return f"{plain()} {text} {plain()}" if way < 0.5 else text
 
         examples = [(placed(name), name) for name in self.classes[1:] for _ in range(_EXAMPLES_PER_CLASS)]
-        examples += [(" ".join(plain() for _ in range(at % 4)), NONE) for at in range(8 * _EXAMPLES_PER_CLASS)]
+        examples += [(template, name) for name in families for template in templates[name]]
+        examples += [(" ".join(plain() for _ in range(at % 4)), NONE) for at in range(10 * _EXAMPLES_PER_CLASS)]
         return [text for text, _ in examples], np.array([self.classes.index(name) for _, name in examples])
 
     def _fit(self, paragraphs: Sequence[str], classes: np.ndarray, dice: random.Random) -> None:

@@ -134,7 +134,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, *, m
     )
 
     state, role, position = F.col("state"), F.col("role"), F.col("turns_before") + F.col("step")
-    out_of_order = F.format_string("turn %d: '%s' cannot follow %s", position, role, F.coalesce(state, F.lit("the start")))
+    state_name = F.coalesce(state, F.lit("the start"))
+    out_of_order = F.format_string("turn %d: '%s' cannot follow %s", position, role, state_name)
     unfinished = (position == F.col("all_turns") - 1) & ~role.isin(*template.final_roles)
     errors = F.array(
         F.when(~template.allows(state, role), out_of_order),
@@ -142,7 +143,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, *, m
     )
     emitted = F.struct("step", template.emit(role, F.col("text")).alias("segments"), errors.alias("errors"))
     parts = steps.groupBy("block", F.floor(F.col("step") / max_turns)).agg(
-        F.min(position).alias("first_turn"), F.count("*").alias("n_turns"), F.sort_array(F.collect_list(emitted)).alias("it")
+        F.min(position).alias("first_turn"),
+        F.count("*").alias("n_turns"),
+        F.sort_array(F.collect_list(emitted)).alias("it"),
     )
     return parts.select(
         "block.conv_id",

@@ -86,7 +86,8 @@ class Mix:
         )
         self._draws = staged(self._rows.drop("row"))
         sizes = self._draws.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-        sources = staged(sizes.withColumn("weight", F.greatest(F.nanvl(weights.cast("double"), F.lit(0.0)), F.lit(0.0))))
+        weight = F.greatest(F.nanvl(weights.cast("double"), F.lit(0.0)), F.lit(0.0))
+        sources = staged(sizes.withColumn("weight", weight))
         total_size, most_rows = sources.agg(F.sum("source_size"), F.max("rows")).first()
         targets = _with_targets(sources.drop("rows"), (total_size or 0) if budget is None else budget, max_epochs)
         edges = _edges(self._draws, targets, most_rows or 1)
@@ -95,7 +96,8 @@ class Mix:
     def counts(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and ``source``."""
         taken = (F.col("copies") * F.col("size")).alias("taken")
-        return self._with_copies(self._draws).select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+        counted = self._with_copies(self._draws)
+        return counted.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
     def documents(self) -> DataFrame:
         """The mixed corpus: each row as often as it is taken, with its id and all other columns unchanged."""
@@ -104,7 +106,8 @@ class Mix:
 
     def _with_copies(self, draws: DataFrame) -> DataFrame:
         planned = lookup(draws, self.sources, ["source"], "inner", null_safe=True, sample_from=self._draws)
-        return planned.withColumn("copies", F.expr("epochs + IF(key < edge_key OR key = edge_key AND edge_taken, 1, 0)"))
+        in_fraction = "key < edge_key OR key = edge_key AND edge_taken"
+        return planned.withColumn("copies", F.expr(f"epochs + IF({in_fraction}, 1, 0)"))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:

@@ -178,7 +178,7 @@ class Encoder:
         words = cut_bytes(data, word_offsets).dictionary_encode()
 
         parts = slices(pc.binary_length(words.dictionary).to_numpy(), _INDEX_BYTES)
-        distinct = pa.chunked_array([self._encode_words(words.dictionary[part]) for part in parts], pa.list_(pa.int32()))
+        distinct = pa.chunked_array([self._encode_words(words.dictionary[it]) for it in parts], pa.list_(pa.int32()))
         by_word = distinct.combine_chunks().take(words.indices)
         offsets = by_word.offsets.take(np.searchsorted(word_offsets, text_offsets))
         return pa.ListArray.from_arrays(offsets, by_word.values)

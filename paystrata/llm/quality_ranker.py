@@ -72,7 +72,8 @@ def preferences_from_labels(labels: DataFrame, *, per_label: int = 5000, pairs:
 
     ``labels`` has ``doc_id`` and ``good``. Without both kinds of label there are no pairs.
     """
-    sampled = (labels.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for kind in ("good", "!good"))
+    kinds = labels.where("good"), labels.where("NOT good")
+    sampled = (kind.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for kind in kinds)
     good, bad = (sample.toArrow()["doc_id"].to_numpy() for sample in sampled)
     random, size = np.random.default_rng(0), pairs if len(good) and len(bad) else 0
     drawn = {"winner": np.resize(good, size), "loser": random.permutation(np.resize(bad, size))}
@@ -151,7 +152,9 @@ def _histogram(scored: DataFrame, *counts) -> tuple[np.ndarray, list[np.ndarray]
     return values.to_numpy(), [column.to_numpy() for column in columns]
 
 
-def classify(docs: DataFrame, labels: DataFrame, label: str = "quality", *, keep_share: float | None = None) -> DataFrame:
+def classify(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", *, keep_share: float | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, ``score``, ``predicted`` and ``strength``, learned from ``labels`` of 1 (good) and 0.
 
     The score is the probability of being preferred to a document at the threshold, and ``predicted`` is

@@ -69,7 +69,7 @@ def group_masks(count: int, radius: int, group_size: int) -> list[int]:
 
 
 def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int, group_size: int) -> DataFrame:
-    """Each pair of tiles that can hold a link, once: the arrays ``one`` and ``other``, which is null for ``one`` itself.
+    """Each pair of tiles that can hold a link, once: the arrays ``one`` and ``other``, null if it is ``one`` again.
 
     A cell is the fingerprints of one group and population count. However crowded it is, a hash deals it
     into tiles of about ``tile_size`` or fewer, and the pairs are spread over the cluster by tile.
@@ -144,7 +144,8 @@ def fingerprint_components(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, other in zip(*batch.columns):
-                ends = spanning_links(one.values.to_numpy(), other.values.to_numpy() if other.is_valid else None, radius)
+                other = other.values.to_numpy() if other.is_valid else None
+                ends = spanning_links(one.values.to_numpy(), other, radius)
                 if len(ends[0]):
                     yield pa.record_batch(list(ends), names=["one", "other"])
 

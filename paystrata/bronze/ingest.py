@@ -1,36 +1,47 @@
-"""Load a landing zone into its bronze table, in batches or as a stream. No file is loaded twice."""
+"""Load a landing zone into its bronze table, in batches or as a stream. No file is loaded, or opened, twice."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
+from datetime import UTC, datetime
+from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from paystrata.functions.text import is_one_of
-from paystrata.functions.times import compact_time, utc_now
-from paystrata.operators.joins import join_on, lookup
-from paystrata.operators.sizes import is_small, measured
-from paystrata.records import BATCH_ID, INGEST_DAY, INGESTED_AT, ROUTE, SOURCE_FILE, SOURCE_SYSTEM
+from paystrata.functions.text import percent_decoded
+from paystrata.functions.times import compact_time, instant, utc_now
+from paystrata.operators.layout import compact
+from paystrata.records import BATCH_ID, INGEST_DAY, INGESTED_AT, ROUTE
 from paystrata.session import listing_settings, session_settings
 from paystrata.sources.landing import LandingZone
-from paystrata.sources.schemas import SchemaStore
+from paystrata.sources.reading import LANDED_FILE, Delivery
+from paystrata.sources.schemas import SchemaStore, chosen_columns, common_type
 from paystrata.storage.lakehouse import Lakehouse
-from paystrata.storage.table import Mark
+from paystrata.storage.table import Draft, Mark, Version, widened
 from paystrata.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
+# The most files that one Spark job opens, and whose names are held at a time.
 MAX_FILES_PER_BATCH = 100_000
 
-_FILE_KEY = (SOURCE_SYSTEM, SOURCE_FILE)
-_FILE_NAME = f"concat(url_encode({SOURCE_SYSTEM}), '/', {SOURCE_FILE})"
+# For how long after its time of modification a stream remembers a file.
+MAX_FILE_AGE = "7d"
 
+# The mark by which a bronze table names the version of the list of its files.
+_LOADED_FILES = "loaded files"
+_MAX_FOLDERS_OF_LOADED_FILES = 32
 
-def with_lineage(records: DataFrame, source: str, route: str) -> DataFrame:
+
+def with_lineage(records: DataFrame, source: str, route: str, time: Column | None = None) -> DataFrame:
     """Stamp one load's records with its time, its day, its batch id and its ``route`` (batch or stream)."""
-    return records.withColumn(INGESTED_AT, utc_now()).withColumns(
+    return records.withColumn(INGESTED_AT, utc_now() if time is None else time).withColumns(
         {
             BATCH_ID: F.concat(F.lit(f"{source}_"), compact_time(INGESTED_AT)),
             ROUTE: F.lit(route),
@@ -42,13 +53,15 @@ def with_lineage(records: DataFrame, source: str, route: str) -> DataFrame:
 class BronzeLoader:
     """Loads one landing zone into the bronze table named after its source, partitioned by ingest day.
 
-    The table's own lineage says which files are in it, and the stream's checkpoint which of them it
-    has seen. So batches and the stream can take turns on the same table, and either can be repeated.
+    A load anti-joins a listing with the table ``loaded_files`` and opens only the rest. It extends that
+    list first, but the extension counts only once bronze has published the rows together with the
+    list's version. So batches and the stream can take turns on a table, and either can be repeated.
     """
 
     def __init__(self, lake: Lakehouse, zone: LandingZone):
         self.zone = zone
         self.table = lake.bronze(zone.source)
+        self.loaded_files = lake.control(f"{zone.source}_files")
         self.schemas = SchemaStore(lake, zone.source)
         self._spark = lake.spark
         # Spark counts every file as 4 MB at least, so a few dozen one-line files would make a bronze file.
@@ -57,7 +70,9 @@ class BronzeLoader:
     def landed_rows(self) -> DataFrame:
         """The whole zone as bronze rows, without writing them."""
         with session_settings(self._spark, self._settings):
-            return self._records(self.zone.scan(self._spark, self._known_schema()), "batch")
+            deliveries = list(self._deliveries(self.zone.files(self._spark.read)))
+            columns = self._columns(deliveries)
+            return reduce(DataFrame.union, (self._rows(delivery, columns, "batch") for delivery in deliveries))
 
     def load_batch(self, mode: str = "append") -> int:
         """Load the zone in one batch and return the number of rows written.
@@ -68,80 +83,108 @@ class BronzeLoader:
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be append or overwrite, not {mode!r}")
         with session_settings(self._spark, self._settings):
-            if mode == "overwrite":
-                return self._reported(self.table.overwrite(self.landed_rows(), [INGEST_DAY]))
-            scanned = self._scan_new_files()
-            return self._reported(0 if scanned is None else self.append(scanned))
+            return self._reported(self._load(self.zone.files(self._spark.read), "batch", mode))
 
     def load_stream(self, max_files: int = MAX_FILES_PER_BATCH, every: str | None = None) -> int:
-        """Load the files that landed since the last run and return the rows of all its micro-batches."""
-        backfilled, written = self._backfilled_files(), []
+        """Load the files that landed since the last run and return the rows of all its micro-batches.
+
+        The stream carries only names, and overlooks a file that is moved in when it is older than
+        :data:`MAX_FILE_AGE`. Such files are picked up each time that a run has caught up.
+        """
+        written = []
 
-        def write_batch(scanned: DataFrame, mark: Mark) -> None:
-            written.append(self.append(_without_files(scanned, backfilled), "stream", mark))
+        def write_batch(files: DataFrame, _: Mark | None = None) -> None:
+            written.append(self._load(files, "stream"))
 
-        schema = self._known_schema()
-        stream = self.zone.scan_stream(self._spark, schema, max_files)
-        run_stream(stream, self.table.checkpoint_path, write_batch, every=every, settings=self._settings)
-        if schema and not self.table.exists():
-            self.table.create(self.arriving_rows().schema, [INGEST_DAY])
+        with session_settings(self._spark, self._settings):
+            stream = self.zone.files(self._stream_reader(max_files))
+            run_stream(stream, self.table.checkpoint_path, write_batch)
+            listing = self.zone.files(self._spark.read)
+            if not self.table.exists() or not self._without(listing, self._list_of(self.table.version())).isEmpty():
+                write_batch(listing)
+            if every:
+                run_stream(stream, self.table.checkpoint_path, write_batch, every=every)
         return self._reported(sum(written))
 
     def arriving_rows(self, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-        """The zone as a stream of bronze rows, for the streaming jobs. The schema must be given or stored."""
-        schema = self._known_schema()
-        if schema is None:
+        """A zone of JSON files as a stream of bronze rows for streaming jobs. The schema must be given or stored."""
+        columns = self._columns([])
+        if not columns:
             raise ValueError(f"no schema is known for {self.zone.source}; give one or load the zone once")
-        scanned = self.zone.scan_stream(self._spark, schema, max_files)
-        return with_lineage(self.zone.parse(scanned, schema), self.zone.source, "stream")
+        return self._rows(self.zone.open_stream(self._stream_reader(max_files)), columns, "stream")
+
+    def append(self, delivery: Delivery) -> int:
+        """Append content that has not come as files as one load. It must bring its own source file and system."""
+        return self._write(lambda: [delivery], self._successor("append"), "batch")
 
-    def append(self, scanned: DataFrame, route: str = "batch", mark: Mark | None = None) -> int:
-        """Parse content in the form that ``LandingZone.scan`` gives and append it as one load."""
-        return self.table.append(self._records(scanned, route), [INGEST_DAY], mark)
+    def _stream_reader(self, max_files: int) -> DataStreamReader:
+        return self._spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=MAX_FILE_AGE)
 
     def _reported(self, rows: int) -> int:
         log.info("bronze %s: %d rows written", self.zone.source, rows)
         return rows
 
-    def _known_schema(self) -> StructType | None:
-        """The given schema or else the stored one. Of an evolving zone, the given one is only the start."""
-        if self.zone.evolve:
-            return self.schemas.load() or self.zone.schema
-        return self.zone.schema or self.schemas.load()
-
-    def _records(self, scanned: DataFrame, route: str) -> DataFrame:
-        schema = self._known_schema()
-        if schema is None or self.zone.evolve:
-            schema = self.zone.infer_schema(scanned, schema)
-        return with_lineage(self.zone.parse(scanned, self.schemas.save(schema)), self.zone.source, route)
-
-    def _scan_new_files(self) -> DataFrame | None:
-        """The content of the files that the table lacks; None if there are no such files."""
-        scanned = self.zone.scan(self._spark, self._known_schema())
-        if self.table.is_empty():
-            return scanned
-        loaded = self.table.read().select(*_FILE_KEY).distinct()
-        new_files = self.zone.files(self._spark).join(loaded, list(_FILE_KEY), "left_anti")
-        names = [name for (name,) in new_files.selectExpr(_FILE_NAME).take(MAX_FILES_PER_BATCH + 1)]
-        if len(names) > MAX_FILES_PER_BATCH:
-            return lookup(scanned, loaded, _FILE_KEY, "left_anti")
-        # Spark applies this filter to its listing, so the files of earlier loads are not opened again.
-        return scanned.where(is_one_of(_FILE_NAME, names)) if names else None
-
-    def _backfilled_files(self) -> DataFrame | None:
-        """The files that came into the table by another way than the stream; None if there are none."""
-        if self.table.is_empty():
-            return None
-        rows = self.table.read()
-        if ROUTE in rows.columns:
-            rows = rows.where(~F.col(ROUTE).eqNullSafe("stream"))
-        return None if rows.isEmpty() else measured(rows.select(*_FILE_KEY).distinct())
-
-
-def _without_files(batch: DataFrame, files: DataFrame | None) -> DataFrame:
-    """A micro-batch less the given files. Of many, only those in the batch are broadcast: ``max_files`` at most."""
-    if files is None:
-        return batch
-    if not is_small(files):
-        files = join_on(files, F.broadcast(batch.select(*_FILE_KEY).distinct()), _FILE_KEY, "left_semi")
-    return join_on(batch, F.broadcast(files), _FILE_KEY, "left_anti")
+    def _successor(self, mode: str) -> Version:
+        current = self.table.version()
+        if mode == "append" and current.schema:
+            return current.followed_by(mode)
+        return current.followed_by(mode, schema=StructType(), partition_by=[INGEST_DAY], paths=(), marks={})
+
+    def _load(self, listing: DataFrame, route: str, mode: str = "append") -> int:
+        version = self._successor(mode)
+        loaded = self._list_of(version)
+        new_files = self._extended_list(loaded, self._without(listing, loaded))
+        if version.schema and not new_files.counts["rows"]:
+            return 0
+        new_files.publish()
+        if len(new_files.version.paths) > _MAX_FOLDERS_OF_LOADED_FILES:
+            compact(self.loaded_files)
+        marks = {**version.marks, _LOADED_FILES: self.loaded_files.version().number}
+        return self._write(lambda: self._deliveries(new_files.rows()), replace(version, marks=marks), route)
+
+    def _list_of(self, version: Version) -> Version:
+        """The version of ``loaded_files`` that belongs to one of bronze. For rows from elsewhere, lineage tells it."""
+        if version.paths and _LOADED_FILES not in version.marks:
+            paths = self.zone.paths_in_lineage(self.table.read(version))
+            return self._extended_list(Version(), paths.withColumn(LANDED_FILE, F.col("path"))).version
+        return self.loaded_files.version(version.marks.get(_LOADED_FILES, 0))
+
+    def _extended_list(self, loaded: Version, files: DataFrame) -> Draft:
+        successor = self.loaded_files.version().followed_by("append", schema=files.schema, paths=loaded.paths)
+        return self.loaded_files.draft(files, successor)
+
+    def _without(self, listing: DataFrame, loaded: Version) -> DataFrame:
+        listing = listing.select(percent_decoded(F.col(LANDED_FILE)).alias("path"), LANDED_FILE)
+        return listing.join(self.loaded_files.read(loaded), "path", "left_anti") if loaded.paths else listing
+
+    def _deliveries(self, files: DataFrame) -> Iterator[Delivery]:
+        """The files in portions of bounded size; at least one, which may be empty."""
+        uris = (uri for (uri,) in files.select(LANDED_FILE).hint("rebalance").toLocalIterator())
+        yield self.zone.open(self._spark, list(islice(uris, MAX_FILES_PER_BATCH)))
+        while portion := list(islice(uris, MAX_FILES_PER_BATCH)):
+            yield self.zone.open(self._spark, portion)
+
+    def _write(self, deliveries: Callable[[], Iterable[Delivery]], version: Version, route: str) -> int:
+        """Write all deliveries under one schema and time, and publish them at once."""
+        columns, time, written = self._columns(deliveries()), instant(datetime.now(UTC)), 0
+        for delivery in deliveries():
+            rows = self._rows(delivery, columns, route, time)
+            draft = self.table.draft(rows, replace(version, schema=widened(version.schema, rows.schema)))
+            version, written = draft.version, written + draft.counts["rows"]
+        self.table.publish(version)
+        return written
+
+    def _columns(self, deliveries: Iterable[Delivery]) -> StructType:
+        """The given schema, or the columns of the stored one, which is inferred if absent and may evolve."""
+        zone = self.zone
+        if zone.schema and not zone.evolve:
+            return self.schemas.save(zone.schema)
+        known = self.schemas.load() or zone.schema or StructType()
+        if zone.evolve or not known:
+            found = reduce(common_type, (it.infer_schema(zone.infer_types) for it in deliveries), StructType())
+            taken = set(known.names)
+            known = self.schemas.save(StructType([*known, *(field for field in found if field.name not in taken)]))
+        return chosen_columns(known, zone.column_pattern, zone.nested or zone.file_format != "json", zone.schema)
+
+    def _rows(self, delivery: Delivery, columns: StructType, route: str, time: Column | None = None) -> DataFrame:
+        return with_lineage(self.zone.with_origin(delivery.records(columns)), self.zone.source, route, time)

@@ -88,9 +88,18 @@ def _recovered(value: Column, target: DataType) -> Column:
 
 
 def replay_rows(repairs: DataFrame) -> DataFrame:
-    """The repaired rows as silver can read them. What was rescued moves to ``_repaired_from``."""
+    """The repaired rows as silver can read them, with what was rescued in ``_repaired_from``.
+
+    A row stays rescued, and so out of silver, while a value that was sent for one of its fields is
+    still missing. Merging it would blank that field. Keys that name no field do not hold it back.
+    """
     repaired = repairs.where(F.col("outcome") == "repaired").drop("outcome")
-    return repaired.withColumns({"_repaired_from": F.col(RESCUED), RESCUED: F.lit(None).cast("string")})
+    blank = F.array_compact(F.array(*(F.when(F.isnull(name), name.lower()) for name in business_columns(repaired))))
+    still_missing = F.exists(
+        json_members(repaired, RESCUED),
+        lambda sent: F.array_contains(blank, ascii_lower(sent["key"])) & json_kind(sent["value"]).isNotNull(),
+    )
+    return repaired.withColumns({"_repaired_from": F.col(RESCUED), RESCUED: F.when(still_missing, F.col(RESCUED))})
 
 
 def promote_rescued_key(bronze: DataFrame, key: str) -> DataFrame:

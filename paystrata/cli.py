@@ -19,7 +19,7 @@ from paystrata.records import PAYMENT_SCHEMA
 from paystrata.session import build_session
 from paystrata.silver.job import ORDER_LINES, PAYMENTS, PRODUCTS, SilverJob
 from paystrata.sources.landing import LandingZone
-from paystrata.storage.lakehouse import LAYERS, Lakehouse
+from paystrata.storage.lakehouse import LAYERS, Lakehouse, LayerNotEmptyError
 from paystrata.storage.table import MissingTableError, Table
 
 log = logging.getLogger(__name__)
@@ -34,16 +34,26 @@ _GOLD_TABLES = {
 }
 
 
-def _lake(args: Namespace, name: str | None = None) -> Lakehouse:
-    return Lakehouse(build_session(args.master), args.lake, name)
+def _lake(args: Namespace) -> Lakehouse:
+    return Lakehouse(build_session(args.master), args.lake, args.name)
+
+
+def _lake_in_catalog(args: Namespace) -> Lakehouse:
+    """The lakehouse with all its views in place, which a catalog that lasts only for the session lacks."""
+    lake = _lake(args)
+    lake.set_up()
+    return lake
 
 
 def _table(args: Namespace) -> Table:
     return _lake(args).table(args.layer, args.entity)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=40)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=40)
 
 
 def run(args: Namespace) -> None:
@@ -55,7 +65,8 @@ def bronze(args: Namespace) -> None:
     """Load the files of a landing folder that bronze does not have yet."""
     lake = _lake(args)
     schema = PAYMENT_SCHEMA if args.schema == "payment" else args.schema and StructType.fromDDL(args.schema)
-    zone = LandingZone(args.source, args.folder, args.format, schema, args.multi_line, evolve=args.evolve)
+    reading = {"options": dict(it.split("=", 1) for it in args.option), "evolve": args.evolve, "nested": args.nested}
+    zone = LandingZone(args.source, args.folder, args.format, schema, args.multi_line, **reading)
     loader = BronzeLoader(lake, zone)
     rows = loader.load_stream(every=args.every) if args.mode == "stream" else loader.load_batch(args.mode)
     print(f"{rows} rows written")
@@ -63,7 +74,8 @@ def bronze(args: Namespace) -> None:
 
 def silver(args: Namespace) -> None:
     """Deduplicate, type, gate and merge an entity's new bronze rows."""
-    print(SilverJob(_lake(args), _ENTITIES[args.entity]).run(full=args.full, halt=not args.no_halt))
+    job = SilverJob(_lake(args), _ENTITIES[args.entity], args.source_table)
+    print(job.run(full=args.full, halt=not args.no_halt))
 
 
 def gold(args: Namespace) -> None:
@@ -73,17 +85,15 @@ def gold(args: Namespace) -> None:
 
 def tables(args: Namespace) -> None:
     """List the tables of all layers with their row counts."""
-    lake = _lake(args)
+    lake = _lake_in_catalog(args)
     for layer in LAYERS:
         for entity in lake.entities(layer):
             print(f"{layer}.{entity}: {lake.row_count(layer, entity)} rows")
 
 
 def sql(args: Namespace) -> None:
-    """Query the tables, which are named lake_<layer>.<entity>."""
-    lake = _lake(args, "lake")
-    lake.set_up()
-    _show(lake.spark.sql(args.statement))
+    """Query the tables, which are named <name>_<layer>.<entity>."""
+    _show(_lake_in_catalog(args).spark.sql(args.statement), args.output)
 
 
 def adopt(args: Namespace) -> None:
@@ -102,9 +112,9 @@ def cluster(args: Namespace) -> None:
 
 
 def obsolete(args: Namespace) -> None:
-    """List the data files that a table no longer uses. None is removed."""
-    for file, _ in _table(args).obsolete_files().toLocalIterator():
-        print(file)
+    """List the folders that a table no longer uses. None is removed."""
+    for folder in _table(args).unused_folders():
+        print(folder)
 
 
 def truncate(args: Namespace) -> None:
@@ -117,6 +127,12 @@ def drop(args: Namespace) -> None:
     _table(args).drop()
 
 
+def teardown(args: Namespace) -> None:
+    """Drop all tables of a layer and then its namespace, and list the folders that can now be removed."""
+    for folder in _lake_in_catalog(args).tear_down(args.layer):
+        print(folder)
+
+
 def plans(args: Namespace) -> None:
     """List the ready-made plans."""
     for name, function in sorted(all_plans().items()):
@@ -125,11 +141,7 @@ def plans(args: Namespace) -> None:
 
 def plan(args: Namespace) -> None:
     """Run a ready-made plan on a folder of Parquet tables."""
-    result = all_plans()[args.name](build_session(args.master), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(all_plans()[args.name](build_session(args.master), args.data_dir), args.output)
 
 
 def _parser() -> ArgumentParser:
@@ -138,6 +150,9 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     in_lake = ArgumentParser(add_help=False)
     in_lake.add_argument("lake", help="the root folder of the lakehouse")
+    in_lake.add_argument("--name", default="lake", help="its namespaces are <name>_bronze, _silver and _gold")
+    with_output = ArgumentParser(add_help=False)
+    with_output.add_argument("--output", help="a new folder for the whole result as Parquet; else the first rows show")
     on_table = ArgumentParser(add_help=False, parents=[in_lake])
     on_table.add_argument("layer", choices=LAYERS)
     on_table.add_argument("entity")
@@ -156,29 +171,32 @@ def _parser() -> ArgumentParser:
     options.add_argument("--schema", help="'payment' or DDL such as 'id bigint, name string'; inferred if left out")
     options.add_argument("--multi-line", action="store_true", help="JSON files are whole documents")
     options.add_argument("--evolve", action="store_true", help="turn new keys into new columns")
+    options.add_argument("--nested", action="store_true", help="store JSON objects and arrays as nested columns")
+    options.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="for Spark's reader")
     options.add_argument("--mode", choices=("append", "overwrite", "stream"), default="append")
     options.add_argument("--every", help="keep the stream running at an interval such as '1 minute'")
 
     options = command(silver, in_lake)
     options.add_argument("entity", choices=_ENTITIES)
+    options.add_argument("--source-table", help="a catalog table to read in place of bronze")
     options.add_argument("--full", action="store_true", help="read all of bronze, whatever the watermark")
     options.add_argument("--no-halt", action="store_true", help="quarantine the rows of a critical miss and go on")
 
     command(gold, in_lake).add_argument("table", choices=_GOLD_TABLES)
     command(tables, in_lake)
-    command(sql, in_lake).add_argument("statement")
+    command(sql, in_lake, with_output).add_argument("statement")
     command(adopt, on_table).add_argument("parquet")
     command(compact, on_table)
     command(cluster, on_table).add_argument("columns", nargs="+")
     command(obsolete, on_table)
     command(truncate, on_table)
     command(drop, on_table)
+    command(teardown, in_lake).add_argument("layer", choices=LAYERS)
     command(plans)
 
-    options = command(plan)
+    options = command(plan, with_output)
     options.add_argument("name", choices=all_plans(), metavar="name")
     options.add_argument("data_dir")
-    options.add_argument("--output", help="a new folder for the result as Parquet; else the first rows are shown")
     return parser
 
 
@@ -192,7 +210,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except CriticalRuleMissed as miss:
         log.error("load halted: %s", miss)
         return HALTED
-    except MissingTableError as error:
+    except (MissingTableError, LayerNotEmptyError) as error:
         log.error("%s", error)
         return 1
     return 0

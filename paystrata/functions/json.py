@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from paystrata.functions.text import as_column
+from paystrata.session import REPEATED_JSON_KEYS
+
+# Options of Spark's parser that allow more than standard JSON, such as ``allowComments``.
+Dialect = Mapping[str, str] | None
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowsinglequotes": "false", "allownonnumericnumbers": "false"}
 _TEXT_BY_KEY = MapType(StringType(), StringType())
 
 
-def parse_json_value(text: Column | str, target: DataType) -> Column:
+def parse_json_value(text: Column | str, target: DataType, dialect: Dialect = None) -> Column:
     """Parse text that is exactly one standard JSON value of ``target``'s shape; else null.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as the
@@ -23,7 +29,8 @@ def parse_json_value(text: Column | str, target: DataType) -> Column:
     commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
     nulls = F.when(text.contains("]"), commas + 1).otherwise(1)
     padded = F.concat(F.lit("["), text, F.repeat(F.lit(",null"), nulls), F.lit("]"))
-    elements = F.from_json(padded, ArrayType(target), _STANDARD_JSON)
+    options = _STANDARD_JSON | {name.lower(): value for name, value in (dialect or {}).items()}
+    elements = F.from_json(padded, ArrayType(target), options)
     return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == nulls + 1, F.get(parsed, 0)))[0]
 
 
@@ -32,26 +39,26 @@ def is_json_object(text: Column | str) -> Column:
     return parse_json_value(text, StructType()).isNotNull()
 
 
-def json_keys(text: Column | str) -> Column:
+def json_keys(text: Column | str, dialect: Dialect = None) -> Column:
     """The distinct top-level keys of a JSON object; null if the text is not exactly one."""
-    return F.array_distinct(F.map_keys(parse_json_value(text, _TEXT_BY_KEY)))
+    return F.array_distinct(F.map_keys(parse_json_value(text, _TEXT_BY_KEY, dialect)))
 
 
-def json_members(rows: DataFrame, column: str) -> Column:
+def json_members(rows: DataFrame, column: str, dialect: Dialect = None) -> Column:
     """The members of the JSON object in ``column`` as (key, value) structs; null if it is no object.
 
     Members keep their order, repeated keys included. Values are variants, which tell ``7`` from
     ``"7"``. A variant refuses nested objects that repeat a key unless the session allows them, and
-    there is no per-call option, so this switches that setting on.
+    there is no per-call option. So this switches that setting on, and it must stay on while the result is used.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.map_entries(parse_json_value(column, MapType(StringType(), VariantType())))
+    rows.sparkSession.conf.set(REPEATED_JSON_KEYS, "true")
+    return F.map_entries(parse_json_value(column, MapType(StringType(), VariantType()), dialect))
 
 
-def json_members_with_text(rows: DataFrame, column: str) -> Column:
+def json_members_with_text(rows: DataFrame, column: str, dialect: Dialect = None) -> Column:
     """As :func:`json_members`, with each value also as ``text``: a variant would print 7.0 as 7."""
-    texts = F.map_values(parse_json_value(column, _TEXT_BY_KEY))
-    return F.zip_with(json_members(rows, column), texts, lambda member, text: member.withField("text", text))
+    texts = F.map_values(parse_json_value(column, _TEXT_BY_KEY, dialect))
+    return F.zip_with(json_members(rows, column, dialect), texts, lambda member, text: member.withField("text", text))
 
 
 def json_object_of(members: Column) -> Column:

@@ -22,18 +22,22 @@ def sql_text(value: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
-def is_one_of(value: str, choices: Collection[str | date | None]) -> Column:
+def is_one_of(value: str, choices: Collection[str | int | date | None]) -> Column:
     """Whether the SQL ``value`` is among ``choices``, where None stands for null.
 
     Unlike ``isin`` this sends a long list to Spark in one call. Scans use it to skip files.
     """
-    literals = [
-        f"DATE '{choice}'" if isinstance(choice, date) else sql_text(choice) for choice in choices if choice is not None
-    ]
+    literals = [_literal(choice) for choice in choices if choice is not None]
     listed = f"{value} IN ({', '.join(literals)})" if literals else "false"
     return F.expr(f"{listed} OR {value} IS NULL" if None in choices else listed)
 
 
+def _literal(value: str | int | date) -> str:
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    return sql_text(value) if isinstance(value, str) else str(value)
+
+
 def as_column(column: Column | str) -> Column:
     """A column given either as an expression or by name."""
     return F.col(quoted(column)) if isinstance(column, str) else column

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import lookup
+from paystrata.operators.layout import rewrite
 from paystrata.operators.merge import changed_rows, tracked_merges_after
-from paystrata.operators.sizes import measured
+from paystrata.operators.skipping import indexing, narrowed
 from paystrata.silver.changes import SILVER_VERSION
 from paystrata.storage.table import Mark, Table, Version
 
 # Subtraction is not trusted where what is taken back exceeds what remains by this factor.
 _CANCELLATION_LIMIT = 1e5
 
+# After this many merges, the ledger's entries are added up to one per customer and group.
+_FOLD_EVERY = 32
+
 _METRICS = (
     "total_revenue",
     "total_transactions",
@@ -32,25 +36,31 @@ class MaintainedMetrics:
     Sums and counts move by the inserted and replaced rows. Distinct customers stay exact through
     ``ledger``, which records how each customer's number of payments in a group has moved. A least or
     greatest value cannot be taken back, so a group that loses its first or last timestamp is
-    recomputed from silver; otherwise silver is not read.
+    recomputed from silver. Without ``order_dates`` those two are left out, which spares that.
 
     Both tables are marked with the silver version that they reflect, so no change is applied twice.
     """
 
-    def __init__(self, silver: Table, table: Table, ledger: Table, by: Sequence[str] = ("category",)):
-        self.silver, self.table, self.ledger, self.by = silver, table, ledger, list(by)
+    def __init__(
+        self, silver: Table, table: Table, ledger: Table, by: Sequence[str] = ("category",), order_dates: bool = True
+    ):
+        self.silver, self.table, self.ledger, self.by, self.order_dates = silver, table, ledger, list(by), order_dates
         self._writer = f"changes of {silver.path}"
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self.by, *_METRICS)
+        metrics = self.table.read().select(*self.by, *_METRICS)
+        return metrics if self.order_dates else metrics.drop("first_order_date", "last_order_date")
 
     def catch_up(self) -> None:
         """Apply the silver versions that the table has not seen. It is rebuilt if they didn't track their changes."""
         merges = tracked_merges_after(self.silver, self.table.version().marks.get(self._writer))
-        if merges is None:
-            self._rebuild(self.silver.version())
-        for version in merges or ():
-            self._apply(version)
+        with indexing(self.ledger.spark, "user_id"):
+            if merges is None:
+                self._rebuild(self.silver.version())
+            for version in merges or ():
+                self._apply(version)
+            if len(self.ledger.version().paths) > _FOLD_EVERY:
+                rewrite(self.ledger, self._folded)
 
     def _rebuild(self, version: Version) -> None:
         payments, mark = self.silver.read(version).withColumn("sign", F.lit(1)), Mark(self._writer, version.number)
@@ -68,7 +78,7 @@ class MaintainedMetrics:
         signed = added.union(removed)
 
         self.ledger.append(self._ledger_entries(signed, version), mark=mark)
-        totals = self._combined(self._moves(signed), self._customer_moves(version), self.table.read())
+        totals = self._combined(self._moves(signed), self._customer_moves(mark), self.table.read())
         successor = self.table.version().followed_by("overwrite", paths=())
         draft = self.table.draft(totals, successor, counts={"stale": F.count_if("_stale")})
         if not draft.counts["stale"]:
@@ -83,14 +93,18 @@ class MaintainedMetrics:
         moves = signed.where("user_id IS NOT NULL").groupBy(*self.by, "user_id").agg(F.sum("sign").alias("payments"))
         return moves.where("payments != 0").withColumn(SILVER_VERSION, F.lit(version.number))
 
-    def _customer_moves(self, version: Version) -> DataFrame:
-        """+1 for each customer who enters a group with this version, and -1 for each who leaves it."""
+    def _folded(self, ledger: DataFrame) -> DataFrame:
+        sums = F.sum("payments").alias("payments"), F.max(SILVER_VERSION).alias(SILVER_VERSION)
+        return ledger.groupBy(*self.by, "user_id").agg(*sums).where("payments != 0")
+
+    def _customer_moves(self, mark: Mark) -> DataFrame:
+        """+1 for each customer who enters a group with the marked version, and -1 for each who leaves it."""
         customer = [*self.by, "user_id"]
-        ledger = self.ledger.read().where(F.col(SILVER_VERSION) <= version.number)
-        moved = ledger.where(F.col(SILVER_VERSION) == version.number).select(*customer)
-        before = f"sum(IF({SILVER_VERSION} < {version.number}, payments, 0))"
+        moved = self.ledger.read_marked(mark).select(*customer)
+        ledger = narrowed(self.ledger.read(), moved, "user_id").where(F.col(SILVER_VERSION) <= mark.position)
+        before = f"sum(IF({SILVER_VERSION} < {mark.position}, payments, 0))"
         return (
-            lookup(ledger, measured(moved), customer, "left_semi", null_safe=True)
+            lookup(ledger, moved, customer, "left_semi", null_safe=True)
             .groupBy(*customer)
             .agg(F.expr(f"INT(sum(payments) > 0) - INT({before} > 0) AS unique_customers"))
             .drop("user_id")

@@ -149,6 +149,7 @@ def revenue_as_sold(lines: DataFrame, products: DataFrame, changes: DataFrame) -
     """Per order date and category as it was on that date: lines, revenue, and their value at that day's list price.
 
     ``products`` is the catalog before its raw ``changes``, each of which holds from its ingest day.
+    Lines without a date stay, under a null date and that first catalog.
     Sales and changes are first reduced to one row per product and day, so the window that carries a
     product's entry forward is no longer than the calendar, even for a best seller.
     """
@@ -157,7 +158,7 @@ def revenue_as_sold(lines: DataFrame, products: DataFrame, changes: DataFrame) -
     entries = products.select("product_id", F.lit(None).cast("date").alias("order_date"), entry).union(
         daily_changes.where("product_id IS NOT NULL").select("product_id", "ingest_day", entry)
     )
-    sales = lines.where("order_date IS NOT NULL").groupBy("product_id", "order_date").agg(
+    sales = lines.groupBy("product_id", "order_date").agg(
         F.count("*").alias("lines"), F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units")
     )
     # Nulls sort first, which puts the undated entry before all others and a day's entry before its sales.

@@ -12,17 +12,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.text import literal_map
 from paystrata.functions.times import event_time
 from paystrata.models.categories import log_amount, merchant_key
 from paystrata.operators.joins import lookup
 from paystrata.records import CODED_FIELDS
 from paystrata.storage.scratch import staged
 
-# Anything rarer than this is as surprising as something never seen. It also bounds the number of
-# values that the model keeps per aspect.
-_RAREST = 1e-4
-_MAX_SURPRISE = -math.log(_RAREST)
+# Something never seen counts as at least this rare, however few payments were learned from.
+_UNSEEN_ONE_IN = 10_000
 
 # A merchant's own amounts are blended with this many typical payments, which steadies small merchants.
 _PRIOR_PAYMENTS = 5
@@ -30,7 +27,7 @@ _MIN_VARIANCE = 0.05
 
 
 def _coded_aspects() -> dict[str, Column]:
-    """The aspects that take few values. Null is a value like any other."""
+    """The aspects that should take few values. Null is a value like any other."""
     codes = {name: F.col(name) for name in CODED_FIELDS}
     shapes = {
         "hour": F.hour(event_time()),
@@ -46,15 +43,17 @@ class NormalBehaviour:
     """What payments usually look like.
 
     Attributes:
-        codes: By aspect, the surprise of every value that is not too rare.
+        codes: The ``surprise`` of every ``value`` that has been seen, by the number of its ``aspect``.
         merchants: Each merchant's typical log amount and its variance.
         overall: The mean and variance of all log amounts, for merchants not seen before.
+        max_surprise: The surprise of what has never been seen, which is above that of all that has.
         alarm_score: The score above which a payment counts as an anomaly.
     """
 
-    codes: dict[str, dict[str, float]]
+    codes: DataFrame
     merchants: DataFrame
     overall: tuple[float, float]
+    max_surprise: float
     alarm_score: float = math.inf
 
     @classmethod
@@ -63,20 +62,17 @@ class NormalBehaviour:
         size, mean, variance = payments.agg(F.count("*"), F.avg(log_amount()), F.var_pop(log_amount())).first()
         mean, variance = mean or 0.0, max(variance or 0.0, _MIN_VARIANCE)
 
-        aspects = _coded_aspects()
-        values = payments.select(F.posexplode(F.array(*aspects.values())))
-        counts = values.groupBy("pos", "col").count().where(F.col("count") >= size * _RAREST).collect()
-        codes = {}
-        for number, name in enumerate(aspects):
-            seen = {value: rows for at, value, rows in counts if at == number}
-            codes[name] = {value: math.log(max(seen.values()) / rows) for value, rows in seen.items()}
+        values = payments.select(F.posexplode(F.array(*_coded_aspects().values())).alias("aspect", "value"))
+        counts = staged(values.groupBy("aspect", "value").count())
+        usual = counts.groupBy("aspect").agg(F.max("count").alias("usual"))
+        codes = counts.join(F.broadcast(usual), "aspect").selectExpr("aspect", "value", "ln(usual / count) AS surprise")
 
         rows, prior = F.count(log_amount()), _PRIOR_PAYMENTS
         merchants = payments.groupBy(merchant_key().alias("_merchant")).agg(
             ((F.sum(log_amount()) + prior * mean) / (rows + prior)).alias("_mean"),
             ((F.var_pop(log_amount()) * rows + prior * variance) / (rows + prior)).alias("_variance"),
         )
-        model = cls(codes, staged(merchants), (mean, variance))
+        model = cls(staged(codes), staged(merchants), (mean, variance), math.log(max(2 * size, _UNSEEN_ONE_IN)))
         alarm_score = model.score(payments).agg(F.percentile_approx("anomaly_score", 1 - alarm_rate)).first()[0]
         return model if alarm_score is None else replace(model, alarm_score=alarm_score)
 
@@ -84,11 +80,14 @@ class NormalBehaviour:
         """Add ``anomaly_score``, the aspect that adds most to it as ``main_reason``, and ``is_anomaly``."""
         mean, variance = F.coalesce("_mean", F.lit(self.overall[0])), F.coalesce("_variance", F.lit(self.overall[1]))
         surprises = {"amount": F.pow(log_amount() - mean, 2) / F.greatest(variance, F.lit(_MIN_VARIANCE)) / 2}
-        for name, value in _coded_aspects().items():
-            surprises[name] = literal_map(self.codes[name])[value]
-        # least() skips nulls, so an unknown value or an implausible amount gets the greatest surprise.
-        capped = F.array(*[F.least(surprise, F.lit(_MAX_SURPRISE)) for surprise in surprises.values()])
         known = lookup(payments.withColumn("_merchant", merchant_key()), self.merchants, ["_merchant"])
+        for number, (name, value) in enumerate(_coded_aspects().items()):
+            codes = self.codes.where(F.col("aspect") == number).selectExpr("value AS _value", f"surprise AS _{name}")
+            values = payments.select(value.alias("_value"))
+            known = lookup(known.withColumn("_value", value), codes, ["_value"], sample_from=values)
+            surprises[name] = F.col(f"_{name}")
+        # least() skips nulls, so an unknown value or an implausible amount gets the greatest surprise.
+        capped = F.array(*[F.least(surprise, F.lit(self.max_surprise)) for surprise in surprises.values()])
         parts = known.withColumn("_parts", capped)
         score = F.expr(" + ".join(f"_parts[{at}]" for at in range(len(surprises))))
         largest = F.expr("INT(array_position(_parts, array_max(_parts)))")

@@ -5,19 +5,16 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.functions.text import literal_map, sql_text
+from paystrata.functions.text import literal_map
 from paystrata.functions.times import event_time
 from paystrata.gold.payments import PLAUSIBLE_AMOUNT
 from paystrata.storage.files import Journal
 from paystrata.storage.scratch import staged
 
-# The most frequent traits get a weight of their own. Rarer and unseen ones add nothing to a score.
-_MAX_TRAITS = 200
-
 
 def is_declined() -> Column:
     """True for a declined payment, false for an approved one, and null while it is not settled."""
@@ -29,14 +26,14 @@ def _size() -> Column:
     return F.expr(f"IF({PLAUSIBLE_AMOUNT}, rint(4 * ln(amount / 50)) / 4, 0D)")
 
 
-def _traits() -> list[Column]:
-    """What else is known of a payment, each as text such as ``device=mobile``."""
+def _traits(slots: int) -> list[Column]:
+    """What else is known of a payment, each as text such as ``device=4711``: a name and the hash of its value."""
     values = {
         "method": F.col("payment_method"),
         "device": F.col("device"),
         "two_hours": F.shiftright(F.hour(event_time()), 1),
     }
-    return [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()]
+    return [F.concat(F.lit(f"{name}="), F.pmod(F.xxhash64(value), F.lit(slots))) for name, value in values.items()]
 
 
 @dataclass(frozen=True)
@@ -44,38 +41,39 @@ class DeclineModel:
     """A logistic regression on amount, payment method, device and time of day.
 
     Only its weights are kept. So it is stored as readable JSON, and scoring is a plain column
-    expression that works on streams too.
+    expression that works on streams too. Every value of a trait counts, however rare. Values are
+    hashed into ``slots`` per trait, which bounds the model whatever text the payments hold.
     """
 
     intercept: float
     size_weight: float
     trait_weights: dict[str, float]
+    slots: int
 
     @classmethod
-    def train(cls, payments: DataFrame) -> DeclineModel:
+    def train(cls, payments: DataFrame, slots: int = 2**14) -> DeclineModel:
         """Learn from the settled payments.
 
         Payments with equal predictors are counted first and fitted as one weighted row. That gives the
         same fit, but the optimizer iterates over some thousand rows, however many payments there are.
         """
         label = is_declined().cast("int").alias("label")
-        settled = payments.select(_size().alias("size"), F.array(*_traits()).alias("traits"), label)
+        settled = payments.select(_size().alias("size"), F.array(*_traits(slots)).alias("traits"), label)
         cells = staged(settled.where("label IS NOT NULL").groupBy(*settled.columns).count())
-        frequent = cells.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("count").alias("rows"))
-        traits = [row.trait for row in frequent.orderBy(F.desc("rows"), "trait").take(_MAX_TRAITS)]
 
         # One blank payment of each outcome keeps the fit defined when the other never occurs.
         prior = payments.sparkSession.range(0, 2, numPartitions=1).selectExpr("0D", "array('')", "id", "1")
-        features = ", ".join(["size", *[f"DOUBLE(array_contains(traits, {sql_text(trait)}))" for trait in traits]])
-        training = cells.union(prior).withColumn("features", array_to_vector(F.expr(f"array({features})")))
+        cells = cells.union(prior)
+        one_hot = CountVectorizer(inputCol="traits", outputCol="has", vocabSize=2**31 - 1).fit(cells)
+        training = VectorAssembler(inputCols=["size", "has"], outputCol="features").transform(one_hot.transform(cells))
         fit = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
         size_weight, *weights = fit.coefficients.toArray().tolist()
-        return cls(fit.intercept, size_weight, dict(zip(traits, weights)))
+        return cls(fit.intercept, size_weight, dict(zip(one_hot.vocabulary, weights)), slots)
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``decline_probability``. A payment's own status plays no part in it."""
         weights = literal_map(self.trait_weights)
-        terms = (F.coalesce(weights[trait], F.lit(0.0)) for trait in _traits())
+        terms = (F.coalesce(weights[trait], F.lit(0.0)) for trait in _traits(self.slots))
         log_odds = sum(terms, _size() * self.size_weight + self.intercept)
         return payments.withColumn("decline_probability", 1 / (1 + F.exp(-log_odds)))
 

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
-from operator import itemgetter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import comparable_columns, quoted, struct_of
-from paystrata.operators.joins import lookup
 from paystrata.operators.sizes import estimated_bytes
-from paystrata.storage.scratch import local_frame
-from paystrata.storage.table import DATA_FILE, Mark, Table, widened
+from paystrata.session import session_settings
+from paystrata.storage.table import DATA_FOLDER, Mark, Table, widened
 
 TARGET_FILE_BYTES = 128 * 2**20
-REWRITE = "rewrite"
 
+# The operations that change no row.
+REWRITE, COMPACTION = LAYOUT_ONLY = "rewrite", "compaction"
+
+# Rows take about this many times more room in a shuffle, by which Spark sizes tasks, than in Parquet.
+_SHUFFLE_INFLATION = 4
 _Z_ORDER_BITS = 10
 
 
@@ -72,39 +73,44 @@ def rewrite(table: Table, arrange: Callable[[DataFrame], DataFrame]) -> None:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite small files into files of about ``target_bytes`` and return how many were replaced.
 
-    Within each partition, files below half the target are packed into bins, and one task rewrites
-    each bin as one file. Large files and lone small ones are not read. Joined files compress
-    better and may be small again, so this goes on until a further call would find nothing to do.
+    An aggregate over the listing finds the partitions that have several small files, in folders whose
+    files average under half the target. Only those folders are read, and adaptive execution rebalances
+    them. What a compaction wrote counts as one file, so a second one finds nothing to do.
     """
-    replaced = 0
-    while bins := _bins(table, target_bytes):
-        current = table.version()
-        assigned = [{DATA_FILE: file, "_bin": number} for number, files in enumerate(bins) for file in files]
-        files = [entry[DATA_FILE] for entry in assigned]
-        bin_of_file = local_frame(table.spark, assigned, f"{DATA_FILE} string, _bin int")
-        rows = lookup(table.read_files(current, files, with_file=True), bin_of_file, [DATA_FILE])
-        packed = rows.drop(DATA_FILE).repartitionById(len(bins), "_bin").drop("_bin")
-        table.draft(packed, current.followed_by(REWRITE), replacing=files).publish()
-        replaced += len(files)
-    return replaced
-
-
-def _bins(table: Table, target_bytes: int) -> list[list[str]]:
-    """Groups of two or more small files of one partition that together come to about the target size."""
-    partition_by = table.version().partition_by
-    filled, bins = Counter(), defaultdict(list)
-    small = table.files().where(F.col("file_bytes") < target_bytes / 2).collect()
-    for file in sorted(small, key=itemgetter(DATA_FILE)):
-        partition = tuple(file[name] for name in partition_by)
-        bins[partition, filled[partition] // target_bytes].append(file[DATA_FILE])
-        filled[partition] += file.file_bytes
-    return [files for files in bins.values() if len(files) > 1]
+    current = table.version()
+    partition = current.partition_by
+    pieces = F.when(F.col(DATA_FOLDER).rlike(rf"=\d+-{COMPACTION}-"), 1).otherwise(F.col("files"))
+    crowded = (
+        table.files()
+        .groupBy(*partition, DATA_FOLDER)
+        .agg(F.count("*").alias("files"), F.avg("file_bytes").alias("file_bytes"))
+        .where(F.col("file_bytes") < target_bytes / 2)
+        .groupBy(*partition)
+        .agg(F.sum(pieces).alias("pieces"), F.sum("files").alias("files"), F.collect_list(DATA_FOLDER).alias("folders"))
+        .where("pieces > 1")
+        .select("files", "folders")
+        .collect()
+    )
+    if crowded:
+        small, others = table.split(current, [folder for _, folders in crowded for folder in folders])
+        task_size = {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_SHUFFLE_INFLATION * target_bytes),
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": str(bool(partition)).lower(),
+        }
+        with session_settings(table.spark, task_size):
+            table.draft(table.read(small).hint("rebalance", *partition), others.followed_by(COMPACTION)).publish()
+    return sum(files for files, _ in crowded)
+
+
+def folders_of(located: DataFrame) -> list[str]:
+    """The folders in which rows of ``Table.read(located=True)`` lie: at most one per partition and write."""
+    return [folder for (folder,) in located.select(DATA_FOLDER).distinct().collect()]
 
 
 def replace_where(table: Table, condition: Column, rows: DataFrame, mark: Mark | None = None) -> None:
     """Replace the table's rows for which ``condition`` holds by ``rows``, all at once.
 
-    Files without such a row stay as they are. The table is created if it is absent.
+    Folders without such a row stay as they are. The table is created if it is absent.
     """
     if table.has_reached(mark):
         return
@@ -112,8 +118,7 @@ def replace_where(table: Table, condition: Column, rows: DataFrame, mark: Mark |
         table.append(rows, mark=mark)
         return
     current = table.version()
-    touched = table.read(current, with_file=True).where(condition).select(DATA_FILE).distinct()
-    files = [file for (file,) in touched.collect()]
-    neighbours = table.read_files(current, files).where(~condition.eqNullSafe(True))
-    version = current.followed_by("replace", schema=widened(current.schema, rows.schema))
-    table.draft(rows.unionByName(neighbours, allowMissingColumns=True), version, replacing=files).publish(mark)
+    touched, others = table.split(current, folders_of(table.read(current, located=True).where(condition)))
+    neighbours = table.read(touched).where(~condition.eqNullSafe(True))
+    version = others.followed_by("replace", schema=widened(current.schema, rows.schema))
+    table.draft(rows.unionByName(neighbours, allowMissingColumns=True), version).publish(mark)

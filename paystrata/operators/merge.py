@@ -13,24 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from paystrata.functions.hashing import record_digest
 from paystrata.functions.text import quoted, struct_of
 from paystrata.operators.joins import join_on, lookup, outer_lookup
-from paystrata.operators.layout import REWRITE
-from paystrata.operators.sizes import broadcast_limit, estimated_bytes, measured
+from paystrata.operators.layout import LAYOUT_ONLY
+from paystrata.operators.sizes import broadcast_limit, measured
+from paystrata.operators.skipping import indexing, narrowed
 from paystrata.records import business_columns
-from paystrata.storage.scratch import cached, empty_frame, local_frame
-from paystrata.storage.table import DATA_FILE, Draft, Mark, Table, Version, widened
+from paystrata.storage.scratch import cached
+from paystrata.storage.table import DATA_FOLDER, Draft, Mark, Table, Version, widened
 
 ACTION = "_merge_action"
 BEFORE = "_merge_before"
-TRACKED_MERGE = "tracked merge"
+MERGE, TRACKED_MERGE = "merge", "tracked_merge"
 
 _CHANGED = f"{ACTION} IN ('insert', 'update')"
+_COUNTED_ACTIONS = ("insert", "update", "unchanged")
 _BYTES_PER_KEY_HASH = 8
 
-# Up to this many times the broadcast limit, rewriting a table is quicker than finding out which files to rewrite.
-_SMALL_TABLE_BROADCASTS = 3
-
 
 class DuplicateKeyError(ValueError):
     """Several source rows match one target row, so the outcome of the merge would be arbitrary."""
@@ -43,7 +43,7 @@ class Matching:
     Attributes:
         keys: The columns that must be equal.
         compare: A matched row is updated if one of these columns differs. By default, all business
-            columns; naming a stored row hash instead lets a merge skip files without real changes.
+            columns; naming a stored row hash instead spares a merge reading them.
         only_newer: Update only if the source row is greater in ``compare``, taken in order. Late
             and replayed rows then change nothing.
         null_safe: Let null keys match, as the grouping columns of an aggregate table must.
@@ -54,26 +54,32 @@ class Matching:
     only_newer: bool = False
     null_safe: bool = False
 
-    def replaces(self, schema: StructType) -> Column:
-        """Whether the struct ``_new`` replaces the struct ``_old``."""
-        columns = self.compare or [name for name in schema.names if not name.startswith("_")]
-        old, new = struct_of(columns, "_old"), struct_of(columns, "_new")
+    def compared(self, schema: StructType) -> Sequence[str]:
+        return self.compare or [name for name in schema.names if not name.startswith("_")]
+
+    def replaces(self, old: Column, new: Column) -> Column:
+        """Whether a source row replaces a target row, given the same struct of compared values for both."""
         return new > old if self.only_newer else ~new.eqNullSafe(old)
 
 
-def _packed(rows: DataFrame, keys: Sequence[str], schema: StructType, name: str, *extra: str) -> DataFrame:
-    """The keys, and the whole row as one struct of ``schema`` with null for the columns it lacks."""
+def _with_all_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     present = {column.lower() for column in rows.columns}
     absent = {column.name: F.lit(None).cast(column.dataType) for column in schema if column.name.lower() not in present}
-    return rows.withColumns(absent).select(*map(quoted, keys), struct_of(schema.names).alias(name), *extra)
+    return rows.withColumns(absent)
+
+
+def _packed(rows: DataFrame, keys: Sequence[str], schema: StructType, name: str) -> DataFrame:
+    """The keys, and the whole row as one struct of ``schema`` with null for the columns it lacks."""
+    return _with_all_columns(rows, schema).select(*map(quoted, keys), struct_of(schema.names).alias(name))
 
 
 def _resolved(pairs: DataFrame, matching: Matching, schema: StructType, track_changes: bool = False) -> DataFrame:
     """The surviving row of each (``_old``, ``_new``) pair, with its action."""
+    old, new = (struct_of(matching.compared(schema), side) for side in ("_old", "_new"))
     action = (
         F.when(F.isnull("_old"), "insert")
         .when(F.isnull("_new"), "kept")
-        .when(matching.replaces(schema), "update")
+        .when(matching.replaces(old, new), "update")
         .otherwise("unchanged")
     )
     chosen = pairs.select("_old", "_new", action.alias(ACTION)).selectExpr(
@@ -115,8 +121,8 @@ class Merge:
     draft: Draft
     source: DataFrame
     matching: Matching
-    alters_schema: bool
-    unchanged_elsewhere: int = 0
+    converts: bool
+    matched: int
 
     @property
     def inserted(self) -> int:
@@ -128,27 +134,25 @@ class Merge:
 
     @property
     def unchanged(self) -> int:
-        return self.draft.counts["unchanged"] + self.unchanged_elsewhere
+        return self.matched - self.updated
 
     def publish(self, mark: Mark | None = None) -> Merge:
         """Put rows and schema in force together. A merge that changes nothing leaves the table as it is."""
-        if self.inserted or self.updated or self.alters_schema:
+        if self.inserted or self.updated or self.converts:
             self.draft.publish(mark)
         return self
 
     def rows(self) -> DataFrame:
         """The whole merged table, with each row's ``action``: insert, update, unchanged or kept."""
         version, keys = self.draft.version, self.matching.keys
-        rewritten = self.draft.rows().drop(BEFORE).withColumnRenamed(ACTION, "action")
-        other_paths = [path for path in version.paths if path != version.written]
-        if not other_paths:
-            return rewritten
-        others = self.draft.table.read(replace(version, paths=other_paths))
-        if not self.unchanged_elsewhere:
-            return rewritten.unionByName(others.withColumn("action", F.lit("kept")))
-        sent = measured(self.source.select(*map(quoted, keys)).distinct()).withColumn("action", F.lit("unchanged"))
-        others = lookup(others, sent, keys, null_safe=self.matching.null_safe)
-        return rewritten.unionByName(others.fillna("kept", "action"))
+        untouched = replace(version, paths=[path for path in version.paths if path != version.written])
+        rows = self.draft.rows().drop(BEFORE).unionByName(self.draft.table.read(untouched), allowMissingColumns=True)
+        action = F.coalesce(ACTION, F.lit("kept"))
+        if self.unchanged > self.draft.counts["unchanged"]:
+            sent = measured(self.source.select(*map(quoted, keys)).distinct()).withColumn("_sent", F.lit(True))
+            rows = lookup(rows, sent, keys, null_safe=self.matching.null_safe)
+            action = F.when((action == "kept") & F.col("_sent"), "unchanged").otherwise(action)
+        return rows.select(*map(quoted, version.schema.names), action.alias("action"))
 
 
 def prepare_merge(
@@ -158,99 +162,95 @@ def prepare_merge(
     *,
     unique_source: bool = False,
     track_changes: bool = False,
+    partition_by: Sequence[str] | None = None,
     backfill: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     rewrite_all: bool = False,
 ) -> Merge:
     """Write the outcome of merging ``source`` into ``table``, which is created if it is absent.
 
-    A small table is rewritten by one outer join. Of a large one only the keys are scanned, and only
-    the files that hold matched rows are rewritten.
+    A narrow scan first drops the source rows that would change nothing. Inserts are then appended, and
+    only the partitions that hold a row to update are replaced. Without a change nothing is written.
 
     Args:
         unique_source: The caller has just reduced the source to one row per key, so the check
             that raises :class:`DuplicateKeyError` can be skipped.
         track_changes: Keep the replaced rows beside their successors, for :func:`changed_rows`.
-        backfill: Completes stored rows, such as with a missing hash, before they are compared and rewritten.
-        rewrite_all: Rewrite the files without matches too, so that ``backfill`` reaches every row.
+        partition_by: The table's partition columns. One that is laid out otherwise is rewritten, once.
+        backfill: Completes stored rows that are rewritten, such as with a hash or a partition column.
+        rewrite_all: Rewrite every row, so that ``backfill`` reaches them all.
     """
-    current = table.version()
-    stored = table.read(current) if current.schema else empty_frame(table.spark, source.schema)
-    target = backfill(stored)
-    schema = widened(target.schema, source.schema)
-    keys = matching.keys
+    current, keys = table.version(), matching.keys
+    schema = widened(current.schema or StructType(), source.schema)
+    partition_by = list(current.partition_by if partition_by is None else partition_by)
+    stored = replace(current, schema=schema)
+    version = stored.followed_by(TRACKED_MERGE if track_changes else MERGE, partition_by=partition_by)
+    rewrite_all |= partition_by != list(current.partition_by)
+    converts = rewrite_all or schema != current.schema
     if not unique_source:
-        _refuse_ambiguous(target, source, matching)
-
-    version = current.followed_by(TRACKED_MERGE if track_changes else "merge", schema=schema)
-    new = _packed(source, keys, schema, "_new")
-
-    def write(pairs: DataFrame, replacing: Sequence[str] | None, unchanged_elsewhere: int = 0) -> Merge:
-        """Write the pairs' surviving rows in place of the files ``replacing``, or of all if that is None."""
-        draft = table.draft(
-            _resolved(pairs, matching, schema, track_changes),
-            replace(version, paths=()) if replacing is None else version,
-            replacing=replacing or (),
-            counts={name: F.expr(f"count_if({ACTION} = '{name}')") for name in ("insert", "update", "unchanged")},
-        )
-        return Merge(draft, source, matching, schema != current.schema, unchanged_elsewhere)
-
-    if estimated_bytes(stored) <= _SMALL_TABLE_BROADCASTS * broadcast_limit(table.spark):
-        return write(outer_lookup(_packed(target, keys, schema, "_old"), new, keys, null_safe=matching.null_safe), None)
-
-    with cached(_find_matches(table.read(current, with_file=True), source, matching)) as matches:
-        per_file = [F.count("*").alias("keys"), F.sum("_rows").alias("rows"), F.max("_stale").alias("stale")]
-        files = matches.groupBy(DATA_FILE).agg(*per_file).collect()
-        stale_files, unchanged_elsewhere = None, 0
-        if not rewrite_all:
-            stale_files = [file[DATA_FILE] for file in files if file.stale]
-            unchanged_elsewhere = sum(file.rows for file in files if not file.stale)
-            target = backfill(table.read_files(current, stale_files))
-        if unchanged_elsewhere:
-            # These rows would find no partner in the stale files and be taken for new.
-            settled = _matched_only_outside(matches, keys, stale_files)
-            new = lookup(new, settled, keys, "left_anti", null_safe=matching.null_safe)
-        pairs = _pairs(_packed(target, keys, schema, "_old"), new, matching, matches, sum(file.keys for file in files))
-        return write(pairs, stale_files, unchanged_elsewhere)
-
-
-def _find_matches(located: DataFrame, source: DataFrame, matching: Matching) -> DataFrame:
-    """Per matched key and target file: the matched ``_rows``, and whether one of them may be ``_stale``.
-
-    A single stored column, such as a row hash, is compared right away. More than that would make
-    this scan as wide as the table, so then every matched row counts as possibly stale.
-    """
-    keys, compared = [quoted(key) for key in matching.keys], matching.compare or ()
-    if len(compared) == 1 and compared[0] in located.columns:
-        schema = StructType([located.schema[compared[0]]])
-        old = _packed(located, matching.keys, schema, "_old", DATA_FILE)
-        new = _packed(source, matching.keys, schema, "_new")
-        stale = matching.replaces(schema)
+        _refuse_ambiguous(table.read(stored), source, matching)
+
+    def old_rows(part: Version) -> DataFrame:
+        return _packed(backfill(table.read(part)), keys, schema, "_old")
+
+    def outcome(old: DataFrame, new: DataFrame) -> DataFrame:
+        rows = _resolved(outer_lookup(old, new, keys, null_safe=matching.null_safe), matching, schema, track_changes)
+        return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+    def write(rows: DataFrame, beside: Sequence[str]) -> Draft:
+        counts = {name: F.expr(f"count_if({ACTION} = '{name}')") for name in _COUNTED_ACTIONS}
+        with indexing(rows.sparkSession, keys[0]):
+            return table.draft(rows, replace(version, paths=beside), counts)
+
+    if rewrite_all or not current.paths:
+        draft = write(outcome(old_rows(stored), _packed(source, keys, schema, "_new")), beside=())
+        return Merge(draft, source, matching, converts, draft.counts["update"] + draft.counts["unchanged"])
+
+    with cached(source), cached(_find_matches(table.read(stored, located=True), source, matching, schema)) as matches:
+        folders = matches.groupBy(DATA_FOLDER).agg(F.sum("_rows"), F.count_if("_stale")).collect()
+        stale, others = table.split(stored, [folder for folder, _, stale_keys in folders if stale_keys])
+        settled = matches.groupBy(*map(quoted, keys)).agg(F.max("_stale").alias("_stale")).where("NOT _stale")
+        new = lookup(_packed(source, keys, schema, "_new"), settled, keys, "left_anti", null_safe=matching.null_safe)
+        affected, neighbours = _divided(old_rows(stale), keys, matches, sum(stale_keys for *_, stale_keys in folders))
+        rows = outcome(affected, new).unionByName(neighbours.select("_old.*"), allowMissingColumns=True)
+        if stale.paths or not new.isEmpty():
+            draft = write(rows, others.paths)
+        else:
+            draft = Draft(table, version, rows.schema, dict.fromkeys(("rows", *_COUNTED_ACTIONS), 0))
+        return Merge(draft, source, matching, converts, sum(matched for _, matched, _ in folders))
+
+
+def _find_matches(located: DataFrame, source: DataFrame, matching: Matching, schema: StructType) -> DataFrame:
+    """Per matched key and folder of the target: the matched ``_rows``, and whether one of them is ``_stale``."""
+    keys, compared = [quoted(key) for key in matching.keys], matching.compared(schema)
+    located, source = narrowed(located, source, matching.keys[0]), _with_all_columns(source, schema)
+
+    def verdicts(target: DataFrame, values: Column) -> DataFrame:
+        old, new = target.select(*keys, DATA_FOLDER, values.alias("_old")), source.select(*keys, values.alias("_new"))
+        pairs = lookup(old, new, matching.keys, "inner", null_safe=matching.null_safe)
+        return pairs.select(*keys, DATA_FOLDER, matching.replaces(F.col("_old"), F.col("_new")).alias("_stale"))
+
+    if matching.only_newer:
+        # For stored rows from before the whole source, the first column decides and no other is read.
+        first = F.col(quoted(compared[0]))
+        least = source.agg(F.min(first).cast("string")).first()[0]
+        least = F.lit(least).cast(schema[compared[0]].dataType)
+        contested = located.where((first >= least) | first.isNull() | least.isNull())
+        pairs = verdicts(located.where(first < least), F.struct(first)).union(verdicts(contested, struct_of(compared)))
     else:
-        old, new, stale = located.select(*keys, DATA_FILE), source.select(*keys), F.lit(True)
-    pairs = lookup(old, new, matching.keys, "inner", null_safe=matching.null_safe)
-    return pairs.groupBy(*keys, DATA_FILE).agg(F.count("*").alias("_rows"), F.max(stale).alias("_stale"))
-
-
-def _matched_only_outside(matches: DataFrame, keys: Sequence[str], files: Sequence[str]) -> DataFrame:
-    """The matched keys that have no row in ``files``."""
-    listed = local_frame(matches.sparkSession, [{DATA_FILE: file} for file in files], f"{DATA_FILE} string")
-    inside = lookup(matches, listed, [DATA_FILE], "left_semi")
-    return matches.select(*map(quoted, keys)).subtract(inside.select(*map(quoted, keys)))
+        pairs = verdicts(located, record_digest(compared))
+    return pairs.groupBy(*keys, DATA_FOLDER).agg(F.count("*").alias("_rows"), F.max("_stale").alias("_stale"))
 
 
-def _pairs(old: DataFrame, new: DataFrame, matching: Matching, matches: DataFrame, match_count: int) -> DataFrame:
-    """Pair old and new rows by key, keeping those of either side that have no partner.
+def _divided(old: DataFrame, keys: Sequence[str], matches: DataFrame, stale_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The old rows that have to meet the source, and those that can be copied without a shuffle.
 
-    If the hashes of the matched keys can be broadcast, all other old rows are copied without a
-    shuffle. That also keeps them in their order, so later merges find recent keys in few files.
+    The latter are known only if the hashes of the stale keys can be broadcast. They keep their order.
     """
-    if match_count * _BYTES_PER_KEY_HASH > broadcast_limit(old.sparkSession):
-        return outer_lookup(old, new, matching.keys, null_safe=matching.null_safe)
-    key_hash = F.xxhash64(*map(quoted, matching.keys))
-    hashes = F.broadcast(matches.select(key_hash.alias("_matched")))
-    matched, others = (old.join(hashes, key_hash == F.col("_matched"), how) for how in ("left_semi", "left_anti"))
-    pairs = outer_lookup(matched, new, matching.keys, null_safe=matching.null_safe)
-    return pairs.unionByName(others, allowMissingColumns=True)
+    if stale_keys * _BYTES_PER_KEY_HASH > broadcast_limit(old.sparkSession):
+        return old, old.limit(0)
+    key_hash = F.xxhash64(*map(quoted, keys))
+    hashes = F.broadcast(matches.where("_stale").select(key_hash.alias("_stale_key")))
+    return tuple(old.join(hashes, key_hash == F.col("_stale_key"), how) for how in ("left_semi", "left_anti"))
 
 
 def merge_into(table: Table, source: DataFrame, matching: Matching, **options) -> Merge:
@@ -262,7 +262,7 @@ def tracked_merges_after(table: Table, number: int | None) -> list[Version] | No
     """The merges that lead from version ``number`` to the present; None if rows changed in any other way too."""
     if number is None:
         return None
-    changes = [version for version in table.versions_after(number) if version.operation != REWRITE]
+    changes = [version for version in table.versions_after(number) if version.operation not in LAYOUT_ONLY]
     return changes if all(version.operation == TRACKED_MERGE for version in changes) else None
 
 

@@ -1,4 +1,4 @@
-"""The two pipelines from end to end.
+"""The pipelines from end to end.
 
 Every step starts from what the stored tables say it has done. So a run that stopped anywhere is
 completed by running it again, and a run that finds nothing new changes no layer.
@@ -6,14 +6,17 @@ completed by running it again, and a run that finds nothing new changes no layer
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from paystrata.bronze.ingest import BronzeLoader
 from paystrata.gold.payments import category_metrics
 from paystrata.gold.revenue import DailyRevenueTable
 from paystrata.operators.layout import clustered
-from paystrata.quality.gate import CriticalRuleMissed
-from paystrata.silver.job import ORDER_LINES, PAYMENTS, PRODUCTS, Entity, SilverJob
+from paystrata.quality.gate import CriticalRuleMissed, logging_halts
+from paystrata.silver.job import ORDER_LINES, PAYMENTS, PRODUCTS, Entity, Run, SilverJob
 from paystrata.sources.landing import LandingZone
 from paystrata.storage.lakehouse import Lakehouse
 from paystrata.storage.table import Mark
@@ -48,13 +51,45 @@ def run_payments(lake: Lakehouse, zone: LandingZone, entity: Entity = PAYMENTS)
         raise ValueError(f"the zone fills the bronze table {zone.source}, but the entity reads {entity.name}")
     lake.set_up()
     BronzeLoader(lake, zone).load_batch()
+    return _silver_to_gold(lake, SilverJob(lake, entity))
+
+
+def run_catalog_payments(
+    lake: Lakehouse, source: str, silver: str, gold: str, entity: Entity = PAYMENTS, *, full: bool = False
+) -> DataFrame:
+    """As :func:`run_payments`, from the catalog table ``source`` that someone else fills.
+
+    SQL finds the results under the names ``silver`` and ``gold``. With ``full``, all of ``source`` is
+    read and not only what was ingested since the last run.
+    """
+    lake.name_table("silver", entity.name, silver)
+    lake.name_table("gold", CATEGORY_METRICS, gold)
+    return _silver_to_gold(lake, SilverJob(lake, entity, source), full)
+
+
+def _silver_to_gold(lake: Lakehouse, job: SilverJob, full: bool = False) -> DataFrame:
     try:
-        SilverJob(lake, entity).run()
+        job.run(full=full)
     except CriticalRuleMissed:
-        if lake.silver(entity.name).exists():
-            build_category_table(lake, entity.name)
+        if job.table.exists():
+            build_category_table(lake, job.entity.name)
         raise
-    return build_category_table(lake, entity.name)
+    return build_category_table(lake, job.entity.name)
+
+
+def run_sources(lake: Lakehouse, zones: Sequence[LandingZone], entity: Entity = PAYMENTS) -> dict[str, Run]:
+    """Take each source through its own bronze table and gate to its own silver table, all defined like ``entity``.
+
+    A source may have several zones. One that is halted is logged and does not hold up the others.
+    Returns each source's silver run.
+    """
+    for zone in zones:
+        BronzeLoader(lake, zone).load_batch()
+    jobs = {zone.source: SilverJob(lake, replace(entity, name=zone.source)) for zone in zones}
+    for job in jobs.values():
+        with logging_halts():
+            job.run()
+    return {source: job.last_run() for source, job in jobs.items()}
 
 
 def run_order_lines(lake: Lakehouse, entity: Entity = ORDER_LINES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import instant
-from paystrata.gold import customers, estimates, payments, revenue
+from paystrata.gold import currency, customers, estimates, payments, revenue
 from paystrata.gold.incremental import MaintainedMetrics
 from paystrata.operators.layout import clustered
 from paystrata.operators.merge import Matching, merge_into, merged_rows
@@ -58,6 +58,12 @@ def gold_category_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.read()
 
 
+def gold_revenue_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category in US dollars, with each payment converted at the rate of its event date."""
+    rates = read_input(spark, data_dir, "exchange_rates")
+    return _written("revenue_usd", currency.revenue_in_dollars(_payments(spark, data_dir), rates))
+
+
 def gold_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly approvals, declines and approved revenue by payment method, device and currency."""
     return _written("approval_rates", payments.approval_rates(_payments(spark, data_dir)))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from paystrata.bronze.ingest import BronzeLoader
 from paystrata.functions.json import is_json_object
+from paystrata.functions.nested import nested_scalars
 from paystrata.functions.text import quoted, sql_text
 from paystrata.functions.times import instant
 from paystrata.operators.joins import lookup
@@ -29,11 +30,13 @@ from paystrata.records import (
     SOURCE_SYSTEM,
     business_columns,
 )
+from paystrata.session import EXACT_NAMES, session_settings
 from paystrata.sources import schemas
 from paystrata.sources.archive import restore_files, restore_lines
-from paystrata.sources.landing import RAW_TEXT, LandingZone
+from paystrata.sources.json_files import RAW_TEXT, JsonTexts, json_line_values
+from paystrata.sources.landing import LandingZone
 from paystrata.storage.lakehouse import Lakehouse
-from paystrata.storage.scratch import cached, new_folder
+from paystrata.storage.scratch import cached, empty_frame, new_folder
 
 # When the second delivery of files begins, and when the second and third evolving load begin.
 SECOND_DELIVERY = datetime(2025, 8, 6)
@@ -86,10 +89,17 @@ def bronze_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def restored_zone(files: DataFrame, file_format: str) -> LandingZone:
+    """A new landing zone that holds the archived whole files of one format."""
+    zone = empty_payment_zone(files.sparkSession)
+    zone = replace(zone, file_format=file_format, multi_line=True, folder_per_system=True)
+    restore_files(files.where(F.col("file_format") == file_format), zone.folder)
+    return zone
+
+
 def _load_whole_files(spark: SparkSession, data_dir: str, file_format: str, damage: Column) -> DataFrame:
     """Load the archived files of one format; return their records with ``damage`` and their origin."""
-    zone = replace(empty_payment_zone(spark), file_format=file_format, multi_line=True, folder_per_system=True)
-    restore_files(read_input(spark, data_dir, "landing_files").where(F.col("file_format") == file_format), zone.folder)
+    zone = restored_zone(read_input(spark, data_dir, "landing_files"), file_format)
     loader = BronzeLoader(Lakehouse.scratch(spark), zone)
     loader.load_batch()
     return loader.table.read().select(*PAYMENT_FIELDS, damage, SOURCE_FILE, SOURCE_SYSTEM)
@@ -110,18 +120,42 @@ def bronze_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_whole_files(spark, data_dir, "xml", F.isnotnull(CORRUPT).alias("is_corrupt"))
 
 
+def bronze_columnar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Parquet and ORC files with differing columns into one table. A broken file gives one flagged row."""
+    lake, files = Lakehouse.scratch(spark), read_input(spark, data_dir, "landing_columnar_files")
+    for file_format in ("parquet", "orc"):
+        zone = replace(restored_zone(files, file_format), schema=None, evolve=True, column_pattern=schemas.ANY_NAME)
+        BronzeLoader(lake, zone).load_batch()
+    shown = empty_frame(spark, f"{PAYMENT_SCHEMA.toDDL()}, channel string, loyalty_points int, settled_on date")
+    rows = lake.bronze("orders").read().unionByName(shown, allowMissingColumns=True)
+    return rows.select(*shown.columns, F.isnotnull(CORRUPT).alias("is_corrupt"), SOURCE_FILE, SOURCE_SYSTEM)
+
+
+def bronze_nested_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load JSON objects and arrays as inferred struct and array columns, and list the scalars stored inside them."""
+    zone = replace(empty_payment_zone(spark), schema=None, nested=True, column_pattern=schemas.LOWER_CASE_NAME)
+    restore_lines(read_input(spark, data_dir, "landing_lines"), zone.folder)
+    loader = BronzeLoader(Lakehouse.scratch(spark), zone)
+    loader.load_batch()
+    objects = loader.table.read().where(F.isnull(CORRUPT) | is_json_object(CORRUPT))
+    key = F.col("transaction_id") if "transaction_id" in objects.columns else F.lit(None)
+    scalars = F.inline_outer(nested_scalars(objects))
+    return objects.select(SOURCE_FILE, key.cast("string").alias("transaction_id"), scalars)
+
+
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every key in the landed JSON, and store the schema where later loads look for it."""
     lake = Lakehouse.scratch(spark)
     fields = lake.control("orders_fields")
 
     def infer() -> StructType:
-        values = schemas.json_line_values(spread(read_input(spark, data_dir, "landing_lines")), "raw_line")
-        fields.overwrite(schemas.infer_fields(values, F.min("landed_at").alias("first_landed_at")))
-        return schemas.extended_schema(StructType(), fields.read())
+        values = json_line_values(spread(read_input(spark, data_dir, "landing_lines")), "raw_line")
+        with session_settings(spark, EXACT_NAMES):
+            fields.overwrite(schemas.infer_fields(values, F.min("landed_at").alias("first_landed_at")))
+        return schemas.schema_of(fields.read())
 
     schemas.SchemaStore(lake, "orders").load_or_infer(infer)
-    return fields.read()
+    return fields.read().drop("shape")
 
 
 def _filled_rows(rows: DataFrame, by: Sequence[str], notes: Mapping[str, object]) -> DataFrame:
@@ -136,7 +170,7 @@ def bronze_inferred_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = BronzeLoader(Lakehouse.scratch(spark), replace(empty_payment_zone(spark), schema=None))
     restore_lines(read_input(spark, data_dir, "landing_lines"), loader.zone.folder)
     loader.load_stream()
-    rows = loader.table.read() if loader.table.exists() else loader.landed_rows()
+    rows = loader.table.read()
     columns = _filled_rows(rows, [], dict(rows.select(*business_columns(rows)).dtypes))
     return columns.selectExpr("column_name", "note AS data_type", "row_count", "filled_rows")
 
@@ -155,7 +189,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     added_in: dict[str, int] = {}
     for number in range(1, len(LATER_LOADS) + 2):
         with cached(spread(scanned.where(F.col("_load_no") == number))) as load:
-            loader.append(load.where(is_json_object(RAW_TEXT)))
+            loader.append(JsonTexts(load.where(is_json_object(RAW_TEXT))))
         added_in = {name: added_in.get(name, number) for name in business_columns(loader.table.read())}
     columns = _filled_rows(loader.table.read(), ["_load_no"], added_in)
     return columns.selectExpr("column_name", "_load_no AS load_no", "INT(note) AS added_in", "row_count", "filled_rows")

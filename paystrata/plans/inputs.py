@@ -1,16 +1,19 @@
 """The tables that plans read, each stored as ``<data_dir>/<name>.parquet``.
 
-====================  ==========================================================================
-landing_lines         Archive of line-delimited JSON payments: one row per line of a landed file.
-landing_files         Archive of JSON, CSV and XML payment files: one row per file.
-bronze_orders         Raw payments with lineage and rescued data.
-silver_orders         Refined payments, one row per transaction id.
-bronze_order_lines    Raw order lines and corrections, not typed yet.
-silver_order_lines    Refined order lines.
-products              The product dimension, one row per product id.
-bronze_products       Raw changes to the product catalog.
-quality_rules         Configured quality rules for payments.
-====================  ==========================================================================
+======================  ==========================================================================
+landing_lines           Archive of line-delimited JSON payments: one row per line of a landed file.
+landing_files           Archive of JSON, CSV and XML payment files: one row per file.
+landing_columnar_files  Archive of Parquet and ORC payment files: one row per file.
+bronze_orders           Raw payments with lineage and rescued data.
+silver_orders           Refined payments, one row per transaction id.
+bronze_order_lines      Raw order lines and corrections, not typed yet.
+silver_order_lines      Refined order lines.
+products                The product dimension, one row per product id.
+bronze_products         Raw changes to the product catalog.
+quality_rules           Configured quality rules for payments.
+exchange_rates          Raw daily rates of currencies to the US dollar.
+erasure_requests        Customers whose payments are to be erased.
+======================  ==========================================================================
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
-"""Plans that merge bronze rows into a stored silver table."""
+"""Plans that merge bronze rows into a stored silver table, or take rows back out of it."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from paystrata.bronze.rescued import promote_rescued_key, repair_rescued, replay_rows
 from paystrata.functions.times import instant
+from paystrata.operators.joins import join_on
 from paystrata.operators.merge import DuplicateKeyError, Matching, ambiguous_keys, merge_into, prepare_merge
+from paystrata.pipeline import build_category_table
 from paystrata.plans.inputs import input_path, read_input
 from paystrata.plans.silver import stored_silver
-from paystrata.quality.gate import logging_halts
-from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, PAYMENT_FIELDS, PAYMENT_KEY, PROCESSED_AT, ROW_HASH
+from paystrata.quality.gate import logging_halts, run_gate
+from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, PAYMENT_FIELDS, PAYMENT_KEY, PERIOD, PROCESSED_AT, ROW_HASH
 from paystrata.silver.changes import SILVER_VERSION, merge_forecast, publish_change_feed
+from paystrata.silver.corrections import erase, withdraw_loads
 from paystrata.silver.job import ORDER_LINES, PAYMENTS, PRODUCTS, SilverJob
 from paystrata.silver.refine import high_water_mark, latest_payments, stamped
 from paystrata.storage.lakehouse import Lakehouse
@@ -27,11 +31,14 @@ log = logging.getLogger(__name__)
 # Up to when the incremental runs see bronze; the last sees all of it.
 RUN_TIMES = (datetime(2025, 7, 11), datetime(2025, 7, 21), None)
 
+# The loads that the rollback withdraws: those from the first time up to, but without, the second.
+FAULTY_LOADS = [(datetime(2025, 7, 10), datetime(2025, 7, 12))]
+
 _BY_PAYMENT = Matching(PAYMENT_KEY)
 
 
-def _payment_job(lake: Lakehouse, data_dir: str) -> SilverJob:
-    job = SilverJob(lake, PAYMENTS)
+def _payment_job(lake: Lakehouse, data_dir: str, **options) -> SilverJob:
+    job = SilverJob(lake, PAYMENTS, **options)
     job.bronze.adopt(input_path(data_dir, "bronze_orders"))
     return job
 
@@ -63,7 +70,7 @@ def silver_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three silver runs, each from the watermark that the one before stored. Returns the run log."""
     lake = Lakehouse.scratch(spark)
     loaded_through = high_water_mark(stored_silver(lake, data_dir).read())
-    job = _payment_job(lake, data_dir)
+    job = _payment_job(lake, data_dir, quarantine_on_halt=False)
     for time in RUN_TIMES:
         with logging_halts():
             job.run(start_after=loaded_through, before=time)
@@ -106,14 +113,16 @@ def silver_merge_duplicate_guard(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def silver_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the payments that could be repaired from rescued data into silver, unless silver has a later one.
+    """Replay the payments that could be fully repaired from rescued data through the gate into silver.
 
-    Returns the payments that were replayed, with the ``action`` insert or update.
+    A later version in silver stays. Returns the payments that were replayed, with the ``action`` insert or update.
     """
-    table = stored_silver(Lakehouse.scratch(spark), data_dir)
+    lake = Lakehouse.scratch(spark)
     repairs = staged(repair_rescued(read_input(spark, data_dir, "bronze_orders")))
+    verdict = run_gate(staged(latest_payments(replay_rows(repairs))), PAYMENTS.rules)
+    lake.silver("orders_replay_quarantine").append(verdict.quarantined)
     newer = Matching(PAYMENT_KEY, compare=ARRIVAL_ORDER, only_newer=True)
-    merged = merge_into(table, stamped(latest_payments(replay_rows(repairs))), newer, unique_source=True).rows()
+    merged = PAYMENTS.prepare_merge(stored_silver(lake, data_dir), verdict.clean, newer).publish().rows()
     return merged.where("action IN ('insert', 'update')").select(*PAYMENT_FIELDS, "action")
 
 
@@ -147,3 +156,24 @@ def silver_merge_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
             merge_into(restarted, source, _BY_PAYMENT, unique_source=True)
             stages = stages.union(_as_readers_see(table, stage))
     return stages
+
+
+def silver_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the listed customers from a copy of silver, and show per category what it lost and what gold then says."""
+    lake = Lakehouse.scratch(spark)
+    silver = lake.silver(PAYMENTS.name)
+    payments = PAYMENTS.completed(read_input(spark, data_dir, "silver_orders"))
+    silver.overwrite(payments.hint("rebalance", PERIOD), [PERIOD])
+    before = build_category_table(lake).selectExpr("category", "total_transactions AS erased_transactions")
+    erase(silver, read_input(spark, data_dir, "erasure_requests"))
+    after = join_on(before, build_category_table(lake), ["category"], "left", null_safe=True)
+    after = after.fillna(0, ["total_transactions", "unique_customers"])
+    return after.withColumn("erased_transactions", F.expr("erased_transactions - total_transactions"))
+
+
+def silver_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver without a gate, withdraw two days of loads, and list the payments restored or deleted."""
+    job = SilverJob(Lakehouse.scratch(spark), replace(PAYMENTS, rules=()))
+    job.bronze.adopt(input_path(data_dir, "bronze_orders"))
+    job.entity.prepare_merge(job.table, latest_payments(job.bronze_rows()), _BY_PAYMENT).publish()
+    return withdraw_loads(job, FAULTY_LOADS).select(*PAYMENT_FIELDS, *ARRIVAL_ORDER, "withdrawn_load", "action")

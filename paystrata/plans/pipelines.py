@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+from datetime import datetime
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paystrata.pipeline import CATEGORY_METRICS, build_category_table, run_order_lines, run_payments
-from paystrata.plans.ingestion import empty_payment_zone
+from paystrata.functions.times import ingest_day, instant
+from paystrata.pipeline import (
+    CATEGORY_METRICS,
+    build_category_table,
+    run_catalog_payments,
+    run_order_lines,
+    run_payments,
+    run_sources,
+)
+from paystrata.plans.ingestion import empty_payment_zone, restored_zone
 from paystrata.plans.inputs import input_path, read_input
 from paystrata.plans.silver import stored_silver
 from paystrata.quality.gate import logging_halts
+from paystrata.records import INGEST_DAY, INGESTED_AT, PAYMENT_SCHEMA, SOURCE_FILE, SOURCE_SYSTEM
+from paystrata.silver.job import PAYMENTS
 from paystrata.sources.archive import restore_lines
-from paystrata.storage.lakehouse import Lakehouse
-from paystrata.storage.scratch import local_frame
+from paystrata.storage.lakehouse import Lakehouse, LayerNotEmptyError, table_name_for
+from paystrata.storage.scratch import empty_frame, local_frame, staged
+
+log = logging.getLogger(__name__)
+
+# Bronze rows from this time on reach the catalog table only after the first run.
+SECOND_APPEND = datetime(2025, 7, 16)
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +46,40 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold(CATEGORY_METRICS).read()
 
 
+def all_sources_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every archived source, whatever its file formats, through its own bronze table and gate to silver."""
+    lake, files, zones = Lakehouse.scratch(spark), read_input(spark, data_dir, "landing_files"), []
+    for system, file_format in sorted(files.select("source_system", "file_format").distinct().collect()):
+        zone = restored_zone(files.where(F.col("source_system") == system), file_format)
+        zones.append(replace(zone, source=table_name_for(system)))
+    # An archive is loaded all at once, so of two versions of a payment the later is in the later file.
+    runs = run_sources(lake, zones, replace(PAYMENTS, order_by=(SOURCE_FILE,)))
+    no_rows = empty_frame(spark, f"{PAYMENT_SCHEMA.toDDL()}, {SOURCE_FILE} string, {SOURCE_SYSTEM} string")
+    tables = (lake.silver(source).read().select(no_rows.columns) for source, run in runs.items() if not run.halted)
+    return reduce(DataFrame.union, tables, no_rows)
+
+
+def catalog_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run silver and gold after each of two appends to an ordinary catalog table, and read the results by plain SQL."""
+    lake, runs = Lakehouse.scratch(spark, in_catalog=True), []
+    lake.set_up()
+    stored_silver(lake, data_dir)
+    source, silver, gold = map(lake.sql_name, ("bronze", "silver", "gold"), ("external", "orders", CATEGORY_METRICS))
+    bronze, is_early = read_input(spark, data_dir, "bronze_orders"), F.col(INGESTED_AT) < instant(SECOND_APPEND)
+    for run_no, arrived in enumerate((bronze.where(is_early), bronze.where(~is_early)), start=1):
+        by_day = arrived.withColumn(INGEST_DAY, ingest_day()).hint("rebalance", INGEST_DAY)
+        by_day.write.saveAsTable(source, format="parquet", mode="append", partitionBy=INGEST_DAY)
+        with logging_halts():
+            run_catalog_payments(lake, source, silver, gold, full=True)
+        as_sql_sees = f"""
+            SELECT {run_no} AS run_no, category, total_transactions, total_revenue, unique_customers, silver_rows
+            FROM {gold} LEFT JOIN (SELECT category AS counted, count(*) AS silver_rows FROM {silver} GROUP BY category)
+            ON category <=> counted
+        """
+        runs.append(staged(spark.sql(as_sql_sees)))
+    return reduce(DataFrame.union, runs)
+
+
 def order_lines_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw order feed through typing, deduplication and a keyed merge to the daily revenue table."""
     lake = Lakehouse.scratch(spark)
@@ -57,3 +113,32 @@ def layer_setup_and_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     build_category_table(lake)
     count_layers("reloaded")
     return local_frame(spark, counts, "stage string, layer string, table_exists boolean, row_count bigint")
+
+
+def layer_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try to drop the filled bronze namespace, then tear the layer down twice; show the catalog after each stage."""
+    lake, seen = Lakehouse.scratch(spark, in_catalog=True), []
+    tables = list(product(("bronze", "silver"), ("orders", "order_lines")))
+
+    def look(stage: str) -> None:
+        for layer, entity in tables:
+            name = lake.sql_name(layer, entity)
+            exists = {"namespace_exists": spark.catalog.databaseExists(lake.namespace(layer))}
+            exists["table_exists"] = spark.catalog.tableExists(name)
+            rows = spark.table(name).count() if exists["table_exists"] else None
+            seen.append({"stage": stage, "layer": layer, "entity": entity, **exists, "row_count": rows})
+
+    for layer, entity in tables:
+        lake.table(layer, entity).overwrite(read_input(spark, data_dir, f"{layer}_{entity}"))
+    try:
+        lake.drop_namespace("bronze")
+    except LayerNotEmptyError as refusal:
+        log.info("refused: %s", refusal)
+    look("refused")
+    for stage in ("dropped", "repeated"):
+        lake.tear_down("bronze")
+        look(stage)
+    schema = (
+        "stage string, layer string, entity string, namespace_exists boolean, table_exists boolean, row_count bigint"
+    )
+    return local_frame(spark, seen, schema)

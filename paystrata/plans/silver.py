@@ -131,7 +131,7 @@ def silver_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_silver(Lakehouse.scratch(spark), data_dir)
     files = layout.file_count(table.read(), MIN_CLUSTERED_FILES)
     layout.rewrite(table, lambda rows: layout.clustered(rows, ["category"], files))
-    stored = table.read(with_file=True)
+    stored = table.read(located=True)
     return stored.select("transaction_id", "category", "user_id", "amount", F.col(DATA_FILE).alias("data_file"))
 
 
@@ -140,6 +140,6 @@ def silver_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_silver(Lakehouse.scratch(spark), data_dir)
     files = layout.file_count(table.read(), MIN_Z_ORDERED_FILES)
     layout.rewrite(table, lambda rows: layout.z_ordered(rows, [F.col("user_id"), epoch_seconds(event_time())], files))
-    return table.read(with_file=True).select(
+    return table.read(located=True).select(
         "transaction_id", "user_id", event_time().alias("event_time"), "amount", F.col(DATA_FILE).alias("data_file")
     )

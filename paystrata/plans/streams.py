@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.plans.inputs import input_path, read_input
 from paystrata.plans.silver import stored_silver
 from paystrata.quality.rules import PAYMENT_RULES
-from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, PAYMENT_FIELDS, PROCESSED_AT, RESCUED
+from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, PAYMENT_FIELDS, PERIOD, PROCESSED_AT, RESCUED
 from paystrata.silver.job import PAYMENTS
 from paystrata.silver.refine import fitting_rows
 from paystrata.storage.lakehouse import Lakehouse
@@ -24,45 +24,36 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into silver batch by batch, so that late or repeated batches never overwrite newer data."""
     lake = Lakehouse.scratch(spark)
     silver = stored_silver(lake, data_dir)
-    replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, StreamingUpsert(lake, PAYMENTS).run)
+    StreamingUpsert(lake, PAYMENTS).run(replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT))
     return silver.read().select(*PAYMENT_FIELDS, *ARRIVAL_ORDER)
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each distinct payment record once, dropping resends and reloaded files as they arrive."""
     table = Lakehouse.scratch(spark).silver("distinct_orders")
-
-    def pass_on(stream: DataFrame) -> None:
-        append_first_sightings(fitting_rows(stream), table)
-
+    stream = replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT)
     with state_sized_for(read_input(spark, data_dir, "bronze_orders")):
-        replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, pass_on)
+        append_first_sightings(fitting_rows(stream), table)
     return table.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the payment rules on arriving bronze rows, over 24-hour windows that start every 6 hours."""
     table = Lakehouse.scratch(spark).control("orders_quality_monitor")
-
-    def monitor(stream: DataFrame) -> None:
-        aggregates.maintain_aggregate(aggregates.quality_windows(stream, PAYMENT_RULES), table, aggregates.MONITOR_KEY)
-
     columns = ("transaction_id", "amount", INGESTED_AT)
+    stream = replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, columns)
     with state_sized_for(read_input(spark, data_dir, "bronze_orders")):
-        replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, monitor, columns)
+        aggregates.maintain_aggregate(aggregates.quality_windows(stream, PAYMENT_RULES), table, aggregates.MONITOR_KEY)
     return table.read()
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly revenue per category and currency current by event time, however late payments come."""
     table = Lakehouse.scratch(spark).gold("hourly_revenue")
-
-    def maintain(stream: DataFrame) -> None:
-        aggregates.maintain_aggregate(aggregates.hourly_revenue(stream), table, aggregates.HOURLY_KEY)
-
     columns = ("timestamp", "category", "currency", "status", "amount", INGESTED_AT)
+    stream = replay(spark, input_path(data_dir, "silver_orders"), INGESTED_AT, columns)
     with state_sized_for(read_input(spark, data_dir, "silver_orders")):
-        replay(spark, input_path(data_dir, "silver_orders"), INGESTED_AT, maintain, columns)
+        aggregates.maintain_aggregate(aggregates.hourly_revenue(stream), table, aggregates.HOURLY_KEY)
     return table.read()
 
 
@@ -70,25 +61,21 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current from a stream of order lines joined to the product table."""
     table = Lakehouse.scratch(spark).gold("running_daily_revenue")
     revenue = RunningRevenue(table, read_input(spark, data_dir, "products"))
-    replay(spark, input_path(data_dir, "silver_order_lines"), PROCESSED_AT, revenue.run)
+    revenue.run(replay(spark, input_path(data_dir, "silver_order_lines"), PROCESSED_AT))
     return revenue.read()
 
 
 def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three layers as one stream, so that corrections move revenue between categories and statuses."""
     pipeline = StreamingPipeline(Lakehouse.scratch(spark))
-    replay(spark, input_path(data_dir, "landing_lines"), "landed_at", pipeline.run)
+    pipeline.run(replay(spark, input_path(data_dir, "landing_lines"), "landed_at"))
     return pipeline.revenue()
 
 
 def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match pending payments with their later approval or decline, and show those still open."""
-    lake = Lakehouse.scratch(spark)
-    table = lake.gold("settlements")
-
-    def track(stream: DataFrame) -> None:
-        track_settlements(stream, table, lake.silver("status_events"))
-
+    table = Lakehouse.scratch(spark).gold("settlements")
     columns = ("transaction_id", "status", INGESTED_AT, RESCUED)
-    replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, track, columns)
-    return table.read()
+    with state_sized_for(read_input(spark, data_dir, "bronze_orders")):
+        track_settlements(replay(spark, input_path(data_dir, "bronze_orders"), INGESTED_AT, columns), table)
+    return table.read().drop(PERIOD)

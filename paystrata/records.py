@@ -53,6 +53,7 @@ CORRUPT = "_corrupt_record"
 
 PROCESSED_AT = "_silver_processed_at"
 ROW_HASH = "_silver_hash"
+PERIOD = "_period"
 
 # Which of two versions of a payment arrived later: the later load, then the later file.
 ARRIVAL_ORDER = (INGESTED_AT, SOURCE_FILE)

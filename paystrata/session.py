@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Parsing JSON needs this for as long as its DataFrames are in use, so it is switched on where it is missing.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,6 +24,9 @@ DEFAULT_SETTINGS = {
 # Spark sorts rows ahead of a partitioned write. With this, only tasks that meet more than a few partitions do.
 FEW_PARTITIONS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
+# Spark's XML reader and its merging of inferred types ignore the case of names unless told otherwise.
+EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""

@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 from paystrata.functions.hashing import record_digest
 from paystrata.functions.numbers import sum_or_zero
 from paystrata.functions.text import quoted, sql_text
-from paystrata.operators.merge import ACTION, BEFORE, TRACKED_MERGE, Matching, changed_rows, merged_rows
+from paystrata.operators.merge import (
+    ACTION,
+    BEFORE,
+    MERGE,
+    TRACKED_MERGE,
+    Matching,
+    changed_rows,
+    merged_rows,
+    tracked_merges_after,
+)
 from paystrata.records import business_columns
 from paystrata.storage.table import Mark, Table, Version
 
 SILVER_VERSION = "_silver_version"
 
 
+class UntrackedChangeError(RuntimeError):
+    """A table's rows changed without a record of how, so a feed of its changes would have a gap."""
+
+
 def merge_forecast(silver: DataFrame, source: DataFrame, keys: Sequence[str], by: str = "category") -> DataFrame:
     """Without writing anything: per action and ``by``, the payments and their amount before and after a merge.
 
@@ -50,11 +63,15 @@ def change_images(changes: DataFrame) -> DataFrame:
     )
 
 
-def publish_change_feed(silver: Table, feed: Table) -> int:
-    """Append the changes of every tracked merge that the feed has not seen, and return their number.
+def publish_change_feed(silver: Table, feed: Table, skip_through: int = 0) -> int:
+    """Append the changes of every merge that the feed has not seen, and return their number.
+
+    A new feed starts at the table's first merge. It remembers the silver version it has reached, so it
+    catches up after a failure and never holds a change twice.
 
-    The feed remembers the silver version it has reached, so it catches up after a failure and
-    never holds a change twice.
+    Raises:
+        UntrackedChangeError: Rows have changed since in another way than by a merge with ``track_changes``.
+            Once consumers have reloaded the table, ``skip_through`` names the version to go on from.
     """
 
     def images(version: Version) -> DataFrame:
@@ -62,6 +79,11 @@ def publish_change_feed(silver: Table, feed: Table) -> int:
 
     if not feed.exists():
         feed.create(images(silver.version().followed_by(TRACKED_MERGE)).schema)
-    unseen = silver.versions_after(feed.version().marks.get(silver.path, 0))
-    merges = [version for version in unseen if version.operation == TRACKED_MERGE]
+    seen = feed.version().marks.get(silver.path)
+    if seen is None:
+        merged = (version.number for version in silver.versions_after(0) if version.operation in (MERGE, TRACKED_MERGE))
+        seen = min(merged, default=silver.version().number + 1) - 1
+    merges = tracked_merges_after(silver, max(seen, skip_through))
+    if merges is None:
+        raise UntrackedChangeError(f"{silver.path} has changes after version {seen} that were not tracked")
     return sum(feed.append(images(version), mark=Mark(silver.path, version.number)) for version in merges)

@@ -18,11 +18,11 @@ from paystrata.operators.layout import replace_where
 from paystrata.operators.merge import Matching, Merge, prepare_merge
 from paystrata.quality.gate import Verdict, run_gate
 from paystrata.quality.rules import PAYMENT_RULES, Rule
-from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, ORDER_LINE_KEY, PAYMENT_KEY, ROW_HASH
-from paystrata.silver.refine import fitting_rows, ingested_between, is_ingested_between, stamped
+from paystrata.records import ARRIVAL_ORDER, INGESTED_AT, ORDER_LINE_KEY, PAYMENT_KEY, PERIOD, ROW_HASH
+from paystrata.silver.refine import fitting_rows, ingested_between, is_ingested_between, is_ingested_in, stamped
 from paystrata.storage.lakehouse import Lakehouse
 from paystrata.storage.scratch import cached, local_frame
-from paystrata.storage.table import Mark
+from paystrata.storage.table import Mark, Table
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,8 @@ class Entity:
         row_hash: How changes are detected. It must be the hash that the table already stores. With
             None the columns are compared themselves, which suits rows no wider than a hash.
         track_changes: Keep each merge's replaced rows, so that gold can follow without a rebuild.
+        period: SQL for the partition of a row, or None for a small table. A merge replaces only the
+            partitions in which it updates a row, so recent rows should be apart from old ones.
     """
 
     name: str
@@ -54,18 +56,36 @@ class Entity:
     order_by: Sequence[str] = (INGESTED_AT,)
     row_hash: Callable[[DataFrame], Column] | None = fingerprint
     track_changes: bool = False
+    period: str | None = f"trunc(DATE({INGESTED_AT}), 'week')"
 
     def latest_rows(self, bronze: DataFrame) -> DataFrame:
         """The bronze rows that fitted the schema, typed and reduced to one per key."""
         return keep_latest(cast_columns(fitting_rows(bronze), self.column_types), self.keys, self.order_by)
 
     def hashed(self, rows: DataFrame) -> DataFrame:
-        """Add the row hash where it is missing: in new rows, and in those that a stream or other tooling stored."""
+        """Add the row hash where it is missing: in new rows, and in those that other tooling stored."""
         if self.row_hash is None:
             return rows
         row_hash = self.row_hash(rows)
         return rows.withColumn(ROW_HASH, F.coalesce(ROW_HASH, row_hash) if ROW_HASH in rows.columns else row_hash)
 
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """Rows with the hash and the partition column that silver stores."""
+        return self.hashed(rows).withColumns({PERIOD: F.expr(self.period)} if self.period else {})
+
+    def prepare_merge(self, table: Table, latest: DataFrame, matching: Matching, rehash: bool = False) -> Merge:
+        """Merge :meth:`latest_rows`. A table from elsewhere gets hashes and partitions for all its rows first."""
+        return prepare_merge(
+            table,
+            stamped(self.completed(latest)),
+            matching,
+            unique_source=True,
+            track_changes=self.track_changes,
+            partition_by=[PERIOD] if self.period else None,
+            backfill=self.completed,
+            rewrite_all=rehash or self.row_hash is not None and not table.has_column(ROW_HASH),
+        )
+
     def has_key(self) -> Column:
         """Whether none of a row's key columns is null."""
         return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.keys))
@@ -84,12 +104,14 @@ ORDER_LINES = Entity(
     column_types={"order_date": "date", "quantity": "int", "total_amount": "double"},
     row_hash=None,
     track_changes=True,
+    period="trunc(order_date, 'week')",
 )
 PRODUCTS = Entity(
     "products",
     ("product_id",),
     (Rule("product_id_not_null", "product_id IS NOT NULL", 1.0),),
     row_hash=None,
+    period=None,
 )
 
 
@@ -119,18 +141,31 @@ class SilverJob:
     The run log is also the control table that holds the watermark, and it is written last. A run
     that stops before then is simply done again, and the merge finds its rows unchanged. The rows that
     a run sets aside replace any from the same span of ingest time, so none is ever set aside twice.
+
+    ``source_table`` names a catalog table to read in place of the lakehouse's bronze table. It is
+    neither copied nor changed. Without ``quarantine_on_halt`` a halted run writes only its report.
     """
 
-    def __init__(self, lake: Lakehouse, entity: Entity):
-        self.entity = entity
+    def __init__(
+        self, lake: Lakehouse, entity: Entity, source_table: str | None = None, *, quarantine_on_halt: bool = True
+    ):
+        self.entity, self.source_table, self.quarantine_on_halt = entity, source_table, quarantine_on_halt
         self.bronze = lake.bronze(entity.name)
         self.table = lake.silver(entity.name)
         self.quarantine = lake.silver(f"{entity.name}_quarantine")
         self.failed_casts = lake.silver(f"{entity.name}_failed_casts")
         self.reports = lake.control(f"{entity.name}_quality")
         self.run_log = lake.control(f"{entity.name}_runs")
+        self.withdrawn = lake.control(f"{entity.name}_withdrawn")
         self.last_merge: Merge | None = None
 
+    def bronze_rows(self) -> DataFrame:
+        """The job's input as it is now, without the loads that have been withdrawn."""
+        if self.source_table:
+            self.table.spark.catalog.refreshTable(self.source_table)
+        rows = self.table.spark.table(self.source_table) if self.source_table else self.bronze.read()
+        return rows if self.withdrawn.is_empty() else rows.where(~is_ingested_in(self.withdrawn.read().collect()))
+
     def last_run(self) -> Run | None:
         if self.run_log.is_empty():
             return None
@@ -149,8 +184,7 @@ class SilverJob:
         Args:
             start_after: The watermark of the first run, for a silver table that was filled elsewhere.
             before: Leave rows ingested at or after this time to a later run.
-            full: Read all of bronze, whatever the watermark. A table without row hashes gets them all;
-                other runs add them only to the files that they rewrite anyway.
+            full: Read all of bronze, whatever the watermark, and hash rows that others have added to silver.
             halt: False gets past a critical miss that has been looked into, by quarantining its rows.
 
         Raises:
@@ -161,7 +195,7 @@ class SilverJob:
         is_continued = self.run_log.has_reached(self._mark(earlier))
         run = Run(earlier.run_no + 1, watermark=earlier.watermark if is_continued else start_after)
         after = None if full else run.watermark
-        new_rows = ingested_between(self.bronze.read(), after, before)
+        new_rows = ingested_between(self.bronze_rows(), after, before)
         rows_read, latest = new_rows.agg(F.count("*"), F.max(INGESTED_AT)).first()
         if not rows_read and self.table.exists():
             return self._log(run)
@@ -172,10 +206,12 @@ class SilverJob:
             replace_where(self.failed_casts, in_this_run, failed_casts(fitting, entity.column_types, "_failed_columns"))
         with cached(entity.hashed(entity.latest_rows(new_rows))) as rows:
             verdict = run_gate(rows, entity.rules)
+            halts = halt and verdict.critical_miss
             if entity.rules:
                 self._report(verdict, run)
+            if entity.rules and (self.quarantine_on_halt or not halts):
                 replace_where(self.quarantine, in_this_run, verdict.quarantined)
-            if halt and verdict.critical_miss:
+            if halts:
                 self._log(replace(run, halted=True))
                 verdict.raise_if_critical()
             quarantined = 0 if verdict.passed else verdict.quarantined.count()
@@ -189,15 +225,10 @@ class SilverJob:
         merged_through = self.table.version().marks.get(_MERGED_THROUGH, 0)
         if merged_through:
             clean = clean.where(entity.has_key() | is_ingested_between(datetime.min + merged_through * _TICK))
-        merge = prepare_merge(
-            self.table,
-            stamped(clean),
-            Matching(entity.keys, compare=[ROW_HASH] if keeps_hash else None),
-            unique_source=True,
-            track_changes=entity.track_changes,
-            backfill=entity.hashed,
-            rewrite_all=full and keeps_hash and not self.table.has_column(ROW_HASH),
-        )
+        unhashed = F.isnull(ROW_HASH)
+        rehash = full and self.table.has_column(ROW_HASH) and not self.table.read().where(unhashed).isEmpty()
+        matching = Matching(entity.keys, compare=[ROW_HASH] if keeps_hash else None)
+        merge = entity.prepare_merge(self.table, clean, matching, rehash and keeps_hash)
         return merge.publish(latest and Mark(_MERGED_THROUGH, max(merged_through, (latest - datetime.min) // _TICK)))
 
     def _report(self, verdict: Verdict, run: Run) -> None:

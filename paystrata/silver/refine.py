@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +41,12 @@ def is_ingested_between(after: datetime | str | None, before: datetime | str | N
     return late_enough & (F.col(INGESTED_AT) < instant(before)) if before else late_enough
 
 
+def is_ingested_in(spans: Iterable[tuple[datetime, datetime]]) -> Column:
+    """Whether a row was ingested in one of some spans of time, each of which includes its start but not its end."""
+    time = F.col(INGESTED_AT)
+    return reduce(or_, ((time >= instant(start)) & (time < instant(end)) for start, end in spans), F.lit(False))
+
+
 def ingested_between(
     bronze: DataFrame, after: datetime | str | None, before: datetime | str | None = None
 ) -> DataFrame:

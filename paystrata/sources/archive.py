@@ -28,7 +28,9 @@ def restore_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
 
 def restore_files(files: DataFrame, folder: str) -> None:
     """Write rows of ``source_system``, ``file_path`` and ``body`` as files, in one folder per system."""
-    _write_files(files.selectExpr("source_system", "file_path", "0", "1", "body"), folder)
+    # Spark does not list a file of no bytes. A binary one is broken, and with one byte it is reported as such.
+    body = "IF(length(body) = 0, X'00', body)" if dict(files.dtypes)["body"] == "binary" else "body"
+    _write_files(files.selectExpr("source_system", "file_path", "0", "1", body), folder)
 
 
 def archived_name(restored: Column) -> Column:
@@ -37,7 +39,10 @@ def archived_name(restored: Column) -> Column:
 
 
 def _write_files(pieces: DataFrame, folder: str) -> None:
-    """Write each (system, path, part) from its numbered pieces of text, holding one batch at a time."""
+    """Write each (system, path, part) from its numbered pieces of text, holding one batch at a time.
+
+    A file's pieces lie end to end in the batch's buffer, so they are written as one slice of it.
+    """
     target = Folder(pieces.sparkSession, folder)
     target.make()
     root, file_key = target.path, ("system", "path", "part")
@@ -50,26 +55,36 @@ def _write_files(pieces: DataFrame, folder: str) -> None:
         import uuid
         from urllib.parse import quote
 
-        from pyarrow import fs
+        import pyarrow.compute as pc
+        from pyarrow import fs, large_binary
 
         def encoded(name, safe):
             return re.sub(r"(?<![^/])[._/]+", lambda run: "%" + run[0].encode().hex("%"), quote(name, safe))
 
+        def slices():
+            for batch in batches:
+                texts, start = batch["text"].cast(large_binary()), 0
+                _, offsets, data = texts.buffers()
+                offsets = memoryview(offsets).cast("q")[texts.offset :]
+                for end in pc.run_end_encode(batch["file"]).run_ends.to_pylist():
+                    yield [batch[name][start].as_py() for name in file_key], data[offsets[start] : offsets[end]]
+                    start = end
+
         storage, base = fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (system, path, part), file_rows in itertools.groupby(rows, lambda row: row[:3]):
+        for (system, path, part), file_slices in itertools.groupby(slices(), lambda piece: piece[0]):
             top = base if system is None else f"{base}/{encoded(system, '')}@"
             file = f"{top}/{encoded(path, '/')}@{part}"
             storage.create_dir(posixpath.dirname(file))
             # Hidden until complete, so a stream never reads half a file and a retried task does no harm.
             pending = f"{posixpath.dirname(file)}/.pending-{uuid.uuid4().hex}"
             with storage.open_output_stream(pending, buffer_size=2**16) as stream:
-                for *_, text in file_rows:
-                    stream.write(text)
+                for _, content in file_slices:
+                    stream.write(content)
             storage.move(pending, file)
         yield from ()
 
     pieces = pieces.toDF(*file_key, "line_no", "text")
     ordered = pieces.repartition(task_count(pieces), *file_key).sortWithinPartitions(*file_key, "line_no")
-    written = ordered.select(*file_key, F.col("text").cast("binary")).mapInArrow(write, "path string")
+    file = F.concat_ws("/", "part", F.url_encode("system"), "path").alias("file")
+    written = ordered.select(*file_key, file, F.col("text").cast("binary")).mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     FractionalType,
@@ -20,6 +18,8 @@ from pyspark.sql.types import (
 
 from paystrata.functions.casts import finite
 from paystrata.functions.json import (
+    Dialect,
+    json_keys,
     json_kind,
     json_members_with_text,
     json_object_of,
@@ -28,14 +28,16 @@ from paystrata.functions.json import (
 )
 from paystrata.functions.text import quoted, sql_text
 from paystrata.records import CORRUPT, RESCUED
+from paystrata.sources.reading import as_text
 
 
-def parse_json_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
+def parse_json_lines(lines: DataFrame, text: str, schema: StructType, dialect: Dialect = None) -> DataFrame:
     """One row per line of the column ``text`` that is not empty or only spaces.
 
     The result has the fields of ``schema``, two columns about what did not fit, and the other
     columns of ``lines``. Keys match by exact case. A string field takes any value as text; other
-    fields take only their own kind of JSON value, so ``"7"`` is no number.
+    fields take only their own kind of JSON value, so ``"7"`` is no number. A struct or array takes
+    what fits it, and counts as mistyped if anything inside it, such as an unknown key, does not.
 
     - ``_corrupt_record`` is the line if it is no JSON object or has a mistyped value.
     - ``_rescued_data`` is the line if it is no JSON object, or else an object of its mistyped and
@@ -44,27 +46,30 @@ def parse_json_lines(lines: DataFrame, text: str, schema: StructType) -> DataFra
     passed = [quoted(name) for name in lines.columns if name != text]
     typed = {field.name: field.dataType for field in schema if not isinstance(field.dataType, StringType)}
     as_sent = StructType([StructField(name, VariantType() if name in typed else StringType()) for name in schema.names])
-    known = ", ".join(map(sql_text, schema.names))
+    known = F.expr(f"array({', '.join(map(sql_text, schema.names))})")
     parsed = lines.where(F.trim(text) != "").select(
         *passed,
         text,
-        parse_json_value(text, as_sent).alias("_sent"),
-        F.expr(f"array_except(json_object_keys({quoted(text)}), array({known})) AS _unknown"),
+        parse_json_value(text, as_sent, dialect).alias("_sent"),
+        F.array_except(json_keys(text, dialect) if dialect else F.json_object_keys(text), known).alias("_unknown"),
     )
 
     sent = F.col("_sent")
-    parsed = parsed.withColumn("_typed", F.struct(*[_typed(sent[name], to).alias(name) for name, to in typed.items()]))
-    mistyped = {
-        name: sent[name].isNotNull() & F.col("_typed")[name].isNull() & ~F.is_variant_null(sent[name]) for name in typed
-    }
-    misfits = F.concat("_unknown", F.array(*[F.when(wrong, name) for name, wrong in mistyped.items()]))
-    corrupt = reduce(or_, mistyped.values(), sent.isNull())
+    nested = [name for name, to in typed.items() if isinstance(to, (StructType, ArrayType))]
+    # Nested values are parsed from their text, since a variant would print 7.0 as 7 and reorder keys.
+    texts = parse_json_value(text, as_text(nested), dialect)
+    values = {name: _typed(sent[name], to) for name, to in typed.items()}
+    values |= {name: F.from_json(texts[name], typed[name]) for name in nested}
+    parsed = parsed.withColumn("_typed", F.struct(*[value.alias(name) for name, value in values.items()]))
+    mistyped = [F.when(_is_misfit(sent[name], to, F.col("_typed")[name]), name) for name, to in typed.items()]
+    misfits = F.concat("_unknown", F.array(*mistyped))
+    corrupt = sent.isNull() | F.coalesce(*mistyped, F.lit(None)).isNotNull()
     # Only the few lines with misfits are parsed a second time, for the values as they were sent.
     has_misfits = sent.isNotNull() & (corrupt | (F.size("_unknown") > 0))
     parsed = parsed.withColumns(
         {
             "_misfits": misfits,
-            "_members": F.when(has_misfits, json_members_with_text(lines, text)),
+            "_members": F.when(has_misfits, json_members_with_text(lines, text, dialect)),
             CORRUPT: F.when(corrupt, F.col(text)),
         }
     )
@@ -75,6 +80,26 @@ def parse_json_lines(lines: DataFrame, text: str, schema: StructType) -> DataFra
     return parsed.withColumn(RESCUED, rescued).selectExpr(*fields, CORRUPT, RESCUED, *passed)
 
 
+def _is_misfit(value: Column, target: DataType, typed: Column | None = None) -> Column:
+    """Whether a variant holds something that ``target`` has no place for. ``typed`` is its cast, if that is at hand."""
+    if isinstance(target, ArrayType):
+        elements = value.try_cast("array<variant>")
+        lost = elements.isNull() | F.exists(elements, lambda element: _is_misfit(element, target.elementType))
+    elif isinstance(target, StructType):
+
+        def is_lost(member: Column) -> Column:
+            known = (F.when(member["key"] == it.name, _is_misfit(member["value"], it.dataType)) for it in target)
+            return F.coalesce(*known, F.lit(True))
+
+        members = F.map_entries(value.try_cast("map<string, variant>"))
+        lost = members.isNull() | F.exists(members, is_lost)
+    elif isinstance(target, StringType):
+        return F.lit(False)
+    else:
+        lost = (_typed(value, target) if typed is None else typed).isNull()
+    return value.isNotNull() & lost & ~F.is_variant_null(value)
+
+
 def _typed(value: Column, target: DataType) -> Column:
     """A variant as ``target``; null if it is of another kind or out of range."""
     cast = value.try_cast(target)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,13 +11,17 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from paystrata.functions.text import percent_decoded
-from paystrata.records import CORRUPT, RESCUED, SOURCE_FILE, SOURCE_SYSTEM
-from paystrata.sources import documents, schemas
+from paystrata.records import SOURCE_FILE, SOURCE_SYSTEM
 from paystrata.sources.archive import archived_name
-from paystrata.sources.json_lines import parse_json_lines
+from paystrata.sources.columnar import ColumnarFiles
+from paystrata.sources.csv_files import CsvFiles
+from paystrata.sources.json_files import RAW_TEXT, JsonTexts
+from paystrata.sources.reading import LANDED_FILE, Delivery, load_files
+from paystrata.sources.schemas import PLAIN_NAME
+from paystrata.sources.xml_files import XmlFiles
 from paystrata.storage.files import Folder
 
-RAW_TEXT = "_raw_text"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -30,11 +34,12 @@ class LandingZone:
         file_format: json, csv, xml or any other format that Spark reads (parquet, orc, text).
         schema: The record schema. If None, it is inferred at the first load and stored.
         multi_line: JSON files are whole documents and not one record per line.
-        options: Options for Spark's own reader. Giving any hands json, csv and xml to it as well,
-            which suits other dialects and files too large to be held whole.
+        options: Options of Spark's reader for the format, such as ``sep`` or ``encoding``. Headers are
+            matched and misfits rescued with any of them.
         row_tag: The XML element that holds one record.
         evolve: Turn new keys into new columns instead of rescuing them.
         infer_types: Give inferred columns the type of their values; otherwise they are strings.
+        nested: Store inferred JSON objects and arrays as struct and array columns instead of as text.
         column_pattern: What a key must look like to become a column.
         folder_per_system: The zone is shared, and its top folders are named after the sending systems.
         restored: The files were restored from an archive, and lineage shows the names they have there.
@@ -49,95 +54,67 @@ class LandingZone:
     row_tag: str = "transaction"
     evolve: bool = False
     infer_types: bool = True
-    column_pattern: str = schemas.PLAIN_NAME
+    nested: bool = False
+    column_pattern: str = PLAIN_NAME
     folder_per_system: bool = False
     restored: bool = False
 
-    @property
-    def _read_as_text(self) -> bool:
-        return self.file_format in ("json", "csv", "xml") and not self.options
+    def files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The URI of every landed file as ``_landed_file``, as a batch or a stream. None is opened."""
+        listing = reader.format("binaryFile").schema(_LISTING).options(**self.options, recursiveFileLookup=True)
+        return listing.load(self.folder).select(F.col("_metadata.file_path").alias(LANDED_FILE))
 
-    @property
-    def _line_by_line(self) -> bool:
-        return self.file_format == "json" and not self.multi_line
-
-    def files(self, spark: SparkSession) -> DataFrame:
-        """The file and system of every landed file. None is opened."""
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder)
-        return listing.select(*self._origin(spark))
-
-    def scan(self, spark: SparkSession, known_schema: StructType | None) -> DataFrame:
-        """The landed content, not yet parsed, with the file and system that each row comes from."""
-        return self._scan(spark, spark.read, known_schema)
-
-    def scan_stream(self, spark: SparkSession, known_schema: StructType | None, max_files: int) -> DataFrame:
-        """As :meth:`scan`, as a stream of newly landed files, at most ``max_files`` to a batch."""
-        # Without a long maxFileAge, a file that is moved in with an old time would be ignored.
-        reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
-        return self._scan(spark, reader, known_schema)
-
-    def _scan(
-        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, known_schema: StructType | None
-    ) -> DataFrame:
-        reader = reader.option("recursiveFileLookup", True)
-        if self._read_as_text:
-            files = reader.format("text").option("wholetext", not self._line_by_line).load(self.folder)
-            content = F.col("value").alias(RAW_TEXT)
-        else:
-            schema = known_schema if known_schema and not self.evolve else self._infer_natively(spark, known_schema)
-            if self.file_format in ("json", "csv", "xml"):
-                schema = StructType(list(schema)).add(CORRUPT, "string")
-            files, content = self._native(reader).schema(schema).load(self.folder), F.col("*")
-        return files.select(content, *self._origin(spark))
-
-    def _origin(self, spark: SparkSession) -> tuple[Column, Column]:
-        root = Folder(spark, self.folder).path.rstrip("/")
-        file, system = F.substr(percent_decoded(F.col("_metadata.file_path")), F.lit(len(root) + 2)), F.lit(self.source)
+    def open(self, spark: SparkSession, uris: Sequence[str]) -> Delivery:
+        """The reader for some of the landed files."""
+        if self.file_format == "json":
+            return self._json(load_files(self._text_reader(spark.read), uris))
+        if self.file_format == "csv":
+            return CsvFiles(spark, uris, self.options)
+        if self.file_format == "xml":
+            return XmlFiles(spark, uris, self.options, self.row_tag)
+        return ColumnarFiles(spark, uris, self.options, self.file_format)
+
+    def open_stream(self, reader: DataStreamReader) -> Delivery:
+        """The reader for the content of newly landed JSON files. The other formats need a look at each file first."""
+        if self.file_format != "json":
+            raise ValueError(f"{self.file_format} files can be streamed into bronze, but not past it")
+        texts = self._text_reader(reader).option("recursiveFileLookup", True).load(self.folder)
+        return self._json(texts.withColumn(LANDED_FILE, F.col("_metadata.file_path")))
+
+    def with_origin(self, records: DataFrame) -> DataFrame:
+        """Replace ``_landed_file``, if it is there, by the file's path in the zone and the system that sent it."""
+        if LANDED_FILE not in records.columns:
+            return records
+        below_root = F.lit(len(self._root(records.sparkSession)) + 2)
+        file, system = F.substr(percent_decoded(F.col(LANDED_FILE)), below_root), F.lit(self.source)
         if self.folder_per_system:
             parts = F.split(file, "/", 2)
             file, system = F.element_at(parts, -1), F.when(F.size(parts) == 2, parts[0]).otherwise(system)
         if self.restored:
             file, system = archived_name(file), archived_name(system)
-        return file.alias(SOURCE_FILE), system.alias(SOURCE_SYSTEM)
-
-    def _native(self, reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-        defaults = {"header": True, "rowTag": self.row_tag, "columnNameOfCorruptRecord": CORRUPT}
-        if self.multi_line:
-            defaults["multiLine"] = True
-        return reader.format(self.file_format).options(**{**defaults, **self.options})
-
-    def _infer_natively(self, spark: SparkSession, known: StructType | None) -> StructType:
-        reader = spark.read.options(recursiveFileLookup=True, inferSchema=self.infer_types, mergeSchema=True)
-        taken = {CORRUPT, *(name.lower() for name in (known.names if known else ()))}
-        found = self._native(reader).load(self.folder).schema
-        return StructType([*(known or ()), *(column for column in found if column.name.lower() not in taken)])
-
-    def infer_schema(self, scanned: DataFrame, known: StructType | None = None) -> StructType:
-        """``known``, if any, followed by the further fields that occur in the scanned content."""
-        if not self._read_as_text:
-            return scanned.drop(CORRUPT, SOURCE_FILE, SOURCE_SYSTEM).schema
-        if self.file_format == "xml":
-            return self._infer_natively(scanned.sparkSession, known)
-        if self.file_format == "csv":
-            values = schemas.csv_values(scanned, RAW_TEXT)
-        elif self.multi_line:
-            values = schemas.json_document_values(scanned, RAW_TEXT)
-        elif self.infer_types:
-            values = schemas.json_line_values(scanned, RAW_TEXT)
-        else:
-            values = schemas.json_line_keys(scanned, RAW_TEXT)
-        fields = schemas.infer_fields(values)
-        return schemas.extended_schema(known or StructType(), fields, self.column_pattern, self.infer_types)
-
-    def parse(self, scanned: DataFrame, schema: StructType) -> DataFrame:
-        """The records in scanned content: the fields, ``_corrupt_record``, ``_rescued_data`` and origin."""
-        if not self._read_as_text:
-            corrupt = F.col(CORRUPT) if CORRUPT in scanned.columns else F.lit(None).cast("string")
-            return scanned.withColumns({CORRUPT: corrupt, RESCUED: corrupt})
-        if self.file_format == "xml":
-            return documents.parse_xml_files(scanned, RAW_TEXT, schema, self.row_tag)
-        if self.file_format == "csv":
-            return documents.parse_csv_files(scanned, RAW_TEXT, schema)
-        if self.multi_line:
-            return documents.parse_json_documents(scanned, RAW_TEXT, schema)
-        return parse_json_lines(scanned, RAW_TEXT, schema)
+        return records.withColumns({SOURCE_FILE: file, SOURCE_SYSTEM: system}).drop(LANDED_FILE)
+
+    def paths_in_lineage(self, bronze: DataFrame) -> DataFrame:
+        """The ``path`` in this zone of each file that bronze rows say they come from."""
+        system = [SOURCE_SYSTEM] if self.folder_per_system else []
+        path = F.concat_ws("/", F.lit(self._root(bronze.sparkSession)), *system, SOURCE_FILE)
+        return bronze.select(path.alias("path")).distinct()
+
+    def _root(self, spark: SparkSession) -> str:
+        return Folder(spark, self.folder).path.rstrip("/")
+
+    def _option(self, *names: str) -> str | None:
+        return next((str(value) for name, value in self.options.items() if name.lower() in names), None)
+
+    @property
+    def _whole_documents(self) -> bool:
+        return self.multi_line or (self._option("multiline") or "").lower() == "true"
+
+    def _text_reader(self, reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+        return reader.format("text").options(**self.options).option("wholetext", self._whole_documents)
+
+    def _json(self, texts: DataFrame) -> JsonTexts:
+        encoding, text = self._option("encoding", "charset"), F.col("value")
+        text = F.decode(text.cast("binary"), encoding) if encoding and encoding.upper() != "UTF-8" else text
+        dialect = {name: str(value) for name, value in self.options.items() if name.lower().startswith("allow")}
+        return JsonTexts(texts.select(text.alias(RAW_TEXT), LANDED_FILE), self._whole_documents, dialect)

@@ -1,67 +1,60 @@
-"""Infer the schema of landed records, and remember each source's schema between runs."""
+"""Infer the schema of landed records, remember it between runs, and choose the columns that it gives a table."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    FractionalType,
+    IntegralType,
+    LongType,
+    NullType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from paystrata.functions.casts import DECIMAL_TEXT, INTEGER_TEXT, cast_if_like
-from paystrata.functions.json import json_keys, json_kind, json_members, last_of_each_key
-from paystrata.sources.documents import csv_records, csv_value, json_document_objects
+from paystrata.session import EXACT_NAMES, session_settings
 from paystrata.storage.files import Journal
 from paystrata.storage.lakehouse import Lakehouse
 
 # Keys that may become columns. A leading underscore is kept for metadata.
-PLAIN_NAME = r"\A[A-Za-z][A-Za-z0-9_]*\z"
-LOWER_CASE_NAME = r"\A[a-z][a-z0-9_]*\z"
+PLAIN_NAME = r"[A-Za-z][A-Za-z0-9_]*"
+LOWER_CASE_NAME = r"[a-z][a-z0-9_]*"
+ANY_NAME = r"(?s)[^_].*"
 
-# The most columns that one load adds. Rarer keys, such as ids misused as keys, stay in _rescued_data.
-MAX_NEW_COLUMNS = 1000
+MAX_FIELDS = 100_000
 
-# Objects and arrays are stored as JSON text, so a change inside them loses nothing.
-_STORED_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+_SCALAR_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 
 
-def json_line_values(lines: DataFrame, text: str) -> DataFrame:
-    """One row per top-level key of each line that is a JSON object: ``field_name`` and the value's ``kind``."""
-    members = lines.withColumn("_members", json_members(lines, text)).drop(text)
-    keyed = members.select("*", F.inline(last_of_each_key("_members")).alias("field_name", "_value"))
-    return keyed.withColumn("kind", json_kind(F.col("_value"))).drop("_members", "_value")
-
-
-def json_line_keys(lines: DataFrame, text: str) -> DataFrame:
-    """As :func:`json_line_values`, but much faster, as it takes every value for a string."""
-    return lines.select(F.explode(json_keys(text)).alias("field_name"), F.lit("string").alias("kind"))
-
-
-def json_document_values(files: DataFrame, text: str) -> DataFrame:
-    """As :func:`json_line_values`, for the objects of multi-line documents."""
-    return json_line_values(files.select(F.explode(json_document_objects(text, StringType())).alias(text)), text)
-
-
-def csv_values(files: DataFrame, text: str) -> DataFrame:
-    """One row per CSV cell: ``field_name`` and ``kind``. Digits with a leading zero are a code, not a number."""
-    cells = csv_records(files, text).select(F.inline(F.arrays_zip("_header", "_cells")).alias("field_name", "_cell"))
-    values = cells.where("field_name IS NOT NULL").selectExpr("field_name", f"{csv_value('_cell')} AS _value")
-    value = F.col("_value")
-    kind = (
-        F.when(value.rlike(r"\A[+-]?0\d"), "string")
-        .when(cast_if_like(value, INTEGER_TEXT, "bigint").isNotNull(), "bigint")
-        .when(value.rlike(DECIMAL_TEXT), "double")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.isNotNull(), "string")
+def text_kind(text: Column) -> Column:
+    """The type that a text spells. Digits with a leading zero are a code, not a number."""
+    return (
+        F.when(text.rlike(r"\A[+-]?0\d"), "string")
+        .when(cast_if_like(text, INTEGER_TEXT, "bigint").isNotNull(), "bigint")
+        .when(text.rlike(DECIMAL_TEXT), "double")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.isNotNull(), "string")
     )
-    return values.select("field_name", kind.alias("kind"))
 
 
 def infer_fields(values: DataFrame, *measures: Column) -> DataFrame:
     """Per ``field_name``, the ``data_type`` that holds all its values and how often it is present and filled.
 
-    Every value is looked at, not a sample. Integers mixed with other numbers give double; any other
-    mixture, and nothing but nulls, gives string. ``measures`` are further aggregates per field.
+    ``values`` has ``field_name`` and ``kind``. Every value is looked at, not a sample. Integers mixed
+    with other numbers give double; any other mixture, and nothing but nulls, gives string. If ``values``
+    has objects and arrays in the variant ``_nested``, ``shape`` describes them. ``measures`` are further
+    aggregates per field.
     """
     kinds = ("bigint", "double", "boolean", "struct", "array")
     filled = F.count("kind")
@@ -74,29 +67,78 @@ def infer_fields(values: DataFrame, *measures: Column) -> DataFrame:
         F.count("*").alias("present_lines"),
         filled.alias("filled_lines"),
         *measures,
+        *([F.schema_of_variant_agg("_nested").alias("shape")] if "_nested" in values.columns else []),
     )
 
 
-def extended_schema(
-    known: StructType,
-    fields: DataFrame,
-    name_pattern: str = PLAIN_NAME,
-    infer_types: bool = True,
-) -> StructType:
-    """``known`` followed by a column for each inferred field that it lacks, the most frequent first.
+def schema_of(fields: DataFrame, infer_types: bool = True) -> StructType:
+    """All of :func:`infer_fields` as a schema, the most frequent first. What has had only nulls has the type void.
 
-    Column names ignore case, so of several spellings the known or the most frequent one becomes the
-    column. Without ``infer_types`` new columns are strings, which no later value can fail to fit.
+    Raises ``ValueError`` beyond :data:`MAX_FIELDS`, which means that data is being sent as keys.
     """
-    taken = {name.lower() for name in known.names}
-    new = fields.where(F.col("field_name").rlike(name_pattern) & ~F.col("field_name").isin(known.names))
-    columns = list(known)
-    for field in new.orderBy(F.desc("present_lines"), "field_name").take(MAX_NEW_COLUMNS):
-        if field.field_name.lower() not in taken:
-            taken.add(field.field_name.lower())
-            stored = _STORED_TYPES.get(field.data_type) if infer_types else None
-            columns.append(StructField(field.field_name, stored or StringType()))
-    return StructType(columns)
+    with session_settings(fields.sparkSession, EXACT_NAMES):
+        found = fields.orderBy(F.desc("present_lines"), "field_name").take(MAX_FIELDS + 1)
+    if len(found) > MAX_FIELDS:
+        raise ValueError(f"the records have more than {MAX_FIELDS} different keys; give the zone a schema")
+
+    def data_type(field) -> DataType:
+        if not field.filled_lines:
+            return NullType()
+        if field.data_type in _SCALAR_TYPES:
+            return _SCALAR_TYPES[field.data_type]
+        return _json_type(DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda it: it[1] or "STRUCT<", field.shape)))
+
+    return StructType([StructField(it.field_name, data_type(it) if infer_types else StringType()) for it in found])
+
+
+def _json_type(shape: DataType) -> DataType:
+    """The shape of variants in the types of :func:`infer_fields`."""
+    if isinstance(shape, StructType):
+        return StructType([StructField(field.name, _json_type(field.dataType)) for field in shape])
+    if isinstance(shape, ArrayType):
+        return ArrayType(_json_type(shape.elementType))
+    if isinstance(shape, FractionalType):
+        return DoubleType()
+    return shape if isinstance(shape, (IntegralType, BooleanType, NullType)) else StringType()
+
+
+def common_type(one: DataType, other: DataType) -> DataType:
+    """What inference over two sets of values at once would give, from what it gave for each."""
+    if one == other or NullType() in (one, other):
+        return other if one == NullType() else one
+    if isinstance(one, StructType) and isinstance(other, StructType):
+        types = {}
+        for field in (*one, *other):
+            types[field.name] = common_type(types.get(field.name, NullType()), field.dataType)
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    if isinstance(one, ArrayType) and isinstance(other, ArrayType):
+        return ArrayType(common_type(one.elementType, other.elementType))
+    if isinstance(one, IntegralType) and isinstance(other, IntegralType):
+        return LongType()
+    return DoubleType() if isinstance(one, NumericType) and isinstance(other, NumericType) else StringType()
+
+
+def chosen_columns(schema: StructType, name_pattern: str, nested: bool, given: StructType | None = None) -> StructType:
+    """The ``given`` columns, followed by those fields of an inferred schema that can be columns.
+
+    At every depth a name must match ``name_pattern``, and since column names ignore case, only the first
+    of its spellings counts. Void becomes string, and so do objects and arrays unless ``nested``.
+    """
+
+    def stored(data_type: DataType) -> DataType | None:
+        if isinstance(data_type, NullType) or isinstance(data_type, (StructType, ArrayType)) and not nested:
+            return StringType()
+        if isinstance(data_type, ArrayType):
+            return (element := stored(data_type.elementType)) and ArrayType(element)
+        if isinstance(data_type, StructType):
+            return chosen_columns(data_type, name_pattern, nested) or None
+        return data_type
+
+    columns = {column.name.lower(): column for column in given or ()}
+    for field in schema:
+        if re.fullmatch(name_pattern, field.name) and (data_type := stored(field.dataType)):
+            columns.setdefault(field.name.lower(), StructField(field.name, data_type))
+    return StructType(list(columns.values()))
 
 
 class SchemaStore:

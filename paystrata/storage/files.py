@@ -33,6 +33,14 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._at(pattern)) or ())
 
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob pattern, which may span several levels."""
+        return sorted(entry.getPath().toString() for entry in self._fs.globStatus(self._at(pattern)) or ())
+
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for folders that this run has made."""
+        self._fs.delete(self._at(""), True)
+
     def make(self, name: str = "") -> None:
         """Create the folder, or one inside it, if it is absent."""
         self._fs.mkdirs(self._at(name))

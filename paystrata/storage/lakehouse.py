@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import os.path
 import re
+import zlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.text import quoted, sql_text
 from paystrata.storage.files import Folder
-from paystrata.storage.scratch import new_folder
+from paystrata.storage.scratch import local_frame, new_folder
 from paystrata.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold")
 CONTROL = "control"
 
@@ -30,11 +34,18 @@ def _plain(name: str) -> str:
     return name
 
 
+def table_name_for(text: str) -> str:
+    """A valid table name for any text, such as a source's name. A plain name in lower case stays as it is."""
+    if re.fullmatch(r"[a-z][a-z0-9]*", text):
+        return text
+    return f"x{re.sub(r'[^a-z0-9]', '', text.lower())[:40]}_{zlib.crc32(text.encode()):08x}"
+
+
 class Lakehouse:
     """Tables at ``<root>/<layer>/<entity>``, with logs, schemas and models in ``<root>/control``.
 
     Given a ``name``, the layers are also the catalog namespaces ``<name>_bronze``, ``<name>_silver``
-    and ``<name>_gold``, in which each table is a view of its version in force.
+    and ``<name>_gold``, in which each table is a view of its version in force. Every write repoints the view.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
@@ -42,6 +53,7 @@ class Lakehouse:
         self.root = Folder(spark, root).path
         self.name = name and _plain(name)
         self._tables: dict[tuple[str, str], Table] = {}
+        self._sql_names: dict[tuple[str, str], str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, *, in_catalog: bool = False) -> Lakehouse:
@@ -53,7 +65,7 @@ class Lakehouse:
         if layer not in (*LAYERS, CONTROL):
             raise ValueError(f"unknown layer {layer!r}")
         if (layer, entity) not in self._tables:
-            point_view = partial(self._point_view, layer, entity) if self.name and layer in LAYERS else None
+            point_view = partial(self._point_view, layer, entity)
             self._tables[layer, entity] = Table(self.spark, f"{self.root}/{layer}/{_plain(entity)}", point_view)
         return self._tables[layer, entity]
 
@@ -80,7 +92,13 @@ class Lakehouse:
 
     def sql_name(self, layer: str, entity: str) -> str:
         """The name under which SQL finds a table."""
-        return f"{self.namespace(layer)}.{_plain(entity)}"
+        return self._sql_names.get((layer, entity)) or f"{self.namespace(layer)}.{_plain(entity)}"
+
+    def name_table(self, layer: str, entity: str, sql_name: str) -> None:
+        """Keep a table current under a name in any existing namespace, in place of its usual one."""
+        self._sql_names[layer, entity] = ".".join(map(_plain, sql_name.split(".")))
+        if self.table(layer, entity).exists():
+            self._point_view(layer, entity, self.table(layer, entity))
 
     def entities(self, layer: str) -> list[str]:
         """The names of the tables that a layer holds."""
@@ -98,13 +116,33 @@ class Lakehouse:
 
     def drop_namespace(self, layer: str) -> None:
         """Take an empty layer out of the catalog. Dropping an absent one does nothing."""
-        namespace = self.namespace(layer)
-        if not self.spark.catalog.databaseExists(namespace):
-            return
-        held = self.spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").first()
-        if held:
-            raise LayerNotEmptyError(f"{namespace} still holds the table {held.tableName}")
-        self.spark.sql(f"DROP SCHEMA IF EXISTS {namespace} RESTRICT")
+        if held := self._catalog_tables(layer):
+            raise LayerNotEmptyError(f"{self.namespace(layer)} still holds the table {held[0]}")
+        self.spark.sql(f"DROP SCHEMA IF EXISTS {self.namespace(layer)} RESTRICT")
+
+    def tear_down(self, layer: str) -> list[str]:
+        """Drop the tables that the catalog lists in a layer, then its namespace. A repeat does nothing.
+
+        Each table is entered in the control table ``dropped`` with its row count. Its data is deleted as
+        far as this run wrote it; the folders of other runs are returned, for the storage's owner to remove.
+
+        Raises:
+            LayerNotEmptyError: The namespace holds a table that is not this lakehouse's. Nothing is dropped.
+        """
+        own = {entity.lower(): entity for entity in self.entities(layer)}
+        listed = self._catalog_tables(layer)
+        if foreign := [name for name in listed if name not in own]:
+            raise LayerNotEmptyError(f"{self.namespace(layer)} holds {foreign[0]}, which belongs to someone else")
+        remaining = []
+        for entity in map(own.get, listed):
+            entry = {"layer": layer, "entity": entity, "row_count": self.row_count(layer, entity)}
+            log.info("dropping %(layer)s.%(entity)s with %(row_count)d rows", entry)
+            logged = local_frame(self.spark, [entry], "layer string, entity string, row_count bigint")
+            self.control("dropped").append(logged)
+            self.table(layer, entity).drop()
+            remaining += self.table(layer, entity).purge()
+        self.drop_namespace(layer)
+        return remaining
 
     def read(self, layer: str, entity: str) -> DataFrame:
         """A table's rows, by its SQL name if the lakehouse is in the catalog."""
@@ -119,13 +157,23 @@ class Lakehouse:
         rows = self.read(layer, entity)
         return rows.orderBy(order_by).limit(size).withColumn("table_rows", F.lit(rows.count()).cast("bigint"))
 
+    def _catalog_tables(self, layer: str) -> list[str]:
+        namespace = self.namespace(layer)
+        if not self.spark.catalog.databaseExists(namespace):
+            return []
+        listed = self.spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary")
+        return [row.tableName for row in listed.collect()]
+
     def _create_namespace(self, layer: str) -> None:
         # The catalog removes a namespace's folder when it is dropped, so it gets one without data.
         location = sql_text(f"{self.root}/{CONTROL}/namespaces/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
 
     def _point_view(self, layer: str, entity: str, table: Table) -> None:
-        self._create_namespace(layer)
+        if (layer, entity) not in self._sql_names:
+            if not self.name or layer == CONTROL:
+                return
+            self._create_namespace(layer)
         if table.exists():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, entity)} AS {_select_version(table)}")
         else:

@@ -1,12 +1,13 @@
 """A Parquet table whose changes become visible all at once.
 
 Plain Parquet cannot be replaced while it is being read, and a failed overwrite destroys it. So
-Spark writes every change to a new folder, and a small numbered JSON file then names the paths that
+Spark writes every change to a new folder, and a small numbered JSON file then names the folders that
 make up the table. Readers see the version before that file appears or the one after, never a mix,
 and what a failed write leaves behind is named by no version.
 
-No data file is ever changed or deleted. One writer per table is expected; of two that start from
-the same version, the later one fails with ``ConcurrentWriteError``.
+The unit of change is the folder that one write made for one partition; single files are never tracked.
+One writer per table is expected; of two that start from the same version, the later one fails with
+``ConcurrentWriteError``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,14 @@ from paystrata.storage.files import Folder, Journal, plain_path
 from paystrata.storage.scratch import empty_frame
 
 DATA_FILE = "_data_file"
+DATA_FOLDER = "_data_folder"
+
+# Spark reads the name of a write's folder as a column, so it must be one that no business column can have.
+_WRITE = "_write"
+_LOCATION = {
+    DATA_FILE: "_metadata.file_path",
+    DATA_FOLDER: "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1)",
+}
 
 
 class MissingTableError(LookupError):
@@ -47,7 +56,7 @@ class Version:
     """One state of a table.
 
     Attributes:
-        paths: The folders and files that hold its rows.
+        paths: The folders that hold its rows, or what was adopted.
         written: The folder that this version added, if any.
         emptied_at: The number of the version that last truncated or dropped the table.
     """
@@ -106,6 +115,7 @@ class Table:
         self._journal = Journal(spark, f"{self.path}/versions")
         self._on_publish = on_publish
         self._current = Version()
+        self._own_writes: set[str] = set()
 
     @property
     def checkpoint_path(self) -> str:
@@ -142,10 +152,10 @@ class Table:
         """Whether the write with this mark, or a later one by the same writer, is in the table."""
         return mark is not None and self.version().marks.get(mark.writer, -1) >= mark.position
 
-    def read(self, version: Version | None = None, *, with_file: bool = False) -> DataFrame:
+    def read(self, version: Version | None = None, *, located: bool = False) -> DataFrame:
         """The rows of a version, by default the one in force. Later writes don't affect the result.
 
-        ``with_file`` adds the URI of each row's file as the column ``_data_file``.
+        ``located`` adds the URIs of each row's file and folder as ``_data_file`` and ``_data_folder``.
         """
         version = version or self.version()
         if version.schema is None:
@@ -154,28 +164,18 @@ class Table:
             rows = self._load(self.spark.read.format("parquet").schema(version.schema), version)
         else:
             rows = empty_frame(self.spark, version.schema)
-        file = "_metadata.file_path" if version.paths else "STRING(NULL)"
-        return rows.selectExpr(*map(quoted, version.schema.names), *([f"{file} AS {DATA_FILE}"] if with_file else []))
+        location = [f"{uri if version.paths else 'STRING(NULL)'} AS {name}" for name, uri in _LOCATION.items()]
+        return rows.selectExpr(*map(quoted, version.schema.names), *(location if located else []))
 
     def files(self) -> DataFrame:
-        """One row per data file in force: its partition columns, ``_data_file`` and ``file_bytes``."""
+        """Per data file in force: its partition columns, ``_data_file``, ``_data_folder`` and ``file_bytes``."""
         version = self.version()
         if not version.paths:
-            return self.read(with_file=True).selectExpr(*version.partition_by, DATA_FILE, "0L AS file_bytes")
+            return self.read(located=True).selectExpr(*version.partition_by, *_LOCATION, "0L AS file_bytes")
         listing = self._load(self.spark.read.format("binaryFile"), version)
         partitions = [F.col(name).cast(version.schema[name].dataType) for name in version.partition_by]
-        file = F.col("_metadata.file_path").alias(DATA_FILE)
-        return listing.select(*partitions, file, F.col("length").alias("file_bytes"))
-
-    def obsolete_files(self) -> DataFrame:
-        """The ``_data_file`` and ``file_bytes`` of files that were replaced, or written but never published.
-
-        Removing them is left to the storage's owner, who knows when no job reads or writes them any more.
-        """
-        Folder(self.spark, self.data_path).make()
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.data_path)
-        files = listing.selectExpr(f"_metadata.file_path AS {DATA_FILE}", "length AS file_bytes")
-        return files if self.is_empty() else files.join(self.files(), DATA_FILE, "left_anti")
+        location = [F.expr(uri).alias(name) for name, uri in _LOCATION.items()]
+        return listing.select(*partitions, *location, F.col("length").alias("file_bytes"))
 
     def _load(self, reader: DataFrameReader, version: Version) -> DataFrame:
         if version.partition_by:
@@ -183,9 +183,17 @@ class Table:
         with session_settings(self.spark, listing_settings(self.spark)):
             return reader.load(list(version.paths))
 
-    def read_files(self, version: Version, files: Collection[str], *, with_file: bool = False) -> DataFrame:
-        """The rows in some of a version's files, given by URI."""
-        return self.read(replace(version, paths=[plain_path(file) for file in files]), with_file=with_file)
+    def split(self, version: Version, folders: Collection[str]) -> tuple[Version, Version]:
+        """The part of a version that lies in some values of ``_data_folder``, and the rest of it."""
+        wanted = {plain_path(folder) for folder in folders}
+        above = {folder[:at] for folder in wanted for at, letter in enumerate(folder) if letter == "/"}
+        partitions = "/".join("*=*" for _ in version.partition_by)
+        inside, outside = [], []
+        for path in version.paths:
+            for part in Folder(self.spark, path).paths(partitions) if path in above else [path]:
+                # An adopted path can be a single file.
+                (inside if wanted & {part, part.rpartition("/")[0]} else outside).append(part)
+        return replace(version, paths=inside), replace(version, paths=outside)
 
     def read_written(self, version: Version, schema: StructType | None = None) -> DataFrame:
         """The rows in the folder that a version added."""
@@ -199,38 +207,21 @@ class Table:
             version = earlier
         return self.read_written(version)
 
-    def draft(
-        self,
-        rows: DataFrame,
-        version: Version,
-        *,
-        replacing: Collection[str] = (),
-        counts: Mapping[str, Column] | None = None,
-    ) -> Draft:
-        """Write ``rows`` as an addition to the unpublished ``version``, in place of the files ``replacing``.
+    def draft(self, rows: DataFrame, version: Version, counts: Mapping[str, Column] | None = None) -> Draft:
+        """Write ``rows`` as an addition to the unpublished ``version``.
 
         The rows, and any further ``counts``, are counted by the write itself.
         """
-        folder = f"{self.data_path}/write={version.number}-{uuid.uuid4().hex}"
+        folder = f"{self.data_path}/{_WRITE}={version.number}-{version.operation}-{uuid.uuid4().hex}"
+        self._own_writes.add(folder)
         observation = Observation()
         metrics = [count.alias(name) for name, count in {"rows": F.count("*"), **(counts or {})}.items()]
         with session_settings(rows.sparkSession, FEW_PARTITIONS_UNSORTED):
             rows.observe(observation, *metrics).write.partitionBy(*version.partition_by).parquet(folder)
         written = folder if observation.get["rows"] else None
-        paths = [*self._paths_without(version, replacing), *([written] if written else [])]
+        paths = [*version.paths, *([written] if written else [])]
         return Draft(self, replace(version, paths=paths, written=written), rows.schema, observation.get)
 
-    def _paths_without(self, version: Version, files: Collection[str]) -> list[str]:
-        """A version's paths less some files. Only folders that lose a file are spelled out."""
-        gone = {plain_path(file) for file in files}
-        above = {file[:at] for file in gone for at, letter in enumerate(file) if letter == "/"}
-        paths = [path for path in version.paths if path not in gone and path not in above]
-        opened = [path for path in version.paths if path in above]
-        if opened:
-            inside = self.read(replace(version, paths=opened)).inputFiles()
-            paths += sorted({plain_path(file) for file in inside} - gone)
-        return paths
-
     def publish(self, version: Version) -> None:
         """Put a version in force. It must directly follow the present one."""
         self._journal.write(version.number, {**vars(version), "schema": version.schema and version.schema.jsonValue()})
@@ -288,3 +279,23 @@ class Table:
         if self.exists():
             number = self.version().number + 1
             self.publish(Version(number, "drop", emptied_at=number))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced, or written but never published."""
+        return [folder for write in Folder(self.spark, self.data_path).paths("*=*") for folder in self._unused(write)]
+
+    def purge(self) -> list[str]:
+        """Delete those :meth:`unused_folders` that this object wrote. Their versions become unreadable.
+
+        What other runs wrote is never deleted, but returned for the storage's owner to remove.
+        """
+        for write in self._own_writes:
+            for folder in self._unused(write):
+                Folder(self.spark, folder).remove()
+        return self.unused_folders()
+
+    def _unused(self, folder: str) -> list[str]:
+        in_use = self.version().paths
+        if any(path.startswith(f"{folder}/") for path in in_use):
+            return [found for below in Folder(self.spark, folder).paths("*=*") for found in self._unused(below)]
+        return [] if folder in in_use else [folder]

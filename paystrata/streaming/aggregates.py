@@ -7,7 +7,7 @@ number of groups (windows times a few codes), not with the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from paystrata.functions.times import event_time
 from paystrata.operators.merge import Matching, merge_into
 from paystrata.quality.gate import flag_rows, rule_report
 from paystrata.quality.rules import Rule
-from paystrata.records import INGESTED_AT
+from paystrata.records import INGESTED_AT, PERIOD
 from paystrata.storage.scratch import cached
 from paystrata.storage.table import Mark, Table
 from paystrata.streaming.runner import run_stream
@@ -51,16 +51,23 @@ def quality_windows(
     )
 
 
-def maintain_aggregate(totals: DataFrame, table: Table, keys: Sequence[str], every: str | None = None) -> None:
+def maintain_aggregate(
+    totals: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    every: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Keep ``table`` equal to the streaming aggregate ``totals``, whose rows are identified by ``keys``.
 
-    A batch carries whole totals and not increments, so delivering it twice does no harm.
+    A batch carries whole totals and not increments, so delivering it twice does no harm. If the
+    totals have a column ``_period``, the table is partitioned by it.
     """
-    table.create(totals.schema)
+    table.create(totals.schema, [PERIOD] if PERIOD in totals.columns else [])
 
     def write_batch(changed: DataFrame, _: Mark) -> None:
         # Every evaluation of the batch would load and save the stream's state again.
         with cached(changed):
             merge_into(table, changed, Matching(keys, null_safe=True), unique_source=True)
 
-    run_stream(totals, table.checkpoint_path, write_batch, output_mode="update", every=every)
+    run_stream(totals, table.checkpoint_path, write_batch, output_mode="update", every=every, settings=settings)

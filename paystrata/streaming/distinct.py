@@ -8,17 +8,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.hashing import fingerprint
 from paystrata.records import business_columns
 from paystrata.storage.table import Mark, Table
-from paystrata.streaming.runner import run_stream
-
-# One entry per record ever seen is too much for the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "64",
-}
+from paystrata.streaming.runner import STATE_ON_DISK, run_stream
 
 
 def append_first_sightings(rows: DataFrame, table: Table, every: str | None = None) -> None:
@@ -39,7 +29,7 @@ def append_first_sightings(rows: DataFrame, table: Table, every: str | None = No
         else:
             table.append(batch, mark=mark)
 
-    run_stream(first_sightings, table.checkpoint_path, write_batch, every=every, settings=_STATE_ON_DISK)
+    run_stream(first_sightings, table.checkpoint_path, write_batch, every=every, settings=STATE_ON_DISK)
 
 
 def _thin_out_copies(marked: DataFrame) -> DataFrame:

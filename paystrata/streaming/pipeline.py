@@ -32,11 +32,11 @@ class StreamingPipeline:
     def __init__(self, lake: Lakehouse, source: str = "orders"):
         self.source = source
         self.bronze = lake.bronze(source)
-        entity = Entity(source, PAYMENT_KEY, order_by=(LANDED_AT, SOURCE_FILE, LINE_NO), track_changes=True)
+        order_by = (LANDED_AT, SOURCE_FILE, LINE_NO)
+        entity = Entity(source, PAYMENT_KEY, order_by=order_by, track_changes=True, period=f"DATE({LANDED_AT})")
         self.silver = StreamingUpsert(lake, entity)
-        self.gold = MaintainedMetrics(
-            self.silver.table, lake.gold("status_metrics"), lake.control("status_customers"), by=("category", "status")
-        )
+        tables = self.silver.table, lake.gold("status_metrics"), lake.control("status_customers")
+        self.gold = MaintainedMetrics(*tables, by=("category", "status"), order_dates=False)
 
     def run(self, lines: DataFrame, every: str | None = None) -> None:
         """Process the stream until it has caught up, or on and on at the interval ``every``."""

@@ -2,41 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.functions.times import epoch_seconds
+from paystrata.operators.layout import clustered, file_count
 from paystrata.operators.sizes import task_count
-from paystrata.session import FEW_PARTITIONS_UNSORTED, session_settings
-from paystrata.storage.files import Folder
+from paystrata.session import session_settings
 from paystrata.storage.scratch import new_folder
 
-StreamingJob = Callable[[DataFrame], object]
+MAX_BATCH_BYTES = 2**40
 
 
 def replay(
     spark: SparkSession,
     path: str,
     arrived_at: str,
-    job: StreamingJob,
     columns: Sequence[str] = ("*",),
     batches: int = 3,
-) -> None:
-    """Stream all rows of the Parquet table at ``path`` through ``job``, which must return once it has caught up.
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """All rows of the Parquet table at ``path`` as a stream: about ``batches`` batches, or more if they would be large.
 
-    A table with a file for each of the ``batches`` is streamed where it lies. One with fewer files
-    is first cut into equal spans of the time column ``arrived_at``.
+    A batch is made of whole files. So a table with too few is first cut into files, by ``arrived_at``.
     """
-    rows = spark.read.parquet(path)
-    files_per_batch = len(rows.inputFiles()) // batches
-    if files_per_batch:
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-        job(reader.parquet(path).select(*columns))
-    else:
-        _deliver_in_spans(rows.select(*columns), arrived_at, job, batches)
+    rows = spark.read.parquet(path).select(*columns)
+    files, size = _files_and_bytes(spark, path)
+    if files < batches:
+        path = new_folder(spark, "replay")
+        clustered(rows, [arrived_at], file_count(rows, batches)).write.parquet(path)
+        files, size = _files_and_bytes(spark, path)
+    # Half a file of slack, as files are never quite equal.
+    batch_bytes = min(max_batch_bytes, size // batches + size // files // 2)
+    return spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def _files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    return spark.read.format("binaryFile").load(path).agg(F.count("*"), F.sum("length")).first()
 
 
 def state_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
@@ -45,21 +49,3 @@ def state_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     Adaptive execution cannot merge state partitions, and each one is saved after every batch.
     """
     return session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(task_count(rows))})
-
-
-def _deliver_in_spans(rows: DataFrame, arrived_at: str, job: StreamingJob, spans: int) -> None:
-    """Run ``job`` after each delivery, so that it resumes from its saved progress as a scheduled job does."""
-    spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "replay"))
-    second = epoch_seconds(arrived_at)
-    first, last = rows.agg(epoch_seconds(F.min(arrived_at)), epoch_seconds(F.max(arrived_at))).first()
-    span = F.width_bucket(second, F.lit(first or 0), F.lit((last or 0) + 1), F.lit(spans))
-    with session_settings(spark, FEW_PARTITIONS_UNSORTED):
-        rows.withColumn("_span", F.coalesce(span, F.lit(1))).write.partitionBy("_span").parquet(folder.path)
-
-    folder.make("arrived")
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder.path}/arrived")
-    for number in range(1, spans + 1):
-        if folder.exists(f"_span={number}"):
-            folder.rename(f"_span={number}", f"arrived/{number}")
-        job(stream)

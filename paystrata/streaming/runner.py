@@ -12,6 +12,16 @@ from paystrata.storage.table import Mark
 
 BatchWriter = Callable[[DataFrame, Mark], object]
 
+# Settings for streams with an entry per record or id, which is too much for the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "64",
+}
+
 
 def run_stream(
     stream: DataFrame,

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import whole_seconds_between
-from paystrata.operators.joins import lookup
-from paystrata.operators.merge import Matching, merge_into
-from paystrata.operators.sizes import measured
-from paystrata.records import INGESTED_AT, PAYMENT_KEY
+from paystrata.records import INGESTED_AT, PAYMENT_KEY, PERIOD
 from paystrata.silver.refine import keyed_payments
-from paystrata.storage.table import Mark, Table
-from paystrata.streaming.runner import run_stream
+from paystrata.storage.table import Table
+from paystrata.streaming.aggregates import maintain_aggregate
+from paystrata.streaming.runner import STATE_ON_DISK
 
 
 def status_events(bronze: DataFrame) -> DataFrame:
@@ -21,50 +19,30 @@ def status_events(bronze: DataFrame) -> DataFrame:
     return payments.select("transaction_id", "status", F.col(INGESTED_AT).alias("seen_at"))
 
 
-def settlements(events: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def settlements(events: DataFrame) -> DataFrame:
     """Per payment that was ever pending: since when, and the first settlement from then on, if any.
 
-    ``outcome`` is approved, declined (which wins a tie) or open. ``among`` narrows the result to the
-    payments that occur in it.
+    ``outcome`` is approved, declined (which wins a tie) or open. A late pending row can change which
+    settlement counts, so all of a payment's are remembered. They are a set, in which a much-retried
+    id has at most two entries per load.
     """
-    pending = events.where("status = 'pending'").groupBy(*PAYMENT_KEY).agg(F.min("seen_at").alias("pending_at"))
-    if among is not None:
-        pending = pending.join(among.select(*PAYMENT_KEY).distinct(), list(PAYMENT_KEY), "left_semi")
-    firsts = [
-        F.expr(f"min(IF(status = '{status}' AND seen_at >= pending_at, seen_at, NULL)) AS {status}_at")
-        for status in ("approved", "declined")
-    ]
-    outcome = "CASE settled_at WHEN declined_at THEN 'declined' WHEN approved_at THEN 'approved' ELSE 'open' END"
+    settled = "IF(status = 'pending', NULL, struct(seen_at, status = 'approved' AS loses_a_tie, status))"
+    seen = events.groupBy(*PAYMENT_KEY).agg(
+        F.expr("min(IF(status = 'pending', seen_at, NULL)) AS pending_at"), F.expr(f"collect_set({settled}) AS settled")
+    )
     return (
-        lookup(events, measured(pending), PAYMENT_KEY, "inner")
-        .groupBy("transaction_id", "pending_at")
-        .agg(*firsts)
-        .withColumn("settled_at", F.least("approved_at", "declined_at"))
-        .select(
-            "transaction_id",
-            "pending_at",
-            "settled_at",
-            F.expr(outcome).alias("outcome"),
-            whole_seconds_between("pending_at", "settled_at").alias("wait_seconds"),
-        )
+        seen.where("pending_at IS NOT NULL")
+        .withColumn("first", F.expr("array_min(filter(settled, it -> it.seen_at >= pending_at))"))
+        .selectExpr(*PAYMENT_KEY, "pending_at", "first.seen_at AS settled_at", "nvl(first.status, 'open') AS outcome")
+        .withColumn("wait_seconds", whole_seconds_between("pending_at", "settled_at"))
     )
 
 
-def track_settlements(bronze: DataFrame, table: Table, event_log: Table, every: str | None = None) -> None:
+def track_settlements(bronze: DataFrame, table: Table, every: str | None = None) -> None:
     """Keep ``table`` equal to the :func:`settlements` of everything that the stream has delivered.
 
-    A late pending row can change which settlement counts, so no event may be forgotten. They are
-    kept in ``event_log`` rather than in per-key state, where one much-retried id would grow without
-    bound. Repeats within a batch are dropped, which leaves an id at most three events per load. Only
-    the ids of the batch are worked out again.
+    Each payment's history lives in Spark's state store, so a batch works out only its own ids. The
+    table is partitioned by the week in which payments became pending.
     """
-    events = status_events(bronze)
-    event_log.create(events.schema)
-    table.create(settlements(event_log.read()).schema)
-
-    def write_batch(batch: DataFrame, mark: Mark) -> None:
-        event_log.append(batch.distinct(), mark=mark)
-        touched = settlements(event_log.read(), among=event_log.read_marked(mark))
-        merge_into(table, touched, Matching(PAYMENT_KEY), unique_source=True)
-
-    run_stream(events, table.checkpoint_path, write_batch, every=every)
+    by_week = settlements(status_events(bronze)).withColumn(PERIOD, F.expr("trunc(DATE(pending_at), 'week')"))
+    maintain_aggregate(by_week, table, PAYMENT_KEY, every, STATE_ON_DISK)

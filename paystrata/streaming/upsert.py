@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.merge import Matching, merge_into
+from paystrata.operators.merge import Matching
 from paystrata.records import RESCUED, business_columns
 from paystrata.silver.job import Entity
-from paystrata.silver.refine import stamped
 from paystrata.storage.lakehouse import Lakehouse
 from paystrata.storage.table import Mark
 from paystrata.streaming.runner import run_stream
@@ -36,4 +35,4 @@ class StreamingUpsert:
         self.quarantine.append(bronze.where(~usable), mark=mark)
         latest = entity.latest_rows(bronze.where(usable))
         newer = Matching(entity.keys, compare=[*entity.order_by, *business_columns(latest)], only_newer=True)
-        merge_into(self.table, stamped(latest), newer, unique_source=True, track_changes=entity.track_changes)
+        entity.prepare_merge(self.table, latest, newer).publish()

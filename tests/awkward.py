@@ -10,12 +10,13 @@ import csv
 import io
 import json
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow.parquet as pq
+from pyarrow import orc
 
 from paystrata.records import PAYMENT_FIELDS
 from tests.support import TABLE_SCHEMAS, arrow_table, at
@@ -52,6 +53,10 @@ _MISFITS = [
     {"channel": 3},
     {"geo": {"lat": 1.5}, "tags": ["a"], "gift": True},
 ]
+_NESTED_LINES = [
+    '{"geo": {"lat": 2, "Lat": 3, "deep": {"on": true}, "none": {}}, "tags": [7.0, null, {"b": 1, "a": 2}]}',
+    '{"items": [{"sku": "a", "n": 1, "n": 2}, null, {"grid": [[1], [], [2, 3]]}], "geo": null, "tags": []}',
+]
 _ODD_DOCUMENTS = ["[]", "", " \n", "[1]", "{} {}", "null"]
 _ODD_PATHS = ["_hidden/.file.json", "a b/c+d%20e.json", "x=1/[y]{z}*.json", "/rooted//../up.json.gz", "café@2:3"]
 
@@ -133,7 +138,7 @@ def _landing_lines(make: _Maker) -> list[dict]:
         delay = timedelta(days=make.choice([0, 0, 0, 2]))
         place = {"file_path": path, "line_no": 1 + 400 * number}
         rows.append({**place, "landed_at": landed[path] + delay, "raw_line": text})
-    return rows
+    return rows + [rows[0] | {"line_no": 2 + number, "raw_line": text} for number, text in enumerate(_NESTED_LINES)]
 
 
 def _landing_files(make: _Maker) -> list[dict]:
@@ -173,6 +178,38 @@ def _landing_files(make: _Maker) -> list[dict]:
     ]
 
 
+def _columnar_files(make: _Maker) -> list[dict]:
+    def body(write: Callable, size: int) -> bytes:
+        records = [make.payment(make.payment_id()) | {"loyalty_points": 7} for _ in range(size)]
+        table = arrow_table(records, f"{TABLE_SCHEMAS['silver_orders']}, loyalty_points int, till string")
+        write(table.select(make.sample([*PAYMENT_FIELDS, "loyalty_points", "till"], 15)), written := io.BytesIO())
+        return written.getvalue()
+
+    files = []
+    for file_format, write in (("parquet", pq.write_table), ("orc", orc.write_table)):
+        whole = body(write, 9)
+        files += [(file_format, it) for it in (whole, whole, whole[:-30], b"", b"text", body(write, 0), body(write, 3))]
+    intact = files[0][1]
+    files.append(("parquet", intact[:4] + bytes(200) + intact[204:]))
+    origin = {"source_system": "_clearing/house", "landed_at": at("2025-08-01")}
+    return [
+        {"file_path": f"{make.choice(_ODD_PATHS)}{number}", "file_format": file_format, "body": content, **origin}
+        for number, (file_format, content) in enumerate(files)
+    ]
+
+
+def _exchange_rates(make: _Maker) -> list[dict]:
+    return [
+        {
+            "rate_date": make.choice([None, *(make.time("2025-04-11", 60, 24 * 10).date() for _ in range(9))]),
+            "currency": make.choice(["EUR", "eur ", "USD", "CHF", None]),
+            "usd_rate": make.choice([1.1, 1.2, 1.3, 0.0, -1.0, None]),
+            "_bronze_ingested_at": make.time("2025-07-01", 1),
+        }
+        for _ in range(120)
+    ]
+
+
 def _bronze_order_lines(make: _Maker) -> list[dict]:
     texts = {
         "order_date": [None, "", "2025-07-03", " 2025-07-04 ", "2025-05-25", "2025-02-30", "2025-7-3", "2025-07-03T00"],
@@ -238,6 +275,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "products": [make.product(number) for number in range(9)],
         "bronze_products": make.with_repeats(changes),
         "quality_rules": _quality_rules(),
+        "landing_columnar_files": _columnar_files(make),
+        "exchange_rates": make.with_repeats(_exchange_rates(make)),
+        "erasure_requests": [{"user_id": user_id} for user_id in (1000, 1000, None, 3, 2**63 - 1, 404)],
     }
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -27,11 +28,13 @@ _PAYMENT = (
     + ", _bronze_ingested_at timestamp_ntz, _bronze_source_file string, _bronze_source_system string"
     + ", _bronze_batch_id string"
 )
+_LANDED_FILE = "file_path string, source_system string, file_format string, landed_at timestamp_ntz"
 _PRODUCT = "product_id bigint, product_name string, product_category string, list_price double"
 
 TABLE_SCHEMAS = {
     "landing_lines": "file_path string, line_no int, landed_at timestamp_ntz, raw_line string",
-    "landing_files": "file_path string, source_system string, file_format string, landed_at timestamp_ntz, body string",
+    "landing_files": f"{_LANDED_FILE}, body string",
+    "landing_columnar_files": f"{_LANDED_FILE}, body binary",
     "bronze_orders": f"{_PAYMENT}, _rescued_data string",
     "silver_orders": f"{_PAYMENT}, _silver_processed_at timestamp_ntz",
     "bronze_order_lines": (
@@ -48,6 +51,8 @@ TABLE_SCHEMAS = {
         "rule_id bigint, rule_name string, column_name string, check_kind string, low_bound double, high_bound double,"
         " allowed_values array<string>, threshold double, is_critical boolean"
     ),
+    "exchange_rates": "rate_date date, currency string, usd_rate double, _bronze_ingested_at timestamp_ntz",
+    "erasure_requests": "user_id bigint, requested_at timestamp_ntz",
 }
 
 
@@ -115,6 +120,32 @@ def data_files(table: Table) -> set[str]:
     return set(table.read().inputFiles())
 
 
+def stored_files(table: Table) -> set[Path]:
+    """All Parquet files below a table's folder, whether or not a version names them."""
+    return set(Path(table.path.removeprefix("file:")).rglob("*.parquet"))
+
+
+def rows_read_by(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files, by an event log that is written to a new ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder.mkdir()
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
 from dataclasses import replace
 
@@ -43,7 +44,7 @@ def test_a_batch_loads_all_day_folders_with_lineage(lake, zone):
     ]
 
 
-@pytest.mark.parametrize("most_listed_files", [0, 100])
+@pytest.mark.parametrize("most_listed_files", [1, 100])
 def test_a_later_batch_adds_only_new_files(lake, zone, landing, monkeypatch, most_listed_files):
     monkeypatch.setattr(ingest, "MAX_FILES_PER_BATCH", most_listed_files)
     loader = BronzeLoader(lake, zone)
@@ -53,14 +54,25 @@ def test_a_later_batch_adds_only_new_files(lake, zone, landing, monkeypatch, mos
     assert loader.load_batch("overwrite") == 4 and ids(loader) == [1, 1, 2, 3]
 
 
-def test_a_later_batch_does_not_open_loaded_files(lake, zone, landing):
+@pytest.mark.parametrize("load", [BronzeLoader.load_batch, BronzeLoader.load_stream])
+@pytest.mark.parametrize("most_listed_files", [1, 100])
+def test_no_later_load_opens_a_loaded_file(lake, zone, landing, monkeypatch, load, most_listed_files):
+    monkeypatch.setattr(ingest, "MAX_FILES_PER_BATCH", most_listed_files)
     packed = landing / "packed.json.gz"
     packed.write_bytes(gzip.compress(b'{"id": 4}'))
     loader = BronzeLoader(lake, zone)
     assert loader.load_batch() == 4
     packed.write_bytes(b"reading this would fail")
-    write_files(landing, {"new.json": '{"id": 5}'})
-    assert loader.load_batch() == 1
+    write_files(landing, {"new [1].json": '{"id": 5}', "{new}*.json": '{"id": 6}'})
+    assert load(loader) == 2
+    assert loader.table.read().select("_bronze_ingested_at").distinct().count() == 2
+
+
+def test_the_lineage_of_a_table_from_elsewhere_says_which_files_it_has(lake, zone, landing):
+    loader = BronzeLoader(lake, zone)
+    loader.table.overwrite(loader.landed_rows())
+    write_files(landing, {"d.json": '{"id": 4}'})
+    assert [loader.load_batch(), loader.load_batch()] == [1, 0] and ids(loader) == [1, 2, 3, 4]
 
 
 def test_a_stream_counts_all_its_batches_and_finds_files_with_old_times(lake, zone, landing):
@@ -117,6 +129,55 @@ def test_an_evolving_zone_gains_columns(lake, zone, landing, load):
     assert rows_of(loader.table.read(), "id", "gift", "_rescued_data")[2:] == [(3, None, None), (4, True, '{"ID":5}')]
 
 
+@pytest.mark.parametrize("most_listed_files", [1, 100])
+def test_all_inferred_fields_are_stored_and_loading_chooses_columns(lake, landing, monkeypatch, most_listed_files):
+    monkeypatch.setattr(ingest, "MAX_FILES_PER_BATCH", most_listed_files)
+    files = {"a": '{"n": 1, "late": null, "geo": {"x": [1]}, "odd key": 1}', "b": '{"n": 2.5, "late": true}'}
+    loader = BronzeLoader(lake, LandingZone("things", write_files(landing, files)))
+    loader.load_batch()
+    stored = {field.name: field.dataType.simpleString() for field in loader.schemas.load()}
+    assert stored == {"n": "double", "late": "boolean", "geo": "struct<x:array<bigint>>", "odd key": "bigint"}
+    rows = rows_of(loader.table.read(), "n", "late", "geo", "_rescued_data")
+    assert rows == [(1.0, None, '{"x":[1]}', '{"odd key":1}'), (2.5, True, None, None)]
+
+
+def test_a_stored_nested_schema_is_reused_and_rescues_what_does_not_fit(lake, landing):
+    zone = LandingZone("things", write_files(landing, {"a": '{"id": 1, "geo": {"at": [1]}}'}), nested=True)
+    BronzeLoader(lake, zone).load_batch()
+    write_files(landing, {"b": '{"id": 2, "geo": {"at": [2], "new": 0}}\n{"id": 3, "geo": {"at": ["x"]}}'})
+    BronzeLoader(lake, zone).load_batch()
+    assert rows_of(lake.bronze("things").read(), "id", "geo.at", "_rescued_data") == [
+        (1, [1], None),
+        (2, [2], '{"geo":{"at":[2],"new":0}}'),
+        (3, None, '{"geo":{"at":["x"]}}'),
+    ]
+
+
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_one_load_can_add_any_number_of_columns(lake, landing, infer_types):
+    record = {f"key_{number}": number for number in range(1005)}
+    folder = write_files(landing, {"wide": json.dumps(record)})
+    zone = LandingZone("things", folder, evolve=True, infer_types=infer_types)
+    BronzeLoader(lake, zone).load_batch()
+    stored = lake.bronze("things").read().first()
+    assert {key: int(stored[key]) for key in record} == record and stored["_rescued_data"] is None
+
+
+@pytest.mark.parametrize(
+    ("content", "options"),
+    [
+        ('{"id": 1, "extra": "é"}'.encode(), {"encoding": "UTF-8"}),
+        ('{"id": 1, "extra": "é"}'.encode("latin-1"), {"encoding": "ISO-8859-1"}),
+        ('{id: 1, /* new */ extra: "é"}'.encode(), {"allowUnquotedFieldNames": "true", "allowComments": "true"}),
+    ],
+)
+def test_unknown_keys_are_rescued_whatever_the_options(spark, lake, landing, content, options):
+    landing.mkdir()
+    (landing / "file").write_bytes(content)
+    zone = LandingZone("things", str(landing), schema=StructType.fromDDL("id bigint"), options=options)
+    assert rows_of(BronzeLoader(lake, zone).landed_rows(), "id", "_rescued_data") == [(1, '{"extra":"é"}')]
+
+
 @pytest.mark.parametrize(
     ("text", "settings"),
     [

@@ -1,4 +1,4 @@
-"""The ingestion plans are compared with Python's own JSON, CSV and XML parsers."""
+"""The ingestion plans are compared with Python's own JSON, CSV and XML parsers, and with pyarrow's readers."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ import io
 import json
 import math
 import re
+from collections import defaultdict
 from xml.etree import ElementTree
 
+import pyarrow as pa
+from pyarrow import orc, parquet
+
 from paystrata.records import PAYMENT_FIELDS
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, nulls_first, read_rows, rows_of
 
 NO_FIELDS = (None,) * len(PAYMENT_FIELDS)
 ORIGIN = ("_bronze_source_file", "_bronze_source_system")
@@ -84,34 +88,107 @@ def test_incremental_ingest_rescues_misfits(plans):
     assert len(set(rows_of(result, "_bronze_ingested_at"))) == 2
 
 
+def parse_document(body):
+    """Per record: its fields, whether it is malformed or mistyped, and the body if that is broken."""
+    document = loaded_json(body) if body.strip() else []
+    objects = document if isinstance(document, list) else [document]
+    if not all(isinstance(sent, dict) for sent in objects):
+        return [(*NO_FIELDS, True, body)]
+    texts = [{name: str(value) for name, value in sent.items() if value is not None} for sent in objects]
+    return [(*fields, failed, None) for fields, failed in map(typed, texts)]
+
+
+def parse_csv(body):
+    records = filter(None, csv.reader(io.StringIO(body, newline="")))
+    header = next(records, [])
+    for cells in records:
+        fields, failed = typed({name: cell for name, cell in zip(header, cells) if cell})
+        yield *fields, failed or len(cells) != len(header)
+
+
+def parse_xml(body):
+    for element in re.findall(r"<transaction[ >].*?</transaction>", body, re.DOTALL):
+        children = ElementTree.fromstring(element)
+        fields, failed = typed({child.tag: (child.text or "").strip() or None for child in children})
+        yield *fields, failed
+
+
 def test_json_documents(plans):
     def parse(body):
-        document = loaded_json(body) if body.strip() else []
-        objects = document if isinstance(document, list) else [document]
-        if not all(isinstance(sent, dict) for sent in objects):
-            return [(*NO_FIELDS, body)]
-        texts = [{name: str(value) for name, value in sent.items() if value is not None} for sent in objects]
-        return [(*typed(record)[0], None) for record in texts]
+        return [(*fields, broken) for *fields, _, broken in parse_document(body)]
 
     assert_files_load_as(plans["bronze_multiline_json_ingest"], plans.folder, "json", parse)
 
 
 def test_csv_files(plans):
-    def parse(body):
-        records = filter(None, csv.reader(io.StringIO(body, newline="")))
-        header = next(records, [])
-        for cells in records:
-            fields, failed = typed({name: cell for name, cell in zip(header, cells) if cell})
-            yield *fields, failed or len(cells) != len(header)
-
-    assert_files_load_as(plans["bronze_csv_ingest"], plans.folder, "csv", parse)
+    assert_files_load_as(plans["bronze_csv_ingest"], plans.folder, "csv", parse_csv)
 
 
 def test_xml_files(plans):
-    def parse(body):
-        for element in re.findall(r"<transaction[ >].*?</transaction>", body, re.DOTALL):
-            children = ElementTree.fromstring(element)
-            fields, failed = typed({child.tag: (child.text or "").strip() or None for child in children})
-            yield *fields, failed
+    assert_files_load_as(plans["bronze_xml_ingest"], plans.folder, "xml", parse_xml)
+
+
+def test_every_source_reaches_its_own_silver_table(plans):
+    parsers, width = {"json": parse_document, "csv": parse_csv, "xml": parse_xml}, len(PAYMENT_FIELDS)
+    latest, expected, amount = defaultdict(dict), [], PAYMENT_FIELDS.index("amount")
+    for file in sorted(read_rows(plans.folder, "landing_files"), key=lambda file: file["file_path"]):
+        sound = [record[:width] for record in parsers[file["file_format"]](file["body"]) if not record[width]]
+        for record in sorted(sound, key=nulls_first):
+            latest[file["source_system"]][record[0]] = (*record, file["file_path"], file["source_system"])
+    for by_id in (by_id for by_id in latest.values() if None not in by_id):
+        clean = set(by_id.values())
+        for check, threshold in ((lambda it: it > 0, 0.99), (lambda it: 0 <= it <= 99999, 0.995)):
+            passing = {row for row in by_id.values() if row[amount] is not None and check(row[amount])}
+            clean &= passing if len(passing) / len(by_id) < threshold else clean
+        expected += clean
+    assert_same_rows(rows_of(plans["all_sources_to_silver"]), expected)
+
+
+def test_columnar_files(plans):
+    result, expected = plans["bronze_columnar_ingest"], []
+    for file in read_rows(plans.folder, "landing_columnar_files"):
+        reader = {"parquet": parquet.ParquetFile, "orc": orc.ORCFile}[file["file_format"]]
+        try:
+            records = reader(pa.BufferReader(file["body"])).read().to_pylist()
+        except (pa.ArrowException, OSError):
+            records = [{"is_corrupt": True}]
+        usual = {"is_corrupt": False, **dict(zip(ORIGIN, (file["file_path"], file["source_system"])))}
+        expected += [tuple(map((usual | record).get, result.columns)) for record in records]
+    assert_same_rows(rows_of(result), expected)
+
 
-    assert_files_load_as(plans["bronze_xml_ingest"], plans.folder, "xml", parse)
+def json_type(values):
+    """A type's name, a dict of types for objects, or a list of one type for arrays."""
+    values = [value for value in values if value is not None]
+    kinds = {float if type(value) is int and not -(2**63) <= value < 2**63 else type(value) for value in values}
+    if kinds == {dict}:
+        keys = {key for value in values for key in value if re.fullmatch("[a-z][a-z0-9_]*", key)}
+        return {key: json_type(value.get(key) for value in values) for key in keys}
+    if kinds == {list}:
+        return [json_type(element for value in values for element in value)]
+    names = [({int}, "bigint"), ({int, float}, "double"), ({bool}, "boolean")]
+    return next((name for fitting, name in names if kinds and kinds <= fitting), "string")
+
+
+def scalars(value, kind, path):
+    if value is None:
+        return []
+    if isinstance(kind, dict):
+        return [found for key in kind for found in scalars(value.get(key), kind[key], f"{path}.{key}")]
+    if isinstance(kind, list):
+        return [found for at, element in enumerate(value) for found in scalars(element, kind[0], f"{path}[{at}]")]
+    if kind in ("bigint", "double"):
+        return [(path, kind, float(value), None)]
+    return [(path, kind, None, value if isinstance(value, str) else json.dumps(value, separators=(",", ":")))]
+
+
+def test_nested_columns_hold_every_scalar(plans):
+    lines = [(line["file_path"], loaded_json(line["raw_line"])) for line in landed_lines(plans.folder)]
+    lines = [(file, sent) for file, sent in lines if isinstance(sent, dict)]
+    nested = {key: kind for key, kind in json_type(sent for _, sent in lines).items() if not isinstance(kind, str)}
+    expected = []
+    for file, sent in lines:
+        found = [scalar for key, kind in nested.items() for scalar in scalars(sent.get(key), kind, key)]
+        expected += [(file, sent.get("transaction_id"), *scalar) for scalar in found or [(None,) * 4]]
+    assert nested
+    assert_same_rows(rows_of(plans["bronze_nested_ingest"]), expected)

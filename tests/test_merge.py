@@ -5,10 +5,10 @@ import random
 import pytest
 
 from paystrata.operators.merge import DuplicateKeyError, Matching, merge_into, prepare_merge
-from paystrata.silver.changes import publish_change_feed
+from paystrata.silver.changes import UntrackedChangeError, publish_change_feed
 from paystrata.storage.files import ConcurrentWriteError
 from paystrata.storage.table import Table
-from tests.support import assert_same_rows, data_files, frame, rows_of
+from tests.support import assert_same_rows, data_files, frame, rows_of, stored_files
 
 SCHEMA = "key int, value string"
 BY_KEY = Matching(["key"])
@@ -17,7 +17,7 @@ BY_STORED_VALUE = Matching(["key"], compare=["value"])
 
 @pytest.fixture
 def table(spark, lake):
-    """A table of two files."""
+    """A table of two folders."""
     table = lake.silver("things")
     for rows in ([(1, "a"), (2, "b"), (2, "B"), (None, "n")], [(3, "c"), (4, None)]):
         table.append(frame(spark, rows, SCHEMA).coalesce(1))
@@ -45,16 +45,24 @@ def test_every_kind_of_action(spark, any_size, table, matching):
 def test_merging_again_changes_nothing(spark, any_size, table, matching):
     source = frame(spark, [(1, "new"), (3, "c"), (9, "i")], SCHEMA)
     merge_into(table, source, matching)
-    version = table.version()
+    version, files = table.version(), stored_files(table)
     again = merge_into(table, source, matching)
     assert (again.inserted, again.updated, again.unchanged) == (0, 0, 3)
-    assert table.version() == version
+    assert table.version() == version and stored_files(table) == files
+
 
+@pytest.mark.parametrize("matching", [BY_KEY, BY_STORED_VALUE, Matching(["key"], ["value", "day"], only_newer=True)])
+def test_only_partitions_with_an_update_are_replaced(spark, any_size, lake, matching):
+    def kept_days(source):
+        before = data_files(table)
+        merge_into(table, frame(spark, source, f"{SCHEMA}, day int"), matching)
+        return sorted({int(file.split("day=")[1][0]) for file in before & data_files(table)})
 
-def test_a_large_table_keeps_the_files_without_changes(spark, nothing_is_small, table):
-    before = data_files(table)
-    merge_into(table, frame(spark, [(1, "new"), (3, "c")], SCHEMA), BY_STORED_VALUE)
-    assert rows_of(table.read_files(table.version(), before & data_files(table))) == [(3, "c"), (4, None)]
+    table = lake.silver("daily")
+    table.overwrite(frame(spark, [(1, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", 3)], f"{SCHEMA}, day int"), ["day"])
+    assert kept_days([(1, "a", 1), (5, "e", 2)]) == [1, 2, 3]
+    assert kept_days([(1, "a", 1), (3, "new", 4)]) == [1, 2]
+    assert rows_of(table.read()) == [(1, "a", 1), (2, "b", 2), (3, "new", 4), (4, "d", 3), (5, "e", 2)]
 
 
 def test_a_series_of_merges_equals_a_dictionary(spark, any_size, lake):
@@ -116,3 +124,14 @@ def test_the_change_feed_catches_up_and_repeats_nothing(spark, any_size, lake, t
         ("update_after", 1, None, "value", 3),
         ("update_before", 1, "a", "value", 3),
     ]
+
+
+@pytest.mark.parametrize("change", [lambda table, rows: merge_into(table, rows, BY_KEY), Table.append])
+def test_the_change_feed_refuses_to_skip_an_untracked_change(spark, lake, table, change):
+    feed = lake.silver("changes")
+    merge_into(table, frame(spark, [(7, "g")], SCHEMA), BY_KEY, track_changes=True)
+    change(table, frame(spark, [(8, "h")], SCHEMA))
+    merge_into(table, frame(spark, [(9, "i")], SCHEMA), BY_KEY, track_changes=True)
+    with pytest.raises(UntrackedChangeError):
+        publish_change_feed(table, feed)
+    assert publish_change_feed(table, feed, skip_through=4) == 1

@@ -90,8 +90,8 @@ def test_held_out_rows_do_not_influence_predictions(spark, awkward_dir, tmp_path
 def test_stored_decline_model_is_the_newest(spark, tmp_path):
     with pytest.raises(LookupError):
         DeclineModel.load(spark, str(tmp_path))
-    newest = DeclineModel(-1.5, 0.25, {"device=mobile": 0.5})
-    for model in (DeclineModel(0.0, 0.0, {}), newest):
+    newest = DeclineModel(-1.5, 0.25, {"device=3": 0.5}, 8)
+    for model in (DeclineModel(0.0, 0.0, {}, 8), newest):
         model.save(spark, str(tmp_path))
     assert DeclineModel.load(spark, str(tmp_path)) == newest
 
@@ -123,3 +123,20 @@ def test_every_new_bronze_row_gets_an_anomaly_score(plans):
     assert len(scores) == sum(row["_bronze_ingested_at"] > loaded and row["_rescued_data"] is None for row in raw)
     assert all(score >= 0 for score, _ in scores)
     assert sum(flagged for _, flagged in scores) < 0.05 * len(scores)
+
+
+def test_the_decline_model_learns_from_every_value_however_many(spark):
+    devices = [payment("a", device=f"till {number}") for number in range(300)] * 3
+    payments = silver_frame(spark, [*devices, *[payment("b", device="rarest", status="declined")] * 2])
+    model = DeclineModel.train(payments)
+    scores = dict(rows_of(model.score(payments), "device", "decline_probability"))
+    assert len(model.trait_weights) > 290 and scores.pop("rarest") > 0.5 > max(scores.values())
+
+
+def test_a_value_seen_once_among_many_is_less_surprising_than_one_never_seen(spark):
+    def with_devices(*devices):
+        return silver_frame(spark, [payment("a", device=device) for device in devices])
+
+    model = NormalBehaviour.learn(with_devices(*["mobile"] * 30_000, "twice", "twice", "once"))
+    scores = rows_of(model.score(with_devices("mobile", "twice", "once", "never")), "anomaly_score", "device")
+    assert [device for _, device in scores] == ["mobile", "twice", "once", "never"]

@@ -7,11 +7,11 @@ import json
 import pytest
 
 from paystrata import cli
-from paystrata.pipeline import run_order_lines, run_payments
+from paystrata.pipeline import run_catalog_payments, run_order_lines, run_payments, run_sources
 from paystrata.records import PAYMENT_SCHEMA
 from paystrata.sources.landing import LandingZone
-from paystrata.storage.lakehouse import LAYERS, Lakehouse
-from tests.support import Stopped, data_dir, rows_of, stopping_at, write_files
+from paystrata.storage.lakehouse import LAYERS, Lakehouse, LayerNotEmptyError
+from tests.support import Stopped, bronze_frame, data_dir, payment, rows_of, stopping_at, stored_files, write_files
 
 GOLD = [("food", 12.0, 2, 6.0, None, None, 1)]
 
@@ -94,3 +94,43 @@ def test_plans_are_listed_and_run(spark, tmp_path, command):
     assert "quality_report: Evaluate the payment rules" in command("plans")
     command("plan", "quality_report", data_dir("sf0.001"), "--output", str(tmp_path / "report"))
     assert spark.read.parquet(str(tmp_path / "report")).count() == 3
+
+
+def test_plain_sql_sees_what_every_command_writes(spark, lake, zone, tmp_path, command):
+    for amount in (20, 30):
+        write_files(tmp_path / "landing", {f"3/{amount}.json": line("a", amount)})
+        command("bronze", lake.root, "orders", zone.folder, "--schema=payment", "--name=shop")
+        command("silver", lake.root, "orders", "--name=shop")
+        assert rows_of(spark.sql("SELECT sum(amount) FROM shop_silver.orders")) == [(7 + amount,)]
+    command("sql", lake.root, "SELECT * FROM range(99)", "--name=shop", "--output", str(tmp_path / "all"))
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 99
+    assert "/silver/orders/data/" in command("teardown", lake.root, "silver", "--name=shop")
+    assert not spark.catalog.databaseExists("shop_silver") and spark.table("shop_bronze.orders").count() == 7
+
+
+def test_a_partitioned_catalog_table_is_read_where_it_lies(spark, lake):
+    for day, amount in (("2025-07-01", 5.0), ("2025-07-02", 7.0)):
+        rows = bronze_frame(spark, [payment(day, day, amount=amount)]).selectExpr("*", f"DATE '{day}' AS day")
+        rows.write.partitionBy("day").mode("append").saveAsTable("raw_payments")
+        run_catalog_payments(lake, "raw_payments", "default.payments", "default.metrics")
+    assert rows_of(spark.sql("SELECT total_revenue, (SELECT count(*) FROM payments) FROM metrics")) == [(12.0, 2)]
+    assert lake.entities("bronze") == [] and rows_of(lake.control("orders_runs").read(), "rows_read") == [(1,), (1,)]
+
+
+def test_a_halted_source_does_not_hold_up_the_others(lake, zone, tmp_path):
+    tills = LandingZone("tills", write_files(tmp_path / "tills", {"a.csv": "amount\n5"}), "csv", PAYMENT_SCHEMA)
+    runs = run_sources(lake, [tills, zone])
+    assert (runs["tills"].halted, runs["orders"].inserted) == (True, 2)
+    assert run_sources(lake, [tills, zone])["orders"].rows_read == 0 and lake.row_count("bronze", "tills") == 1
+
+
+def test_a_teardown_logs_and_deletes_its_own_tables_and_refuses_those_of_others(spark):
+    lake = Lakehouse.scratch(spark, in_catalog=True)
+    lake.gold("numbers").overwrite(spark.range(3))
+    spark.sql(f"CREATE VIEW {lake.sql_name('gold', 'theirs')} AS SELECT 1 AS one")
+    with pytest.raises(LayerNotEmptyError, match="theirs"):
+        lake.tear_down("gold")
+    spark.sql(f"DROP VIEW {lake.sql_name('gold', 'theirs')}")
+    assert lake.tear_down("gold") == lake.tear_down("gold") == []
+    assert rows_of(lake.control("dropped").read()) == [("gold", "numbers", 3)]
+    assert not stored_files(lake.gold("numbers"))

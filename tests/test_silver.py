@@ -95,14 +95,41 @@ def test_a_full_run_gives_every_row_a_hash(spark, any_size, lake, job, entity):
     assert stored.where(F.col("_silver_hash") == entity.row_hash(stored)).count() == 3
 
 
-def test_other_runs_compare_unhashed_rows_without_rewriting_the_table(spark, nothing_is_small, job):
+def test_any_run_stores_the_same_rows_and_hashes_at_any_size(spark, any_size, job):
+    def unhashed():
+        stored = job.table.read()
+        return rows_of(stored.where(~F.col("_silver_hash").eqNullSafe(PAYMENTS.row_hash(stored))), "transaction_id")
+
     for key in ("a", "later", "never"):
         job.table.append(silver_frame(spark, [payment(key, "2025-06-01")]))
+    assert job.run().unchanged == 1 and unhashed() == []
     before = data_files(job.table)
-    assert job.run().unchanged == 1
     job.bronze.append(bronze_frame(spark, [payment("later", "2025-07-02"), payment("c", "2025-07-02")]))
     assert job.run() == Run(2, rows_read=2, inserted=1, unchanged=1, watermark=at("2025-07-02"))
-    assert len(before & data_files(job.table)) == 1 and job.table.read().count() == 5
+    assert before < data_files(job.table) and job.table.read().count() == 5
+
+    foreign = job.table.read().where("transaction_id = 'never'").replace("never", "foreign")
+    job.table.append(foreign.drop("_silver_hash"))
+    assert unhashed() == [("foreign",)]
+    job.run(full=True)
+    assert unhashed() == []
+
+
+def test_updates_of_recent_payments_leave_old_partitions_alone(spark, any_size, job):
+    job.table.append(silver_frame(spark, [payment("old", "2025-01-01")]))
+    job.run()
+    [old_file] = [file for file in data_files(job.table) if "2024-12-30" in file]
+    resent = [payment("a", "2025-07-09", status="declined"), payment("old", "2025-07-09")]
+    job.bronze.append(bronze_frame(spark, resent))
+    assert job.run().updated == 1 and old_file in data_files(job.table)
+    assert rows_of(job.last_merge.draft.rows(), "transaction_id") == [("a",), ("b",)]
+
+
+def test_a_halted_run_can_be_told_to_write_only_its_report(spark, lake, job):
+    job.bronze.append(bronze_frame(spark, [payment(None)]))
+    with pytest.raises(CriticalRuleMissed):
+        SilverJob(lake, PAYMENTS, quarantine_on_halt=False).run()
+    assert lake.entities("silver") == [] and job.reports.exists()
 
 
 def test_failed_casts_are_kept_as_they_came(spark, lake):

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.types import StructType
 
+from paystrata.bronze.ingest import BronzeLoader
 from paystrata.sources.archive import restore_lines
-from paystrata.sources.documents import parse_csv_files, parse_json_documents, parse_xml_files
+from paystrata.sources.json_files import json_line_values, parse_json_documents
 from paystrata.sources.json_lines import parse_json_lines
 from paystrata.sources.landing import LandingZone
-from paystrata.sources.schemas import infer_fields, json_line_values
-from tests.support import frame, rows_of
+from paystrata.sources.schemas import infer_fields
+from tests.support import frame, physical_plan, rows_of, write_files
 
 SCHEMA = "id bigint, name string, amount double"
 
@@ -23,6 +24,22 @@ def parsed(spark, parser, texts, *options):
     return {text: [row[1:] for row in rows if row.origin == text] for text in texts}
 
 
+@pytest.fixture
+def landed(lake, tmp_path):
+    """As ``parsed``, for texts that land as files."""
+
+    def read(file_format, texts, **settings):
+        folder = write_files(tmp_path / "zone", {str(number): text for number, text in enumerate(texts)})
+        zone = LandingZone("things", folder, file_format, StructType.fromDDL(SCHEMA), **settings)
+        records = BronzeLoader(lake, zone).landed_rows()
+        assert "FileScan text" not in physical_plan(records)
+        shown = "_bronze_source_file", "id", "name", "amount", "_corrupt_record IS NOT NULL"
+        rows = records.selectExpr(*shown).collect()
+        return {text: [row[1:] for row in rows if row[0] == str(number)] for number, text in enumerate(texts)}
+
+    return read
+
+
 def test_json_lines(spark):
     expected = {
         '{"amount": 2, "name": " \\u00e9", "id": -9223372036854775808}': [(-(2**63), " é", 2.0, False)],
@@ -69,7 +86,7 @@ def test_json_documents(spark):
     assert parsed(spark, parse_json_documents, expected) == expected
 
 
-def test_csv_files(spark):
+def test_csv_files(landed):
     expected = {
         '\ufeffname,"id"\r\n"a,""b""\r\nc",1\r\n\r\n d ,\n': [
             (1, 'a,"b"\r\nc', None, False),
@@ -79,17 +96,32 @@ def test_csv_files(spark):
         'name,id\n5" disk,1\n"",2\n': [(1, '5" disk', None, False), (2, None, None, False)],
         "name,id\n,\n": [(None, None, None, False)],
         "id,name\n": [],
+        "name\r\na\r\n\r\nb": [(None, "a", None, False), (None, "b", None, False)],
+        ',"x,\ny",id,\r\n1,2,3,\r\n1,2,4\r\n': [(3, None, None, False), (4, None, None, True)],
     }
-    assert parsed(spark, parse_csv_files, expected) == expected
+    assert landed("csv", expected) == expected
 
 
-def test_long_csv_cells_are_read_whole(spark):
+def test_long_csv_cells_are_read_whole(landed):
     name = 'x"' * 100_000
     text = 'name\n"' + name.replace('"', '""') + '"'
-    assert parsed(spark, parse_csv_files, [text]) == {text: [(None, name, None, False)]}
+    assert landed("csv", [text]) == {text: [(None, name, None, False)]}
+
+
+@pytest.mark.parametrize("options", [{"sep": ";"}, {"delimiter": ";", "multiLine": "false", "encoding": "UTF-8"}])
+def test_csv_headers_are_matched_whatever_the_options(landed, options):
+    expected = {
+        "name;id\na,b;1\n": [(1, "a,b", None, False)],
+        "id;name\n2;c\nx;d": [(2, "c", None, False), (None, "d", None, True)],
+    }
+    assert landed("csv", expected, options=options) == expected
+
+
+def test_csv_without_a_header_fills_the_schema_in_order(landed):
+    assert landed("csv", ["1,a,2.5"], options={"header": "false"}) == {"1,a,2.5": [(1, "a", 2.5, False)]}
 
 
-def test_xml_files(spark):
+def test_xml_files(landed):
     expected = {
         '<rows><row n="a>b"><id> 1 </id><name>A &amp; B&#233;</name><x/></row></rows>': [(1, "A & Bé", None, False)],
         '<row><amount unit="EUR">2.5</amount><name><![CDATA[</row>]]></name></row>': [(None, "</row>", 2.5, False)],
@@ -98,7 +130,7 @@ def test_xml_files(spark):
         "<row><id>1</row><row><id>2</id></row><row><name>a & b</name></row><row><id>3</id>": [(2, None, None, False)],
         "<row><ID>1</ID><name><![CDATA[<ID>]]></name></row>": [(None, "<ID>", None, False)],
     }
-    assert parsed(spark, parse_xml_files, expected, "row") == expected
+    assert landed("xml", expected, row_tag="row") == expected
 
 
 @pytest.mark.parametrize(
@@ -117,15 +149,16 @@ def test_xml_files(spark):
 def test_inferred_type_holds_all_values(spark, values, data_type):
     lines = frame(spark, [(f'{{"value": {value}}}',) for value in values], "text string")
     filled = len(values) - values.count("null")
-    assert rows_of(infer_fields(json_line_values(lines, "text"))) == [("value", data_type, len(values), filled)]
+    fields = infer_fields(json_line_values(lines, "text")).drop("shape")
+    assert rows_of(fields) == [("value", data_type, len(values), filled)]
 
 
-def test_restored_files_stay_in_their_folder_and_keep_their_names(spark, tmp_path):
+def test_restored_files_stay_in_their_folder_and_keep_their_names(spark, lake, tmp_path):
     paths = ["../../out.json", "/a//b/", "a", "a/b.gz", "_c/.d", "e._COPYING_", "f%2F+ @1", ""]
     lines = [(path, number, f"line {number}") for path in paths for number in range(1, 6)]
     folder = tmp_path / "deep" / "down" / "zone"
     restore_lines(frame(spark, lines, "file_path string, line_no int, raw_line string"), str(folder), lines_per_part=3)
     files = [file for file in tmp_path.rglob("*") if file.is_file()]
     assert len(files) == 2 * len(paths) and all(file.is_relative_to(folder) for file in files)
-    scanned = LandingZone("things", str(folder), restored=True).scan(spark, None)
-    assert rows_of(scanned) == sorted((text, path, "things") for path, _, text in lines)
+    restored = BronzeLoader(lake, LandingZone("things", str(folder), "text", restored=True)).landed_rows()
+    assert rows_of(restored, "value", "_bronze_source_file") == sorted((text, path) for path, _, text in lines)

@@ -11,7 +11,7 @@ from paystrata.operators.layout import compact, replace_where
 from paystrata.storage.lakehouse import Lakehouse, LayerNotEmptyError
 from paystrata.storage.scratch import shared_folder, staged
 from paystrata.storage.table import Mark, MissingTableError, Table
-from tests.support import data_files, frame, rows_of
+from tests.support import data_files, frame, rows_of, stored_files
 
 MONDAY, TUESDAY = date(2025, 6, 2), date(2025, 6, 3)
 DAILY = "day date, value int"
@@ -153,9 +153,28 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_obsolete_files_are_those_that_the_table_no_longer_reads(spark, table):
+def test_purging_removes_only_unused_folders_that_this_run_wrote(spark, table):
     table.overwrite(frame(spark, [(MONDAY, 1), (TUESDAY, 2)], DAILY), ["day"])
-    assert table.obsolete_files().isEmpty()
+    assert table.purge() == [] and len(stored_files(table)) == 2
     replace_where(table, F.col("day") == MONDAY, frame(spark, [(MONDAY, 3)], DAILY))
-    obsolete = [file for file, _ in rows_of(table.obsolete_files())]
-    assert rows_of(table.read_files(table.version(), obsolete)) == [(MONDAY, 1)]
+    [left_by_another_run] = Table(spark, table.path).purge()
+    assert left_by_another_run.endswith(f"day={MONDAY}") and len(stored_files(table)) == 3
+    assert table.purge() == [] and len(stored_files(table)) == 2
+    assert rows_of(table.read()) == [(MONDAY, 3), (TUESDAY, 2)]
+
+
+def test_a_column_named_write_keeps_its_values(spark, named_lake):
+    table, name = named_lake.bronze("daily"), named_lake.sql_name("bronze", "daily")
+    table.append(frame(spark, [(MONDAY, 1)], DAILY), ["day"])
+    table.append(frame(spark, [(MONDAY, 2, "yes")], f"{DAILY}, write string"))
+    for replaced_files in (2, 0):
+        assert rows_of(table.read()) == rows_of(spark.table(name)) == [(MONDAY, 1, None), (MONDAY, 2, "yes")]
+        assert compact(table) == replaced_files
+
+
+def test_a_large_partition_is_compacted_into_several_files_and_only_once(spark, table):
+    rows = spark.range(0, 60_000, numPartitions=30).selectExpr("1 AS day", "sha2(STRING(id), 256) AS text")
+    table.append(rows, ["day"])
+    assert compact(table, target_bytes=300_000) == 30
+    assert 1 < len(data_files(table)) < 15 and table.read().count() == 60_000
+    assert compact(table, target_bytes=300_000) == compact(table) == 0

@@ -12,6 +12,8 @@ from paystrata.bronze.ingest import BronzeLoader
 from paystrata.records import PAYMENT_SCHEMA
 from paystrata.silver.job import PAYMENTS
 from paystrata.sources.landing import LandingZone
+from paystrata.storage.lakehouse import Lakehouse
+from paystrata.storage.table import Mark
 from paystrata.streaming.aggregates import HOURLY_KEY, hourly_revenue, maintain_aggregate
 from paystrata.streaming.distinct import append_first_sightings
 from paystrata.streaming.pipeline import StreamingPipeline
@@ -20,7 +22,18 @@ from paystrata.streaming.revenue import RunningRevenue
 from paystrata.streaming.runner import run_stream
 from paystrata.streaming.settlement import track_settlements
 from paystrata.streaming.upsert import StreamingUpsert
-from tests.support import TABLE_SCHEMAS, at, frame, payment, rows_of, stopping_at, write_files
+from tests.support import (
+    TABLE_SCHEMAS,
+    at,
+    bronze_frame,
+    frame,
+    payment,
+    rows_of,
+    rows_read_by,
+    stopping_at,
+    stored_files,
+    write_files,
+)
 
 
 @pytest.fixture(params=[False, True], ids=["before publishing", "after publishing"])
@@ -49,6 +62,45 @@ def test_a_late_batch_does_not_overwrite_newer_payments(lake, deliver):
     assert rows_of(upsert.quarantine.read(), "transaction_id") == [(None,), ("c",)]
 
 
+def test_a_replayed_batch_writes_no_silver_file(spark, any_size, lake):
+    upsert = StreamingUpsert(lake, PAYMENTS)
+    batches = [[payment("a", amount=2.0), payment("b", "2025-06-01")], [payment("a", amount=1.0), payment("b")]]
+    for number, batch in enumerate(batches):
+        upsert.write_batch(bronze_frame(spark, batch), Mark("stream", number))
+    files = stored_files(upsert.table)
+    for number, batch in enumerate(batches):
+        upsert.write_batch(bronze_frame(spark, batch), Mark("resent", number))
+    assert stored_files(upsert.table) == files
+
+
+def _settlement_job(lake):
+    columns = "sha2(STRING(id), 256) AS transaction_id", "'pending' AS status", "day AS _bronze_ingested_at"
+    return columns, lambda stream: track_settlements(stream, lake.gold("settlements"))
+
+
+def _three_layer_job(lake):
+    line = "to_json(named_struct('transaction_id', sha2(STRING(id), 256), 'user_id', xxhash64(id), 'amount', day(day)))"
+    columns = "'file' AS file_path", "INT(id) AS line_no", "day AS landed_at", f"{line} AS raw_line"
+    return columns, StreamingPipeline(lake).run
+
+
+@pytest.mark.parametrize("make_job", [_settlement_job, _three_layer_job])
+def test_the_rows_that_a_small_batch_reads_do_not_grow_with_history(spark, tmp_path, make_job):
+    def rows_read_after(history):
+        def deliver(first_id, end_id, day):
+            rows = spark.range(first_id, end_id).selectExpr("id", f"TIMESTAMP_NTZ '{day}' AS day").selectExpr(*columns)
+            rows.write.mode("append").parquet(f"{folder}/arrived")
+            job(spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived"))
+
+        folder = tmp_path / str(history)
+        columns, job = make_job(Lakehouse(spark, f"{folder}/lake"))
+        deliver(100, 100 + history, "2025-01-01")
+        deliver(0, 20, "2025-08-01")
+        return rows_read_by(spark, folder / "log", lambda: deliver(10, 30, "2025-08-02"))
+
+    assert rows_read_after(20_000) < min(1.5 * rows_read_after(2000), 2000)
+
+
 def test_records_stay_known_across_restarts(lake, deliver):
     table = lake.silver("distinct")
     first = [payment("a"), payment(None)] * 2
@@ -82,10 +134,10 @@ def test_a_late_pending_row_finds_its_earlier_settlement(lake, deliver):
     def seen(key, day, status):
         return payment(key, f"2025-07-0{day}", status=status)
 
-    table, events = lake.gold("settlements"), lake.silver("events")
+    table = lake.gold("settlements")
     first = [seen("a", 2, "declined"), seen("a", 3, "pending"), seen("a", 4, "approved"), seen("b", 1, "pending")]
     second = [seen("a", 1, "pending"), seen("b", 1, "approved"), seen("c", 5, "pending"), seen("d", 5, "approved")]
-    deliver("bronze_orders", first, second, lambda stream: track_settlements(stream, table, events), table)
+    deliver("bronze_orders", first, second, lambda stream: track_settlements(stream, table), table)
     outcomes = rows_of(table.read(), "transaction_id", "outcome", "wait_seconds")
     assert outcomes == [("a", "declined", 86_400), ("b", "approved", 0), ("c", "open", None)]
 
@@ -109,12 +161,8 @@ def test_all_layers_recover_from_a_stop_in_any_of_them(lake, deliver, layer):
 def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path, files):
     rows = frame(spark, [(day, at(f"2025-07-0{day}")) for day in range(1, 10)], "day int, seen timestamp_ntz")
     rows.repartitionByRange(files, "day").write.parquet(str(tmp_path / "table"))
-    batches = []
-
-    def job(stream):
-        run_stream(stream, str(tmp_path / "progress"), lambda batch, _: batches.append(rows_of(batch)))
-
-    replay(spark, str(tmp_path / "table"), "seen", job)
+    stream, batches = replay(spark, str(tmp_path / "table"), "seen"), []
+    run_stream(stream, str(tmp_path / "progress"), lambda batch, _: batches.append(rows_of(batch)))
     assert len(batches) == 3 and sorted(row for batch in batches for row in batch) == rows_of(rows)
 
 

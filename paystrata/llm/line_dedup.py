@@ -83,6 +83,16 @@ class LineIndex:
         """Take the common lines out of all documents but their owners. See :func:`dedup_lines` for the result."""
         return self._cleaned(docs, self._lines(docs))
 
+    def add_and_clean(self, docs: DataFrame, batches: int) -> DataFrame:
+        """:meth:`add` a corpus in ranges of ids and :meth:`clean` it, hashing its lines only once.
+
+        The largest ids go first, so a line is settled as soon as it is common.
+        """
+        lines = staged(self._lines(docs).withColumn("range", _id_range(docs, F.col("key.doc_id"), batches)))
+        for number in range(batches):
+            self._add_lines(lines.where(F.col("range") == number), self._state["last_batch"] + 1)
+        return self._cleaned(docs, lines)
+
     def _lines(self, docs: DataFrame) -> DataFrame:
         """The document's ``key``, the position ``pos`` and the ``hash`` of every line that is long enough."""
         keyed = docs.select(row_key().alias("key"), "text")
@@ -169,21 +179,15 @@ class LineIndex:
 def dedup_lines(docs: DataFrame, *, batches: int = 4, **options) -> DataFrame:
     """Per row: ``doc_id``, ``text`` without the common lines that it does not own, ``n_lines`` and ``n_dropped``.
 
-    The corpus is hashed once and goes into a new :class:`LineIndex`, which takes the ``options``, in
-    ``batches`` ranges of ids from the largest down. Their number does not change the result.
+    The corpus goes into a new :class:`LineIndex`, which takes the ``options``. The number of ``batches``
+    does not change the result.
 
     A null or empty text is one empty line. An owner keeps all its copies of a line. Rows with the same
     id count as one document and are each cleaned; null counts as the smallest id.
     """
     spark = docs.sparkSession
-    folder = new_folder(spark, "lines")
-    index = LineIndex(spark, folder, **{"buckets": task_count(docs), **options})
-    lines = index._lines(docs).withColumn("batch", _id_range(docs, F.col("key.doc_id"), batches))
-    lines.write.parquet(f"{folder}/lines")
-    lines = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
-    for batch in range(batches):
-        index._add_lines(lines.where(F.col("batch") == batch), batch)
-    return index._cleaned(docs, lines)
+    index = LineIndex(spark, new_folder(spark, "lines"), **{"buckets": task_count(docs), **options})
+    return index.add_and_clean(docs, batches)
 
 
 def _id_range(docs: DataFrame, doc_id: Column, ranges: int) -> Column:

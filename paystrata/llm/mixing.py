@@ -33,7 +33,10 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 
 def cyclic_weights(weights: Sequence[float]) -> Column:
-    """Deal ``weights`` out to the sources in the order of their names, null last, starting over when they run out."""
+    """Deal ``weights`` out to the sources in the order of their names, null last, starting over when they run out.
+
+    This sorts the names of the sources in one task, so it suits up to some millions of them.
+    """
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
 

@@ -21,7 +21,7 @@ from paystrata.records import BATCH_ID, INGEST_DAY, INGESTED_AT, ROUTE
 from paystrata.session import listing_settings, session_settings
 from paystrata.sources.landing import LandingZone
 from paystrata.sources.reading import LANDED_FILE, Delivery
-from paystrata.sources.schemas import SchemaStore, chosen_columns, common_type
+from paystrata.sources.schemas import SchemaStore, common_type
 from paystrata.storage.lakehouse import Lakehouse
 from paystrata.storage.table import Draft, Mark, Version, widened
 from paystrata.streaming.runner import run_stream
@@ -159,7 +159,7 @@ class BronzeLoader:
 
     def _deliveries(self, files: DataFrame) -> Iterator[Delivery]:
         """The files in portions of bounded size; at least one, which may be empty."""
-        uris = (uri for (uri,) in files.select(LANDED_FILE).hint("rebalance").toLocalIterator())
+        uris = (uri for (uri,) in files.select(LANDED_FILE).toLocalIterator(prefetchPartitions=True))
         yield self.zone.open(self._spark, list(islice(uris, MAX_FILES_PER_BATCH)))
         while portion := list(islice(uris, MAX_FILES_PER_BATCH)):
             yield self.zone.open(self._spark, portion)
@@ -184,7 +184,7 @@ class BronzeLoader:
             found = reduce(common_type, (it.infer_schema(zone.infer_types) for it in deliveries), StructType())
             taken = set(known.names)
             known = self.schemas.save(StructType([*known, *(field for field in found if field.name not in taken)]))
-        return chosen_columns(known, zone.column_pattern, zone.nested or zone.file_format != "json", zone.schema)
+        return zone.columns_of(known)
 
     def _rows(self, delivery: Delivery, columns: StructType, route: str, time: Column | None = None) -> DataFrame:
         return with_lineage(self.zone.with_origin(delivery.records(columns)), self.zone.source, route, time)

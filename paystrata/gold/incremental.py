@@ -112,6 +112,8 @@ class MaintainedMetrics:
 
     def _moves(self, signed: DataFrame) -> DataFrame:
         """What each added (``sign`` 1) or removed (``sign`` -1) payment does to its group."""
+        if not self.order_dates:
+            signed = signed.withColumn("timestamp", F.lit(None).cast("string"))
         return signed.selectExpr(
             *self.by,
             "sign * amount AS total_revenue",

@@ -37,22 +37,26 @@ def lookup(
     *,
     null_safe: bool = False,
     sample_from: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """A left, inner, left_semi or left_anti join. The dimension is broadcast only if its size allows.
 
     ``sample_from`` holds the same keys as ``facts`` but is cheaper to read, as before an earlier join.
+    ``unique`` promises that the facts repeat no key, which spares looking for hot ones.
     """
     if is_small(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, null_safe)
-    salts = salts_per_key(facts if sample_from is None else sample_from, keys)
+    salts = None if unique else salts_per_key(facts if sample_from is None else sample_from, keys)
     if salts is None:
         return join_on(facts, dimension, keys, how, null_safe)
     return _salted_join(facts, dimension, keys, how, null_safe, salts)
 
 
-def outer_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
+def outer_lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *, null_safe: bool = False, unique: bool = False
+) -> DataFrame:
     """A full outer join. The key columns are those of the facts, so they are null in the dimension's own rows."""
-    salts = salts_per_key(facts, keys)
+    salts = None if unique else salts_per_key(facts, keys)
     if salts is None:
         return join_on(facts, dimension, keys, "full", null_safe)
     fact_keys = facts.select(*map(quoted, keys)).distinct()

@@ -47,12 +47,18 @@ class Matching:
         only_newer: Update only if the source row is greater in ``compare``, taken in order. Late
             and replayed rows then change nothing.
         null_safe: Let null keys match, as the grouping columns of an aggregate table must.
+        unique: Neither side is expected to repeat a key, so joins need not look for hot ones.
     """
 
     keys: Sequence[str]
     compare: Sequence[str] | None = None
     only_newer: bool = False
     null_safe: bool = False
+    unique: bool = False
+
+    @property
+    def join_options(self) -> dict[str, bool]:
+        return {"null_safe": self.null_safe, "unique": self.unique}
 
     def compared(self, schema: StructType) -> Sequence[str]:
         return self.compare or [name for name in schema.names if not name.startswith("_")]
@@ -92,7 +98,7 @@ def merged_rows(target: DataFrame, source: DataFrame, matching: Matching) -> Dat
     """A dry run: the rows after the merge, with ``_merge_action`` and, for updates, ``_merge_before``."""
     schema = widened(target.schema, source.schema)
     old, new = _packed(target, matching.keys, schema, "_old"), _packed(source, matching.keys, schema, "_new")
-    pairs = outer_lookup(old, new, matching.keys, null_safe=matching.null_safe)
+    pairs = outer_lookup(old, new, matching.keys, **matching.join_options)
     return _resolved(pairs, matching, schema, track_changes=True)
 
 
@@ -150,7 +156,7 @@ class Merge:
         action = F.coalesce(ACTION, F.lit("kept"))
         if self.unchanged > self.draft.counts["unchanged"]:
             sent = measured(self.source.select(*map(quoted, keys)).distinct()).withColumn("_sent", F.lit(True))
-            rows = lookup(rows, sent, keys, null_safe=self.matching.null_safe)
+            rows = lookup(rows, sent, keys, **self.matching.join_options)
             action = F.when((action == "kept") & F.col("_sent"), "unchanged").otherwise(action)
         return rows.select(*map(quoted, version.schema.names), action.alias("action"))
 
@@ -193,7 +199,7 @@ def prepare_merge(
         return _packed(backfill(table.read(part)), keys, schema, "_old")
 
     def outcome(old: DataFrame, new: DataFrame) -> DataFrame:
-        rows = _resolved(outer_lookup(old, new, keys, null_safe=matching.null_safe), matching, schema, track_changes)
+        rows = _resolved(outer_lookup(old, new, keys, **matching.join_options), matching, schema, track_changes)
         return rows.hint("rebalance", *partition_by) if partition_by else rows
 
     def write(rows: DataFrame, beside: Sequence[str]) -> Draft:
@@ -209,7 +215,7 @@ def prepare_merge(
         folders = matches.groupBy(DATA_FOLDER).agg(F.sum("_rows"), F.count_if("_stale")).collect()
         stale, others = table.split(stored, [folder for folder, _, stale_keys in folders if stale_keys])
         settled = matches.groupBy(*map(quoted, keys)).agg(F.max("_stale").alias("_stale")).where("NOT _stale")
-        new = lookup(_packed(source, keys, schema, "_new"), settled, keys, "left_anti", null_safe=matching.null_safe)
+        new = lookup(_packed(source, keys, schema, "_new"), settled, keys, "left_anti", **matching.join_options)
         affected, neighbours = _divided(old_rows(stale), keys, matches, sum(stale_keys for *_, stale_keys in folders))
         rows = outcome(affected, new).unionByName(neighbours.select("_old.*"), allowMissingColumns=True)
         if stale.paths or not new.isEmpty():
@@ -226,7 +232,7 @@ def _find_matches(located: DataFrame, source: DataFrame, matching: Matching, sch
 
     def verdicts(target: DataFrame, values: Column) -> DataFrame:
         old, new = target.select(*keys, DATA_FOLDER, values.alias("_old")), source.select(*keys, values.alias("_new"))
-        pairs = lookup(old, new, matching.keys, "inner", null_safe=matching.null_safe)
+        pairs = lookup(old, new, matching.keys, "inner", **matching.join_options)
         return pairs.select(*keys, DATA_FOLDER, matching.replaces(F.col("_old"), F.col("_new")).alias("_stale"))
 
     if matching.only_newer:

@@ -53,7 +53,7 @@ def gold_category_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = MaintainedMetrics(silver, lake.gold(CATEGORY_METRICS), lake.control("category_customers"))
     metrics.catch_up()
     source = stamped(latest_payments(read_input(spark, data_dir, "bronze_orders")))
-    merge_into(silver, source, Matching(PAYMENT_KEY), unique_source=True, track_changes=True)
+    merge_into(silver, source, Matching(PAYMENT_KEY, unique=True), unique_source=True, track_changes=True)
     metrics.catch_up()
     return metrics.read()
 

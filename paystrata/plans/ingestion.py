@@ -124,7 +124,7 @@ def bronze_columnar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Parquet and ORC files with differing columns into one table. A broken file gives one flagged row."""
     lake, files = Lakehouse.scratch(spark), read_input(spark, data_dir, "landing_columnar_files")
     for file_format in ("parquet", "orc"):
-        zone = replace(restored_zone(files, file_format), schema=None, evolve=True, column_pattern=schemas.ANY_NAME)
+        zone = replace(restored_zone(files, file_format), schema=None, evolve=True)
         BronzeLoader(lake, zone).load_batch()
     shown = empty_frame(spark, f"{PAYMENT_SCHEMA.toDDL()}, channel string, loyalty_points int, settled_on date")
     rows = lake.bronze("orders").read().unionByName(shown, allowMissingColumns=True)

@@ -34,7 +34,7 @@ RUN_TIMES = (datetime(2025, 7, 11), datetime(2025, 7, 21), None)
 # The loads that the rollback withdraws: those from the first time up to, but without, the second.
 FAULTY_LOADS = [(datetime(2025, 7, 10), datetime(2025, 7, 12))]
 
-_BY_PAYMENT = Matching(PAYMENT_KEY)
+_BY_PAYMENT = Matching(PAYMENT_KEY, unique=True)
 
 
 def _payment_job(lake: Lakehouse, data_dir: str, **options) -> SilverJob:

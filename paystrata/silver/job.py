@@ -47,6 +47,7 @@ class Entity:
         track_changes: Keep each merge's replaced rows, so that gold can follow without a rebuild.
         period: SQL for the partition of a row, or None for a small table. A merge replaces only the
             partitions in which it updates a row, so recent rows should be apart from old ones.
+        repeats_keys: The stored table has come from elsewhere with many rows for some keys.
     """
 
     name: str
@@ -57,6 +58,7 @@ class Entity:
     row_hash: Callable[[DataFrame], Column] | None = fingerprint
     track_changes: bool = False
     period: str | None = f"trunc(DATE({INGESTED_AT}), 'week')"
+    repeats_keys: bool = False
 
     def latest_rows(self, bronze: DataFrame) -> DataFrame:
         """The bronze rows that fitted the schema, typed and reduced to one per key."""
@@ -78,7 +80,7 @@ class Entity:
         return prepare_merge(
             table,
             stamped(self.completed(latest)),
-            matching,
+            replace(matching, unique=not self.repeats_keys),
             unique_source=True,
             track_changes=self.track_changes,
             partition_by=[PERIOD] if self.period else None,
@@ -105,6 +107,7 @@ ORDER_LINES = Entity(
     row_hash=None,
     track_changes=True,
     period="trunc(order_date, 'week')",
+    repeats_keys=True,
 )
 PRODUCTS = Entity(
     "products",

@@ -17,7 +17,7 @@ from paystrata.sources.columnar import ColumnarFiles
 from paystrata.sources.csv_files import CsvFiles
 from paystrata.sources.json_files import RAW_TEXT, JsonTexts
 from paystrata.sources.reading import LANDED_FILE, Delivery, load_files
-from paystrata.sources.schemas import PLAIN_NAME
+from paystrata.sources.schemas import ANY_NAME, PLAIN_NAME, chosen_columns
 from paystrata.sources.xml_files import XmlFiles
 from paystrata.storage.files import Folder
 
@@ -40,7 +40,7 @@ class LandingZone:
         evolve: Turn new keys into new columns instead of rescuing them.
         infer_types: Give inferred columns the type of their values; otherwise they are strings.
         nested: Store inferred JSON objects and arrays as struct and array columns instead of as text.
-        column_pattern: What a key must look like to become a column.
+        column_pattern: What a JSON key must look like to become a column and not be rescued.
         folder_per_system: The zone is shared, and its top folders are named after the sending systems.
         restored: The files were restored from an archive, and lineage shows the names they have there.
     """
@@ -81,6 +81,12 @@ class LandingZone:
         texts = self._text_reader(reader).option("recursiveFileLookup", True).load(self.folder)
         return self._json(texts.withColumn(LANDED_FILE, F.col("_metadata.file_path")))
 
+    def columns_of(self, inferred: StructType) -> StructType:
+        """The columns that a table gets from the zone's own schema and an inferred one."""
+        if self.file_format == "json":
+            return chosen_columns(inferred, self.column_pattern, self.nested, self.schema)
+        return chosen_columns(inferred, ANY_NAME, nested=True, given=self.schema)
+
     def with_origin(self, records: DataFrame) -> DataFrame:
         """Replace ``_landed_file``, if it is there, by the file's path in the zone and the system that sent it."""
         if LANDED_FILE not in records.columns:

@@ -30,7 +30,9 @@ from paystrata.storage.lakehouse import Lakehouse
 # Keys that may become columns. A leading underscore is kept for metadata.
 PLAIN_NAME = r"[A-Za-z][A-Za-z0-9_]*"
 LOWER_CASE_NAME = r"[a-z][a-z0-9_]*"
-ANY_NAME = r"(?s)[^_].*"
+
+# For formats that have no way to rescue a field: any name but those of the library's own columns.
+ANY_NAME = r"(?is)(?!_(bronze_.*|silver_.*|corrupt_record|rescued_data|landed_file|metadata|period|write)\Z).+"
 
 MAX_FIELDS = 100_000
 

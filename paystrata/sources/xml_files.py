@@ -26,7 +26,7 @@ class XmlFiles:
         self._options = {"rowTag": row_tag, "excludeAttribute": "true", **options}
 
     def infer_schema(self, infer_types: bool) -> StructType:
-        found = (self._read(self._uris, None, by_element).columns for by_element in (False, True))
+        found = (self._read(self._uris, None, by_element).columns for by_element in (False, True) if self._uris)
         names = list({name.lower(): name for columns in found for name in columns if not name.startswith("_")}.values())
         if not (names and infer_types):
             return as_text(names)

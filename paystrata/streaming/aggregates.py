@@ -68,6 +68,6 @@ def maintain_aggregate(
     def write_batch(changed: DataFrame, _: Mark) -> None:
         # Every evaluation of the batch would load and save the stream's state again.
         with cached(changed):
-            merge_into(table, changed, Matching(keys, null_safe=True), unique_source=True)
+            merge_into(table, changed, Matching(keys, null_safe=True, unique=True), unique_source=True)
 
     run_stream(totals, table.checkpoint_path, write_batch, output_mode="update", every=every, settings=settings)

@@ -204,6 +204,21 @@ def test_columnar_formats_load_too(spark, lake, landing, file_format):
     assert ids(loader) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_formats_that_cannot_rescue_keep_columns_of_any_name(spark, lake, landing, file_format):
+    rows = frame(spark, [(1, "x")], "`Order No.` bigint, _id string")
+    rows.write.format(file_format).save(str(landing), header=True)
+    loaded = BronzeLoader(lake, LandingZone("things", str(landing), file_format)).landed_rows()
+    assert rows_of(loaded, "`Order No.`", "_id") == [(1, "x")]
+
+
+@pytest.mark.parametrize("file_format", ["json", "csv", "xml", "orc"])
+def test_an_empty_zone_without_a_schema_loads_nothing(lake, landing, file_format):
+    landing.mkdir()
+    loader = BronzeLoader(lake, LandingZone("things", str(landing), file_format))
+    assert loader.load_batch() == 0 and loader.schemas.load() is None
+
+
 def test_repairs_fill_only_nulls_and_only_from_plain_values(spark):
     rescued = {
         "a": '{"AMOUNT": " -2.50 ", "amount": 9, "Status": "pending"}',

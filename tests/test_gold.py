@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date
 
+from paystrata.gold import incremental
 from paystrata.gold.incremental import MaintainedMetrics
 from paystrata.gold.payments import category_metrics
 from paystrata.gold.revenue import DailyRevenueTable, daily_revenue
@@ -29,7 +30,8 @@ def follow(spark, lake, *sources):
     assert metrics.table.version() == version
 
 
-def test_metrics_follow_random_changes(spark, any_size, lake):
+def test_metrics_follow_random_changes(spark, any_size, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "_FOLD_EVERY", 2)
     draw = random.Random(2)
     values = {
         "category": ["food", "travel", None],
@@ -43,6 +45,7 @@ def test_metrics_follow_random_changes(spark, any_size, lake):
         return [payment(key, **{name: draw.choice(values[name]) for name in values}) for key in keys]
 
     follow(spark, lake, *(source() for _ in range(4)))
+    assert len(lake.control("customers").version().paths) <= 2
 
 
 def test_taking_back_a_huge_amount_leaves_no_rounding_error(spark, lake):

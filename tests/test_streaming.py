@@ -79,7 +79,9 @@ def _settlement_job(lake):
 
 
 def _three_layer_job(lake):
-    line = "to_json(named_struct('transaction_id', sha2(STRING(id), 256), 'user_id', xxhash64(id), 'amount', day(day)))"
+    record = "sha2(STRING(id), 256) AS transaction_id, xxhash64(id) AS user_id, 5 AS amount"
+    # The last batch takes back the least timestamp.
+    line = f"to_json(struct({record}, IF(id = 10 AND day(day) = 1, '1970', '2025') AS timestamp))"
     columns = "'file' AS file_path", "INT(id) AS line_no", "day AS landed_at", f"{line} AS raw_line"
     return columns, StreamingPipeline(lake).run
 

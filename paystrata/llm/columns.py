@@ -24,6 +24,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def whole_row() -> Column:
+    """All columns in the one struct ``row``, where none of their names can clash with an operator's own."""
+    return F.struct("*").alias("row")
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.llm.columns import WORD, row_key, uniform, whole_text
+from paystrata.llm.columns import WORD, row_key, uniform, whole_row, whole_text
 from paystrata.operators.joins import join_on, lookup
 from paystrata.storage.scratch import staged
 
@@ -85,7 +85,7 @@ class Mix:
             F.col(source).cast("string").alias("source"),
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
             (-F.log(uniform(F.lit(seed), row_key())) / quality).alias("key"),
-            F.struct("*").alias("row"),
+            whole_row(),
         )
         self._draws = staged(self._rows.drop("row"))
         sizes = self._draws.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))

@@ -20,8 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.llm.columns import WORD, let, row_key, whole_text, words_of
-from paystrata.llm.selection import usable_labels, without
+from paystrata.llm.columns import WORD, let, row_key, whole_row, whole_text, words_of
+from paystrata.llm.selection import screened, usable_labels
 from paystrata.operators.joins import join_on, lookup
 from paystrata.storage.scratch import staged
 
@@ -132,10 +132,9 @@ def _with_an_equal(items: Column, leading_part: Callable[[Column], Column]) -> C
 
 
 def measure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Per row: ``key``, ``stratum``, the :func:`text_counts`, ``base_failed`` and the rules' ``signals``."""
-    texts = docs.select(
-        row_key().alias("key"), F.col(policy.stratum).cast("string").alias("stratum"), whole_text().alias("text")
-    )
+    """Per ``row``: ``key``, ``stratum``, the :func:`text_counts`, ``base_failed`` and the rules' ``signals``."""
+    stratum = F.col(policy.stratum).cast("string").alias("stratum")
+    texts = docs.select(whole_row(), row_key().alias("key"), stratum, whole_text().alias("text"))
     counted = texts.withColumn("counts", text_counts(F.col("text"))).select(*texts.columns, "counts.*")
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     signals = F.array(*(F.expr(rule.signal).cast("double") for rule in policy.rules))
@@ -224,11 +223,6 @@ def judge(measures: DataFrame, cutoffs: DataFrame, policy: Policy = Policy()) ->
     )
 
 
-def _verdicts(docs: DataFrame, labels: DataFrame, policy: Policy, label: str) -> DataFrame:
-    measures = staged(measure(docs, policy))
-    return judge(measures, calibrate(measures, labels, policy, label), policy)
-
-
 def quality_verdicts(
     docs: DataFrame, labels: DataFrame, policy: Policy = Policy(), label: str = "quality"
 ) -> DataFrame:
@@ -239,11 +233,20 @@ def quality_verdicts(
     its cutoff passes. Null is a stratum like any other, and one without labels gets only the base
     rules. Repeated rows and rows with a null id are each judged.
     """
-    return _verdicts(docs, labels, policy, label).select("key.doc_id", "*").drop("key")
+    measures = staged(measure(docs, policy).drop("row"))
+    return judge(measures, calibrate(measures, labels, policy, label), policy).select("key.doc_id", "*").drop("key")
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, policy: Policy = Policy(), label: str = "quality"
 ) -> DataFrame:
-    """The rows that :func:`quality_verdicts` keeps, with all their columns."""
-    return without(docs, _verdicts(docs, labels, policy, label).where("NOT kept"))
+    """The rows that :func:`quality_verdicts` keeps, with all their columns.
+
+    No text is shuffled. A first pass measures the labelled documents, and a second judges every row in place.
+    """
+    ids = docs.select(F.col("doc_id").cast("long"), whole_row())
+    holdout = screened(ids, labels.select(F.col("doc_id").cast("long")), "doc_id").where("suspect").select("row.*")
+    cutoffs = calibrate(staged(measure(holdout, policy).drop("row")), labels, policy, label)
+    # A filter would be pushed below the counts, which it would then compute once for each use of them.
+    once_if_kept = F.explode(F.when(F.col("kept"), F.array(F.lit(0))))
+    return judge(measure(docs, policy), cutoffs, policy).select("row", once_if_kept).select("row.*")

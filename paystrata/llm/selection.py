@@ -1,4 +1,4 @@
-"""Decide on narrow rows which documents stay, then apply that to the corpus in one pass.
+"""Decide on narrow rows which documents stay, then apply that to the corpus while moving few texts.
 
 The narrow rows name their document by ``key``, which is its :func:`~paystrata.llm.columns.row_key`.
 """
@@ -8,10 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.columns import row_key
+from paystrata.llm.columns import row_key, whole_row
 from paystrata.operators.joins import lookup
 from paystrata.storage.scratch import staged
 
+# A Bloom filter has this many 64-bit words at most, which bounds its broadcast. It is sharp up to 30 million keys.
+MAX_FILTER_WORDS = 2**22
+_KEYS_PER_WORD = _BITS_PER_KEY = 4
+
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     """One row of ``doc_id`` and ``good`` per labelled document, without null or contradictory labels."""
@@ -35,20 +39,25 @@ def with_keepers(members: DataFrame, group: str, keeper: Column) -> DataFrame:
     ).drop("keeper")
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not in ``unwanted``."""
-    return _keyed(docs).join(staged(unwanted.select("key").distinct()), "key", "left_anti").select("row.*")
-
+def screened(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Add ``suspect``, without shuffling ``rows``. It is true if ``column`` occurs in ``wanted``, and rarely otherwise.
 
-def keepers_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each member that :func:`with_keepers` kept."""
-    singles = without(docs, verdicts.where("NOT kept OR n_rows > 1"))
-    repeated = verdicts.where("kept AND n_rows > 1").select("key")
-    if repeated.isEmpty():
-        return singles
-    return singles.union(_keyed(docs).join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
+    The test is a Bloom filter of bounded size, which lets more through the more ``wanted`` outgrows it.
+    """
+    word = F.pmod(F.xxhash64(column), F.lit(min(wanted.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {column}) & 63)" for seed in range(_BITS_PER_KEY)))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("word"), "left")
+    return tested.select(*rows.columns, F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias("suspect"))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """With the caller's columns packed in a struct, none of their names can clash with ours."""
-    return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+def keepers_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each member that :func:`with_keepers` kept. Rows that surely stay are not shuffled."""
+    special = staged(verdicts.where("NOT kept OR n_rows > 1").select("key", "kept"))
+    rows = screened(docs.select(row_key().alias("key"), whole_row()), special, "key")
+    suspects = rows.where("suspect")
+    survivors = rows.where("NOT suspect").union(suspects.join(special, "key", "left_anti"))
+    repeated = special.where("kept")
+    if not repeated.isEmpty():
+        survivors = survivors.union(suspects.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return survivors.select("row.*")

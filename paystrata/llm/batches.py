@@ -52,6 +52,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator
         for rows in slices(pc.binary_length(batch.columns[-1]).to_numpy(), slice_bytes, MAX_SLICE_ROWS):
             *others, texts = batch[rows].columns
             yield [*others, texts.cast(pa.large_string())]
+        # Arrow's allocator would otherwise hold on to what it has freed, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, max_size: int, max_items: int | None = None) -> Iterator[slice]:

@@ -122,7 +122,7 @@ def parse_model(serialized: bytes) -> PieceModel:
         lengths=np.array([len(text) if ids.get(text) == at else 1 for at, text in enumerate(texts)], np.int32),
         symbol_of=symbol_of,
         spellings=spellings,
-        spelled_ids=np.array([ids[text] for text in usable]),
+        spelled_ids=np.array([ids[text] for text in usable], np.int32),
         unknown_id=next(at for at, piece in enumerate(proto.pieces) if piece.type == kinds.UNKNOWN),
         byte_ids=byte_ids if trainer.byte_fallback else None,
         merges=merges,

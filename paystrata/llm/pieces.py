@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from paystrata.llm.batches import code_points, cut_bytes, map_texts, offsets_of, ranges, raw_bytes, slices
 from paystrata.llm.piece_model import SPACE_MARK, PieceModel, pair_key
 
-_BATCH_BYTES = 2**22
-_INDEX_BYTES = 2**19
+_BATCH_BYTES = 2**21
+# Suffixes and edges take about 150 bytes per byte of indexed text.
+_INDEX_BYTES = 2**17
 _DECODED_IDS_AT_ONCE = 2**21
 _MEMO_BITS = 20
 
@@ -109,7 +110,7 @@ def occurrences(symbols: np.ndarray, spellings: np.ndarray) -> tuple[np.ndarray,
     suffixes = _comparable(sliding_window_view(padded, depth)[order])
     first = np.searchsorted(suffixes, _comparable(spellings))
     beyond = np.searchsorted(suffixes, _comparable(np.where(spellings > 0, spellings, 2**16 - 1)), side="right")
-    return order[ranges(first, beyond - first)], beyond - first
+    return order.astype(np.int32)[ranges(first, beyond - first)], beyond - first
 
 
 def _comparable(rows: np.ndarray) -> np.ndarray:
@@ -128,9 +129,9 @@ class Lattice:
         starts, counts = occurrences(symbols, model.spellings)
         pieces = np.repeat(model.spelled_ids, counts)
         ends = starts + model.lengths[pieces]
-        positions = np.arange(len(symbols) + 1)
+        positions = np.arange(len(symbols) + 1, dtype=np.int32)
         reach = positions.copy()
-        np.maximum.at(reach, starts + 1, ends)
+        np.maximum.at(reach[1:], starts, ends)
         self.is_cut = np.maximum.accumulate(reach) == positions
 
         last_cut = np.maximum.accumulate(positions * self.is_cut)
@@ -138,7 +139,8 @@ class Lattice:
         in_turn = np.argsort(into_stretch.astype(np.min_scalar_type(into_stretch.max())), kind="stable")
         turn = np.empty_like(in_turn)
         turn[in_turn] = positions
-        self._edges = np.sort(pair_key(turn[ends], pieces))
+        self._edges = pair_key(turn[ends], pieces)
+        self._edges.sort()
         self._bounds = np.searchsorted(self._edges, pair_key(np.cumsum(np.bincount(into_stretch)), 0))
         self._in_turn, self._lengths = in_turn, model.lengths
 

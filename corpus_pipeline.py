@@ -16,7 +16,8 @@ from paystrata.llm.plans import SOURCE_WEIGHTS, tokenizer
 from paystrata.llm.quality_rules import drop_low_quality
 from paystrata.llm.simhash import drop_near_duplicates
 from paystrata.plans.inputs import read_input
-from paystrata.storage.scratch import staged
+from paystrata.storage.files import Folder
+from paystrata.storage.scratch import new_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    """Take ``documents`` through all stages.
+
+    Each result is written as Parquet below the shared folder and read again. It is deleted once the
+    next one is complete, so the run holds at most two copies of the corpus.
+    """
+    docs, written_before = read_input(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        result, folder = stage(spark, docs, sf_dir), new_folder(spark, name)
+        result.write.parquet(folder)
+        if written_before:
+            Folder(spark, written_before).remove()
+        docs, written_before = spark.read.schema(result.schema).parquet(folder), folder
     return docs

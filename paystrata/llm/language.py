@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.batches import code_points, map_texts, offsets_of, positions_in, text_slices, valid_text
 from paystrata.llm.columns import row_key, uniform
-from paystrata.operators.joins import lookup
 from paystrata.storage.scratch import staged
 
 UNDETERMINED = "und"
@@ -52,7 +51,7 @@ def fit_profiles(
     sizes = staged(labelled.dropna(subset="lang").groupBy("lang").count())
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
-    sample = lookup(labelled, sizes, ["lang"], "inner")
+    sample = labelled.join(F.broadcast(sizes), "lang")
     if documents_per_language is not None:
         sample = sample.where(F.col("lot") * F.col("count") <= documents_per_language)
 

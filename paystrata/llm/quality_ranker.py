@@ -22,6 +22,9 @@ from paystrata.llm.batches import map_texts, positions_in
 from paystrata.llm.selection import usable_labels
 from paystrata.storage.scratch import staged
 
+MAX_PAIRS = 20_000
+_PAIRS_PER_DOCUMENT = 4
+
 # Strengths are log-odds, rounded and clipped so that the exact histogram of any corpus has at most 32,769 rows.
 _STEPS_PER_UNIT, _MAX_STRENGTH = 256, 64
 
@@ -67,12 +70,12 @@ def _feature_matrix(texts: pa.LargeStringArray) -> np.ndarray:
     return np.array([text_features(text) for text in texts.cast(pa.large_binary()).to_pylist()])
 
 
-def preferences_from_labels(labels: DataFrame, *, per_label: int = 5000, pairs: int = 20_000) -> DataFrame:
-    """Draw ``pairs`` of a good ``winner`` and a bad ``loser`` from a repeatable sample of ``per_label`` ids of each.
+def preferences_from_labels(labels: DataFrame, pairs: int = MAX_PAIRS) -> DataFrame:
+    """Draw ``pairs`` of a good ``winner`` and a bad ``loser`` from repeatable samples of a quarter as many ids.
 
     ``labels`` has ``doc_id`` and ``good``. Without both kinds of label there are no pairs.
     """
-    kinds = labels.where("good"), labels.where("NOT good")
+    kinds, per_label = (labels.where("good"), labels.where("NOT good")), math.ceil(pairs / _PAIRS_PER_DOCUMENT)
     sampled = (kind.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for kind in kinds)
     good, bad = (sample.toArrow()["doc_id"].to_numpy() for sample in sampled)
     random, size = np.random.default_rng(0), pairs if len(good) and len(bad) else 0
@@ -80,7 +83,7 @@ def preferences_from_labels(labels: DataFrame, *, per_label: int = 5000, pairs:
     return labels.sparkSession.createDataFrame(pa.table(drawn))
 
 
-def fit_weights(docs: DataFrame, preferences: DataFrame, *, max_pairs: int = 20_000, l2: float = 1e-3) -> np.ndarray:
+def fit_weights(docs: DataFrame, preferences: DataFrame, *, max_pairs: int = MAX_PAIRS, l2: float = 1e-3) -> np.ndarray:
     """One weight per feature, learned from the ids ``winner`` and ``loser``.
 
     At most ``max_pairs`` preferences are used, a repeatable sample, which bounds what is broadcast and
@@ -153,18 +156,26 @@ def _histogram(scored: DataFrame, *counts) -> tuple[np.ndarray, list[np.ndarray]
 
 
 def classify(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", *, keep_share: float | None = None
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    *,
+    keep_share: float | None = None,
+    max_pairs: int = MAX_PAIRS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``score``, ``predicted`` and ``strength``, learned from ``labels`` of 1 (good) and 0.
 
     The score is the probability of being preferred to a document at the threshold, and ``predicted`` is
     1 from 0.5 up. The threshold keeps ``keep_share`` of the corpus, by default :func:`best_keep_share`.
+    The weights are fitted on ``max_pairs`` pairs, but the threshold on all rows and labels.
+
     Null and contradictory labels are ignored. Without both kinds of label all scores tie, and all rows
     are predicted 1 unless the labels are all 0. Null and empty texts get the score of a text without
     words. Repeated rows and rows with a null id are each scored.
     """
     labels = staged(usable_labels(labels, label).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    scored = staged(strengths(docs, fit_weights(docs, preferences_from_labels(labels))))
+    weights = fit_weights(docs, preferences_from_labels(labels, max_pairs), max_pairs=max_pairs)
+    scored = staged(strengths(docs, weights))
     threshold = quantile_threshold(scored, best_keep_share(scored, labels) if keep_share is None else keep_share)
     score = 1 / (1 + F.exp(threshold - F.col("strength")))
     return scored.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "strength")

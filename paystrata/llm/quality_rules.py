@@ -209,7 +209,7 @@ def _holdout_counts(measures: DataFrame, labels: DataFrame, policy: Policy) -> D
     )
 
 
-def judge(measures: DataFrame, cutoffs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``failed_rules`` and ``kept`` to ``measures``, which need not be those that were calibrated on."""
     failures = (
         F.when(F.col("signals")[number] > F.col("cutoffs")[rule.name], rule.name)
@@ -234,7 +234,8 @@ def quality_verdicts(
     rules. Repeated rows and rows with a null id are each judged.
     """
     measures = staged(measure(docs, policy).drop("row"))
-    return judge(measures, calibrate(measures, labels, policy, label), policy).select("key.doc_id", "*").drop("key")
+    cutoffs = calibrate(measures, labels, policy, label)
+    return apply_cutoffs(measures, cutoffs, policy).select("key.doc_id", "*").drop("key")
 
 
 def drop_low_quality(
@@ -249,4 +250,4 @@ def drop_low_quality(
     cutoffs = calibrate(staged(measure(holdout, policy).drop("row")), labels, policy, label)
     # A filter would be pushed below the counts, which it would then compute once for each use of them.
     once_if_kept = F.explode(F.when(F.col("kept"), F.array(F.lit(0))))
-    return judge(measure(docs, policy), cutoffs, policy).select("row", once_if_kept).select("row.*")
+    return apply_cutoffs(measure(docs, policy), cutoffs, policy).select("row", once_if_kept).select("row.*")

@@ -15,6 +15,7 @@ from paystrata.storage.scratch import staged
 # A Bloom filter has this many 64-bit words at most, which bounds its broadcast. It is sharp up to 30 million keys.
 MAX_FILTER_WORDS = 2**22
 _KEYS_PER_WORD = _BITS_PER_KEY = 4
+_KEYS_THAT_FILL_A_WORD = 32
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -43,8 +44,12 @@ def screened(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Add ``suspect``, without shuffling ``rows``. It is true if ``column`` occurs in ``wanted``, and rarely otherwise.
 
     The test is a Bloom filter of bounded size, which lets more through the more ``wanted`` outgrows it.
+    Where it would let most rows through, all are suspects.
     """
-    word = F.pmod(F.xxhash64(column), F.lit(min(wanted.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+    keys = wanted.count()
+    if keys > _KEYS_THAT_FILL_A_WORD * MAX_FILTER_WORDS:
+        return rows.withColumn("suspect", F.lit(True))
+    word = F.pmod(F.xxhash64(column), F.lit(min(keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {column}) & 63)" for seed in range(_BITS_PER_KEY)))
     words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     tested = rows.join(F.broadcast(words), word == F.col("word"), "left")

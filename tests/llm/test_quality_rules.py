@@ -14,9 +14,9 @@ from paystrata.llm.quality_rules import (
     Policy,
     Rule,
     affordable_blocks,
+    apply_cutoffs,
     calibrate,
     drop_low_quality,
-    judge,
     quality_verdicts,
 )
 from tests.llm.corpus import corpus, prose, words
@@ -103,7 +103,7 @@ def test_more_strata_need_more_evidence_and_small_ones_are_pooled(spark):
 def test_a_signal_at_its_cutoff_or_null_passes_and_so_does_an_unlabelled_stratum(spark):
     measures, _ = labelled_measures(spark, [("x", 1, [0.5]), ("x", 1, [0.51]), ("x", 1, [None]), ("y", 1, [9.0])])
     cutoffs = frame(spark, [("x", {"a": 0.5})], "stratum string, cutoffs map<string, double>")
-    verdicts = judge(measures, cutoffs, Policy([Rule("a", "a", GRID)]))
+    verdicts = apply_cutoffs(measures, cutoffs, Policy([Rule("a", "a", GRID)]))
     assert rows_of(verdicts, "key.doc_id", "failed_rules") == [(0, []), (1, ["a"]), (2, []), (3, [])]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from paystrata.functions.text import as_column
 from paystrata.session import REPEATED_JSON_KEYS
 
-# Options of Spark's parser that allow more than standard JSON, such as ``allowComments``.
+# Options of Spark's parser, such as ``allowComments``. Without any, only standard JSON is accepted.
 Dialect = Mapping[str, str] | None
 
 _STANDARD_JSON = {"allowsinglequotes": "false", "allownonnumericnumbers": "false"}

@@ -53,7 +53,7 @@ class CsvFiles:
 
         groups = self._by_header if self._has_header else [(schema.names, self._uris)]
         named = (rows.withColumn("_texts", texts(header)) for header, rows in self._tables(groups))
-        return typed_records(reduce(DataFrame.union, named), schema, [LANDED_FILE], F.to_json("_texts"))
+        return typed_records(reduce(DataFrame.union, named), schema, [LANDED_FILE], F.to_json("_texts"), self._options)
 
     def _read(self, uris: Sequence[str], width: int, skip_header: bool) -> DataFrame:
         schema = as_text([*(f"_{at}" for at in range(width)), CORRUPT])

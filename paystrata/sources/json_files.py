@@ -62,7 +62,7 @@ def parse_json_documents(files: DataFrame, text: str, schema: StructType, dialec
     parsed = files.select(*passed, text, _objects_of(text, as_text(schema.names), dialect).alias("_objects"))
     marked = parsed.select(*passed, "_objects", F.when(F.isnull("_objects"), F.col(text)).alias("_broken"))
     records = marked.selectExpr(*passed, "_broken", "explode(coalesce(_objects, array(NULL))) AS _texts")
-    return typed_records(records, schema, passed, record_text=F.col("_broken"))
+    return typed_records(records, schema, passed, F.col("_broken"), dialect)
 
 
 def _objects_of(text: str, record: StructType | StringType, dialect: Dialect) -> Column:

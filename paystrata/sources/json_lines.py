@@ -28,7 +28,7 @@ from paystrata.functions.json import (
 )
 from paystrata.functions.text import quoted, sql_text
 from paystrata.records import CORRUPT, RESCUED
-from paystrata.sources.reading import as_text
+from paystrata.sources.reading import as_text, has_time_format, parse_field
 
 
 def parse_json_lines(lines: DataFrame, text: str, schema: StructType, dialect: Dialect = None) -> DataFrame:
@@ -60,6 +60,8 @@ def parse_json_lines(lines: DataFrame, text: str, schema: StructType, dialect: D
     texts = parse_json_value(text, as_text(nested), dialect)
     values = {name: _typed(sent[name], to) for name, to in typed.items()}
     values |= {name: F.from_json(texts[name], typed[name]) for name in nested}
+    formatted = {name: to for name, to in typed.items() if has_time_format(to, dialect)}
+    values |= {name: parse_field(sent[name].try_cast("string"), to, dialect) for name, to in formatted.items()}
     parsed = parsed.withColumn("_typed", F.struct(*[value.alias(name) for name, value in values.items()]))
     mistyped = [F.when(_is_misfit(sent[name], to, F.col("_typed")[name]), name) for name, to in typed.items()]
     misfits = F.concat("_unknown", F.array(*mistyped))

@@ -23,6 +23,9 @@ from paystrata.storage.files import Folder
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The JSON parser gets all options but these: the text comes to it cut and decoded, and misfits are always kept.
+_NOT_PARSING = ("mode", "encoding", "charset", "linesep", "multiline")
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -61,8 +64,8 @@ class LandingZone:
 
     def files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The URI of every landed file as ``_landed_file``, as a batch or a stream. None is opened."""
-        listing = reader.format("binaryFile").schema(_LISTING).options(**self.options, recursiveFileLookup=True)
-        return listing.load(self.folder).select(F.col("_metadata.file_path").alias(LANDED_FILE))
+        listing = reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True)
+        return listing.options(**self.options).load(self.folder).select(F.col("_metadata.file_path").alias(LANDED_FILE))
 
     def open(self, spark: SparkSession, uris: Sequence[str]) -> Delivery:
         """The reader for some of the landed files."""
@@ -122,5 +125,5 @@ class LandingZone:
     def _json(self, texts: DataFrame) -> JsonTexts:
         encoding, text = self._option("encoding", "charset"), F.col("value")
         text = F.decode(text.cast("binary"), encoding) if encoding and encoding.upper() != "UTF-8" else text
-        dialect = {name: str(value) for name, value in self.options.items() if name.lower().startswith("allow")}
+        dialect = {name: str(value) for name, value in self.options.items() if name.lower() not in _NOT_PARSING}
         return JsonTexts(texts.select(text.alias(RAW_TEXT), LANDED_FILE), self._whole_documents, dialect)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from paystrata.functions.casts import parse_text
 from paystrata.functions.text import quoted
@@ -17,6 +17,8 @@ from paystrata.storage.files import plain_path
 
 LANDED_FILE = "_landed_file"
 
+Options = Mapping[str, str] | None
+
 
 class Delivery(Protocol):
     """Some landed content of one format."""
@@ -38,14 +40,32 @@ def as_text(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def typed_records(records: DataFrame, schema: StructType, passed: Sequence[str], record_text: Column) -> DataFrame:
+def has_time_format(target: DataType, options: Options) -> bool:
+    """Whether the options give a ``dateFormat``, ``timestampFormat`` or ``timestampNTZFormat`` for this type."""
+    return f"{target.typeName().replace('_', '')}format" in map(str.lower, options or ())
+
+
+def parse_field(text: Column, target: DataType, options: Options) -> Column:
+    """Text as a value of ``target``, or null. A time with a format of its own is left to Spark's parser."""
+    if has_time_format(target, options):
+        return F.get(F.from_json(F.to_json(F.array(text)), ArrayType(target), _time_options(options)), 0)
+    return parse_text(text, target)
+
+
+def _time_options(options: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in options.items() if name.lower().endswith(("format", "timezone", "locale"))}
+
+
+def typed_records(
+    records: DataFrame, schema: StructType, passed: Sequence[str], record_text: Column, options: Options
+) -> DataFrame:
     """Give the fields of the struct ``_texts`` their types, and rescue the values that don't take them.
 
     ``_broken`` holds the text of records already known to be malformed.
     """
     texts = F.col("_texts")
     typed = [field for field in schema if not isinstance(field.dataType, StringType)]
-    values = [parse_text(texts[field.name], field.dataType).alias(field.name) for field in typed]
+    values = [parse_field(texts[field.name], field.dataType, options).alias(field.name) for field in typed]
     lost = [F.when(F.col("_typed")[field.name].isNull(), texts[field.name]).alias(field.name) for field in typed]
     mistyped = F.coalesce(*lost, F.lit(None)).isNotNull()
     flagged = records.withColumn("_typed", F.struct(*values)).withColumns(

@@ -36,7 +36,7 @@ class XmlFiles:
     def records(self, schema: StructType) -> DataFrame:
         texts = f"struct({', '.join(map(quoted, schema.names))}) AS _texts"
         records = self._texts(schema.names).selectExpr(texts, "STRING(NULL) AS _broken", LANDED_FILE)
-        return typed_records(records, schema, [LANDED_FILE], F.to_json("_texts"))
+        return typed_records(records, schema, [LANDED_FILE], F.to_json("_texts"), self._options)
 
     def _texts(self, names: Sequence[str]) -> DataFrame:
         """Spark has two parsers. One knows all of XML but gives up on a file at the first damage. The other goes

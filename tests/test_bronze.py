@@ -6,6 +6,7 @@ import gzip
 import json
 import os
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -178,6 +179,21 @@ def test_unknown_keys_are_rescued_whatever_the_options(spark, lake, landing, con
     assert rows_of(BronzeLoader(lake, zone).landed_rows(), "id", "_rescued_data") == [(1, '{"extra":"é"}')]
 
 
+@pytest.mark.parametrize(
+    ("file_format", "text"),
+    [
+        ("json", '{"day": "31.07.2025"}\n{"day": "soon"}'),
+        ("csv", "day\n31.07.2025\nsoon"),
+        ("xml", "<a><transaction><day>31.07.2025</day></transaction><transaction><day>soon</day></transaction></a>"),
+    ],
+)
+def test_a_date_format_is_honoured_and_its_misfits_are_rescued(spark, lake, landing, file_format, text):
+    folder, schema = write_files(landing, {"file": text}), StructType.fromDDL("day date")
+    zone = LandingZone("things", folder, file_format, schema, options={"dateFormat": "dd.MM.yyyy"})
+    rows = rows_of(BronzeLoader(lake, zone).landed_rows(), "day", "_rescued_data")
+    assert rows == [(None, '{"day":"soon"}'), (date(2025, 7, 31), None)]
+
+
 @pytest.mark.parametrize(
     ("text", "settings"),
     [

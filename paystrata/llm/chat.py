@@ -112,9 +112,9 @@ CHATML = ChatTemplate(
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, *, max_turns: int = 1024) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``first_turn``, ``n_turns``, the ``segments`` (each a ``text`` and a ``loss`` flag)
-    and ``errors``. A conversation numbered from 0 with up to ``max_turns`` turns is one row. Others come
-    in parts of at most that many, ordered by ``first_turn``, the number of turns before the part.
+    Returns ``conv_id``, ``first_turn``, ``n_turns``, the ``segments`` (each a ``text`` and a ``loss`` flag),
+    ``errors`` and ``is_whole``. A conversation numbered from 0 with up to ``max_turns`` turns is one whole
+    row. Others come in parts of at most that many, ordered by ``first_turn``, the number of turns before.
 
     A turn out of order, or a last turn that may not end a conversation, is named in ``errors`` and
     formatted all the same, and the machine goes on from its role. Turns are ordered by number with null
@@ -145,6 +145,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, *, m
     parts = steps.groupBy("block", F.floor(F.col("step") / max_turns)).agg(
         F.min(position).alias("first_turn"),
         F.count("*").alias("n_turns"),
+        (F.count("*") == F.max("all_turns")).alias("is_whole"),
         F.sort_array(F.collect_list(emitted)).alias("it"),
     )
     return parts.select(
@@ -153,6 +154,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, *, m
         "n_turns",
         F.flatten("it.segments").alias("segments"),
         F.array_compact(F.flatten("it.errors")).alias("errors"),
+        "is_whole",
     )
 
 
@@ -179,17 +181,24 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = CHATML) -> D
 
     ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed per turn) come from parsing the
     formatted text; ``loss_chars`` and ``loss_sha256`` from the unescaped text under the loss flags. There
-    follow ``formatted_chars`` and ``n_errors``. SHA-256 cannot be split, so the parts of a conversation
-    stream through one task, which holds a batch of them at a time.
+    follow ``formatted_chars`` and ``n_errors``.
+
+    A whole conversation is digested where it is, so its text is not moved again. SHA-256 cannot be split,
+    so the parts of a longer one stream through one task, which holds a batch of them at a time.
     """
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary"))
+
     formatted = joined_text(F.col("segments"))
     learned = F.transform(F.filter("segments", lambda it: it["loss"]), lambda it: template.unescape(it["text"]))
     lines = F.transform("turns", lambda it: F.concat(it["role"], F.lit("\n"), it["text"], F.lit("\n")))
     read_back = parts.withColumns({"turns": template.parse(formatted), "learned": F.concat_ws("", learned)}).select(
         "conv_id",
         "first_turn",
-        F.concat_ws("", lines).cast("binary").alias("turns_sha256"),
-        F.col("learned").cast("binary").alias("loss_sha256"),
+        "is_whole",
+        digest_if_whole(F.concat_ws("", lines)).alias("turns_sha256"),
+        digest_if_whole(F.col("learned")).alias("loss_sha256"),
         F.size("turns").alias("n_turns"),
         F.length("learned").alias("loss_chars"),
         F.length(formatted).alias("formatted_chars"),
@@ -214,6 +223,8 @@ def _folded(conv_id: int | None, parts: Iterator[dict]) -> dict:
     digests = {"turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_errors"), 0)
     for part in parts:
+        if part["is_whole"]:
+            return part | {name: part[name].hex() for name in digests}
         for name, digest in digests.items():
             digest.update(part[name])
         for name in totals:

@@ -88,6 +88,15 @@ def test_an_endless_conversation_comes_in_bounded_parts(spark):
     assert parts == [(first, 1000) for first in range(0, 5000, 1000)]
 
 
+def test_whole_conversations_and_those_in_parts_have_the_same_digests(spark):
+    turns = [(1, 0), (1, 1), (2, 1), (2, 2), (3, 0), (3, 0), (3, 0), (4, None)]
+    rows = frame(spark, [(conv_id, turn, "assistant", f"said {turn}") for conv_id, turn in turns], TURNS)
+    in_parts, at_once = format_conversations(rows, max_turns=2), format_conversations(rows)
+    assert rows_of(in_parts.where("is_whole"), "conv_id") == [(1,), (4,)]
+    assert rows_of(at_once.where("is_whole"), "conv_id") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(conversation_digests(in_parts)) == rows_of(conversation_digests(at_once))
+
+
 def test_a_template_of_ones_own(spark):
     order = {START: ["q"], "q": ["a"], "a": ["q"]}
     template = ChatTemplate("[TURN]{role}: ", "</s>", ["[TURN]", "</s>"], order, ["a"], ["a"], learn_closing=True)

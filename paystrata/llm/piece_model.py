@@ -58,6 +58,7 @@ class PieceModel:
     ``symbol_of`` numbers the known code points from 1. ``spellings`` has the zero-padded symbols of the
     pieces that encoding can produce, in sorted order, and ``spelled_ids`` their ids. ``merges`` is None
     for a unigram model, ``byte_ids`` without byte fallback, and ``normalizer`` if texts stay as they are.
+    ``breaks[a, b]`` says that no token can span the gap between the bytes ``a`` and ``b``.
     """
 
     surfaces: pa.LargeBinaryArray
@@ -71,7 +72,7 @@ class PieceModel:
     merges: MergeOrder | None
     normalizer: bytes | None
     adds_space: bool
-    splits_before_spaces: bool
+    breaks: np.ndarray
 
 
 def pair_key(left, right):
@@ -128,10 +129,22 @@ def parse_model(serialized: bytes) -> PieceModel:
         merges=merges,
         normalizer=serialized if normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces else None,
         adds_space=normalizer.add_dummy_prefix,
-        splits_before_spaces=" " in ids and not any(" " in text.lstrip(" ") for text in ids),
+        breaks=_breaks(ids, trainer.byte_fallback),
     )
 
 
+def _breaks(ids: dict[str, int], byte_fallback: bool) -> np.ndarray:
+    """The pairs of bytes that are neighbours neither in a piece, nor in a character, nor in an unknown token."""
+    joined = np.zeros((256, 256), bool)
+    for pair in {pair for text in ids for pair in pairwise(text.encode())}:
+        joined[pair] = True
+    joined[:, 0x80:0xC0] = True
+    if not byte_fallback:
+        may_be_unknown = np.array([byte >= 0x80 or chr(byte) not in ids for byte in range(256)])
+        joined |= np.outer(may_be_unknown, may_be_unknown)
+    return ~joined
+
+
 def _merge_order(ids: dict[str, int], scores: list[float]) -> tuple[MergeOrder, list[str]]:
     """Encode every piece on its own. Also returns the pieces that come out whole, as no others are ever produced."""
     rank = {text: -scores[at] for text, at in ids.items()}

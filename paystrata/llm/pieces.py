@@ -3,7 +3,8 @@
 The text of a batch is concatenated, with each distinct word once, and indexed by a suffix array. Two
 binary searches give the range of all occurrences of a piece, and each occurrence is an edge between
 two positions. The edges are sorted by position and relaxed from left to right, which leaves at every
-position the last piece of the best way to reach it.
+position the last piece of the best way to reach it. A word ends wherever no piece can go on, not only
+at spaces, so text that has none, such as Chinese or Base64, is also indexed in bounded parts.
 
 For a unigram model the best way has the highest total score. For a BPE model it is the one way in
 which every two neighbouring pieces would stay apart if encoded together: exactly that is what the
@@ -34,7 +35,6 @@ _MEMO_BITS = 20
 
 # Stands between words. It is no code point, so no piece can match across it.
 _SEPARATOR = 0x110000
-_SPACE = ord(" ")
 
 
 def encode(docs: DataFrame, model: PieceModel, *, verify: bool = False) -> DataFrame:
@@ -173,8 +173,7 @@ class Encoder:
         """The ids of each text."""
         data, text_offsets = raw_bytes(self._normalized(texts))
         starts_word = np.zeros(len(data) + 1, bool)
-        if self._model.splits_before_spaces:
-            starts_word[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+        starts_word[1:-1] = self._model.breaks[data[:-1], data[1:]]
         starts_word[text_offsets] = True
         word_offsets = np.flatnonzero(starts_word)
         words = cut_bytes(data, word_offsets).dictionary_encode()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -67,6 +69,23 @@ def test_pieces_glued_together_and_long_runs(encoder, library):
     assert ids_of(encoder, texts) == library.encode(texts)
 
 
+@pytest.mark.parametrize("kind", ["chinese", "base64"])
+def test_a_long_text_without_spaces_is_not_indexed_whole(encoder, library, kind):
+    dice, size = random.Random(1), 1_200_000
+    if kind == "chinese":
+        text = "".join(map(chr, dice.choices(range(0x4E00, 0x6000), k=size // 3)))
+    else:
+        text = base64.b64encode(dice.randbytes(size * 3 // 4)).decode()
+    tracemalloc.start()
+    try:
+        ids = encoder.encode(pa.array([text], pa.large_string()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == library.encode([text])
+    assert peak < 35 * size
+
+
 @pytest.mark.parametrize("model_type", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
 @pytest.mark.parametrize("seed", range(8))
 def test_models_with_arbitrary_scores_and_settings(model_type, seed):

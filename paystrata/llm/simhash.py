@@ -34,6 +34,8 @@ _SHINGLES_AT_ONCE = 2**16
 # Small enough for the differences to stay in the processor's cache.
 _COMPARISONS_AT_ONCE = 2**16
 _MAX_PENDING_LINKS = 2**18
+# Masks with more spare bits than this would make tiles too small to be worth a call into numpy.
+_SPARE_BITS = 3
 
 
 def simhash(text: bytes, shingle_words: int = 4) -> int:
@@ -55,16 +57,21 @@ def simhash(text: bytes, shingle_words: int = 4) -> int:
 def group_masks(count: int, radius: int, group_size: int) -> list[int]:
     """Bit masks such that two fingerprints within ``radius`` are equal under at least one of them.
 
-    Under each mask, ``count`` fingerprints fall into groups of about ``group_size``. The masks are all
-    ways to leave out ``radius`` of some disjoint blocks of bits, as differing bits cannot touch more
-    blocks than that. Where this would save no comparisons, the empty mask puts all in one group.
+    Under each mask, ``count`` fingerprints fall into groups of about ``group_size`` or fewer. The masks
+    are all ways to leave out ``radius`` of some disjoint blocks of bits, as differing bits cannot touch
+    more blocks than that. Where this would save no comparisons, the empty mask puts all in one group.
+
+    Every mask costs a shuffle of all fingerprints, so there are as few blocks as ``group_size`` allows.
+    Widening them costs none, so spare bits are used to make the groups up to eight times smaller.
     """
     bits = max(count // group_size, 1).bit_length() - 1
     for blocks in range(radius + 1, _BITS + 1):
-        width = math.ceil(bits / (blocks - radius))
-        if blocks * width <= _BITS and math.comb(blocks, radius) < 2**bits:
+        kept, widest = blocks - radius, _BITS // blocks
+        needed = math.ceil(bits / kept)
+        if needed <= widest and math.comb(blocks, radius) < 2**bits:
+            width = max(needed, min((bits + _SPARE_BITS) // kept, widest))
             block_masks = [((1 << width) - 1) << (block * width) for block in range(blocks)]
-            return [sum(chosen) for chosen in combinations(block_masks, blocks - radius)]
+            return [sum(chosen) for chosen in combinations(block_masks, kept)]
     return [0]
 
 

@@ -87,6 +87,12 @@ def test_some_mask_survives_any_four_flips_and_groups_stay_small(count):
         assert any(flips & mask == 0 for mask in masks)
 
 
+@pytest.mark.parametrize("count", [10**6, 4 * 10**6, 5 * 10**7])
+def test_spare_bits_shrink_the_groups_without_further_masks(count):
+    masks = group_masks(count, 4, 65536)
+    assert len(masks) == 5 and all(8192 <= count >> mask.bit_count() < 16384 for mask in masks)
+
+
 def test_a_tile_in_which_all_are_linked_yields_a_tree():
     crowd = np.array([1 << one | 1 << other for one, other in combinations(range(62), 2)])
     nodes, roots = spanning_links(crowd, None, 4)

@@ -32,6 +32,8 @@ _BATCH_BYTES = 2**21
 _INDEX_BYTES = 2**17
 _DECODED_IDS_AT_ONCE = 2**21
 _MEMO_BITS = 20
+# So many symbols of 16 bits fit into one number.
+_PACKED = 4
 
 # Stands between words. It is no code point, so no piece can match across it.
 _SEPARATOR = 0x110000
@@ -103,19 +105,43 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
 
 
 def occurrences(symbols: np.ndarray, spellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the zero-padded ``spellings`` occur in ``symbols``: all starts, and how many belong to each."""
-    depth = spellings.shape[1]
-    order = suffix_array(symbols, depth)
-    padded = np.concatenate([symbols, np.zeros(depth, symbols.dtype)]).astype(">u2")
-    suffixes = _comparable(sliding_window_view(padded, depth)[order])
-    first = np.searchsorted(suffixes, _comparable(spellings))
-    beyond = np.searchsorted(suffixes, _comparable(np.where(spellings > 0, spellings, 2**16 - 1)), side="right")
+    """Where the zero-padded ``spellings`` occur in ``symbols``: all starts, and how many belong to each.
+
+    The searches compare four symbols at a time, as one number. Each further four narrow the range of a
+    spelling that is so long, as long as any suffix is left in it.
+    """
+    order = suffix_array(symbols, spellings.shape[1])
+    spellings = np.pad(spellings, ((0, 0), (0, -spellings.shape[1] % _PACKED)))
+    heads = _packed(sliding_window_view(np.pad(symbols, (0, spellings.shape[1])), _PACKED))
+    ordered, (least, greatest) = heads[order], _packed_range(spellings[:, :_PACKED])
+    first, beyond = np.searchsorted(ordered, least), np.searchsorted(ordered, greatest, side="right")
+    for shift in range(_PACKED, spellings.shape[1], _PACKED):
+        at = np.flatnonzero((spellings[:, shift] > 0) & (first < beyond))
+        least, greatest = _packed_range(spellings[at, shift : shift + _PACKED])
+        first[at] = _first_above(least - 1, heads[shift:], order, first[at], beyond[at])
+        beyond[at] = _first_above(greatest, heads[shift:], order, first[at], beyond[at])
     return order.astype(np.int32)[ranges(first, beyond - first)], beyond - first
 
 
-def _comparable(rows: np.ndarray) -> np.ndarray:
-    """Rows of symbols as byte strings that sort in the same order."""
-    return np.ascontiguousarray(rows, ">u2").view(f"S{2 * rows.shape[1]}").ravel()
+def _packed(rows: np.ndarray) -> np.ndarray:
+    """Rows of four symbols as numbers that sort in the same order."""
+    return np.ascontiguousarray(rows, ">u2").view(">u8").ravel().astype(np.uint64)
+
+
+def _packed_range(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest four symbols that start with each zero-padded row."""
+    return _packed(rows), _packed(np.where(rows > 0, rows, 2**16 - 1))
+
+
+def _first_above(
+    limits: np.ndarray, values: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
+    """Binary searches side by side: where ``values[order]``, ascending from ``low`` to ``high``, exceeds each limit."""
+    while (is_open := low < high).any():
+        middle = (low + high) // 2
+        further = is_open & (values[order.take(middle, mode="clip")] <= limits)
+        low, high = np.where(further, middle + 1, low), np.where(further, high, middle)
+    return low
 
 
 class Lattice:

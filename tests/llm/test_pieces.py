@@ -113,6 +113,19 @@ def test_the_suffix_array_finds_every_occurrence():
         assert sorted(found) == [at for at in range(3000) if np.array_equal(symbols[at : at + len(spelling)], spelling)]
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.sampled_from([0, 1, 1, 1, 1, 65534]), min_size=1, max_size=60),
+    st.lists(st.lists(st.sampled_from([1, 1, 1, 1, 2, 65534]), min_size=1, max_size=11), min_size=1),
+)
+def test_spellings_of_any_length_are_found_only_where_they_are(symbols, wanted):
+    longest = max(map(len, wanted))
+    spellings = np.array([it + [0] * (longest - len(it)) for it in wanted], np.uint16)
+    starts, counts = occurrences(np.array(symbols, np.uint16), spellings)
+    for spelling, found in zip(wanted, np.split(starts, np.cumsum(counts))):
+        assert sorted(found) == [at for at in range(len(symbols)) if symbols[at : at + len(spelling)] == spelling]
+
+
 def test_decoding_a_table_gives_the_texts(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "<s>twice</s>"), (None, "<s>twice</s>")]
     texts = decode(encode(corpus(spark, rows), plans.tokenizer()), plans.tokenizer())

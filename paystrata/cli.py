@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from paystrata import pipeline
 from paystrata.bronze.ingest import BronzeLoader
 from paystrata.operators import layout
+from paystrata.operators.skipping import indexing
 from paystrata.plans.catalog import all_plans
 from paystrata.quality.gate import CriticalRuleMissed
 from paystrata.records import PAYMENT_SCHEMA
@@ -49,6 +51,13 @@ def _table(args: Namespace) -> Table:
     return _lake(args).table(args.layer, args.entity)
 
 
+def _keeping_index(args: Namespace) -> AbstractContextManager[None]:
+    """Have the files of a silver entity rewritten with the Bloom filters by which small merges skip them."""
+    if args.layer == "silver" and args.entity in _ENTITIES:
+        return indexing(_lake(args).spark, _ENTITIES[args.entity].keys[0])
+    return nullcontext()
+
+
 def _show(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -103,12 +112,14 @@ def adopt(args: Namespace) -> None:
 
 def compact(args: Namespace) -> None:
     """Rewrite a table's small files into large ones."""
-    print(f"{layout.compact(_table(args))} files replaced")
+    with _keeping_index(args):
+        print(f"{layout.compact(_table(args))} files replaced")
 
 
 def cluster(args: Namespace) -> None:
     """Rewrite a table in the order of some columns, so that filters on them skip files."""
-    layout.rewrite(_table(args), lambda rows: layout.clustered(rows, args.columns, layout.file_count(rows)))
+    with _keeping_index(args):
+        layout.rewrite(_table(args), lambda rows: layout.clustered(rows, args.columns, layout.file_count(rows)))
 
 
 def obsolete(args: Namespace) -> None:

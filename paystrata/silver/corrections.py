@@ -16,8 +16,9 @@ from paystrata.functions.times import instant
 from paystrata.operators.joins import join_on, lookup
 from paystrata.operators.layout import folders_of, replace_where
 from paystrata.operators.merge import BEFORE
+from paystrata.operators.skipping import indexing
 from paystrata.quality.gate import run_gate
-from paystrata.records import INGESTED_AT
+from paystrata.records import INGESTED_AT, PAYMENT_KEY
 from paystrata.silver.job import SilverJob
 from paystrata.silver.refine import high_water_mark, is_ingested_in, stamped
 from paystrata.storage.scratch import local_frame, staged
@@ -26,12 +27,14 @@ from paystrata.storage.table import DATA_FOLDER, Table
 log = logging.getLogger(__name__)
 
 
-def erase(table: Table, requests: DataFrame, column: str = "user_id") -> list[str]:
+def erase(table: Table, requests: DataFrame, column: str = "user_id", key: str = PAYMENT_KEY[0]) -> list[str]:
     """Remove the rows whose ``column`` occurs in ``requests``; null matches nothing. A repeat rewrites nothing.
 
     Only the partitions that hold such a row, or its image from a tracked merge, are rewritten. The
     folders of earlier versions are then deleted as far as this run wrote them. The others are logged
     and returned, and the erasure is complete once the storage's owner has removed them too.
+
+    The new files get a Bloom filter on the table's merge ``key``, so that small merges still skip them.
     """
     current, name = table.version(), quoted(column)
     requested = staged(requests.select(name).dropna().distinct())
@@ -42,7 +45,8 @@ def erase(table: Table, requests: DataFrame, column: str = "user_id") -> list[st
     touched, others = table.split(current, folders_of(lookup(held.dropna(), requested, [column], "left_semi")))
     if touched.paths:
         neighbours = lookup(table.read(touched), requested, [column], "left_anti")
-        table.draft(neighbours, others.followed_by("erase")).publish()
+        with indexing(table.spark, key):
+            table.draft(neighbours, others.followed_by("erase")).publish()
     remaining = [*table.purge(), *(path for path in touched.paths if not path.startswith(table.data_path))]
     if remaining:
         log.warning("erased rows may remain in %d folders of other runs, such as %s", len(remaining), remaining[0])
@@ -71,6 +75,7 @@ def withdraw_loads(job: SilverJob, spans: Sequence[tuple[datetime, datetime]]) -
     candidates = lookup(merged_so_far, withdrawn, entity.keys, "left_semi")
     restored = run_gate(staged(entity.latest_rows(candidates)), entity.rules).clean
     if not withdrawn.isEmpty():
-        replace_where(job.table, is_withdrawn, stamped(entity.completed(restored)))
+        with indexing(job.table.spark, entity.keys[0]):
+            replace_where(job.table, is_withdrawn, stamped(entity.completed(restored)))
     successors = restored.withColumn("action", F.lit("restored"))
     return join_on(withdrawn, successors, entity.keys, "left").fillna("deleted", "action")

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paystrata.records import PAYMENT_SCHEMA
+from paystrata.storage.files import plain_path
 from paystrata.storage.table import Table, Version
 
 _PAYMENT = (
@@ -120,6 +121,13 @@ def data_files(table: Table) -> set[str]:
     return set(table.read().inputFiles())
 
 
+def has_bloom_filters(table: Table, column: str) -> bool:
+    """Whether every row group in force has a Bloom filter on ``column``."""
+    files = [plain_path(file).removeprefix("file:") for file in data_files(table)]
+    query = "SELECT bool_and(bloom_filter_offset IS NOT NULL) FROM parquet_metadata(?) WHERE path_in_schema = ?"
+    return duckdb.execute(query, [files, column]).fetchone()[0]
+
+
 def stored_files(table: Table) -> set[Path]:
     """All Parquet files below a table's folder, whether or not a version names them."""
     return set(Path(table.path.removeprefix("file:")).rglob("*.parquet"))

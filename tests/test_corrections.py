@@ -7,7 +7,7 @@ import pytest
 from paystrata.silver.corrections import erase, withdraw_loads
 from paystrata.silver.job import PAYMENTS, SilverJob
 from paystrata.storage.table import Table
-from tests.support import at, bronze_frame, data_files, frame, payment, rows_of, stored_files
+from tests.support import at, bronze_frame, data_files, frame, has_bloom_filters, payment, rows_of, stored_files
 
 FAULTY = [(at("2025-07-10"), at("2025-07-11"))]
 
@@ -56,3 +56,11 @@ def test_withdrawn_loads_stay_out_and_later_ones_stay_in(spark, job):
     assert withdraw_loads(job, FAULTY).isEmpty() and job.run(full=True).inserted == 0
     assert job.table.version() == version and job.withdrawn.read().count() == 1
     assert dict(rows_of(job.table.read(), "transaction_id", "amount")) == {"a": 10.0, "b": 3.0, "d": 10.0, "old": 10.0}
+
+
+def test_files_rewritten_by_a_correction_keep_their_bloom_filters(spark, job):
+    withdraw_loads(job, FAULTY)
+    assert job.table.version().operation == "replace" and has_bloom_filters(job.table, "transaction_id")
+    erase(job.table, frame(spark, [(7,)], "user_id bigint"))
+    assert job.table.version().operation == "erase" and has_bloom_filters(job.table, "transaction_id")
+    assert not has_bloom_filters(job.table, "user_id")

@@ -11,7 +11,18 @@ from paystrata.pipeline import run_catalog_payments, run_order_lines, run_paymen
 from paystrata.records import PAYMENT_SCHEMA
 from paystrata.sources.landing import LandingZone
 from paystrata.storage.lakehouse import LAYERS, Lakehouse, LayerNotEmptyError
-from tests.support import Stopped, bronze_frame, data_dir, payment, rows_of, stopping_at, stored_files, write_files
+from tests.support import (
+    Stopped,
+    bronze_frame,
+    data_dir,
+    frame,
+    has_bloom_filters,
+    payment,
+    rows_of,
+    stopping_at,
+    stored_files,
+    write_files,
+)
 
 GOLD = [("food", 12.0, 2, 6.0, None, None, 1)]
 
@@ -73,6 +84,7 @@ def test_commands_take_files_to_gold_and_reset_the_layers(lake, zone, command):
     assert "quarantined=1, inserted=2" in command("silver", lake.root, "orders")
     assert "food" in command("gold", lake.root, "category_metrics")
     command("cluster", lake.root, "silver", "orders", "category")
+    assert has_bloom_filters(lake.silver("orders"), "transaction_id")
     assert command("compact", lake.root, "silver", "orders") == "0 files replaced\n"
     assert "12.0" in command("sql", lake.root, "SELECT sum(amount) FROM lake_silver.orders")
     command("truncate", lake.root, "bronze", "orders")
@@ -134,3 +146,12 @@ def test_a_teardown_logs_and_deletes_its_own_tables_and_refuses_those_of_others(
     assert lake.tear_down("gold") == lake.tear_down("gold") == []
     assert rows_of(lake.control("dropped").read()) == [("gold", "numbers", 3)]
     assert not stored_files(lake.gold("numbers"))
+
+
+def test_the_compact_command_gives_silver_files_bloom_filters(spark, lake, command):
+    table = lake.silver("orders")
+    for key in "ab":
+        table.append(frame(spark, [(key,)], "transaction_id string"))
+    assert not has_bloom_filters(table, "transaction_id")
+    command("compact", lake.root, "silver", "orders")
+    assert has_bloom_filters(table, "transaction_id") and rows_of(table.read()) == [("a",), ("b",)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import comparable_columns, quoted, struct_of
-from paystrata.operators.sizes import estimated_bytes
+from paystrata.operators.sizes import estimated_bytes, is_small
 from paystrata.session import session_settings
 from paystrata.storage.table import DATA_FOLDER, Mark, Table, widened
 
@@ -22,6 +22,7 @@ REWRITE, COMPACTION = LAYOUT_ONLY = "rewrite", "compaction"
 # Rows take about this many times more room in a shuffle, by which Spark sizes tasks, than in Parquet.
 _SHUFFLE_INFLATION = 4
 _Z_ORDER_BITS = 10
+_LEAST_ROWS_PER_FILE = 10_000
 
 
 def file_count(rows: DataFrame, at_least: int = 1) -> int:
@@ -29,6 +30,20 @@ def file_count(rows: DataFrame, at_least: int = 1) -> int:
     return max(at_least, math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES))
 
 
+def is_scattered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether ``rows`` should be shuffled ahead of a partitioned write, lest they make many small files.
+
+    A task writes a file for each partition that it meets, so a scan of the partition columns tells how many
+    there would be. Rows that cost next to nothing to shuffle are not looked at.
+    """
+    if not partition_by or is_small(rows):
+        return bool(partition_by)
+    pieces = rows.select(F.spark_partition_id().alias("task"), struct_of(partition_by).alias("partition"))
+    pieces = pieces.groupBy("task", "partition").count()
+    files, partitions, total = pieces.agg(F.count("*"), F.count_distinct("partition"), F.sum("count")).first()
+    return files > 2 * partitions + (total or 0) // _LEAST_ROWS_PER_FILE
+
+
 def clustered(rows: DataFrame, columns: Sequence[str | Column], files: int | None = None) -> DataFrame:
     """Arrange rows so that each written file covers one range of ``columns`` and filters skip the rest.
 

@@ -7,6 +7,7 @@ with that key, if it differs. Nothing is deleted. Columns that only the source h
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paystrata.functions.hashing import record_digest
 from paystrata.functions.text import quoted, struct_of
 from paystrata.operators.joins import join_on, lookup, outer_lookup
-from paystrata.operators.layout import LAYOUT_ONLY
-from paystrata.operators.sizes import broadcast_limit, measured
+from paystrata.operators.layout import LAYOUT_ONLY, is_scattered
+from paystrata.operators.sieve import Sieve, sieve_of
+from paystrata.operators.sizes import is_small, measured
 from paystrata.operators.skipping import indexing, narrowed
 from paystrata.records import business_columns
 from paystrata.storage.scratch import cached
-from paystrata.storage.table import DATA_FOLDER, Draft, Mark, Table, Version, widened
+from paystrata.storage.table import DATA_FILE, DATA_FOLDER, Draft, Mark, Table, Version, widened
 
 ACTION = "_merge_action"
 BEFORE = "_merge_before"
@@ -29,7 +31,6 @@ MERGE, TRACKED_MERGE = "merge", "tracked_merge"
 
 _CHANGED = f"{ACTION} IN ('insert', 'update')"
 _COUNTED_ACTIONS = ("insert", "update", "unchanged")
-_BYTES_PER_KEY_HASH = 8
 
 
 class DuplicateKeyError(ValueError):
@@ -176,6 +177,7 @@ def prepare_merge(
 
     A narrow scan first drops the source rows that would change nothing. Inserts are then appended, and
     only the partitions that hold a row to update are replaced. Without a change nothing is written.
+    Only rows whose key may be on both sides are joined; all others go past the join to their files.
 
     Args:
         unique_source: The caller has just reduced the source to one row per key, so the check
@@ -195,40 +197,83 @@ def prepare_merge(
     if not unique_source:
         _refuse_ambiguous(table.read(stored), source, matching)
 
-    def old_rows(part: Version) -> DataFrame:
-        return _packed(backfill(table.read(part)), keys, schema, "_old")
+    def old_rows(rows: DataFrame) -> DataFrame:
+        return _packed(backfill(rows), keys, schema, "_old")
 
     def outcome(old: DataFrame, new: DataFrame) -> DataFrame:
-        rows = _resolved(outer_lookup(old, new, keys, **matching.join_options), matching, schema, track_changes)
-        return rows.hint("rebalance", *partition_by) if partition_by else rows
+        pairs = outer_lookup(old_rows(old), _packed(new, keys, schema, "_new"), keys, **matching.join_options)
+        return _resolved(pairs, matching, schema, track_changes)
+
+    def kept(old: DataFrame) -> DataFrame:
+        return old_rows(old).select("_old.*", F.lit("kept").alias(ACTION))
+
+    def inserted(new: DataFrame) -> DataFrame:
+        return _packed(new, keys, schema, "_new").select("_new.*", F.lit("insert").alias(ACTION))
 
     def write(rows: DataFrame, beside: Sequence[str]) -> Draft:
         counts = {name: F.expr(f"count_if({ACTION} = '{name}')") for name in _COUNTED_ACTIONS}
         with indexing(rows.sparkSession, keys[0]):
             return table.draft(rows, replace(version, paths=beside), counts)
 
-    if rewrite_all or not current.paths:
-        draft = write(outcome(old_rows(stored), _packed(source, keys, schema, "_new")), beside=())
+    def rewritten(rows: DataFrame) -> Merge:
+        draft = write(rows, beside=())
         return Merge(draft, source, matching, converts, draft.counts["update"] + draft.counts["unchanged"])
 
-    with cached(source), cached(_find_matches(table.read(stored, located=True), source, matching, schema)) as matches:
+    located = table.read(stored, located=True)
+    target = located.drop(DATA_FILE, DATA_FOLDER)
+    if not current.paths or rewrite_all and is_small(target):
+        return rewritten(_laid_out(partition_by, outcome(target, source)))
+
+    with ExitStack() as stack:
+        hold = stack.enter_context
+        source_rows = hold(cached(source)).count()
+        candidates, contested, inserts = narrowed(located, source, keys[0]), source, []
+        # A fresh projection is planned anew, and so has the size that the cache has measured.
+        is_large = not is_small(source.select("*"))
+        if rewrite_all or is_large:
+            sent = hold(sieve_of(source, keys, source_rows))
+            candidates = sent.passed(candidates)
+        if is_large:
+            known = hold(sieve_of(candidates, keys))
+            contested, inserts = known.passed(source), [inserted(known.held_back(source))]
+        if rewrite_all:
+            joined = outcome(sent.passed(target), contested)
+            return rewritten(_laid_out(partition_by, joined, kept(sent.held_back(target)), *inserts))
+
+        matches = hold(cached(_find_matches(candidates, contested, matching, schema)))
         folders = matches.groupBy(DATA_FOLDER).agg(F.sum("_rows"), F.count_if("_stale")).collect()
-        stale, others = table.split(stored, [folder for folder, _, stale_keys in folders if stale_keys])
+        matched, stale_keys = sum(rows for _, rows, _ in folders), sum(count for *_, count in folders)
+        stale, others = table.split(stored, [folder for folder, _, count in folders if count])
         settled = matches.groupBy(*map(quoted, keys)).agg(F.max("_stale").alias("_stale")).where("NOT _stale")
-        new = lookup(_packed(source, keys, schema, "_new"), settled, keys, "left_anti", **matching.join_options)
-        affected, neighbours = _divided(old_rows(stale), keys, matches, sum(stale_keys for *_, stale_keys in folders))
-        rows = outcome(affected, new).unionByName(neighbours.select("_old.*"), allowMissingColumns=True)
-        if stale.paths or not new.isEmpty():
+        new = lookup(contested, settled, keys, "left_anti", **matching.join_options)
+        outdated, old = hold(sieve_of(matches.where("_stale"), keys, stale_keys)), table.read(stale)
+        rows = _laid_out(partition_by, outcome(outdated.passed(old), new), *inserts)
+        rows = rows.unionByName(kept(outdated.held_back(old)), allowMissingColumns=True)
+        if stale.paths or not all(part.isEmpty() for part in (*inserts, new)):
             draft = write(rows, others.paths)
         else:
             draft = Draft(table, version, rows.schema, dict.fromkeys(("rows", *_COUNTED_ACTIONS), 0))
-        return Merge(draft, source, matching, converts, sum(matched for _, matched, _ in folders))
+        return Merge(draft, source, matching, converts, matched)
+
+
+def _laid_out(partition_by: Sequence[str], joined: DataFrame, *unjoined: DataFrame) -> DataFrame:
+    """All parts as one. ``joined`` is gathered by partition, and with it those others that are scattered."""
+    in_place = []
+    for part in unjoined:
+        if is_scattered(part, partition_by):
+            joined = joined.unionByName(part, allowMissingColumns=True)
+        else:
+            in_place.append(part)
+    rows = joined.hint("rebalance", *partition_by) if partition_by else joined
+    for part in in_place:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows
 
 
 def _find_matches(located: DataFrame, source: DataFrame, matching: Matching, schema: StructType) -> DataFrame:
     """Per matched key and folder of the target: the matched ``_rows``, and whether one of them is ``_stale``."""
     keys, compared = [quoted(key) for key in matching.keys], matching.compared(schema)
-    located, source = narrowed(located, source, matching.keys[0]), _with_all_columns(source, schema)
+    source = _with_all_columns(source, schema)
 
     def verdicts(target: DataFrame, values: Column) -> DataFrame:
         old, new = target.select(*keys, DATA_FOLDER, values.alias("_old")), source.select(*keys, values.alias("_new"))
@@ -247,18 +292,6 @@ def _find_matches(located: DataFrame, source: DataFrame, matching: Matching, sch
     return pairs.groupBy(*keys, DATA_FOLDER).agg(F.count("*").alias("_rows"), F.max("_stale").alias("_stale"))
 
 
-def _divided(old: DataFrame, keys: Sequence[str], matches: DataFrame, stale_keys: int) -> tuple[DataFrame, DataFrame]:
-    """The old rows that have to meet the source, and those that can be copied without a shuffle.
-
-    The latter are known only if the hashes of the stale keys can be broadcast. They keep their order.
-    """
-    if stale_keys * _BYTES_PER_KEY_HASH > broadcast_limit(old.sparkSession):
-        return old, old.limit(0)
-    key_hash = F.xxhash64(*map(quoted, keys))
-    hashes = F.broadcast(matches.where("_stale").select(key_hash.alias("_stale_key")))
-    return tuple(old.join(hashes, key_hash == F.col("_stale_key"), how) for how in ("left_semi", "left_anti"))
-
-
 def merge_into(table: Table, source: DataFrame, matching: Matching, **options) -> Merge:
     """Merge ``source`` into ``table`` and publish the outcome. See :func:`prepare_merge` for the options."""
     return prepare_merge(table, source, matching, **options).publish()

@@ -133,8 +133,8 @@ def stored_files(table: Table) -> set[Path]:
     return set(Path(table.path.removeprefix("file:")).rglob("*.parquet"))
 
 
-def rows_read_by(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
-    """How many rows the tasks of ``action`` read from files, by an event log that is written to a new ``folder``."""
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict[str, Any]]:
+    """The metrics of each task that ends during ``action``, from an event log that is written to a new ``folder``."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     folder.mkdir()
@@ -151,7 +151,17 @@ def rows_read_by(spark: SparkSession, folder: Path, action: Callable[[], object]
         context.removeSparkListener(logger)
         logger.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_read_by(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, action))
+
+
+def bytes_shuffled_by(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many bytes the tasks of ``action`` write to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, folder, action))
 
 
 def physical_plan(rows: DataFrame) -> str:

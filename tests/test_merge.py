@@ -4,15 +4,20 @@ import random
 
 import pytest
 
+from paystrata.operators.layout import is_scattered
 from paystrata.operators.merge import DuplicateKeyError, Matching, merge_into, prepare_merge
+from paystrata.operators.sieve import sieve_of
+from paystrata.session import session_settings
 from paystrata.silver.changes import UntrackedChangeError, publish_change_feed
 from paystrata.storage.files import ConcurrentWriteError
 from paystrata.storage.table import Table
-from tests.support import assert_same_rows, data_files, frame, rows_of, stored_files
+from tests.support import assert_same_rows, bytes_shuffled_by, data_files, frame, rows_of, stored_files
 
 SCHEMA = "key int, value string"
 BY_KEY = Matching(["key"])
 BY_STORED_VALUE = Matching(["key"], compare=["value"])
+WIDE_ROW_BYTES = 512
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 
 
 @pytest.fixture
@@ -135,3 +140,36 @@ def test_the_change_feed_refuses_to_skip_an_untracked_change(spark, lake, table,
     with pytest.raises(UntrackedChangeError):
         publish_change_feed(table, feed)
     assert publish_change_feed(table, feed, skip_through=4) == 1
+
+
+def wide_rows(spark, start, end, version="1"):
+    """Rows of made-up text that a shuffle cannot compress, in the order of their days."""
+    value = " || ".join(f"sha2(concat(id, '{part}'), 512)" for part in "abcd")
+    columns = "id AS key", f"{version} AS version", f"{value} AS value", "INT(id div 4000) AS day"
+    return spark.range(start, end, numPartitions=2).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("stored_by", [[], ["day"]], ids=["first merge", "later merge"])
+def test_rows_on_one_side_only_are_not_shuffled(spark, lake, tmp_path, stored_by):
+    def merge():
+        merged = merge_into(table, source, newer, unique_source=True, partition_by=["day"])
+        assert (merged.inserted, merged.updated, merged.unchanged) == (8000, 100, 100)
+
+    table, newer = lake.silver("wide"), Matching(["key"], ["version", "value"], only_newer=True, unique=True)
+    table.overwrite(wide_rows(spark, 0, 8000), stored_by)
+    source = wide_rows(spark, 7800, 16_000, "INT(1 + id % 2)")
+    with session_settings(spark, SMALL_BROADCASTS):
+        assert bytes_shuffled_by(spark, tmp_path / "log", merge) < 16_000 * WIDE_ROW_BYTES / 3
+    assert rows_of(table.read()) == rows_of(wide_rows(spark, 0, 7800).union(source))
+
+
+def test_a_sieve_passes_every_wanted_key_however_full_it_is(spark, any_size):
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS `a.key`", "STRING(nullif(id % 3, 0)) AS other", "id")
+    with sieve_of(rows.where("id % 10 = 0"), ["a.key", "other"]) as sieve:
+        passed, held_back = rows_of(sieve.passed(rows), "id"), rows_of(sieve.held_back(rows), "id")
+    assert sorted(passed + held_back) == rows_of(rows, "id") and all(number % 10 for (number,) in held_back)
+
+
+def test_rows_are_scattered_if_every_task_holds_a_few_of_every_partition(spark, nothing_is_small):
+    rows = spark.range(0, 600, numPartitions=6).selectExpr("id % 10 AS mixed", "id div 60 AS ordered")
+    assert is_scattered(rows, ["mixed"]) and not is_scattered(rows, ["ordered"])

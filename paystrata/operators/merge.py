@@ -245,6 +245,11 @@ def prepare_merge(
         matched, stale_keys = sum(rows for _, rows, _ in folders), sum(count for *_, count in folders)
         stale, others = table.split(stored, [folder for folder, _, count in folders if count])
         settled = matches.groupBy(*map(quoted, keys)).agg(F.max("_stale").alias("_stale")).where("NOT _stale")
+        if is_large and matched > 2 * stale_keys:
+            # Most matches change nothing, so their keys are joined first and their rows never shuffled.
+            pending = lookup(contested.select(*map(quoted, keys)), settled, keys, "left_anti", **matching.join_options)
+            changing = hold(sieve_of(pending, keys, source_rows))
+            contested, settled = changing.passed(contested), changing.passed(settled)
         new = lookup(contested, settled, keys, "left_anti", **matching.join_options)
         outdated, old = hold(sieve_of(matches.where("_stale"), keys, stale_keys)), table.read(stale)
         rows = _laid_out(partition_by, outcome(outdated.passed(old), new), *inserts)

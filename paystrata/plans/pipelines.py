@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import ingest_day, instant
+from paystrata.operators.layout import is_scattered
 from paystrata.pipeline import (
     CATEGORY_METRICS,
     build_category_table,
@@ -67,7 +68,9 @@ def catalog_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     source, silver, gold = map(lake.sql_name, ("bronze", "silver", "gold"), ("external", "orders", CATEGORY_METRICS))
     bronze, is_early = read_input(spark, data_dir, "bronze_orders"), F.col(INGESTED_AT) < instant(SECOND_APPEND)
     for run_no, arrived in enumerate((bronze.where(is_early), bronze.where(~is_early)), start=1):
-        by_day = arrived.withColumn(INGEST_DAY, ingest_day()).hint("rebalance", INGEST_DAY)
+        by_day = arrived.withColumn(INGEST_DAY, ingest_day())
+        if is_scattered(by_day, [INGEST_DAY]):
+            by_day = by_day.hint("rebalance", INGEST_DAY)
         by_day.write.saveAsTable(source, format="parquet", mode="append", partitionBy=INGEST_DAY)
         with logging_halts():
             run_catalog_payments(lake, source, silver, gold, full=True)

@@ -163,6 +163,18 @@ def test_rows_on_one_side_only_are_not_shuffled(spark, lake, tmp_path, stored_by
     assert rows_of(table.read()) == rows_of(wide_rows(spark, 0, 7800).union(source))
 
 
+def test_rows_that_are_sent_again_unchanged_are_not_shuffled(spark, lake, tmp_path):
+    def merge():
+        merged = merge_into(table, source, Matching(["key"], unique=True), unique_source=True)
+        assert (merged.inserted, merged.updated, merged.unchanged) == (50, 80, 7920)
+
+    table, source = lake.silver("wide"), wide_rows(spark, 0, 8050, "IF(id % 100 = 0, 2, 1)")
+    table.overwrite(wide_rows(spark, 0, 8000), ["day"])
+    with session_settings(spark, SMALL_BROADCASTS):
+        assert bytes_shuffled_by(spark, tmp_path / "log", merge) < 8000 * WIDE_ROW_BYTES / 3
+    assert rows_of(table.read()) == rows_of(source)
+
+
 def test_a_sieve_passes_every_wanted_key_however_full_it_is(spark, any_size):
     rows = spark.range(2000).selectExpr("nullif(id, 0) AS `a.key`", "STRING(nullif(id % 3, 0)) AS other", "id")
     with sieve_of(rows.where("id % 10 = 0"), ["a.key", "other"]) as sieve:

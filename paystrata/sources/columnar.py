@@ -8,74 +8,114 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paystrata.functions.text import quoted
+from paystrata.functions.text import is_one_of, quoted
 from paystrata.records import CORRUPT, RESCUED
+from paystrata.session import session_settings
 from paystrata.sources.reading import LANDED_FILE, load_files
 from paystrata.storage.scratch import local_frame
 
 # A file without records is only a footer. One that is larger than this and gives no record is broken.
 _MAX_FOOTER_BYTES = 16 * 2**20
 
+# Up to this size, reading a file whole costs little more than reading its footer.
+_SMALL_FILE_BYTES = 2**20
+
+_ARROW_FORMATS = ("parquet", "orc")
+_LENIENT_OPTION = "ignoreCorruptFiles"
+_LENIENT_SETTING = "spark.sql.files.ignoreCorruptFiles"
+
 
 class ColumnarFiles:
     """Files whose columns match by name. One that cannot be read to its end gives a single corrupt record.
 
     Errors are ignored only to find those files. The others are then read strictly, so none is loaded in part.
+
+    Each time that Spark is given the files, it gathers the status of every one in a single process. So it is
+    given all of them only once for the schema and once for the records.
     """
 
     def __init__(self, spark: SparkSession, uris: Sequence[str], options: Mapping[str, str], file_format: str):
-        self._spark, self._uris, self._options, self._format = spark, uris, options, file_format
+        self._spark, self._uris, self._format = spark, uris, file_format
+        self._options = {name: value for name, value in options.items() if name.lower() != _LENIENT_OPTION.lower()}
 
     def infer_schema(self, infer_types: bool) -> StructType:
-        readable = list(self._rows_in_footers())
+        examples = self._one_of_each_layout()
+        no_columns = load_files(self._reader().option(_LENIENT_OPTION, True).schema(StructType()), examples)
+        readable = sorted(self._rows_in_footers(no_columns, examples))
         if not readable:
             return StructType()
-        return load_files(self._reader(lenient=False).option("mergeSchema", True), readable).drop(LANDED_FILE).schema
+        merging = self._reader().option(_LENIENT_OPTION, False).option("mergeSchema", True)
+        return load_files(merging, readable).drop(LANDED_FILE).schema
 
     def records(self, schema: StructType) -> DataFrame:
-        in_footers = self._rows_in_footers()
-        by_file = load_files(self._reader(lenient=True).schema(schema), list(in_footers)).groupBy(LANDED_FILE)
+        rows = load_files(self._reader().schema(schema), self._uris)
         every_value = F.expr(f"hash(0{''.join(f', count({quoted(name)})' for name in schema.names)})")
-        decoded = by_file.agg(F.count("*"), every_value).collect()
-        sound = [file for file, rows, _ in decoded if rows == in_footers[file]]
-        empty = [file for file, rows in in_footers.items() if not rows]
+        with session_settings(self._spark, {_LENIENT_SETTING: "true"}):
+            in_footers = self._rows_in_footers(rows, self._uris)
+            decoded = rows.groupBy(LANDED_FILE).agg(F.count("*"), every_value).collect()
+        left_out = set(self._uris) - {file for file, count, _ in decoded if count == in_footers[file]}
+        if self._spark.conf.get(_LENIENT_SETTING).lower() == "true":
+            rows = load_files(self._reader().option(_LENIENT_OPTION, False).schema(schema), self._uris)
 
         note = f"not a readable {self._format} file"
-        broken = [{CORRUPT: note, LANDED_FILE: file} for file in set(self._uris) - {*sound, *empty}]
+        broken = [{CORRUPT: note, LANDED_FILE: file} for file in left_out if in_footers.get(file) != 0]
         broken = local_frame(self._spark, broken, f"{CORRUPT} string, {LANDED_FILE} string")
-        rows = load_files(self._reader(lenient=False).schema(schema), sound)
-        rows = rows.unionByName(broken, allowMissingColumns=True)
+        # Spark applies a filter on the path to its listing, so these files are not opened again.
+        rows = rows.where(~is_one_of(LANDED_FILE, left_out)).unionByName(broken, allowMissingColumns=True)
         return rows.selectExpr(*map(quoted, schema.names), CORRUPT, f"{CORRUPT} AS {RESCUED}", LANDED_FILE)
 
-    def _reader(self, lenient: bool) -> DataFrameReader:
-        return self._spark.read.format(self._format).options(**self._options).option("ignoreCorruptFiles", lenient)
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.format(self._format).options(**self._options)
+
+    def _one_of_each_layout(self) -> Sequence[str]:
+        """Files that have all the schemas between them. One whose layout is not known stands for itself."""
+        if not self._uris or self._format not in _ARROW_FORMATS:
+            return self._uris
+        by_layout = self._layouts(self._uris, _SMALL_FILE_BYTES).groupBy(F.coalesce("layout", LANDED_FILE))
+        return [file for _, file in by_layout.agg(F.min(LANDED_FILE)).collect()]
 
-    def _rows_in_footers(self) -> dict[str, int]:
-        """How many rows each file that can be opened says it has. No column is read."""
-        no_columns = load_files(self._reader(lenient=True).schema(StructType()), self._uris)
-        rows = dict(no_columns.groupBy(LANDED_FILE).count().collect())
-        return rows | dict.fromkeys(self._without_records([file for file in self._uris if file not in rows]), 0)
+    def _rows_in_footers(self, lenient: DataFrame, uris: Sequence[str]) -> dict[str, int]:
+        """How many rows each file that can be opened says it has, from a scan of ``uris``. No column is read."""
+        rows = dict(lenient.groupBy(LANDED_FILE).count().collect())
+        return rows | dict.fromkeys(self._without_records([file for file in uris if file not in rows]), 0)
 
     def _without_records(self, uris: Sequence[str]) -> Sequence[str]:
         """Which of the files that gave no record really have none. Spark does not tell them from broken ones."""
-        file_format = self._format
-        if not uris or file_format not in ("parquet", "orc"):
+        if not uris or self._format not in _ARROW_FORMATS:
             return uris
+        return [file for (file,) in self._layouts(uris, _MAX_FOOTER_BYTES).dropna().select(LANDED_FILE).collect()]
+
+    def _layouts(self, uris: Sequence[str], max_bytes: int) -> DataFrame:
+        """Each file with a ``layout`` that only files of its schema share; null if it is too large or won't open."""
+        is_orc = self._format == "orc"
 
         # Nested and self-contained, so that executors need not have this package installed.
-        def intact(batches):
+        def described(batches):
+            from hashlib import sha256
+
             import pyarrow as pa
             from pyarrow import orc, parquet
 
-            def opens(content):
+            def declared_schema(file):
+                if is_orc:
+                    return file.schema.remove_metadata().serialize()
+                by_spark = (file.metadata.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+                # The first line is the address of the Python object.
+                return str(file.schema).partition("\n")[2].encode() + by_spark
+
+            def layout(name, content):
+                file = None
                 try:
-                    return bool({"parquet": parquet.ParquetFile, "orc": orc.ORCFile}[file_format](content))
-                except (pa.ArrowException, OSError):
-                    return False
+                    file = (orc.ORCFile if is_orc else parquet.ParquetFile)(pa.BufferReader(content.as_buffer()))
+                    return sha256(declared_schema(file)).hexdigest()
+                except (pa.ArrowException, OSError, UnicodeError):
+                    return file and name.as_py()
 
             for batch in batches:
-                yield batch.select([1]).filter([opens(pa.BufferReader(content.as_buffer())) for content in batch[0]])
+                layouts = pa.array(list(map(layout, batch[0], batch[1])), pa.string())
+                yield batch.select([0]).append_column("layout", layouts)
 
-        small = load_files(self._spark.read.format("binaryFile"), uris).where(F.col("length") <= _MAX_FOOTER_BYTES)
-        found = small.select("content", LANDED_FILE).mapInArrow(intact, f"{LANDED_FILE} string")
-        return [file for (file,) in found.collect()]
+        files, is_small = load_files(self._spark.read.format("binaryFile"), uris), F.col("length") <= max_bytes
+        contents, large = files.where(is_small).select(LANDED_FILE, "content"), files.where(~is_small)
+        layouts = contents.mapInArrow(described, f"{LANDED_FILE} string, layout string")
+        return layouts.unionByName(large.select(LANDED_FILE), allowMissingColumns=True)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
+from pyarrow import orc, parquet
 from pyspark.sql.types import StructType
 
 from paystrata.bronze.ingest import BronzeLoader
+from paystrata.session import session_settings
 from paystrata.sources.archive import restore_lines
 from paystrata.sources.json_files import json_line_values, parse_json_documents
 from paystrata.sources.json_lines import parse_json_lines
 from paystrata.sources.landing import LandingZone
 from paystrata.sources.schemas import infer_fields
-from tests.support import frame, physical_plan, rows_of, write_files
+from tests.support import frame, physical_plan, rows_of, task_metrics, write_files
 
 SCHEMA = "id bigint, name string, amount double"
 
@@ -162,3 +165,43 @@ def test_restored_files_stay_in_their_folder_and_keep_their_names(spark, lake, t
     assert len(files) == 2 * len(paths) and all(file.is_relative_to(folder) for file in files)
     restored = BronzeLoader(lake, LandingZone("things", str(folder), "text", restored=True)).landed_rows()
     assert rows_of(restored, "value", "_bronze_source_file") == sorted((text, path) for path, _, text in lines)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_tasks_report_little_per_columnar_file_and_no_column_is_missed(spark, lake, tmp_path, file_format):
+    def bytes_reported(count):
+        folder = tmp_path / str(count)
+        folder.mkdir()
+        for number in range(count):
+            columns = {"id": [number], **({"rare": ["x"]} if number == 27 else {})}
+            {"parquet": parquet, "orc": orc}[file_format].write_table(pa.table(columns), folder / f"file {number}")
+        (folder / "cut 'off' %").write_bytes((folder / "file 0").read_bytes()[:-20])
+        loader = BronzeLoader(lake, LandingZone(f"things{count}", str(folder), file_format))
+        tasks = task_metrics(spark, tmp_path / f"log{count}", loader.load_batch)
+        rows = loader.table.read()
+        assert rows_of(rows, "id", "rare") == [(None, None), *((at, "x" if at == 27 else None) for at in range(count))]
+        assert rows_of(rows.where("_corrupt_record IS NOT NULL"), "_bronze_source_file") == [("cut 'off' %",)]
+        return sum(task["Result Size"] for task in tasks)
+
+    # A file's status holds its path twice.
+    status_bytes = 2 * len(str(tmp_path)) + 240
+    assert bytes_reported(340) - bytes_reported(40) < 300 * 3 * status_bytes
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_columnar_files_that_store_different_types_alike_still_conflict(spark, lake, tmp_path, file_format):
+    for value in ("1L", "TIMESTAMP_NTZ '2025-01-01'"):
+        spark.sql(f"SELECT {value} AS seen").write.mode("append").format(file_format).save(str(tmp_path / "in"))
+    with pytest.raises(Exception, match="CANNOT_MERGE"):
+        BronzeLoader(lake, LandingZone("things", str(tmp_path / "in"), file_format)).load_batch()
+
+
+@pytest.mark.parametrize("session_is_lenient", ["false", "true"])
+def test_a_columnar_file_that_breaks_after_its_check_is_not_skipped(spark, tmp_path, session_is_lenient):
+    parquet.write_table(pa.table({"id": [1]}), file := tmp_path / "file")
+    with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": session_is_lenient}):
+        delivery = LandingZone("things", str(tmp_path), "parquet").open(spark, [f"file:{file}"])
+        records = delivery.records(StructType.fromDDL("id bigint"))
+        file.write_bytes(bytes(file.stat().st_size))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            records.collect()

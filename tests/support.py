@@ -125,7 +125,7 @@ def has_bloom_filters(table: Table, column: str) -> bool:
     """Whether every row group in force has a Bloom filter on ``column``."""
     files = [plain_path(file).removeprefix("file:") for file in data_files(table)]
     query = "SELECT bool_and(bloom_filter_offset IS NOT NULL) FROM parquet_metadata(?) WHERE path_in_schema = ?"
-    return duckdb.execute(query, [files, column]).fetchone()[0]
+    return duckdb.execute(query, [files, column]).fetchall()[0][0]
 
 
 def stored_files(table: Table) -> set[Path]:

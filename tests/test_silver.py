@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.hashing import joined_hash
 from paystrata.quality.gate import CriticalRuleMissed
+from paystrata.session import session_settings
 from paystrata.silver.job import ORDER_LINES, PAYMENTS, Run, SilverJob
 from paystrata.silver.refine import ingested_between, standardize
 from paystrata.storage.table import Table
@@ -15,6 +16,7 @@ from tests.support import (
     Stopped,
     at,
     bronze_frame,
+    bytes_shuffled_by,
     data_files,
     frame,
     payment,
@@ -125,6 +127,16 @@ def test_updates_of_recent_payments_leave_old_partitions_alone(spark, any_size,
     assert rows_of(job.last_merge.draft.rows(), "transaction_id") == [("a",), ("b",)]
 
 
+def test_a_run_does_not_shuffle_the_history_that_it_takes_over(spark, tmp_path, job):
+    history = silver_frame(spark, [payment("a", "2025-06-01", status=None)]).crossJoin(spark.range(20_000))
+    history = history.withColumn("transaction_id", F.expr("IF(id = 0, 'a', md5(STRING(id)))")).drop("id")
+    job.table.overwrite(history.coalesce(1))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert bytes_shuffled_by(spark, tmp_path / "log", job.run) < 20_000 * 8
+    assert job.last_run() == Run(1, rows_read=5, quarantined=1, inserted=1, updated=1, watermark=at("2025-07-01"))
+    assert job.table.read().where("_silver_hash IS NOT NULL").count() == 20_001
+
+
 def test_a_halted_run_can_be_told_to_write_only_its_report(spark, lake, job):
     job.bronze.append(bronze_frame(spark, [payment(None)]))
     with pytest.raises(CriticalRuleMissed):

@@ -38,10 +38,29 @@ def is_scattered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
     """
     if not partition_by or is_small(rows):
         return bool(partition_by)
+    return _fewer_tasks(rows, partition_by) is not None
+
+
+def unscattered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame | None:
+    """``rows`` in tasks that make few small files in a partitioned write; None if they should be shuffled for that.
+
+    Small tasks are combined, which needs no shuffle, as long as one is left for every core.
+    """
+    if not partition_by or is_small(rows):
+        return None if partition_by else rows
+    tasks = _fewer_tasks(rows, partition_by)
+    if tasks is None:
+        return rows
+    return rows.coalesce(tasks) if tasks >= rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def _fewer_tasks(rows: DataFrame, partition_by: Sequence[str]) -> int | None:
+    """How many tasks may each meet every partition and make few small files; None if the present ones make few."""
     pieces = rows.select(F.spark_partition_id().alias("task"), struct_of(partition_by).alias("partition"))
     pieces = pieces.groupBy("task", "partition").count()
     files, partitions, total = pieces.agg(F.count("*"), F.count_distinct("partition"), F.sum("count")).first()
-    return files > 2 * partitions + (total or 0) // _LEAST_ROWS_PER_FILE
+    most_files = 2 * partitions + (total or 0) // _LEAST_ROWS_PER_FILE
+    return most_files // partitions if files > most_files else None
 
 
 def clustered(rows: DataFrame, columns: Sequence[str | Column], files: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paystrata.functions.hashing import record_digest
 from paystrata.functions.text import quoted, struct_of
 from paystrata.operators.joins import join_on, lookup, outer_lookup
-from paystrata.operators.layout import LAYOUT_ONLY, is_scattered
+from paystrata.operators.layout import LAYOUT_ONLY, unscattered
 from paystrata.operators.sieve import Sieve, sieve_of
 from paystrata.operators.sizes import is_small, measured
 from paystrata.operators.skipping import indexing, narrowed
@@ -231,14 +231,14 @@ def prepare_merge(
         # A fresh projection is planned anew, and so has the size that the cache has measured.
         is_large = not is_small(source.select("*"))
         if rewrite_all or is_large:
-            sent = hold(sieve_of(source, keys, source_rows))
-            candidates = sent.passed(candidates)
+            # All the keys of a large source would fill the sieve, and every row would pass it.
+            shared = hold(sieve_of(source, keys, source_rows, also_in=candidates if is_large else None))
+            candidates = shared.passed(candidates)
         if is_large:
-            known = hold(sieve_of(candidates, keys))
-            contested, inserts = known.passed(source), [inserted(known.held_back(source))]
+            contested, inserts = shared.passed(source), [inserted(shared.held_back(source))]
         if rewrite_all:
-            joined = outcome(sent.passed(target), contested)
-            return rewritten(_laid_out(partition_by, joined, kept(sent.held_back(target)), *inserts))
+            joined = outcome(shared.passed(target), contested)
+            return rewritten(_laid_out(partition_by, joined, kept(shared.held_back(target)), *inserts))
 
         matches = hold(cached(_find_matches(candidates, contested, matching, schema)))
         folders = matches.groupBy(DATA_FOLDER).agg(F.sum("_rows"), F.count_if("_stale")).collect()
@@ -251,7 +251,7 @@ def prepare_merge(
             changing = hold(sieve_of(pending, keys, source_rows))
             contested, settled = changing.passed(contested), changing.passed(settled)
         new = lookup(contested, settled, keys, "left_anti", **matching.join_options)
-        outdated, old = hold(sieve_of(matches.where("_stale"), keys, stale_keys)), table.read(stale)
+        outdated, old = hold(sieve_of(matches.where("_stale"), keys, source_rows)), table.read(stale)
         rows = _laid_out(partition_by, outcome(outdated.passed(old), new), *inserts)
         rows = rows.unionByName(kept(outdated.held_back(old)), allowMissingColumns=True)
         if stale.paths or not all(part.isEmpty() for part in (*inserts, new)):
@@ -262,13 +262,13 @@ def prepare_merge(
 
 
 def _laid_out(partition_by: Sequence[str], joined: DataFrame, *unjoined: DataFrame) -> DataFrame:
-    """All parts as one. ``joined`` is gathered by partition, and with it those others that are scattered."""
+    """All parts as one. ``joined`` is gathered by partition, and with it those others that stay scattered."""
     in_place = []
     for part in unjoined:
-        if is_scattered(part, partition_by):
+        if (writable := unscattered(part, partition_by)) is None:
             joined = joined.unionByName(part, allowMissingColumns=True)
         else:
-            in_place.append(part)
+            in_place.append(writable)
     rows = joined.hint("rebalance", *partition_by) if partition_by else joined
     for part in in_place:
         rows = rows.unionByName(part, allowMissingColumns=True)

@@ -7,7 +7,7 @@ few other rows pass too, the more the fuller it is, so an exact join of those th
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +39,14 @@ class Sieve:
 
 
 @contextmanager
-def sieve_of(wanted: DataFrame, keys: Sequence[str], key_count: int | None = None) -> Iterator[Sieve]:
-    """A sieve for the keys in ``wanted``, null among them. Knowing ``key_count`` spares a job."""
+def sieve_of(
+    wanted: DataFrame, keys: Sequence[str], key_count: int | None = None, *, also_in: DataFrame | None = None
+) -> Iterator[Sieve]:
+    """A sieve for the keys in ``wanted``, null among them. Knowing ``key_count``, or a bound on it, spares a job.
+
+    With ``also_in`` it holds only the keys that those rows have too. It then fills up with what the two
+    have in common, however many keys each has. Finding these shuffles at most one 64-bit hash per row.
+    """
     most_words = broadcast_limit(wanted.sparkSession) // _BYTES_PER_WORD
     # Texts that are equal under a collation need not hash alike.
     if not most_words or any(" collate " in kind for _, kind in wanted.select(*map(quoted, keys)).dtypes):
@@ -48,7 +54,31 @@ def sieve_of(wanted: DataFrame, keys: Sequence[str], key_count: int | None = Non
         return
     word_count = min(most_words, (wanted.count() if key_count is None else key_count) // _KEYS_PER_WORD + 1)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    word = f"shiftrightunsigned({key_hash}, {6 * _BITS_PER_KEY}) % {word_count}"
-    bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {6 * at}) & 63))" for at in range(_BITS_PER_KEY))
-    with cached(wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))) as words:
-        yield Sieve(words, F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"))
+    hashes = wanted.selectExpr(f"{key_hash} AS _hash")
+    with ExitStack() as stack:
+        sieve = stack.enter_context(_folded(hashes, key_hash, word_count))
+        if also_in is not None:
+            shared = _in_both(hashes, sieve.passed(also_in).selectExpr(f"{key_hash} AS _hash"))
+            sieve = stack.enter_context(_folded(shared, key_hash, word_count))
+        yield sieve
+
+
+def _in_both(hashes: DataFrame, others: DataFrame) -> DataFrame:
+    """The values of ``_hash`` that both have. Unlike a join, an aggregate reduces a hot one before the shuffle."""
+    sides = hashes.withColumn("_first", F.lit(True)).union(others.withColumn("_first", F.lit(False)))
+    return sides.groupBy("_hash").agg(F.expr("min(_first) != max(_first) AS _both")).where("_both").select("_hash")
+
+
+@contextmanager
+def _folded(hashes: DataFrame, key_hash: str, word_count: int) -> Iterator[Sieve]:
+    """A sieve for the rows in which the SQL ``key_hash`` gives one of the values of ``_hash``."""
+
+    def word(value: str) -> str:
+        return f"shiftrightunsigned({value}, {6 * _BITS_PER_KEY}) % {word_count}"
+
+    def bits(value: str) -> str:
+        return " | ".join(f"shiftleft(1L, INT(shiftright({value}, {6 * at}) & 63))" for at in range(_BITS_PER_KEY))
+
+    by_word = hashes.groupBy(F.expr(word("_hash")).alias("_word"))
+    with cached(by_word.agg(F.expr(f"bit_or({bits('_hash')}) AS _bits"))) as words:
+        yield Sieve(words, F.expr(f"{word(key_hash)} = _word AND (({bits(key_hash)}) & ~_bits) = 0"))

@@ -175,6 +175,41 @@ def test_rows_that_are_sent_again_unchanged_are_not_shuffled(spark, lake, tmp_pa
     assert rows_of(table.read()) == rows_of(source)
 
 
+@pytest.mark.parametrize("stored_by", [[], ["day"]], ids=["first merge", "later merge"])
+def test_rows_are_not_shuffled_when_the_source_has_more_keys_than_a_sieve_holds(spark, lake, tmp_path, stored_by):
+    def merge():
+        merged = merge_into(table, source, Matching(["key"], unique=True), unique_source=True, partition_by=["day"])
+        assert (merged.inserted, merged.updated, merged.unchanged) == (8000, 100, 100)
+
+    table, source = lake.silver("wide"), wide_rows(spark, 7800, 16_000, "INT(1 + id % 2)")
+    table.overwrite(wide_rows(spark, 0, 8000), stored_by)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "512"}):
+        assert bytes_shuffled_by(spark, tmp_path / "log", merge) < 16_000 * WIDE_ROW_BYTES / 5
+    assert rows_of(table.read()) == rows_of(wide_rows(spark, 0, 7800).union(source))
+
+
+def test_inserts_from_many_small_tasks_make_few_files_without_a_shuffle(spark, lake, tmp_path):
+    def merge():
+        assert merge_into(table, source, Matching(["key"], unique=True), unique_source=True).inserted == 40_000
+
+    table = lake.silver("wide")
+    table.overwrite(wide_rows(spark, 0, 10), ["day"])
+    before = data_files(table)
+    columns = "id AS key", "1 AS version", "sha2(STRING(id), 512) AS value", "INT(id % 2) AS day"
+    source = spark.range(10, 40_010, numPartitions=20).selectExpr(*columns)
+    with session_settings(spark, SMALL_BROADCASTS):
+        assert bytes_shuffled_by(spark, tmp_path / "log", merge) < 40_000 * 128 / 3
+    assert len(data_files(table) - before) <= 8
+    assert rows_of(table.read()) == rows_of(wide_rows(spark, 0, 10).union(source))
+
+
+def test_a_sieve_of_shared_keys_passes_every_key_that_both_sides_have(spark, any_size):
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS `a.key`", "STRING(nullif(id % 3, 0)) AS other", "id")
+    with sieve_of(rows.where("id % 2 = 0"), ["a.key", "other"], also_in=rows.union(rows).where("id % 5 = 0")) as sieve:
+        passed, held_back = rows_of(sieve.passed(rows), "id"), rows_of(sieve.held_back(rows), "id")
+    assert sorted(passed + held_back) == rows_of(rows, "id") and all(number % 10 for (number,) in held_back)
+
+
 def test_a_sieve_passes_every_wanted_key_however_full_it_is(spark, any_size):
     rows = spark.range(2000).selectExpr("nullif(id, 0) AS `a.key`", "STRING(nullif(id % 3, 0)) AS other", "id")
     with sieve_of(rows.where("id % 10 = 0"), ["a.key", "other"]) as sieve:
